@@ -144,6 +144,7 @@ BODIES = [
     "<!DOCTYPE rss SYSTEM 'https://a.example/rss.dtd'>" + rss(item("With a doctype")),
     f"<rss><channel>{item('One')}</channel><channel/><channel>{item('Two')}</channel>{item('Stray')}</rss>",
     "<rss><entry><title>Wrong format</title></entry></rss>",
+    rss("<item><undeclared:title>not this</undeclared:title><title>Still well-formed</title></item>"),
     "<rss/>",
     "<feed></feed>",
     rss(),

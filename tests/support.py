@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import UTC, datetime
+from operator import attrgetter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -39,6 +40,14 @@ def table(data_dir, name):
     return [SimpleNamespace(**row) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
 
 
+def grouped(rows, *names):
+    """Lists of rows by the named attributes; a key without rows gives an empty list."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[attrgetter(*names)(row)].append(row)
+    return groups
+
+
 def assert_rows(frame, expected):
     """The DataFrame holds exactly the expected rows, each as often, in any order."""
     found, wanted = Counter(map(plain, frame.toArrow().to_pylist())), Counter(map(plain, expected))

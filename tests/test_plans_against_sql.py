@@ -3,26 +3,22 @@
 from __future__ import annotations
 
 import importlib
-import pkgutil
+from importlib.util import find_spec
 
 import pytest
 
-from masthead import plans
+from masthead.plans.catalog import QUERIES
 from tests.support import assert_rows, run_sql
 
 
-def stated_queries():
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if module.name.endswith("_sql") and not module.name.endswith("shared_sql"):
-            queries = vars(importlib.import_module(module.name.removesuffix("_sql")))
-            for name, statement in vars(importlib.import_module(module.name)).items():
-                if name.isupper() and name.lower() in queries:
-                    yield pytest.param(queries[name.lower()], statement, id=name.lower())
+def statement_of(name):
+    module = f"{QUERIES[name].__module__}_sql"
+    return find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
 
 
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_matches_its_statement(spark, data_dir, query, statement):
-    columns, rows = run_sql(data_dir, statement)
-    result = query(spark, data_dir)
+@pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
+def test_query_matches_its_statement(spark, data_dir, name):
+    columns, rows = run_sql(data_dir, statement_of(name))
+    result = QUERIES[name](spark, data_dir)
     assert result.columns == columns
     assert_rows(result, rows)
