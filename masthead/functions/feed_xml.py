@@ -12,45 +12,59 @@ from masthead.functions.text import strip
 _RSS_ITEM = "struct<title array<string>, link array<string>, pubDate array<string>>"
 _ATOM_LINK = "struct<_href string, _rel string>"
 _ATOM_ENTRY = f"struct<title array<string>, link array<{_ATOM_LINK}>, published array<string>>"
-_FRAME = (
+_ROOTS = (
     f"rss array<struct<channel array<struct<item array<{_RSS_ITEM}>>>>>, "
-    f"feed array<struct<entry array<{_ATOM_ENTRY}>>>, "
-    "corrupt string"
+    f"feed array<struct<entry array<{_ATOM_ENTRY}>>>"
+)
+_BARE_ROOTS = "rss array<struct<_version string>>, feed array<struct<_version string>>"
+
+_OPTIONS = {
+    "ignoreSurroundingSpaces": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+    "wildcardColName": "other_elements",
+    "valueTag": "loose_text",
+}
+
+# What may stand only at the start of a document: byte order mark, declaration and document type.
+_PROLOG = (
+    r"(?s)\A\x{FEFF}?(?:<\?xml\s[^<>]*\?>)?"
+    r"(?:(?:\s++|<!--.*?-->|<\?(?!xml\s).*?\?>)*+<!DOCTYPE[^\[>]*+(?:\[.*?\])?\s*>)?"
 )
-_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "corrupt"}
-
-# What XML allows around the root element: white space, comments and processing instructions.
-_MISC = r"(?:\s++|<!--.*?-->|<\?(?!xml\s).*?\?>)*+"
-_DOCTYPE = r"<!DOCTYPE[^\[>]*+(?:\[.*?\])?\s*>"
-_PROLOG = rf"(?s)\A\uFEFF?(?:<\?xml\s[^<>]*\?>)?{_MISC}(?:{_DOCTYPE}{_MISC})?"
-_FEED_ROOT = rf"(?s)\A<(rss|feed)(?=[\s/>])(?:[^>]*/>|.*</\1\s*>){_MISC}\z"
 
 
 def read_feed(body: Column) -> Column:
     """The entries of a feed in document order, as ``array<struct<title, link, published>>``.
 
-    Values are stripped, and null if missing or empty. The result is null if ``body`` is not
-    well-formed XML rooted in ``rss`` or ``feed``. Entities that a document declares itself are
-    never expanded, so a document that uses them is unreadable.
+    Values are stripped, and null if missing or empty. The result is null unless :func:`is_feed`.
+    """
+    return let(_parse(body, _ROOTS), lambda frame: F.when(_holds_one_feed(frame), _entries(frame)))
+
+
+def is_feed(body: Column) -> Column:
+    """Whether ``body`` is well-formed XML rooted in ``rss`` or ``feed``.
+
+    Entities that a document declares itself are never expanded, so one that uses them is refused.
     """
-    return let(let(F.regexp_replace(body, _PROLOG, ""), _parse_root), _entries)
+    return F.coalesce(let(_parse(body, _BARE_ROOTS), _holds_one_feed), F.lit(False))
 
 
-def _parse_root(root: Column) -> Column:
+def _parse(body: Column, roots: str) -> Column:
     # from_xml ignores the root's name and all that follows its end. A frame exposes both.
-    framed = F.concat(F.lit("<frame>"), root, F.lit("</frame>"))
-    return F.from_xml(F.when(root.rlike(_FEED_ROOT), framed), _FRAME, _OPTIONS)
+    framed = F.concat(F.regexp_replace(body, _PROLOG, "<frame>"), F.lit("</frame>"))
+    schema = f"{roots}, other_elements array<string>, loose_text array<string>, corrupt string"
+    return F.from_xml(framed, schema, _OPTIONS)
+
+
+def _holds_one_feed(frame: Column) -> Column:
+    roots = F.size(_or_empty(frame["rss"])) + F.size(_or_empty(frame["feed"]))
+    nothing_else = F.coalesce(frame["other_elements"], frame["loose_text"]).isNull()
+    return frame["corrupt"].isNull() & (roots == 1) & nothing_else
 
 
 def _entries(frame: Column) -> Column:
-    rss, atom = _or_empty(frame["rss"]), _or_empty(frame["feed"])
-    channels = _or_empty(rss[0]["channel"])
-    items = F.flatten(F.transform(channels, lambda channel: _or_empty(channel["item"])))
-    return (
-        F.when(frame["corrupt"].isNotNull() | (F.size(rss) + F.size(atom) != 1), None)
-        .when(F.size(rss) == 1, F.transform(items, _rss_entry))
-        .otherwise(F.transform(_or_empty(atom[0]["entry"]), _atom_entry))
-    )
+    channels, atom_entries = frame["rss"][0]["channel"], frame["feed"][0]["entry"]
+    rss_items = F.flatten(F.array_compact(channels["item"]))
+    return F.coalesce(F.transform(rss_items, _rss_entry), F.transform(atom_entries, _atom_entry), F.array())
 
 
 def _rss_entry(item: Column) -> Column:
@@ -71,8 +85,11 @@ def _atom_entry(entry: Column) -> Column:
 
 
 def _entry(**fields: Column) -> Column:
-    stripped = {name: strip(text) for name, text in fields.items()}
-    return F.struct(*(F.when(text != "", text).alias(name) for name, text in stripped.items()))
+    return F.struct(*(_stripped_or_null(text).alias(name) for name, text in fields.items()))
+
+
+def _stripped_or_null(text: Column) -> Column:
+    return F.get(F.array_remove(F.array(strip(text)), ""), 0)
 
 
 def _or_empty(children: Column) -> Column:

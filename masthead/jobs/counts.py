@@ -32,10 +32,11 @@ def _per_key(aggregate: Callable[[str], Column], counts: DataFrame) -> DataFrame
     return counts.groupBy(keys).agg(aggregate("count").alias("count"))
 
 
-# Streams write running totals, so a key's greatest count is its current one.
+# Streams write running totals, so a key's greatest count is its current one. An hour is written
+# only once, so merging its table merely gathers the small files.
 LIVE_TABLES = CountTables(
     Table("by_source", _BY_SOURCE, partial(_per_key, F.max)),
-    Table("by_window", _BY_WINDOW, partial(_per_key, F.max)),
+    Table("by_window", _BY_WINDOW, lambda hours: hours),
     Table("top_words", _BY_WORD, partial(_per_key, F.max)),
 )
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from masthead.functions.evaluation import once
-from masthead.functions.feed_xml import read_feed
+from masthead.functions.feed_xml import is_feed, read_feed
 from masthead.functions.text import is_blank, strip
 from masthead.functions.times import (
     landing_time,
@@ -28,10 +28,18 @@ def parse_documents(feed_docs: DataFrame) -> DataFrame:
     ``stage`` is "fetch" if the fetch reported an error, "parse" if the body is no readable feed,
     and null otherwise. Only then is ``entries`` not null.
     """
-    fetched = F.col("error").isNull()
-    parsed = feed_docs.withColumn("entries", once(read_feed(F.when(fetched, F.col("body")))))
-    stage = F.when(~fetched, "fetch").when(F.col("entries").isNull(), "parse")
-    return parsed.withColumn("stage", stage).drop("body")
+    entries = read_feed(F.when(F.col("error").isNull(), F.col("body")))
+    parsed = feed_docs.withColumn("entries", once(entries))
+    return parsed.withColumn("stage", _failed_stage(F.col("entries").isNotNull())).drop("body")
+
+
+def check_documents(feed_docs: DataFrame) -> DataFrame:
+    """:func:`parse_documents` without the ``entries``, and so at less cost."""
+    return feed_docs.withColumn("stage", once(_failed_stage(is_feed(F.col("body"))))).drop("body")
+
+
+def _failed_stage(readable: Column) -> Column:
+    return F.when(F.col("error").isNotNull(), "fetch").when(~readable, "parse")
 
 
 def entry_rows(documents: DataFrame) -> DataFrame:
@@ -42,7 +50,7 @@ def entry_rows(documents: DataFrame) -> DataFrame:
 
 
 def feed_errors(documents: DataFrame) -> DataFrame:
-    """The parsed documents that failed, with the stage and the fetch's own error message."""
+    """The parsed or checked documents that failed, with the stage and the fetch's own error message."""
     failed = documents.where(F.col("stage").isNotNull())
     return failed.select("fetch_id", "feed_id", "source", "poll_id", "stage", "error")
 

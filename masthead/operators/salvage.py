@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from masthead.functions.evaluation import once
-from masthead.functions.feed_xml import read_feed
+from masthead.functions.feed_xml import is_feed, read_feed
 
 _CDATA = r"<!\[CDATA\[.*?(?:\]\]>|\z)"
 _COMMENT = r"<!--.*?(?:-->|\z)"
@@ -39,7 +39,7 @@ def salvage_entries(feed_docs: DataFrame) -> DataFrame:
     keeps damage in one from costing the others. ``pos`` is its place in the document. ``complete``
     is false for an entry that was cut off; it keeps the fields that arrived whole.
     """
-    failed = F.col("error").isNotNull() | read_feed(F.col("body")).isNull()
+    failed = F.col("error").isNotNull() | ~is_feed(F.col("body"))
     carried = [name for name in feed_docs.columns if name not in ("body", "error")]
     fragments = feed_docs.where(F.col("body").isNotNull() & failed).select(
         *carried, F.posexplode(_matches(F.col("body"), _FRAGMENT)).alias("pos", "fragment")

@@ -126,16 +126,17 @@ def generate_summaries(
         {
             "prompt": summary_prompt(F.col("keywords"), prompt),
             "origin": F.lit(FALLBACK),
-            "summary": style.fallback(F.col("keywords")),
+            "summary": F.lit(None).cast("string"),
             "failed_calls": F.array().cast(FAILED_CALLS),
         }
     )
     for provider in providers:
-        rows = _take_replies(provider.ask(rows, limits), provider, style, limits)
-    return rows.drop("prompt")
+        rows = _take_replies(provider.ask(rows, limits), provider, limits)
+    written = cap_words(F.col("summary"), squeeze=style.squeeze)
+    return rows.withColumn("summary", F.coalesce(written, style.fallback(F.col("keywords")))).drop("prompt")
 
 
-def _take_replies(answered: DataFrame, provider: Provider, style: Style, limits: Limits) -> DataFrame:
+def _take_replies(answered: DataFrame, provider: Provider, limits: Limits) -> DataFrame:
     """Settle the rows that got usable text by clearing their prompt, and note the failed calls."""
     reply, result = F.col("reply"), F.col("result")
     usable = result["outcome"] == USABLE
@@ -148,7 +149,7 @@ def _take_replies(answered: DataFrame, provider: Provider, style: Style, limits:
     updates = {
         "prompt": F.when(~usable, F.col("prompt")),
         "origin": F.when(usable, provider.name).otherwise(F.col("origin")),
-        "summary": F.coalesce(cap_words(result["text"], squeeze=style.squeeze), "summary"),
+        "summary": F.coalesce(result["text"], "summary"),
         "failed_calls": F.when(
             reply.isNotNull() & ~usable, F.concat("failed_calls", F.array(call))
         ).otherwise(F.col("failed_calls")),

@@ -54,7 +54,7 @@ def clean_feed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetch that failed or brought no readable feed."""
-    return entries.feed_errors(_documents(spark, data_dir))
+    return entries.feed_errors(entries.check_documents(read_table(spark, data_dir, "feed_docs")))
 
 
 def poll_yield(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,8 @@ def poll_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per registered feed: its failures and outages, to find silent and dead ones."""
-    return feed_reports.feed_health(read_table(spark, data_dir, "feeds"), _documents(spark, data_dir))
+    fetches = entries.check_documents(read_table(spark, data_dir, "feed_docs"))
+    return feed_reports.feed_health(read_table(spark, data_dir, "feeds"), fetches)
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

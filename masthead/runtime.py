@@ -16,6 +16,13 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Feeds and headlines compress up to twentyfold, and each byte takes much parsing. With Spark's own
+# floors of 4 MiB per scan task and 1 MiB per shuffle task, a small load would leave most cores idle.
+TASK_SIZE_FLOORS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 T = TypeVar("T")
 
 _settings_lock = threading.RLock()
@@ -29,7 +36,20 @@ def build_session(
     if master:
         builder = builder.master(master)
     defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return builder.config(map={**defaults, **(conf or {})}).getOrCreate()
+    spark = builder.config(map={**defaults, **(conf or {})}).getOrCreate()
+    allow_small_tasks(spark)
+    return spark
+
+
+def allow_small_tasks(spark: SparkSession) -> None:
+    """Apply those ``TASK_SIZE_FLOORS`` that the session leaves open. No result depends on them."""
+    for key, value in unless_set(spark, TASK_SIZE_FLOORS).items():
+        spark.conf.set(key, value)
+
+
+def unless_set(spark: SparkSession, preferred: Mapping[str, str]) -> dict[str, str]:
+    """The preferred settings for which the session has no value of its own."""
+    return {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -18,7 +18,7 @@ from masthead.functions.times import landing_time, parse_iso_time
 from masthead.runtime import settings
 from masthead.schemas import HEADLINE_COLUMNS
 from masthead.sources.files import Folder
-from masthead.sources.polls import write_polls
+from masthead.sources.polls import POLL_PREFIX, write_polls
 
 FILES_PER_BATCH = 10
 
@@ -35,7 +35,7 @@ def write_headlines(headlines: DataFrame, path: str, skip_landed: bool = False)
     """
     ts = landing_time(F.col("ts")).alias("ts")
     records = headlines.select("poll_id", "source", "title", "url", ts)
-    return write_polls(records, path, "json", skip_landed)
+    return write_polls(records, path, "json", skip_landed, ignoreNullFields=False)
 
 
 def write_lines(lines: DataFrame, path: str) -> list[int]:
@@ -100,5 +100,6 @@ def _lines(
 ) -> DataFrame:
     with settings(spark, folder.read_settings()):
         files = reader.option("recursiveFileLookup", True).text(folder.path)
-    poll_id = F.regexp_extract("_metadata.file_path", r"/poll_id=(-?\d+)/[^/]+$", 1)
+    subfolder = F.substring_index(F.substring_index(F.input_file_name(), "/", -2), "/", 1)
+    poll_id = F.split_part(subfolder, F.lit(POLL_PREFIX), F.lit(2))
     return files.select(poll_id.try_cast("bigint").alias("poll_id"), F.col("value").alias("line"))

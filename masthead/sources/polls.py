@@ -12,33 +12,35 @@ from masthead.sources.files import Folder
 from masthead.sources.store import Load
 
 POLLS_PER_BATCH = 10
-
-_PREFIX = "poll_id="
+POLL_PREFIX = "poll_id="
 
 
 def poll_name(poll_id: int) -> str:
     """The name of a poll's subfolder."""
-    return f"{_PREFIX}{poll_id}"
+    return f"{POLL_PREFIX}{poll_id}"
 
 
 def stored_polls(folder: Folder, name: str = "") -> list[int]:
     """The polls that have a subfolder, in rising order."""
     found = folder.names(name)
-    return sorted(int(poll.removeprefix(_PREFIX)) for poll in found if poll.startswith(_PREFIX))
+    return sorted(int(poll.removeprefix(POLL_PREFIX)) for poll in found if poll.startswith(POLL_PREFIX))
 
 
-def write_polls(rows: DataFrame, path: str, file_format: str, skip_stored: bool = False) -> list[int]:
+def write_polls(
+    rows: DataFrame, path: str, file_format: str, skip_stored: bool = False, **options: int | bool
+) -> list[int]:
     """Write each poll of ``rows`` to files of its own and return the polls written.
 
     Polls appear whole and in rising order, and their files are stamped in that order, so a stream
     on the folder sees them in the same order. A poll without rows gets no folder. A poll that is
-    already there is never touched: it is an error, or left out with ``skip_stored``.
+    already there is never touched: it is an error, or left out with ``skip_stored``. ``options`` go
+    to the file writer.
     """
     folder = Folder(rows.sparkSession, path)
     with folder.staging() as staged:
         # Rebalancing makes one file of a small poll and spreads a large one over many tasks.
         writer = rows.hint("rebalance", "poll_id").write.partitionBy("poll_id")
-        writer.save(folder.path_of(staged), file_format, ignoreNullFields=False)
+        writer.save(folder.path_of(staged), file_format, **options)
 
         arriving, stored = stored_polls(folder, staged), set(stored_polls(folder))
         if not skip_stored and (clashes := stored.intersection(arriving)):

@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,8 @@ from pyspark.sql.types import StructType
 from masthead.runtime import empty_frame, work_folder
 from masthead.sources.files import Folder
 
-# A keyed table is rewritten once its parts reach this share of its size, or this number.
-REWRITE_SHARE = 0.5
+# A keyed table is rewritten once its parts reach this multiple of its last full size, or this number.
+REWRITE_RATIO = 2
 MAX_PARTS = 24
 
 # How long a reader may go on using a version after a newer one has superseded it.
@@ -44,6 +45,14 @@ class Table:
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, in its order and with its types."""
+        return rows.to(self._row_type)
+
+    @cached_property
+    def _row_type(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
 
 class Load(NamedTuple):
     """A delivery of rows under a name that stays the same if it is delivered again."""
@@ -99,7 +108,7 @@ class Store:
             return False
         current = _current(versions)
         if table.merge and current and self._rewrite_is_due(current):
-            merged = table.merge(self._scan(table, current).unionByName(_conform(rows, table)))
+            merged = table.merge(self._scan(table, current).unionByName(table.conform(rows)))
             self._commit(table, versions, "full", load_id, merged)
         else:
             self._commit(table, versions, "part" if versions else "full", load_id, rows)
@@ -146,7 +155,7 @@ class Store:
 
     def _rewrite_is_due(self, current: list[_Version]) -> bool:
         whole, *parts = (self.folder.size(version.name) for version in current)
-        return len(parts) >= MAX_PARTS or sum(parts) >= REWRITE_SHARE * whole
+        return len(parts) >= MAX_PARTS or sum(parts) >= REWRITE_RATIO * whole
 
     def _scan(self, table: Table, versions: list[_Version]) -> DataFrame:
         if not versions:
@@ -163,7 +172,7 @@ class Store:
             raise ValueError(f"a load id may hold letters, digits, '_', '.' and '-': {load_id!r}")
         version = _Version(table.name, earlier[-1].number + 1 if earlier else 1, kind, load_id)
         with self.folder.staging() as staged:
-            writer = _conform(rows, table).write.partitionBy(list(table.partition_by))
+            writer = table.conform(rows).write.partitionBy(list(table.partition_by))
             writer.save(self.folder.path_of(staged), table.file_format, ignoreNullFields=False)
             self.folder.create(table.name)
             self.folder.commit(staged, version.name)
@@ -176,8 +185,3 @@ def _current(versions: list[_Version]) -> list[_Version]:
     """The newest full version and the parts that follow it."""
     start = max((i for i, version in enumerate(versions) if version.kind == "full"), default=0)
     return versions[start:]
-
-
-def _conform(rows: DataFrame, table: Table) -> DataFrame:
-    """The table's columns of ``rows``, in its order and with its types."""
-    return rows.to(StructType.fromDDL(table.schema))

@@ -26,14 +26,16 @@ def start_source_counts(
     stream: DataFrame, store: Store, options: StreamOptions = CONTINUOUS
 ) -> StreamingQuery:
     """Republish the sightings per source as ``by_source`` after each batch."""
-    return publish_table(count_by_source(stream), store, LIVE_TABLES.by_source, "complete", options)
+    counts = count_by_source(stream)
+    return publish_table(counts, store, LIVE_TABLES.by_source, "complete", options.for_few_keys())
 
 
 def start_window_counts(
     stream: DataFrame, store: Store, options: StreamOptions = CONTINUOUS
 ) -> StreamingQuery:
     """Append each hour's sightings to ``by_window`` once the hour has closed."""
-    return publish_table(closed_window_counts(stream), store, LIVE_TABLES.by_window, "append", options)
+    counts = closed_window_counts(stream)
+    return publish_table(counts, store, LIVE_TABLES.by_window, "append", options.for_few_keys())
 
 
 def start_word_counts(

@@ -20,9 +20,12 @@ from masthead.sources.polls import POLLS_PER_BATCH, in_batches, poll_name, write
 from masthead.streaming.runner import StreamOptions
 
 # The least and the most input that a state partition should get from one batch.
-_MIN_PARTITION_BYTES = 2 << 20
+_MIN_PARTITION_BYTES = 128 << 10
 _MAX_PARTITION_BYTES = 256 << 20
 
+# Small row groups let many tasks share the file of a large poll.
+_SPLITTABLE = {"parquet.block.size": 2 << 20}
+
 
 class Replay(NamedTuple):
     """A stream of recorded polls, and the options under which to drain it."""
@@ -35,7 +38,7 @@ def replay_table(rows: DataFrame, polls_per_batch: int = POLLS_PER_BATCH) -> Rep
     """Replay any table that has a ``poll_id``, from a copy in the session's shared folder."""
     spark = rows.sparkSession
     folder = Folder(spark, work_folder(spark, "replay"))
-    polls = write_polls(rows, folder.path, "parquet")
+    polls = write_polls(rows, folder.path, "parquet", **_SPLITTABLE)
     files, options = _even_out(spark, folder, polls, polls_per_batch)
     with settings(spark, folder.read_settings()):
         return Replay(file_stream(spark, files).schema(rows.schema).parquet(folder.path), options)

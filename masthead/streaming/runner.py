@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from masthead.functions.times import interval
-from masthead.runtime import settings
+from masthead.runtime import settings, unless_set
 from masthead.sources.store import Store, Table
 
 # State such as a vocabulary outgrows the heap, so it is kept in RocksDB and saved as a change log.
@@ -36,6 +36,10 @@ class StreamOptions:
     every: timedelta = timedelta(seconds=1)
     state_partitions: int | None = None
 
+    def for_few_keys(self) -> StreamOptions:
+        """The options for a count that shrinks to a few rows per task before it reaches the state."""
+        return replace(self, state_partitions=self.state_partitions and 1 + self.state_partitions // 32)
+
 
 CONTINUOUS = StreamOptions()
 DRAIN = StreamOptions(drain=True)
@@ -56,8 +60,7 @@ def start_stream(
 ) -> StreamingQuery:
     """Run ``handle`` on each micro-batch, resuming from the progress saved under ``name``."""
     spark = stream.sparkSession
-    preferred = {**_STATE_SETTINGS, **store.folder.read_settings()}
-    overrides = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
+    overrides = unless_set(spark, {**_STATE_SETTINGS, **store.folder.read_settings()})
     if options.state_partitions:
         overrides["spark.sql.shuffle.partitions"] = str(options.state_partitions)
 
