@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from masthead.functions.evaluation import let, once
@@ -158,6 +158,17 @@ def _take_replies(answered: DataFrame, provider: Provider, limits: Limits) -> Da
     return assessed.withColumns(updates).drop("reply", "result")
 
 
+def call_report(summaries: DataFrame) -> DataFrame:
+    """``(provider, outcome, calls, share)`` of the calls behind stored summaries.
+
+    ``share`` is the outcome's part of the provider's calls.
+    """
+    failed = summaries.select(F.inline("failed_calls")).select("provider", "outcome")
+    usable = summaries.where(F.col("origin") != FALLBACK).select("origin", F.lit(USABLE))
+    calls = failed.union(usable).groupBy("provider", "outcome").agg(F.count("*").alias("calls"))
+    return calls.withColumn("share", F.col("calls") / F.sum("calls").over(Window.partitionBy("provider")))
+
+
 def briefings(groups: DataFrame, by_word: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add to each group its top ``keywords`` and their template ``summary``."""
     listed = with_keyword_lists(groups, by_word, by).drop("counts")

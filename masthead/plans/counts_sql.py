@@ -1,12 +1,6 @@
 """DuckDB statements of the queries in :mod:`masthead.plans.counts`."""
 
-from masthead.plans.shared_sql import (
-    SIGHTINGS,
-    keywords_of,
-    ranked_words,
-    template_summary,
-    with_hour,
-)
+from masthead.plans.shared_sql import SIGHTINGS, dashboard, keywords_of, ranked_words, three_counts, with_hour
 
 RANK_SOURCES = """
     SELECT source, count(*) AS count,
@@ -67,16 +61,4 @@ OVERVIEW_KPIS = f"""
         count(*) = 0 AS is_empty
     FROM {SIGHTINGS}"""
 
-DASHBOARD_REPORT = f"""
-    WITH shown AS (SELECT * FROM ({TOP_KEYWORDS}) WHERE shown)
-    SELECT 'kpi' AS panel, unnest([1, 2, 3, 4]) AS position,
-        unnest(['Total Headlines', 'Active Sources', 'Time Windows', 'Unique Keywords']) AS label,
-        unnest([total_headlines, active_sources, time_windows, unique_keywords]) AS value
-    FROM ({OVERVIEW_KPIS})
-    UNION ALL SELECT 'sources', rank, source, count FROM ({RANK_SOURCES})
-    UNION ALL SELECT 'timeline', position, label, count FROM ({HOURLY_TIMELINE})
-    UNION ALL SELECT 'keywords', rank, keyword, mentions FROM shown
-    UNION ALL SELECT 'summary', 1,
-        if(keywords IS NULL, 'Waiting for keyword data to arrive.', {template_summary("keywords")}),
-        NULL
-    FROM (SELECT list(keyword ORDER BY rank) AS keywords FROM shown)"""
+DASHBOARD_REPORT = dashboard(three_counts("headlines", with_hour(SIGHTINGS)))

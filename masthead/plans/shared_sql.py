@@ -94,6 +94,29 @@ def three_counts(rows: str, hourly_rows: str) -> str:
         SELECT 'top_words', word, count(*) FROM {keywords_of(rows)} GROUP BY word"""
 
 
+def dashboard(counts: str) -> str:
+    """The dashboard's panels for a statement made by :func:`three_counts`."""
+    return f"""
+        WITH views AS (
+            SELECT *, (row_number() OVER (PARTITION BY view_name
+                ORDER BY if(view_name = 'by_window', 0, count) DESC, item NULLS LAST))::INT AS place
+            FROM ({counts})),
+        shown AS (SELECT * FROM views WHERE view_name = 'top_words' AND place <= 10)
+        SELECT 'kpi' AS panel, unnest([1, 2, 3, 4]) AS position,
+            unnest(['Total Headlines', 'Active Sources', 'Time Windows', 'Unique Keywords']) AS label,
+            unnest([coalesce(sum(count) FILTER (view_name = 'by_source'), 0)::BIGINT,
+                count(*) FILTER (view_name = 'by_source'), count(*) FILTER (view_name = 'by_window'),
+                count(*) FILTER (view_name = 'top_words')]) AS value
+        FROM views
+        UNION ALL SELECT 'sources', place, item, count FROM views WHERE view_name = 'by_source'
+        UNION ALL SELECT 'timeline', place, item[12:16], count FROM views WHERE view_name = 'by_window'
+        UNION ALL SELECT 'keywords', place, item, count FROM shown
+        UNION ALL SELECT 'summary', 1,
+            if(keywords IS NULL, 'Waiting for keyword data to arrive.', {template_summary("keywords")}),
+            NULL
+        FROM (SELECT list(item ORDER BY place) AS keywords FROM shown)"""
+
+
 def iso_time(text: str) -> str:
     """An ISO 8601 time in whole seconds, or null."""
     offset = rf"regexp_extract({text}, '([+-])(\d\d):(\d\d)$', ['sign', 'hours', 'minutes'])"

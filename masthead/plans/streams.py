@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from masthead.jobs.counts import LIVE_TABLES, read_counts
 from masthead.jobs.snapshots import read_snapshot
-from masthead.operators.dashboard import stack_counts
+from masthead.operators.dashboard import dashboard_report, stack_counts
 from masthead.operators.features import Corpus
 from masthead.operators.topics import TopicModel
 from masthead.plans.inputs import keyword_rule, term_rule
@@ -17,24 +22,23 @@ from masthead.sources.polls import halves, of_polls, poll_ids
 from masthead.sources.store import Store
 from masthead.streaming import late_rows, live, loaders, rankings, windows
 from masthead.streaming.backfill import backfill
-from masthead.streaming.replay import Replay, replay_lines, replay_table
-from masthead.streaming.runner import publish_table, wait_for
+from masthead.streaming.replay import replay_lines, replay_table
+from masthead.streaming.runner import wait_for
 
 
 def live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three live tables once the landing folder is drained."""
-    store = Store.scratch(spark, "live")
-    stream, options = _replay_landed_lines(spark, data_dir)
-    live.run_live_counts(stream, store, keyword_rule(spark, data_dir), options, snapshot_every=None)
-    return stack_counts(read_counts(store))
+    return stack_counts(read_counts(_count_landed_lines(spark, data_dir)))
+
+
+def live_dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every panel of the dashboard as the live tables give it, which know only closed hours."""
+    return dashboard_report(read_counts(_count_landed_lines(spark, data_dir)))
 
 
 def live_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last of the snapshots published while the live counts drain the landing folder."""
-    store = Store.scratch(spark, "live")
-    stream, options = _replay_landed_lines(spark, data_dir)
-    live.run_live_counts(stream, store, keyword_rule(spark, data_dir), options)
-    return read_snapshot(store)
+    return read_snapshot(_count_landed_lines(spark, data_dir, live.SNAPSHOT_EVERY))
 
 
 def feeds_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,103 +53,88 @@ def feeds_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count of sightings per source."""
-    store = Store.scratch(spark, "source-counts")
-    stream, options = _replay_headlines(spark, data_dir, "source")
-    wait_for(live.start_source_counts(stream, store, options))
+    store = _drain(_headlines(spark, data_dir, "source"), live.start_source_counts)
     return store.read(LIVE_TABLES.by_source)
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each closed hour's sightings, without those that came more than two hours late."""
-    store = Store.scratch(spark, "hourly-counts")
-    stream, options = _replay_headlines(spark, data_dir, "ts")
-    wait_for(live.start_window_counts(stream, store, options))
+    store = _drain(_headlines(spark, data_dir, "ts"), live.start_window_counts)
     return store.read(LIVE_TABLES.by_window)
 
 
 def stream_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count of every keyword."""
-    store = Store.scratch(spark, "keyword-counts")
-    stream, options = _replay_headlines(spark, data_dir, "title")
-    wait_for(live.start_word_counts(stream, store, keyword_rule(spark, data_dir), options))
-    return store.read(LIVE_TABLES.by_word)
+    start = partial(live.start_word_counts, rule=keyword_rule(spark, data_dir))
+    return _drain(_headlines(spark, data_dir, "title"), start).read(LIVE_TABLES.by_word)
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source: the rows that the hourly count takes, holds back, drops or cannot place."""
-    store = Store.scratch(spark, "late-rows")
-    stream, options = _replay_headlines(spark, data_dir, *HEADLINE_COLUMNS)
-    wait_for(late_rows.start_late_row_audit(stream, store, options))
+    store = _drain(_headlines(spark, data_dir, *HEADLINE_COLUMNS), late_rows.start_late_row_audit)
     return late_rows.arrival_report(store)
 
 
 def stream_hourly_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyword counts of each closed hour, which need only bounded state."""
-    store = Store.scratch(spark, "hourly-keywords")
-    stream, options = _replay_headlines(spark, data_dir, "title", "ts")
-    counts = windows.closed_window_keywords(stream, keyword_rule(spark, data_dir))
-    wait_for(publish_table(counts, store, windows.HOURLY_KEYWORDS, options=options))
-    return store.read(windows.HOURLY_KEYWORDS)
+    start = partial(windows.start_hourly_keywords, rule=keyword_rule(spark, data_dir))
+    return _drain(_headlines(spark, data_dir, "title", "ts"), start).read(windows.HOURLY_KEYWORDS)
 
 
 def stream_hourly_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct articles of each closed hour."""
-    store = Store.scratch(spark, "hourly-articles")
-    stream, options = _replay_headlines(spark, data_dir, "url", "ts")
-    counts = windows.closed_window_articles(stream)
-    wait_for(publish_table(counts, store, windows.HOURLY_ARTICLES, options=options))
+    store = _drain(_headlines(spark, data_dir, "url", "ts"), windows.start_hourly_articles)
     return store.read(windows.HOURLY_ARTICLES)
 
 
 def stream_top_keyword_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 15 keywords as they stood after each batch."""
-    store = Store.scratch(spark, "keyword-history")
-    stream, options = _replay_headlines(spark, data_dir, "title")
-    wait_for(rankings.start_keyword_history(stream, store, keyword_rule(spark, data_dir), options))
-    return store.read(rankings.KEYWORD_HISTORY)
+    start = partial(rankings.start_keyword_history, rule=keyword_rule(spark, data_dir))
+    return _drain(_headlines(spark, data_dir, "title"), start).read(rankings.KEYWORD_HISTORY)
 
 
 def stream_approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated top 15 keywords, kept with state of fixed size."""
-    store = Store.scratch(spark, "keyword-estimates")
-    stream, options = _replay_headlines(spark, data_dir, "title")
-    wait_for(rankings.start_keyword_estimates(stream, store, keyword_rule(spark, data_dir), options))
-    return store.read(rankings.KEYWORD_ESTIMATES)
+    start = partial(rankings.start_keyword_estimates, rule=keyword_rule(spark, data_dir))
+    return _drain(_headlines(spark, data_dir, "title"), start).read(rankings.KEYWORD_ESTIMATES)
 
 
 def stream_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article once, as it was first sighted."""
-    store = Store.scratch(spark, "new-articles")
-    stream, options = _replay_headlines(spark, data_dir, *HEADLINE_COLUMNS)
-    wait_for(loaders.start_new_articles(stream, store, options))
+    store = _drain(_headlines(spark, data_dir, *HEADLINE_COLUMNS), loaders.start_new_articles)
     return store.read(loaders.NEW_ARTICLES)
 
 
 def stream_ingest_feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries kept by a continuous ingest of the fetched documents."""
-    store = Store.scratch(spark, "feed-ingest")
-    stream, options = replay_table(read_table(spark, data_dir, "feed_docs"))
-    wait_for(loaders.start_feed_ingest(stream, store, options))
+    store = _drain(read_table(spark, data_dir, "feed_docs"), loaders.start_feed_ingest)
     return store.read(loaders.INGESTED_ENTRIES)
 
 
 def stream_topic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """All headlines, labelled on a stream by a model fitted on the earlier half of the polls."""
-    headlines = read_table(spark, data_dir, "headlines")
+    headlines, model_path = _headlines(spark, data_dir, "source", "title"), work_folder(spark, "topic-model")
     earlier, _ = halves(poll_ids(headlines))
-    model_path = work_folder(spark, "topic-model")
     corpus = Corpus.of(of_polls(headlines, earlier), term_rule(spark, data_dir))
     TopicModel.fit(corpus).save(spark, model_path)
-
-    store = Store.scratch(spark, "topic-labels")
-    stream, options = _replay_headlines(spark, data_dir, "source", "title")
-    wait_for(loaders.start_topic_labels(stream, model_path, store, options))
+    store = _drain(headlines, partial(loaders.start_topic_labels, model_path=model_path))
     return store.read(loaders.TOPIC_LABELS)
 
 
-def _replay_headlines(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
-    return replay_table(read_table(spark, data_dir, "headlines").select("poll_id", *columns))
+def _headlines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return read_table(spark, data_dir, "headlines").select("poll_id", *columns)
+
 
+def _drain(rows: DataFrame, start: Callable[..., StreamingQuery]) -> Store:
+    """Replay ``rows`` through a stream, and return the new store that it wrote to."""
+    store = Store.scratch(rows.sparkSession, "stream")
+    with replay_table(rows) as (stream, options):
+        wait_for(start(stream, store, options=options))
+    return store
 
-def _replay_landed_lines(spark: SparkSession, data_dir: str) -> Replay:
-    return replay_lines(read_table(spark, data_dir, "landed_lines"), work_folder(spark, "landing"))
+
+def _count_landed_lines(spark: SparkSession, data_dir: str, snapshot_every: timedelta | None = None) -> Store:
+    store = Store.scratch(spark, "live")
+    stream, options = replay_lines(read_table(spark, data_dir, "landed_lines"), work_folder(spark, "landing"))
+    live.run_live_counts(stream, store, keyword_rule(spark, data_dir), options, snapshot_every)
+    return store

@@ -4,6 +4,7 @@ from masthead.plans.counts_sql import KEYWORD_COUNTS
 from masthead.plans.shared_sql import (
     SIGHTINGS,
     counted,
+    dashboard,
     keywords_of,
     parsed_lines,
     three_counts,
@@ -17,6 +18,8 @@ LIVE_COUNTS = f"""
     WITH landed AS {parsed_lines(with_batch("landed_lines"))}
     {three_counts("landed", counted("landed"))}"""
 
+LIVE_DASHBOARD_REPORT = dashboard(LIVE_COUNTS)
+
 STREAM_SOURCE_COUNTS = "SELECT source, count(*) AS count FROM headlines GROUP BY source"
 
 STREAM_HOURLY_COUNTS = f"""

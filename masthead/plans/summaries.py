@@ -41,7 +41,13 @@ def extract_completions(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each list's stored summary: from the first of two recorded providers to answer, or a template."""
     providers = recorded_providers(read_table(spark, data_dir, "provider_replies"))
-    return _stored_summaries(spark, data_dir, providers)
+    return _stored_summaries(spark, data_dir, providers).drop("failed_calls")
+
+
+def provider_call_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the calls made for the summaries turned out, per provider."""
+    providers = recorded_providers(read_table(spark, data_dir, "provider_replies"))
+    return summaries.call_report(_stored_summaries(spark, data_dir, providers))
 
 
 def write_live_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +56,7 @@ def write_live_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     ``origin`` names the model's provider. With none configured or reachable it is "fallback", and
     the summary is the template's.
     """
-    return _stored_summaries(spark, data_dir, configured_providers(spark))
+    return _stored_summaries(spark, data_dir, configured_providers(spark)).drop("failed_calls")
 
 
 def daily_source_briefings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,4 +81,4 @@ def cap_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stored_summaries(spark: SparkSession, data_dir: str, providers: Sequence[Provider]) -> DataFrame:
     store = Store.scratch(spark, "summaries")
     summarize_requests(store, Load("requests", read_table(spark, data_dir, "keyword_lists")), providers)
-    return store.read(REQUEST_SUMMARIES).select("request_id", "origin", "summary")
+    return store.read(REQUEST_SUMMARIES)

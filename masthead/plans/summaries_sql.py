@@ -45,6 +45,14 @@ GENERATE_SUMMARIES = f"""
         AND len(present) > 0 AND outcome = 'usable' AND provider IN ('primary', 'secondary')
     QUALIFY row_number() OVER (PARTITION BY requests.request_id ORDER BY provider <> 'primary') = 1"""
 
+PROVIDER_CALL_REPORT = f"""
+    SELECT provider, outcome, count(*) AS calls,
+        count(*) / sum(count(*)) OVER (PARTITION BY provider) AS share
+    FROM ({EXTRACT_COMPLETIONS})
+    JOIN ({GENERATE_SUMMARIES}) USING (request_id) JOIN {REQUESTS} USING (request_id)
+    WHERE len(present) > 0 AND (provider = 'primary' OR provider = 'secondary' AND origin <> 'primary')
+    GROUP BY provider, outcome"""
+
 DAILY_SOURCE_BRIEFINGS = f"""
     WITH dated AS (SELECT *, ts::DATE AS day FROM {SIGHTINGS} WHERE ts IS NOT NULL)
     SELECT volumes.*, coalesce(leaders, []) AS keywords, {template_summary("leaders")} AS summary

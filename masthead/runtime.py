@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Feeds and headlines compress up to twentyfold, and each byte takes much parsing. With Spark's own
-# floors of 4 MiB per scan task and 1 MiB per shuffle task, a small load would leave most cores idle.
-TASK_SIZE_FLOORS = {
+SESSION_TUNING = {
+    # Feeds and headlines compress up to twentyfold, and each byte takes much parsing. With Spark's
+    # floors of 4 MiB per scan task and 1 MiB per shuffle task, a small load leaves most cores idle.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A few hundred poll folders are listed sooner than a job to list them is started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 T = TypeVar("T")
@@ -35,15 +37,19 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
     spark = builder.config(map={**defaults, **(conf or {})}).getOrCreate()
-    allow_small_tasks(spark)
+    tune_session(spark)
     return spark
 
 
-def allow_small_tasks(spark: SparkSession) -> None:
-    """Apply those ``TASK_SIZE_FLOORS`` that the session leaves open. No result depends on them."""
-    for key, value in unless_set(spark, TASK_SIZE_FLOORS).items():
+def tune_session(spark: SparkSession) -> None:
+    """Apply ``SESSION_TUNING`` where the session has no value of its own. No result depends on it."""
+    for key, value in unless_set(spark, SESSION_TUNING).items():
         spark.conf.set(key, value)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masthead import schemas
-from masthead.runtime import allow_small_tasks
+from masthead.runtime import tune_session
 
 TABLE_SCHEMAS = {
     "feeds": schemas.FEEDS,
@@ -26,8 +26,8 @@ MAX_STOP_WORDS = 100_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables of ``TABLE_SCHEMAS``, with its declared schema."""
-    allow_small_tasks(spark)
+    """One of the tables of ``TABLE_SCHEMAS``, with its declared schema. Tunes the session for them."""
+    tune_session(spark)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

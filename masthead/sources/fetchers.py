@@ -98,7 +98,8 @@ class RecordedFetcher:
         newest = F.max_by(F.struct("fetched_at", "body", "error"), F.struct("poll_id", "fetch_id"))
         answers = self.feed_docs.groupBy("feed_id").agg(newest.alias("answer"))
         error = F.when(F.col("answer").isNull(), "no recorded answer").otherwise(F.col("answer.error"))
-        return feeds.join(answers, "feed_id", "left").select(
+        # Judged by their compressed size, documents can look small enough to broadcast.
+        return feeds.join(answers.hint("merge"), "feed_id", "left").select(
             "feed_id",
             "source",
             F.coalesce("answer.fetched_at", F.current_timestamp()).alias("fetched_at"),

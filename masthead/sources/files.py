@@ -14,16 +14,6 @@ from contextlib import closing, contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-# On a mounted disk, Spark's defaults start a process for each checkpoint file they rename and a
-# job for each listing of more than 32 folders. Both cost far more than the work itself.
-_MOUNTED_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-}
-
 
 class Folder:
     """A folder whose entries are addressed by relative name; ``""`` is the folder itself."""
@@ -39,9 +29,9 @@ class Folder:
         """The full path of an entry, as Spark's readers and writers take it."""
         return f"{self.path}/{name}" if name else self.path
 
-    def read_settings(self) -> dict[str, str]:
-        """Session settings that suit this folder's file system."""
-        return dict(_MOUNTED_DISK_SETTINGS) if self._fs.getUri().getScheme() == "file" else {}
+    def is_mounted(self) -> bool:
+        """Whether the folder is on a local or mounted disk."""
+        return self._fs.getUri().getScheme() == "file"
 
     def exists(self, name: str = "") -> bool:
         """Whether there is such a file or folder."""
@@ -83,9 +73,9 @@ class Folder:
             self.commit(staged, name)
 
     @contextmanager
-    def staging(self) -> Iterator[str]:
-        """A new hidden name to write to. What is not committed from it by the end is removed."""
-        name = f"_staging-{uuid.uuid4().hex}"
+    def staging(self, prefix: str = "_staging") -> Iterator[str]:
+        """A new name to write to, hidden by default. What is not committed from it is removed."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
         self._made.add(name)
         try:
             yield name

@@ -15,7 +15,6 @@ from masthead.functions.evaluation import once
 from masthead.functions.json_text import parse_json_object
 from masthead.functions.text import is_blank
 from masthead.functions.times import landing_time, parse_iso_time
-from masthead.runtime import settings
 from masthead.schemas import HEADLINE_COLUMNS
 from masthead.sources.files import Folder
 from masthead.sources.polls import POLL_PREFIX, write_polls
@@ -45,7 +44,7 @@ def write_lines(lines: DataFrame, path: str) -> list[int]:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The raw ``(poll_id, line)`` rows of a landing folder."""
-    return _lines(spark, spark.read, Folder(spark, path))
+    return _lines(spark.read, path)
 
 
 def read_headlines(spark: SparkSession, path: str) -> DataFrame:
@@ -57,9 +56,8 @@ def stream_headlines(
     spark: SparkSession, path: str, max_files: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """Like :func:`read_headlines`, as a stream that takes up to ``max_files`` new files a batch."""
-    folder = Folder(spark, path)
-    folder.create()
-    lines = _lines(spark, file_stream(spark, max_files), folder)
+    Folder(spark, path).create()
+    lines = _lines(file_stream(spark, max_files), path)
     return parse_lines(lines).select("poll_id", *HEADLINE_COLUMNS)
 
 
@@ -95,11 +93,8 @@ def _defect() -> Column:
     )
 
 
-def _lines(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: Folder
-) -> DataFrame:
-    with settings(spark, folder.read_settings()):
-        files = reader.option("recursiveFileLookup", True).text(folder.path)
+def _lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    files = reader.option("recursiveFileLookup", True).text(path)
     subfolder = F.substring_index(F.substring_index(F.input_file_name(), "/", -2), "/", 1)
     poll_id = F.split_part(subfolder, F.lit(POLL_PREFIX), F.lit(2))
     return files.select(poll_id.try_cast("bigint").alias("poll_id"), F.col("value").alias("line"))

@@ -27,12 +27,12 @@ def backfill(
 ) -> DataFrame:
     """Land the new polls of ``feed_docs``, stream them through the live counts and publish a snapshot.
 
-    Returns one row with the snapshot's key figures, its keywords and their summary.
+    A second call resumes where the first stopped. Returns one row with the snapshot's key figures,
+    its keywords and their summary.
     """
     spark = feed_docs.sparkSession
-    ingested = set(Ingester(spark, landing).ingest(feed_docs))
-    landed = [poll for poll in stored_polls(Folder(spark, landing)) if poll in ingested]
-    stream, options = replay_landing(spark, landing, landed)
+    Ingester(spark, landing).ingest(feed_docs)
+    stream, options = replay_landing(spark, landing, stored_polls(Folder(spark, landing)))
     run_live_counts(stream, store, rule, options)
 
     figures = summarize_snapshots(with_page_figures(read_snapshot(store)), providers)

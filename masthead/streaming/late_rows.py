@@ -45,10 +45,10 @@ class _Clock:
         name = batch_load(batch_id)
         return int(self._folder.read_text(name)) if self._folder.exists(name) else None
 
-    def advance(self, batch_id: int, batch: DataFrame) -> None:
+    def advance(self, batch_id: int, tally: DataFrame) -> None:
         if self.after(batch_id) is None:
             before = F.lit(self.after(batch_id - 1)).cast("bigint")
-            [(newest,)] = batch.agg(F.greatest(F.unix_micros(F.max("ts")), before)).collect()
+            [(newest,)] = tally.agg(F.greatest(F.unix_micros(F.max("newest_ts")), before)).collect()
             if newest is not None:
                 self._folder.write_text(batch_load(batch_id), str(newest))
 
@@ -67,13 +67,13 @@ def start_late_row_audit(
     def audit(batch: DataFrame, batch_id: int) -> None:
         passed = F.unix_micros(closes_at) <= F.lit(clock.after(batch_id - 2))
         late = F.coalesce(passed, F.lit(False))
-        with cached(batch):
-            clock.advance(batch_id, batch)
-            tally = batch.groupBy("source", closes_at.alias("closes_at"), late.alias("late")).agg(
-                F.count("*").alias("count"), F.max("ts").alias("newest_ts")
-            )
-            store.add(LATE_ROWS, batch.where(late), batch_load(batch_id))
+        tally = batch.groupBy("source", closes_at.alias("closes_at"), late.alias("late")).agg(
+            F.count("*").alias("count"), F.max("ts").alias("newest_ts")
+        )
+        with cached(tally):
+            clock.advance(batch_id, tally)
             store.add(ARRIVALS, tally, batch_load(batch_id))
+        store.add(LATE_ROWS, batch.where(late), batch_load(batch_id))
         store.prune(ARRIVALS)
 
     return start_stream(stream, store, LATE_ROWS.name, audit, options=options)

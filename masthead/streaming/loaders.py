@@ -91,7 +91,7 @@ def _first_of_each_url(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def start_topic_labels(
-    headlines: DataFrame, model_path: str, store: Store, options: StreamOptions = CONTINUOUS
+    headlines: DataFrame, store: Store, model_path: str, options: StreamOptions = CONTINUOUS
 ) -> StreamingQuery:
     """Label a stream with a saved topic model and append the titled rows to ``topic_labels``."""
     model = TopicModel.load(store.spark, model_path)

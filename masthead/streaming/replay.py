@@ -8,12 +8,13 @@ may have any number of files, so batches with fewer are filled up with empty one
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from masthead.runtime import settings, work_folder
+from masthead.runtime import shared_folder
 from masthead.sources.files import Folder
 from masthead.sources.landing import file_stream, stream_headlines, write_lines
 from masthead.sources.polls import POLLS_PER_BATCH, in_batches, poll_name, write_polls
@@ -34,14 +35,16 @@ class Replay(NamedTuple):
     options: StreamOptions
 
 
-def replay_table(rows: DataFrame, polls_per_batch: int = POLLS_PER_BATCH) -> Replay:
-    """Replay any table that has a ``poll_id``, from a copy in the session's shared folder."""
+@contextmanager
+def replay_table(rows: DataFrame, polls_per_batch: int = POLLS_PER_BATCH) -> Iterator[Replay]:
+    """Replay any table that has a ``poll_id``, from a copy in the shared folder that lasts the block."""
     spark = rows.sparkSession
-    folder = Folder(spark, work_folder(spark, "replay"))
-    polls = write_polls(rows, folder.path, "parquet", **_SPLITTABLE)
-    files, options = _even_out(spark, folder, polls, polls_per_batch)
-    with settings(spark, folder.read_settings()):
-        return Replay(file_stream(spark, files).schema(rows.schema).parquet(folder.path), options)
+    shared = Folder(spark, shared_folder(spark))
+    with shared.staging("replay") as name:
+        copy = Folder(spark, shared.path_of(name))
+        polls = write_polls(rows, copy.path, "parquet", **_SPLITTABLE)
+        files, options = _even_out(spark, copy, polls, polls_per_batch)
+        yield Replay(file_stream(spark, files).schema(rows.schema).parquet(copy.path), options)
 
 
 def replay_lines(lines: DataFrame, landing: str, polls_per_batch: int = POLLS_PER_BATCH) -> Replay:
@@ -52,7 +55,7 @@ def replay_lines(lines: DataFrame, landing: str, polls_per_batch: int = POLLS_PE
 def replay_landing(
     spark: SparkSession, landing: str, polls: Sequence[int], polls_per_batch: int = POLLS_PER_BATCH
 ) -> Replay:
-    """Replay the headlines of a landing folder in which ``polls`` are the ones not read yet."""
+    """Replay the headlines of a landing folder that starts, or is read on from, the first of ``polls``."""
     files, options = _even_out(spark, Folder(spark, landing), polls, polls_per_batch)
     return Replay(stream_headlines(spark, landing, files), options)
 

@@ -22,6 +22,13 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a mounted disk, the default manager starts a process for each checkpoint file that it renames.
+_MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -60,7 +67,9 @@ def start_stream(
 ) -> StreamingQuery:
     """Run ``handle`` on each micro-batch, resuming from the progress saved under ``name``."""
     spark = stream.sparkSession
-    overrides = unless_set(spark, {**_STATE_SETTINGS, **store.folder.read_settings()})
+    overrides = unless_set(spark, _STATE_SETTINGS)
+    if store.folder.is_mounted():
+        overrides |= unless_set(spark, _MOUNTED_DISK_SETTINGS)
     if options.state_partitions:
         overrides["spark.sql.shuffle.partitions"] = str(options.state_partitions)
 

@@ -10,12 +10,14 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from masthead.functions.times import HOUR, interval, shift
 from masthead.operators.articles import linked
 from masthead.operators.counts import LATENESS
 from masthead.operators.keywords import DEFAULT_RULE, KeywordRule
-from masthead.sources.store import Table
+from masthead.sources.store import Store, Table
+from masthead.streaming.runner import CONTINUOUS, StreamOptions, publish_table
 
 HOURLY_KEYWORDS = Table("hourly_keywords", "window_start timestamp, word string, count bigint")
 HOURLY_ARTICLES = Table("hourly_articles", "window_start timestamp, articles bigint")
@@ -52,6 +54,20 @@ def closed_window_articles(
     return _flatten_window(articles.groupBy("window").agg(F.count("*").alias("articles")), size)
 
 
+def start_hourly_keywords(
+    stream: DataFrame, store: Store, rule: KeywordRule = DEFAULT_RULE, options: StreamOptions = CONTINUOUS
+) -> StreamingQuery:
+    """Append each hour's keyword counts to ``hourly_keywords`` once the hour has closed."""
+    return publish_table(closed_window_keywords(stream, rule), store, HOURLY_KEYWORDS, options=options)
+
+
+def start_hourly_articles(
+    stream: DataFrame, store: Store, options: StreamOptions = CONTINUOUS
+) -> StreamingQuery:
+    """Append each hour's number of articles to ``hourly_articles`` once the hour has closed."""
+    return publish_table(closed_window_articles(stream), store, HOURLY_ARTICLES, options=options)
+
+
 def _windowed(stream: DataFrame, size: timedelta, lateness: timedelta) -> DataFrame:
     return (
         stream.withColumn("event_time", shift(F.col("ts"), _head_start(size)))

@@ -30,7 +30,8 @@ def test_every_truncation_and_random_damage_is_judged_as_another_parser_judges_i
     for whole in (RSS, ATOM):
         bodies += [whole[:cut] for cut in range(len(whole) + 1)]
         for place in chance.choices(range(len(whole)), k=600):
-            bodies.append(whole[:place] + chance.choice(["", "<", ">", "&", "/", '"', "\x01"]) + whole[place + 1 :])
+            damage = chance.choice(["", "<", ">", "&", "/", '"', "\x01"])
+            bodies.append(whole[:place] + damage + whole[place + 1 :])
     readable = documents(spark, bodies).select("body", read_feed(F.col("body")).isNotNull())
     assert_rows(readable, [(body, feed_entries(body) is not None) for body in bodies])
 

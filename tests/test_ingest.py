@@ -6,7 +6,6 @@ import json
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from masthead import schemas
 from masthead.jobs.ingest import Ingester
@@ -110,7 +109,9 @@ def test_nothing_is_written_when_nothing_is_new(spark, landing):
 
 
 @pytest.mark.parametrize("survivors", [0, 17])
-def test_an_ingest_that_dies_between_two_polls_is_completed(spark, recorded_dir, landing, monkeypatch, survivors):
+def test_an_ingest_that_dies_between_two_polls_is_completed(
+    spark, recorded_dir, landing, monkeypatch, survivors
+):
     docs, commit, committed = read_table(spark, recorded_dir, "feed_docs"), Folder.commit, []
 
     def dying_commit(folder, staged, name):
@@ -126,7 +127,8 @@ def test_an_ingest_that_dies_between_two_polls_is_completed(spark, recorded_dir,
     before, resumed = files_below(landing), Ingester(spark, landing)
     resumed.ingest(docs)
     assert before.items() <= files_below(landing).items()
-    assert_rows(resumed.headlines(), [(r.poll_id, r.source, r.title, r.url, r.ts) for r in ingested(recorded_dir)])
+    expected = [(row.poll_id, row.source, row.title, row.url, row.ts) for row in ingested(recorded_dir)]
+    assert_rows(resumed.headlines(), expected)
     assert resumed.fetch_log().count() == len(documents(recorded_dir))
 
 
@@ -134,4 +136,4 @@ def test_the_entry_limit_and_the_clamp_are_parameters(spark, landing):
     body = rss(item("Future", date="2049-01-01T00:00:00Z"), item("Over the limit"))
     ingester = Ingester(spark, landing, limit=1, clamp=True)
     ingester.ingest(feed_docs(spark, body))
-    assert_rows(ingester.headlines().select("title", F.unix_seconds("ts")), [("Future", int(START.timestamp()))])
+    assert_rows(ingester.headlines().select("title", "ts"), [("Future", START.replace(microsecond=0))])

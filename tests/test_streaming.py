@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, timedelta
+from contextlib import ExitStack
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -46,6 +47,13 @@ def polled(spark):
     return spark.createDataFrame(rows, schemas.POLLED_HEADLINES)
 
 
+@pytest.fixture
+def replay():
+    """Starts replays that last until the end of the test."""
+    with ExitStack() as replays:
+        yield lambda rows, **options: replays.enter_context(replay_table(rows, **options))
+
+
 class DyingStore(Store):
     """Dies right after publishing the third batch, before its stream can record that."""
 
@@ -61,9 +69,10 @@ def eventually(condition):
         time.sleep(0.2)
 
 
-def test_lateness_is_judged_by_the_hours_end_and_two_batches_back(polled, store):
-    stream, options = replay_table(polled, polls_per_batch=1)
-    wait_for(live.start_window_counts(stream, store, options), late_rows.start_late_row_audit(stream, store, options))
+def test_lateness_is_judged_by_the_hours_end_and_two_batches_back(polled, replay, store):
+    stream, options = replay(polled, polls_per_batch=1)
+    wait_for(live.start_window_counts(stream, store, options))
+    wait_for(late_rows.start_late_row_audit(stream, store, options))
     counts = store.read(LIVE_TABLES.by_window).select("window_start", "count")
     assert_rows(counts, [(at("01:00"), 2), (at("10:00"), 1), (at("12:00"), 1)])
     assert_rows(store.read(late_rows.LATE_ROWS).select("ts"), [(at("01:30"),), (at("01:40"),)])
@@ -78,8 +87,8 @@ def test_lateness_is_judged_by_the_hours_end_and_two_batches_back(polled, store)
         (windows.closed_window_articles, windows.HOURLY_ARTICLES, 1),
     ],
 )
-def test_only_the_open_hour_is_kept_as_state(polled, store, count, target, open_rows):
-    stream, options = replay_table(polled, polls_per_batch=2)
+def test_only_the_open_hour_is_kept_as_state(polled, replay, store, count, target, open_rows):
+    stream, options = replay(polled, polls_per_batch=2)
     query = publish_table(count(stream), store, target, options=options)
     wait_for(query)
     assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == open_rows
@@ -98,8 +107,10 @@ def test_only_the_open_hour_is_kept_as_state(polled, store, count, target, open_
         (loaders.start_landing_copy, [loaders.LANDED_HEADLINES]),
     ],
 )
-def test_a_stream_that_dies_and_resumes_publishes_what_a_steady_one_does(spark, polled, store, tmp_path, start, targets):
-    stream, options = replay_table(polled, polls_per_batch=1)
+def test_a_stream_that_dies_and_resumes_publishes_what_a_steady_one_does(
+    spark, polled, replay, store, tmp_path, start, targets
+):
+    stream, options = replay(polled, polls_per_batch=1)
     wait_for(start(stream, store, options=options))
 
     with pytest.raises(StreamingQueryException, match="process lost"):
@@ -110,13 +121,13 @@ def test_a_stream_that_dies_and_resumes_publishes_what_a_steady_one_does(spark,
         assert_rows(resumed.read(target), store.read(target).toArrow().to_pylist())
 
 
-def test_a_feed_ingest_that_dies_between_its_two_tables_completes_both(spark, store):
+def test_a_feed_ingest_that_dies_between_its_two_tables_completes_both(spark, replay, store):
     docs = [
         (2 * poll + broken, 1, "wire", poll, START, None if broken else rss(item("Storm")), None)
         for poll in range(4)
         for broken in (0, 1)
     ]
-    stream, options = replay_table(spark.createDataFrame(docs, schemas.FEED_DOCS), polls_per_batch=1)
+    stream, options = replay(spark.createDataFrame(docs, schemas.FEED_DOCS), polls_per_batch=1)
     with pytest.raises(StreamingQueryException, match="process lost"):
         wait_for(loaders.start_feed_ingest(stream, DyingStore(spark, store.folder.path), options))
     wait_for(loaders.start_feed_ingest(stream, store, options))
@@ -124,11 +135,11 @@ def test_a_feed_ingest_that_dies_between_its_two_tables_completes_both(spark, st
     assert_rows(store.read(loaders.INGEST_ERRORS).select("fetch_id"), [(1,), (3,), (5,), (7,)])
 
 
-def test_batches_hold_whole_polls_however_many_files_each_has(spark, store):
+def test_batches_hold_whole_polls_however_many_files_each_has(spark, replay, store):
     sizes = [1, 9, 2, 2, 1, 1, 30, 4, 3, 1]
     rows = spark.createDataFrame([(5 * poll, n) for poll, size in enumerate(sizes) for n in range(size)])
     with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
-        stream, options = replay_table(rows.toDF("poll_id", "number"), polls_per_batch=3)
+        stream, options = replay(rows.toDF("poll_id", "number"), polls_per_batch=3)
     seen = []
 
     def note(batch, batch_id):
@@ -138,9 +149,9 @@ def test_batches_hold_whole_polls_however_many_files_each_has(spark, store):
     assert seen == [[1, 9, 2], [2, 1, 1], [30, 4, 3], [1]]
 
 
-def test_starting_a_stream_leaves_the_session_settings_alone(spark, polled, store):
+def test_starting_a_stream_leaves_the_session_settings_alone(spark, polled, replay, store):
     before = spark.conf.getAll
-    stream, options = replay_table(polled)
+    stream, options = replay(polled)
     wait_for(live.start_source_counts(stream, store, options))
     assert spark.conf.getAll == before
 
@@ -167,7 +178,7 @@ def test_live_counts_follow_a_folder_skip_a_failed_snapshot_and_end_together(
     monkeypatch.setattr(live, "write_snapshot", flaky_write)
     stream = stream_headlines(spark, landing)
     with ThreadPoolExecutor(1) as pool:
-        run = pool.submit(live.run_live_counts, stream, store, options=WATCH, snapshot_every=timedelta(seconds=1))
+        run = pool.submit(live.run_live_counts, stream, store, options=WATCH, snapshot_every=WATCH.every)
         try:
             eventually(lambda: attempts)
             write_headlines(polled, landing)

@@ -57,6 +57,10 @@ def switchboard(tmp_path):
     return Switchboard(tmp_path / "calls")
 
 
+def ok(text):
+    return 200, choice_reply(text)
+
+
 def requests(spark, *lists, first_id=0):
     rows = [(n, START + hours(n), keywords) for n, keywords in enumerate(lists, first_id)]
     return spark.createDataFrame(rows, schemas.KEYWORD_LISTS)
@@ -64,8 +68,8 @@ def requests(spark, *lists, first_id=0):
 
 def test_providers_are_tried_in_order_once_each_and_failures_are_recorded(spark, store, switchboard):
     providers = [
-        switchboard.provider("one", rain=(200, choice_reply(" Rain falls. ")), vote=(503, ""), goal=(200, "{")),
-        switchboard.provider("two", vote=(200, choice_reply(""))),
+        switchboard.provider("one", rain=ok(" Rain falls. "), vote=(503, ""), goal=(200, "{")),
+        switchboard.provider("two", vote=ok("")),
     ]
     load = Load("monday", requests(spark, ["rain"], ["vote"], ["goal"], [None], None))
     assert summarize_requests(store, load, providers)
@@ -93,7 +97,7 @@ def test_an_answer_after_the_time_limit_is_not_used(spark):
 
 
 def test_a_stored_list_is_never_sent_again_even_if_it_got_the_template(spark, store, switchboard):
-    provider = switchboard.provider("one", rain=(200, choice_reply("Rain.")), goal=(200, choice_reply("Goal.")))
+    provider = switchboard.provider("one", rain=ok("Rain."), goal=ok("Goal."))
     summarize_new_lists(store, Load("monday", requests(spark, ["rain"], ["rain"], ["vote"])), [provider])
     tuesday = requests(spark, ["rain", None], ["vote"], ["goal"], first_id=10)
     summarize_new_lists(store, Load("tuesday", tuesday), [provider])
@@ -107,7 +111,7 @@ def test_a_stored_list_is_never_sent_again_even_if_it_got_the_template(spark, st
 def test_only_served_snapshots_are_summarised(spark, store, switchboard):
     bodies = [json.dumps({"top_words": [{"word": word}]}) for word in ("old", "new", "cut")]
     rows = [(n, "front", START + hours(n), body[:-1] if n == 2 else body, n) for n, body in enumerate(bodies)]
-    provider = switchboard.provider("one", new=(200, choice_reply("Fresh\n news")))
+    provider = switchboard.provider("one", new=ok("Fresh\n news"))
     serve_boards(store, spark.createDataFrame(rows, schemas.SNAPSHOT_FILES), [provider])
     assert_rows(store.read(BOARD_PAYLOADS).select("snapshot_id", "llm_summary"), [(1, "Fresh news")])
     assert switchboard.calls() == ["one new"]

@@ -74,7 +74,8 @@ def test_topic_terms(spark, data_dir, titled):
 def test_hashed_term_counts(spark, data_dir, corpus):
     assert [brute_force.bucket(term) for term in ("rain", "storm", "sun", "election")] == [478, 115, 564, 132]
     expected = [
-        (title, np.flatnonzero(tf).tolist(), tf[tf > 0].tolist()) for title, tf in zip(corpus.titles, corpus.tf)
+        (title, np.flatnonzero(tf).tolist(), tf[tf > 0].tolist())
+        for title, tf in zip(corpus.titles, corpus.tf)
     ]
     assert_rows(topics.hashed_term_counts(spark, data_dir), expected)
 
@@ -140,6 +141,16 @@ def test_cluster_landed_headlines(spark, data_dir):
     assert_sound_labels(data_dir, rows, training=rows)
 
 
+def test_landed_topic_previews(spark, data_dir):
+    _, landed = run_sql(data_dir, f"FROM ({landing_sql.READ_LANDED_HEADLINES}) WHERE title IS NOT NULL")
+    shortened = {(source, title if len(title) <= 80 else title[:77] + "...") for source, title, *_ in landed}
+    previews = grouped(records(topics.landed_topic_previews(spark, data_dir)), "cluster", "size")
+    assert sum(size for _, size in previews) == len(landed)
+    for (_, size), rows in previews.items():
+        assert sorted(row.position for row in rows) == list(range(1, min(size, 5) + 1))
+        assert all((row.source, row.title) in shortened for row in rows)
+
+
 def test_article_topics(spark, data_dir):
     statement = f"SELECT url, title FROM ({articles_sql.LATEST_ARTICLES}) WHERE title IS NOT NULL"
     labelled = topics.article_topics(spark, data_dir)
