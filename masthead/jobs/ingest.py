@@ -28,7 +28,7 @@ from masthead.sources.store import Store, Table
 
 FETCH_LOG = Table(
     "fetch_log",
-    "poll_id bigint, feed_id bigint, source string, fetched_at timestamp, stage string, "
+    "fetch_id bigint, poll_id bigint, feed_id bigint, source string, fetched_at timestamp, stage string, "
     "error string, entries bigint, over_limit bigint, blank bigint, accepted bigint",
 )
 
@@ -58,7 +58,7 @@ class Ingester:
         how many of them ``landed``.
         """
         poll_id = max([*self.finished_polls(), *stored_polls(self._folder)], default=-1) + 1
-        feed_docs = fetcher.fetch(feeds).withColumn("poll_id", F.lit(poll_id).cast("bigint"))
+        feed_docs = fetcher.fetch(feeds).withColumns({"poll_id": F.lit(poll_id), "fetch_id": F.lit(None)})
         self._finish(self.land(feed_docs))
         status = F.coalesce(F.concat("stage", F.lit("_failed")), F.lit("ok"))
         return self._store.read_last_load(FETCH_LOG).select(

@@ -61,8 +61,8 @@ def fetch_outcomes(documents: DataFrame, limit: int = ENTRIES_PER_FETCH) -> Data
     def count(entries: Column) -> Column:
         return F.coalesce(F.array_size(entries), F.lit(0)).cast("bigint")
 
-    considered = F.slice("entries", 1, limit)
-    titled = F.filter(considered, lambda entry: ~is_blank(entry["title"]))
+    considered = F.slice("entries.title", 1, limit)
+    titled = F.array_compact(considered)
     return documents.withColumns(
         {
             "entries": count(F.col("entries")),

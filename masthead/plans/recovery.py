@@ -61,7 +61,8 @@ def stream_landing_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     for polls in halves(poll_ids(lines)):
         stream, options = replay_lines(of_polls(lines, polls), landing)
         wait_for(loaders.start_landing_copy(stream, Store(spark, path), options))
-    return Store(spark, path).read(loaders.LANDED_HEADLINES)
+    Store(spark, path).register(loaders.LANDED_HEADLINES)
+    return spark.table(loaders.LANDED_HEADLINES.name)
 
 
 def archive_landing_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,11 +72,16 @@ def with_batch(rows: str) -> str:
 def with_fate(batched: str, lag: int = 2) -> str:
     """Batched rows with their ``window_start``, and whether they are ``late`` and it is ``closed``."""
     return f"""(
-        SELECT *, date_trunc('hour', ts) AS window_start,
-            coalesce(date_trunc('hour', ts) + INTERVAL 3 HOUR <= max(ts) OVER (
-                ORDER BY batch RANGE BETWEEN UNBOUNDED PRECEDING AND {lag} PRECEDING), false) AS late,
-            date_trunc('hour', ts) + INTERVAL 3 HOUR <= max(ts) OVER () AS closed
-        FROM {batched})"""
+        WITH batched AS {batched},
+        newest AS (SELECT batch, max(ts) AS ts FROM batched GROUP BY batch),
+        clocks AS (
+            SELECT batch, (SELECT max(ts) FROM newest WHERE batch <= own.batch - {lag}) AS clock,
+                (SELECT max(ts) FROM newest) AS final_clock
+            FROM newest own)
+        SELECT batched.*, date_trunc('hour', ts) AS window_start,
+            coalesce(window_start + INTERVAL 3 HOUR <= clock, false) AS late,
+            window_start + INTERVAL 3 HOUR <= final_clock AS closed
+        FROM batched JOIN clocks USING (batch))"""
 
 
 def counted(batched: str, lag: int = 2) -> str:

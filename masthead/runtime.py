@@ -41,6 +41,7 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     spark = builder.config(map={**defaults, **(conf or {})}).getOrCreate()
     tune_session(spark)

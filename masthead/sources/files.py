@@ -21,6 +21,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._array_text = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString
         hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._entry("").getFileSystem(hadoop_conf)
         self._made: set[str] = set()
@@ -45,7 +47,12 @@ class Folder:
         """The sorted names in a folder, without those hidden from Spark; none if it is missing."""
         if not self.exists(name):
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._entry(name)))
+        paths = self._paths_of(self._fs.listStatus(self._entry(name)))
+        # Fetched as one text, "{parent/a,parent/b}", since each call into the JVM takes a while.
+        listing = self._array_text(paths)[1:-1]
+        if not listing:
+            return []
+        names = f",{listing}".split(f",{paths[0].getParent()}/")[1:]
         return sorted(found for found in names if not found.startswith(("_", ".")))
 
     def size(self, name: str = "") -> int:

@@ -75,7 +75,8 @@ class _Version(NamedTuple):
 class Store:
     """A folder of named tables, together with the checkpoints of the streams that feed them.
 
-    After each write, the table can also be queried in SQL under ``view_prefix`` plus its name.
+    A keyed or replaced table is registered for SQL after each write, under ``view_prefix`` plus its
+    name. An appended one has ever more folders to list, so it is registered only on request.
     """
 
     def __init__(self, spark: SparkSession, path: str, view_prefix: str = ""):
@@ -111,7 +112,7 @@ class Store:
             merged = table.merge(self._scan(table, current).unionByName(table.conform(rows)))
             self._commit(table, versions, "full", load_id, merged)
         else:
-            self._commit(table, versions, "part" if versions else "full", load_id, rows)
+            self._commit(table, versions, "full" if table.merge and not versions else "part", load_id, rows)
         return True
 
     def replace(self, table: Table, rows: DataFrame, load_id: str | None = None) -> bool:
@@ -178,7 +179,8 @@ class Store:
             self.folder.commit(staged, version.name)
         if kind == "full":
             self._superseded_at.update(dict.fromkeys(_current(earlier), time.monotonic()))
-        self.register(table)
+        if table.merge or kind == "full":
+            self.register(table)
 
 
 def _current(versions: list[_Version]) -> list[_Version]:

@@ -32,10 +32,18 @@ def test_a_table_is_empty_and_typed_before_its_first_load(store):
 def test_loads_are_appended_with_their_repeats_and_can_be_queried_by_name(spark, store):
     store.add(LOG, ones(spark, 1), "a")
     store.add(LOG, ones(spark, 2), "b")
+    store.register(LOG)
     assert_rows(spark.sql("SELECT * FROM event_log"), [(0, 1), (0, 1), (1, 1)])
     assert_rows(store.read_last_load(LOG), [(0, 1), (1, 1)])
 
 
+def test_a_keyed_table_is_current_in_sql_after_each_load(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "with space, and comma"), view_prefix="news_")
+    for total in (1, 2):
+        store.add(TOTALS, ones(spark, 1))
+        assert_rows(spark.table("news_totals"), [(0, total)])
+
+
 def test_a_repeated_load_is_recognised_by_another_process_and_after_rewrites(spark, store):
     for number in range(1, 6):
         assert store.add(TOTALS, ones(spark, number), f"load-{number}")

@@ -57,7 +57,8 @@ def replay():
 class DyingStore(Store):
     """Dies right after publishing the third batch, before its stream can record that."""
 
-    def register(self, table):
+    def _commit(self, table, *details):
+        super()._commit(table, *details)
         if self.has_load(table, "batch-2"):
             raise ConnectionError("process lost")
 
