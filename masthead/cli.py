@@ -15,7 +15,7 @@ from masthead.jobs.clustering import cluster_landing
 from masthead.jobs.counts import LIVE_TABLES, MERGED_TABLES, merge_counts, read_counts
 from masthead.jobs.ingest import Ingester
 from masthead.jobs.quarantine import QUARANTINE, quarantine_lines
-from masthead.jobs.snapshots import serve_boards
+from masthead.jobs.snapshots import serve_boards, serve_page
 from masthead.jobs.summaries import summarize_new_lists
 from masthead.jobs.vocabulary import digest_vocabulary
 from masthead.operators.dashboard import dashboard_report
@@ -88,7 +88,12 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Build the dashboard from a store's count tables."""
     counts = read_counts(Store(spark, args.store), MERGED_TABLES if args.merged else LIVE_TABLES)
-    _deliver(dashboard_report(counts).orderBy("panel", "position"), args)
+    _deliver(dashboard_report(counts, configured_providers(spark)).orderBy("panel", "position"), args)
+
+
+def _page(spark: SparkSession, args: Namespace) -> None:
+    """Write a store's newest snapshot, with a summary, as the JSON that a dashboard page loads."""
+    serve_page(Store(spark, args.store), configured_providers(spark))
 
 
 def _cluster(spark: SparkSession, args: Namespace) -> None:
@@ -178,6 +183,7 @@ def _parser() -> ArgumentParser:
 
     report = add("report", _report, "store")
     report.add_argument("--merged", action="store_true", help="use the tables kept by merge, not by live")
+    add("page", _page, "store")
 
     cluster = add("cluster", _cluster, "landing")
     cluster.add_argument("--topics", type=int, default=TOPICS)

@@ -12,12 +12,14 @@ from masthead.operators.snapshots import (
     board_payloads,
     build_snapshot,
     or_placeholder,
+    page_payload,
     parse_snapshots,
 )
 from masthead.sources.providers import Provider
 from masthead.sources.store import Store, Table
 
 SNAPSHOT = Table("snapshot", schemas.SNAPSHOT, file_format="json")
+PAGE = Table("page", f"{schemas.SNAPSHOT}, llm_summary string", file_format="json")
 BOARD_PAYLOADS = Table(
     "board_payloads",
     f"board string, snapshot_id bigint, {schemas.SNAPSHOT}, llm_summary string",
@@ -36,6 +38,11 @@ def read_snapshot(store: Store) -> DataFrame:
     return or_placeholder(store.read(SNAPSHOT))
 
 
+def serve_page(store: Store, providers: Sequence[Provider] = ()) -> None:
+    """Write the store's newest snapshot with a summary to ``page``, so that no reader asks a provider."""
+    store.replace(PAGE, page_payload(read_snapshot(store), providers))
+
+
 def serve_boards(store: Store, snapshot_files: DataFrame, providers: Sequence[Provider] = ()) -> None:
     """Write each board's payload to ``board_payloads``, one JSON object per line."""
     store.replace(BOARD_PAYLOADS, board_payloads(parse_snapshots(snapshot_files), providers))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 from typing import NamedTuple
@@ -19,7 +20,9 @@ from masthead.operators.keywords import (
     keyword_list,
     top_words,
 )
-from masthead.operators.summaries import REPORT_STYLE
+from masthead.operators.summaries import REPORT_STYLE, generate_summaries
+from masthead.runtime import materialize
+from masthead.sources.providers import Provider
 
 # The key figures and their captions, in the order shown.
 KPI_LABELS = {
@@ -67,23 +70,26 @@ def overview_kpis(counts: Counts) -> DataFrame:
     return figures.withColumn("is_empty", F.col("total_headlines") == 0)
 
 
-def dashboard_report(counts: Counts) -> DataFrame:
+def dashboard_report(counts: Counts, providers: Sequence[Provider] = ()) -> DataFrame:
     """The whole dashboard as ``(panel, position, label, value)`` rows, with positions from 1.
 
-    The panels are "kpi", "sources", "timeline", "keywords" and "summary".
+    The panels are "kpi", "sources", "timeline", "keywords" and "summary". The summary is of the top 15
+    words, and comes from the first provider to answer or else from a template.
     """
     captioned = [
         F.struct(F.lit(position).alias("position"), F.lit(label).alias("label"), F.col(name).alias("value"))
         for position, (name, label) in enumerate(KPI_LABELS.items(), start=1)
     ]
     kpis = overview_kpis(counts).select(F.inline(F.array(*captioned)))
-    summary = PANEL_STYLE.fallback(F.col("keywords"))
+    summary = generate_summaries(keyword_list(counts.by_word), providers, PANEL_STYLE)
+    if providers:
+        summary = materialize(summary)
     panels = [
         _panel("kpi", kpis, "position", "label", "value"),
         _panel("sources", rank_sources(counts.by_source), "rank", "source", "count"),
         _panel("timeline", timeline(counts.by_window), "position", "label", "count"),
         _panel("keywords", top_words(counts.by_word, SHOWN_WORDS), "rank", "word", "count"),
-        _panel("summary", keyword_list(counts.by_word, SHOWN_WORDS), F.lit(1), summary, F.lit(None)),
+        _panel("summary", summary, F.lit(1), "summary", F.lit(None)),
     ]
     return reduce(DataFrame.union, panels)
 

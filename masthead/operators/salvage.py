@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +29,9 @@ _FIELD = (
     r"|(<(title|link|pubDate|published)(?=[\s/>])(?:[^<>]*/>|[^<>]*>.*?</\2\s*>))"
 )
 
-# Steps over text, CDATA and valid references, and stops at an ampersand that starts none.
-_BARE_AMPERSAND = rf"(?s)\G((?:[^&<]++|{_CDATA}|<|&(?:amp|lt|gt|quot|apos|#\d+|#x\p{{XDigit}}+);)*+)&"
+# Cuts markup into CDATA sections, references, lone ampersands and the text between them.
+_TOKEN = rf"(?s){_CDATA}|&(?:\w+|#\d+|#x\p{{XDigit}}+);|[&<]|[^&<]+"
+_HTML_ENTITIES = {f"&{name};": f"&#{code};" for name, code in {**name2codepoint, "apos": ord("'")}.items()}
 _FORBIDDEN_CHARACTERS = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
 
 
@@ -58,8 +62,16 @@ def _matches(text: Column, pattern: str) -> Column:
 def _as_feed(fragment: Column) -> Column:
     """A well-formed feed whose one entry holds the fragment's complete fields."""
     fields = F.regexp_replace(F.array_join(_matches(fragment, _FIELD), ""), _FORBIDDEN_CHARACTERS, "")
-    fields = F.regexp_replace(fields, _BARE_AMPERSAND, "$1&amp;")
+    fields = F.array_join(F.transform(F.regexp_extract_all(fields, F.lit(_TOKEN), 0), _repair_token), "")
     return F.when(
         fragment.startswith("<item"),
         F.format_string("<rss><channel><item>%s</item></channel></rss>", fields),
     ).otherwise(F.format_string("<feed><entry>%s</entry></feed>", fields))
+
+
+def _repair_token(token: Column) -> Column:
+    """Turn an HTML entity into a numeric reference, and escape an ampersand that starts neither."""
+    entities = F.from_json(F.lit(json.dumps(_HTML_ENTITIES)), "map<string, string>")
+    escaped = F.replace(token, F.lit("&"), F.lit("&amp;"))
+    needs_repair = token.startswith("&") & ~token.startswith("&#")
+    return F.when(needs_repair, F.coalesce(F.try_element_at(entities, token), escaped)).otherwise(token)

@@ -117,6 +117,12 @@ def summarize_snapshots(snapshots: DataFrame, providers: Sequence[Provider] = ()
     return generate_summaries(requests, providers, PAGE_STYLE).withColumnRenamed("summary", "llm_summary")
 
 
+def page_payload(snapshot: DataFrame, providers: Sequence[Provider] = ()) -> DataFrame:
+    """A snapshot, or the placeholder for one, with its ``llm_summary``."""
+    summary = F.when(F.col("updated_at") == WAITING_TIME, WAITING_SUMMARY).otherwise(F.col("llm_summary"))
+    return summarize_snapshots(snapshot, providers).select(*snapshot.columns, summary.alias("llm_summary"))
+
+
 def board_payloads(snapshots: DataFrame, providers: Sequence[Provider] = ()) -> DataFrame:
     """Per ``board`` of parsed snapshots: the newest readable one with a summary, or a placeholder.
 

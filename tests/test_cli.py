@@ -7,7 +7,7 @@ import pytest
 from masthead.cli import main
 from masthead.jobs.articles import ARTICLES
 from masthead.jobs.quarantine import VALID_HEADLINES
-from masthead.jobs.snapshots import BOARD_PAYLOADS, read_snapshot
+from masthead.jobs.snapshots import BOARD_PAYLOADS, PAGE, read_snapshot
 from masthead.jobs.summaries import LIST_SUMMARIES
 from masthead.operators.topics import TopicModel
 from masthead.plans.catalog import QUERIES
@@ -37,6 +37,9 @@ def test_from_a_poll_to_dashboard_archive_and_topics(spark, run, recorded_dir, l
     assert sum(item["count"] for item in records(read_snapshot(store))[0].by_source) == landed > 0
     assert f"|TotalHeadlines|{landed}|" in run("report", store.folder.path)
 
+    run("page", store.folder.path)
+    assert records(store.read(PAGE))[0].llm_summary.startswith("Top themes: ")
+
     run("archive", landing, store.folder.path)
     run("validate", landing, store.folder.path, "first")
     assert store.read(ARCHIVE).count() == store.read(VALID_HEADLINES).count() == landed

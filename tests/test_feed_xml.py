@@ -76,6 +76,11 @@ def test_bare_ampersands_and_control_characters_are_repaired(spark):
     assert_rows(salvaged(spark, body), expected)
 
 
+def test_html_entities_are_decoded_once_and_unknown_ones_kept(spark):
+    body = rss(item("Caf&eacute;&rsquo;s &amp;nbsp; &madeup; &apos;x&apos; &#oops; &lt;b&gt;&nbsp;"))
+    assert_rows(salvaged(spark, body).select("title"), [("Café’s &nbsp; &madeup; 'x' &#oops; <b>",)])
+
+
 def test_damage_in_one_entry_costs_no_other(spark):
     body = rss(
         "<item><description><p>unclosed</description><title>Bad description</title></item>",

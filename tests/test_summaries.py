@@ -13,8 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from masthead import schemas
-from masthead.jobs.snapshots import BOARD_PAYLOADS, serve_boards
+from masthead.jobs.snapshots import BOARD_PAYLOADS, PAGE, serve_boards, serve_page, write_snapshot
 from masthead.jobs.summaries import LIST_SUMMARIES, REQUEST_SUMMARIES, summarize_new_lists, summarize_requests
+from masthead.operators.dashboard import count_headlines, dashboard_report
 from masthead.operators.summaries import generate_summaries
 from masthead.plans import summaries
 from masthead.runtime import settings
@@ -117,6 +118,21 @@ def test_only_served_snapshots_are_summarised(spark, store, switchboard):
     assert switchboard.calls() == ["one new"]
 
 
+def test_page_and_report_wait_for_data_and_then_ask_once_each(spark, store, switchboard):
+    providers = [switchboard.provider("one", rain=ok("Rain falls."))]
+    serve_page(store, providers)
+    assert_rows(store.read(PAGE), [([], [], [], "waiting...", "Waiting for data.")])
+
+    counts = count_headlines(spark.createDataFrame([("wire", "Rain", "", START)], schemas.HEADLINE))
+    write_snapshot(store, counts)
+    serve_page(store, providers)
+    report = dashboard_report(counts, providers).where("panel = 'summary'")
+    for _ in range(2):
+        assert_rows(store.read(PAGE).select("llm_summary"), [("Rain falls.",)])
+        assert_rows(report.select("label"), [("Rain falls.",)])
+    assert switchboard.calls() == ["one rain", "one rain"]
+
+
 @pytest.mark.parametrize("status", [200, 429])
 def test_a_chat_endpoint_posts_the_prompt_with_its_limits_and_key(monkeypatch, status):
     sent = {}
