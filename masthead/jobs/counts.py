@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from masthead.operators.dashboard import Counts, count_headlines
-from masthead.operators.keywords import DEFAULT_RULE, KeywordRule
+from masthead.operators.groups import most_frequent_first
+from masthead.operators.keywords import DEFAULT_RULE, TOP_WORDS, KeywordRule, top_words
 from masthead.runtime import side_by_side
-from masthead.sources.store import Load, Store, Table
+from masthead.sources.store import MAX_PARTS, Load, Store, Table
 
 _BY_SOURCE = "source string, count bigint"
 _BY_WINDOW = "window_start timestamp, window_end timestamp, count bigint"
@@ -53,6 +54,18 @@ def read_counts(store: Store, tables: CountTables = LIVE_TABLES) -> Counts:
     return Counts(*map(store.read, tables))
 
 
+def read_live_leaders(store: Store, k: int = TOP_WORDS) -> Counts:
+    """The live counts with only the top ``k`` words, found without shuffling the vocabulary.
+
+    A word has a bounded number of stored totals and the greatest is current, so the greatest stored
+    rows are sure to include the current totals of the leaders.
+    """
+    stored = store.read_unmerged(LIVE_TABLES.by_word)
+    greatest = stored.orderBy(most_frequent_first("word")).limit(k * (MAX_PARTS + 1))
+    leaders = top_words(LIVE_TABLES.by_word.merge(greatest), k).drop("rank")
+    return Counts(store.read(LIVE_TABLES.by_source), store.read(LIVE_TABLES.by_window), leaders)
+
+
 def publish_counts(store: Store, counts: Counts) -> None:
     """Replace ``by_source``, ``by_window`` and ``top_words`` with counts made in batch."""
     pairs = zip(LIVE_TABLES, counts, strict=True)

@@ -29,7 +29,7 @@ _FIELD = (
     r"|(<(title|link|pubDate|published)(?=[\s/>])(?:[^<>]*/>|[^<>]*>.*?</\2\s*>))"
 )
 
-# Cuts markup into CDATA sections, references, lone ampersands and the text between them.
+# Cuts markup into CDATA sections, entities, lone ampersands and the text between them.
 _TOKEN = rf"(?s){_CDATA}|&(?:\w+|#\d+|#x\p{{XDigit}}+);|[&<]|[^&<]+"
 _HTML_ENTITIES = {f"&{name};": f"&#{code};" for name, code in {**name2codepoint, "apos": ord("'")}.items()}
 _FORBIDDEN_CHARACTERS = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
@@ -70,7 +70,7 @@ def _as_feed(fragment: Column) -> Column:
 
 
 def _repair_token(token: Column) -> Column:
-    """Turn an HTML entity into a numeric reference, and escape an ampersand that starts neither."""
+    """Turn an HTML entity into its numeric form, and escape an ampersand that starts no entity."""
     entities = F.from_json(F.lit(json.dumps(_HTML_ENTITIES)), "map<string, string>")
     escaped = F.replace(token, F.lit("&"), F.lit("&amp;"))
     needs_repair = token.startswith("&") & ~token.startswith("&#")

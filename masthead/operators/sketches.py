@@ -20,6 +20,8 @@ from masthead.operators.keywords import (
 
 # A frequent-items sketch of this size errs by at most 0.022% of the occurrences it has seen.
 TRACKED_WORDS = 10_000
+SKETCHES_PER_MERGE = 512
+
 # A HyperLogLog sketch of 2^14 registers takes at most 16 KiB and has a standard error of 0.8%.
 HLL_PRECISION = 14
 
@@ -36,14 +38,19 @@ def frequent_word_shards(
     several tasks. A sketch reports nothing if no word stands out, so each shard also keeps one
     ``example``: a word that is known to occur, and to be rare unless the sketch reports it too.
     """
-    return (
-        rule.explode(headlines)
-        .groupBy(F.pmod(F.xxhash64("word"), k).alias("shard"))
-        .agg(
-            F.call_function("approx_top_k", "word", F.lit(k), F.lit(tracked)).alias("leaders"),
-            F.min("word").alias("example"),
-        )
-    )
+    words = rule.explode(headlines).withColumn("shard", F.pmod(F.xxhash64("word"), k))
+    sketch = F.call_function("approx_top_k_accumulate", "word", F.lit(tracked)).alias("sketch")
+    example = F.min("word").alias("example")
+    if headlines.isStreaming:
+        shards = words.groupBy("shard").agg(sketch, example)
+    else:
+        # A table may be read by a million tasks, so their sketches are merged in two levels.
+        bundled = words.withColumn("bundle", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        merged = F.call_function("approx_top_k_combine", "sketch", F.lit(tracked)).alias("sketch")
+        bundles = bundled.groupBy("shard", "bundle").agg(sketch, example)
+        shards = bundles.groupBy("shard").agg(merged, F.min("example").alias("example"))
+    leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(k))
+    return shards.select("shard", leaders.alias("leaders"), "example")
 
 
 def rank_frequent_words(shards: DataFrame, k: int = TOP_WORDS) -> DataFrame:

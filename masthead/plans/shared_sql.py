@@ -72,7 +72,7 @@ def with_batch(rows: str) -> str:
 def with_fate(batched: str, lag: int = 2) -> str:
     """Batched rows with their ``window_start``, and whether they are ``late`` and it is ``closed``."""
     return f"""(
-        WITH batched AS {batched},
+        WITH batched AS (SELECT * FROM {batched}),
         newest AS (SELECT batch, max(ts) AS ts FROM batched GROUP BY batch),
         clocks AS (
             SELECT batch, (SELECT max(ts) FROM newest WHERE batch <= own.batch - {lag}) AS clock,

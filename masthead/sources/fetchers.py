@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FETCH_TIMEOUT_SECONDS = 30
+MAX_DOCUMENT_BYTES = 32 << 20
 
 _FETCHED = "feed_id bigint, source string, fetched_at bigint, body string, error string"
 _ANSWER = pa.schema([("fetched_at", pa.int64()), ("body", pa.string()), ("error", pa.string())])
@@ -30,12 +31,19 @@ class Fetcher(Protocol):
 
 
 def download(url: str) -> str:
-    """The text at an HTTP or HTTPS address. Other schemes are refused: a registry is only data."""
+    """The text at an HTTP or HTTPS address.
+
+    A registry is only data, so other schemes are refused, and an endless response is a failed fetch
+    instead of a lost executor.
+    """
     if not url.lower().startswith(("http://", "https://")):
         raise ValueError(f"not an HTTP address: {url}")
     request = urllib.request.Request(url, headers={"User-Agent": "masthead"})
     with urllib.request.urlopen(request, timeout=FETCH_TIMEOUT_SECONDS) as response:
-        return decode_document(response.read(), response.headers.get_content_charset())
+        raw = response.read(MAX_DOCUMENT_BYTES + 1)
+        if len(raw) > MAX_DOCUMENT_BYTES:
+            raise ValueError(f"more than {MAX_DOCUMENT_BYTES} bytes at {url}")
+        return decode_document(raw, response.headers.get_content_charset())
 
 
 def decode_document(raw: bytes, charset: str | None) -> str:

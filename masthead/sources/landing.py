@@ -76,7 +76,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     object has four nulls. ``defect`` names the first thing that the ingester would never have
     written, and is null for a good line.
     """
-    written = lines.where(F.ltrim("line", F.lit(" \t")) != "")
+    written = lines.where(F.col("line").rlike(r"[^ \t]"))
     parsed = written.withColumn("record", once(parse_json_object(F.col("line"), LINE_SCHEMA)))
     fields = {name: F.col("record")[name] for name in HEADLINE_COLUMNS}
     typed = parsed.withColumns({**fields, "ts": parse_iso_time(fields["ts"])})

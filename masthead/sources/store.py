@@ -129,6 +129,10 @@ class Store:
         rows = self._scan(table, current)
         return table.merge(rows) if table.merge and len(current) > 1 else rows
 
+    def read_unmerged(self, table: Table) -> DataFrame:
+        """A keyed table's stored rows, of which a key has at most ``MAX_PARTS + 1``."""
+        return self._scan(table, _current(self._versions(table)))
+
     def read_last_load(self, table: Table) -> DataFrame:
         """The rows that the newest load appended."""
         return self._scan(table, self._versions(table)[-1:])

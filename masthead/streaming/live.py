@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 from contextlib import ExitStack
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from masthead.jobs.counts import LIVE_TABLES, read_counts
+from masthead.jobs.counts import LIVE_TABLES, read_live_leaders
 from masthead.jobs.snapshots import write_snapshot
 from masthead.operators.counts import count_by_source
 from masthead.operators.keywords import DEFAULT_RULE, KeywordRule, count_by_word
@@ -64,22 +65,17 @@ def run_live_counts(
 
     def try_snapshot() -> None:
         try:
-            write_snapshot(store, read_counts(store))
+            write_snapshot(store, read_live_leaders(store))
         except Exception:
             log.exception("Snapshot skipped; the counts carry on")
 
-    starters = [
-        lambda: start_word_counts(stream, store, rule, options),
-        lambda: start_window_counts(stream, store, options),
-        lambda: start_source_counts(stream, store, options),
-    ]
     with ExitStack() as running:
         queries = []
-        for start in starters:
-            queries.append(start())
+        for start in (partial(start_word_counts, rule=rule), start_window_counts, start_source_counts):
+            queries.append(start(stream, store, options=options))
             running.callback(queries[-1].stop)
         if snapshot_every is None:
             wait_for(*queries, first=not options.drain)
         else:
             wait_for(*queries, first=not options.drain, tick=try_snapshot, every=snapshot_every)
-            write_snapshot(store, read_counts(store))
+            write_snapshot(store, read_live_leaders(store))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import json
+from email.message import Message
 from pathlib import Path
+from urllib.response import addinfourl
 
 import pytest
 
@@ -85,6 +88,17 @@ def test_a_registry_cannot_point_the_fetcher_at_local_files():
         download("file:///etc/hostname")
 
 
+def test_a_download_is_whole_or_fails(monkeypatch):
+    def urlopen(request, timeout):
+        return addinfourl(io.BytesIO(b"<rss/>"), Message(), request.full_url)
+
+    monkeypatch.setattr("urllib.request.urlopen", urlopen)
+    assert download("https://a.example/feed") == "<rss/>"
+    monkeypatch.setattr("masthead.sources.fetchers.MAX_DOCUMENT_BYTES", 5)
+    with pytest.raises(ValueError, match="more than 5 bytes"):
+        download("https://a.example/feed")
+
+
 @pytest.mark.parametrize(
     ("text", "encoding", "charset"),
     [

@@ -44,7 +44,8 @@ def test_top_keywords(spark, data_dir, query):
 
 
 @pytest.mark.parametrize("leaders", [0, 4, 40])
-def test_top_keywords_of_a_vocabulary_that_overflows_the_sketches(spark, leaders):
+def test_top_keywords_of_a_vocabulary_that_overflows_the_sketches(spark, monkeypatch, leaders):
+    monkeypatch.setattr("masthead.operators.sketches.SKETCHES_PER_MERGE", 3)
     repeated = many_words(spark, leaders).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(2_000))))
     headlines = many_words(spark, 600_000).union(repeated.select("title"))
     exact = {row.word: row.count for row in records(count_by_word(headlines))}
