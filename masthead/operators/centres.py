@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from masthead.functions.evaluation import once
 from masthead.operators.features import Corpus, TermRule, unpack_term_counts
 from masthead.operators.topics import MAX_ITERATIONS, TOPICS
 from masthead.runtime import cached, empty_frame
@@ -141,7 +142,7 @@ class RepeatableTopics:
             distances = np.sqrt((titles.squared_distances(idf, means.vectors) * own).sum(axis=0))
             return pa.StructArray.from_arrays([clusters, distances], ["cluster", "distance"])
 
-        placed = unpack_term_counts(hashed).withColumn("place", place("buckets", "counts"))
+        placed = unpack_term_counts(hashed).withColumn("place", once(place("buckets", "counts")))
         return placed.select(*(name for name in hashed.columns if name != "tf"), "place.*")
 
 

@@ -92,13 +92,28 @@ def source_freshness(entries: DataFrame, lateness: timedelta = LATENESS) -> Data
     are ever gathered or sorted together.
     """
     seconds = F.unix_seconds("fetched_at") - F.unix_seconds(parse_publish_time(F.col("published")))
-    age, count = F.col("age"), F.col("count")
+    age = F.col("age")
+    ages = entries.select("source", once(seconds).alias("age")).groupBy("source", age).count()
+    ages = ages.withColumn("block", _block(age, AGE_BLOCK))
+
+    so_far = F.sum("count").over(Window.partitionBy("source").orderBy(age))
+    figures = ["source", "entries", "undated", "future", "delayed"]
+    return (
+        join_groups(_median_blocks(ages, lateness), ages, ["source", "block"])
+        .withColumn("reached", so_far >= F.col("depth"))
+        .groupBy(*figures, "max_age")
+        .agg(F.min(F.when(F.col("reached"), age)).alias("median_age"))
+        .select(*figures, "median_age", "max_age")
+    )
+
+
+def _median_blocks(ages: DataFrame, lateness: timedelta) -> DataFrame:
+    """Per source: its totals, the ``block`` that holds its median and the median's ``depth`` in it."""
+    age = F.col("age")
 
     def entries_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, count).otherwise(0))
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    ages = entries.select("source", once(seconds).alias("age")).groupBy("source", "age").count()
-    ages = ages.withColumn("block", _block(age, AGE_BLOCK))
     blocks = ages.groupBy("source", "block").agg(
         entries_where(age.isNotNull()).alias("dated"),
         entries_where(age.isNull()).alias("undated"),
@@ -107,11 +122,11 @@ def source_freshness(entries: DataFrame, lateness: timedelta = LATENESS) -> Data
         F.max(age).alias("max_age"),
     )
 
-    # How far into each block the median lies; it lies in the last block for which that is positive.
+    # The median lies in the last block for which the depth is still positive.
     of_source = Window.partitionBy("source")
     middle = F.shiftright(F.sum("dated").over(of_source) + 1, 1)
     depth = middle - F.sum("dated").over(of_source.orderBy("block")) + F.col("dated")
-    sources = (
+    return (
         blocks.withColumn("depth", depth)
         .groupBy("source")
         .agg(
@@ -123,16 +138,6 @@ def source_freshness(entries: DataFrame, lateness: timedelta = LATENESS) -> Data
         )
     )
 
-    reached = F.sum(count).over(Window.partitionBy("source", "block").orderBy(age)) >= F.col("depth")
-    figures = ["source", "entries", "undated", "future", "delayed"]
-    return (
-        join_groups(sources, ages, ["source", "block"])
-        .withColumn("reached", reached)
-        .groupBy(*figures, "max_age")
-        .agg(F.min(F.when(F.col("reached"), age)).alias("median_age"))
-        .select(*figures, "median_age", "max_age")
-    )
-
 
 def _block(value: Column, size: int) -> Column:
     return value - F.pmod(value, size)

@@ -49,7 +49,7 @@ def build_session(
 
 
 def tune_session(spark: SparkSession) -> None:
-    """Apply ``SESSION_TUNING`` where the session has no value of its own. No result depends on it."""
+    """Apply ``SESSION_TUNING`` where the session has no value of its own."""
     for key, value in unless_set(spark, SESSION_TUNING).items():
         spark.conf.set(key, value)
 
@@ -124,4 +124,4 @@ def side_by_side(
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A typed DataFrame without rows, which the optimiser removes from joins and unions."""
-    return spark.range(1).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
+    return spark.range(1).select(F.inline(F.array().cast(f"array<struct<{schema}>>"))).limit(0)

@@ -8,8 +8,10 @@ may have any number of files, so batches with fewer are filled up with empty one
 from __future__ import annotations
 
 import math
+import posixpath
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +45,7 @@ def replay_table(rows: DataFrame, polls_per_batch: int = POLLS_PER_BATCH) -> Ite
     with shared.staging("replay") as name:
         copy = Folder(spark, shared.path_of(name))
         polls = write_polls(rows, copy.path, "parquet", **_SPLITTABLE)
-        files, options = _even_out(spark, copy, polls, polls_per_batch)
+        files, options = _plan_batches(spark, copy, polls, polls_per_batch)
         yield Replay(file_stream(spark, files).schema(rows.schema).parquet(copy.path), options)
 
 
@@ -56,24 +58,31 @@ def replay_landing(
     spark: SparkSession, landing: str, polls: Sequence[int], polls_per_batch: int = POLLS_PER_BATCH
 ) -> Replay:
     """Replay the headlines of a landing folder that starts, or is read on from, the first of ``polls``."""
-    files, options = _even_out(spark, Folder(spark, landing), polls, polls_per_batch)
+    files, options = _plan_batches(spark, Folder(spark, landing), polls, polls_per_batch)
     return Replay(stream_headlines(spark, landing, files), options)
 
 
-def _even_out(
+def _plan_batches(
     spark: SparkSession, folder: Folder, polls: Sequence[int], polls_per_batch: int
 ) -> tuple[int, StreamOptions]:
-    """Give all batches but the last the same number of files; returns it with fitting options."""
+    """Prepare the polls' files; returns the number of files per batch and options that fit their size."""
     batches = [list(map(poll_name, batch)) for batch in in_batches(polls, polls_per_batch)]
     files = [[f"{poll}/{file}" for poll in batch for file in folder.names(poll)] for batch in batches]
-    most = max(map(len, files), default=1)
-    for batch, own in zip(batches[:-1], files, strict=False):
-        for number in range(len(own), most):
-            filler = f"{batch[-1]}/filler-{number}"
-            folder.write_text(filler, "")
-            folder.set_modified(filler, folder.modified(own[-1]))
 
     batch_bytes = max((sum(map(folder.size, batch)) for batch in batches), default=0)
     busy_cores = min(spark.sparkContext.defaultParallelism, batch_bytes / _MIN_PARTITION_BYTES)
     partitions = math.ceil(max(1, busy_cores, batch_bytes / _MAX_PARTITION_BYTES))
-    return most, StreamOptions(drain=True, state_partitions=partitions)
+    return _even_out(folder, files), StreamOptions(drain=True, state_partitions=partitions)
+
+
+def _even_out(folder: Folder, batches: Sequence[Sequence[str]]) -> int:
+    """Give all batches but the last the same number of files, and return that number."""
+    most = max(map(len, batches), default=1)
+    for files, following in pairwise(batches):
+        last_poll, stamp = posixpath.dirname(files[-1]), folder.modified(files[-1])
+        if stamp >= folder.modified(following[0]):
+            raise ValueError(f"the files in {folder.path} are not dated in the order of their polls")
+        for number in range(len(files), most):
+            folder.write_text(f"{last_poll}/filler-{number}", "")
+            folder.set_modified(f"{last_poll}/filler-{number}", stamp)
+    return most

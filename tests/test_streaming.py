@@ -20,7 +20,7 @@ from masthead.runtime import settings
 from masthead.sources.landing import stream_headlines, write_headlines
 from masthead.sources.store import Store
 from masthead.streaming import late_rows, live, loaders, rankings, windows
-from masthead.streaming.replay import replay_table
+from masthead.streaming.replay import replay_landing, replay_table
 from masthead.streaming.runner import StreamOptions, publish_table, start_stream, wait_for
 from tests.awkward_tables import START, item, rss
 from tests.brute_force import batch_numbers
@@ -150,6 +150,13 @@ def test_batches_hold_whole_polls_however_many_files_each_has(spark, replay, sto
     assert seen == [[1, 9, 2], [2, 1, 1], [30, 4, 3], [1]]
 
 
+def test_polls_that_landed_out_of_order_are_not_replayed_as_if_in_order(spark, polled, landing):
+    write_headlines(polled.where("poll_id = 1"), landing)
+    write_headlines(polled.where("poll_id = 0"), landing)
+    with pytest.raises(ValueError, match="order of their polls"):
+        replay_landing(spark, landing, [0, 1], polls_per_batch=1)
+
+
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, polled, replay, store):
     before = spark.conf.getAll
     stream, options = replay(polled)
