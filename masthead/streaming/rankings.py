@@ -4,22 +4,16 @@ from __future__ import annotations
 
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from masthead.operators.keywords import DEFAULT_RULE, TOP_WORDS, KeywordRule, top_words
+from masthead.operators.groups import most_frequent_first
+from masthead.operators.keywords import DEFAULT_RULE, TOP_WORDS, KeywordRule
 from masthead.operators.sketches import frequent_word_shards, rank_frequent_words
-from masthead.runtime import cached
 from masthead.sources.store import Store, Table
-from masthead.streaming.runner import (
-    CONTINUOUS,
-    StreamOptions,
-    batch_load,
-    consume,
-    publish_table,
-    start_stream,
-)
+from masthead.streaming.runner import CONTINUOUS, StreamOptions, batch_load, publish_table, start_stream
 
 KEYWORD_HISTORY = Table("keyword_history", "last_poll_id bigint, rank int, word string, count bigint")
 KEYWORD_ESTIMATES = Table("keyword_estimates", "rank int, word string, estimate bigint")
@@ -34,30 +28,32 @@ def start_keyword_history(
 ) -> StreamingQuery:
     """Append the exact top ``k`` keywords so far to ``keyword_history`` after each batch.
 
-    Totals only grow, so the new leaders are among the previous leaders and the words that the batch
-    changed. The rest of the vocabulary is never read.
+    Totals only grow, so the new leaders are among ``2 * k`` words: the previous leaders and the
+    best of those that the batch changed. The rest of the vocabulary is never read.
     """
-    # A row without keywords counts under a null word, so that its poll is still reported.
-    word = F.explode_outer(rule.keywords(F.col("title"))).alias("word")
+    # Every row also counts under a null word, so that a poll without keywords is still reported.
+    words = rule.explode(stream.select("poll_id", "title"))
     totals = (
-        stream.select("poll_id", word)
+        words.unionByName(stream.select("poll_id"), allowMissingColumns=True)
         .groupBy("word")
         .agg(F.count("*").alias("count"), F.max("poll_id").alias("poll_id"))
     )
 
     def record(changed: DataFrame, batch_id: int) -> None:
-        if store.has_load(KEYWORD_HISTORY, batch_load(batch_id)):
-            consume(changed)
+        head = changed.orderBy(F.isnotnull("word"), *most_frequent_first("word")).take(k + 1)
+        if not head or store.has_load(KEYWORD_HISTORY, batch_load(batch_id)):
             return
-        with cached(changed):
-            [(last_poll_id,)] = changed.agg(F.max("poll_id")).collect()
-            if last_poll_id is None:
-                return
-            risers = top_words(changed.select("word", "count").dropna(), k)
-            leaders = store.read_last_load(KEYWORD_HISTORY).drop("last_poll_id")
-            contenders = risers.unionByName(leaders).groupBy("word").agg(F.max("count").alias("count"))
-            ranking = top_words(contenders, k).withColumn("last_poll_id", F.lit(last_poll_id))
-            store.add(KEYWORD_HISTORY, ranking, batch_load(batch_id))
+        all_rows, *risers = head
+        leaders = store.read_last_load(KEYWORD_HISTORY).collect()
+        contenders = {row.word: row["count"] for row in (*leaders, *risers)}
+        words = sorted(contenders, key=lambda word: (-contenders[word], word))[:k]
+        ranking = [
+            {"last_poll_id": all_rows.poll_id, "rank": rank, "word": word, "count": contenders[word]}
+            for rank, word in enumerate(words, start=1)
+        ]
+        if ranking:
+            rows = store.spark.createDataFrame(pa.Table.from_pylist(ranking))
+            store.add(KEYWORD_HISTORY, rows.coalesce(1), batch_load(batch_id))
 
     return start_stream(totals, store, KEYWORD_HISTORY.name, record, "update", options)
 

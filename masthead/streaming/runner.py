@@ -97,13 +97,13 @@ def publish_table(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if not write(table, prepare(batch), batch_load(batch_id)):
-            consume(batch)
+            _consume(batch)
         store.prune(table)
 
     return start_stream(stream, store, table.name, publish, mode, options)
 
 
-def consume(batch: DataFrame) -> None:
+def _consume(batch: DataFrame) -> None:
     """Run a replayed micro-batch for its state alone, which Spark saves only as rows are read."""
     batch.write.format("noop").mode("append").save()
 

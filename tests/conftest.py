@@ -13,7 +13,7 @@ from tests import awkward_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose zone is far from UTC and changes its clocks within the data's time span."""
+    """A session that retries a failed task, in a zone that changes its clocks within the data."""
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("masthead-tests", "local[*]", conf)
+    session = build_session("masthead-tests", "local[*,2]", conf)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

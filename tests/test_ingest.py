@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import json
+import os
 from email.message import Message
 from pathlib import Path
 from urllib.response import addinfourl
@@ -83,6 +84,22 @@ def test_each_feed_is_fetched_once_and_a_failure_spares_the_others(spark, landin
     assert_rows(ingester.headlines().groupBy("poll_id").count(), [(0, 2), (2, 2)])
 
 
+def test_a_poll_whose_worker_is_lost_lands_every_feed_once(spark, landing, tmp_path):
+    lost, body = tmp_path / "lost", rss(item("Storm nears"))
+
+    def get(url):
+        if url == "fatal" and not lost.exists():
+            lost.touch()
+            os._exit(1)
+        return body
+
+    registry = [(n, f"source{n}", "fatal" if n == 250 else "fine") for n in range(300)]
+    ingester = Ingester(spark, landing)
+    ingester.poll(spark.createDataFrame(registry, schemas.FEEDS), LiveFetcher(get, tasks=2, threads=1))
+    assert lost.exists()
+    assert_rows(ingester.headlines().select("source"), [(source,) for _, source, _ in registry])
+
+
 def test_a_registry_cannot_point_the_fetcher_at_local_files():
     with pytest.raises(ValueError, match="not an HTTP address"):
         download("file:///etc/hostname")
