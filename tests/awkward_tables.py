@@ -168,6 +168,7 @@ LINES = [
     *(line(ts=ts) for ts in ("2025-03-09T02:30:00Z", "2025-03-09T02:30:00-03:30", "1969-07-20T20:17:40")),
     *(line(ts=ts) for ts in ("2025-02-30T10:00:00", "2025-03-09T25:61:00", "unknown", "", None, ...)),
     *(line(**{name: value}) for name in ("source", "title", "url") for value in (None, ...)),
+    *(line(ts=ts) for ts in ("0001-01-01T00:00:00", "1582-10-10T05:00:00")),
     line(title=EM_SPACE),
     line(meta={"title": "not this", "tags": [1, {"ts": None}]}, closed=False, corrupt="x", values=[]),
     *(line()[:cut] for cut in (1, 10, 18, 30, -1)),
