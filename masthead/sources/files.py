@@ -31,6 +31,10 @@ class Folder:
         """The full path of an entry, as Spark's readers and writers take it."""
         return f"{self.path}/{name}" if name else self.path
 
+    def uri(self, name: str = "") -> str:
+        """The address of an entry with its scheme, for readers other than Spark's."""
+        return self._fs.makeQualified(self._entry(name)).toUri().toASCIIString()
+
     def is_mounted(self) -> bool:
         """Whether the folder is on a local or mounted disk."""
         return self._fs.getUri().getScheme() == "file"
