@@ -33,6 +33,10 @@ WORDS = WordRule(number_repeats=True)
 # An n-gram is one number: its word ids side by side, the last word in the lowest bits. No id is 0.
 _BEGIN, _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
 
+# The lowest order is interpolated with a uniform distribution over this many words. With the size of
+# the training vocabulary in its place, a small model would hardly be surprised by an unknown word.
+POSSIBLE_WORDS = 10_000_000
+
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _MAX_FILTER_WORDS = 1 << 22
 
@@ -51,7 +55,7 @@ def train_kneser_ney(docs: DataFrame, order: int = 3, vocabulary_size: int = 1 <
     """Estimate a model from all given documents; repeated rows count each time.
 
     Words beyond the vocabulary are one unknown word. The vocabulary also has to fit ``63 // order`` bits.
-    Without documents, the end of a text and the unknown word are equally likely.
+    Without documents, all tokens are equally likely.
     """
     if not 2 <= order <= 5:
         raise ValueError("order must be from 2 to 5")
@@ -68,7 +72,7 @@ def train_kneser_ney(docs: DataFrame, order: int = 3, vocabulary_size: int = 1 <
     discounts = {n: estimate_discounts(histograms[n]) for n in levels}
 
     spare = sum(discounts[1][min(count, 3) - 1] * grams for count, grams in histograms[1].items())
-    floor = (spare / totals[1] if totals[1] else 1) / (len(vocabulary) + 2)
+    floor = (spare / totals[1] if totals[1] else 1) / POSSIBLE_WORDS
     kept = F.col("count") - _discount(discounts[1])
     lower = levels[1].withColumn("probability", kept / max(totals[1], 1) + floor)
     parts = [lower.select("gram", F.log10(F.col("probability") / floor).alias("weight"), "count")]
