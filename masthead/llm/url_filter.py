@@ -26,7 +26,8 @@ COMMON_SUFFIXES = (
 # Bounds of the estimated correlation within a group: priors worth between 1 and 999 pages.
 _MIN_CORRELATION, _MAX_CORRELATION, _DEFAULT_CORRELATION = 0.001, 0.5, 0.1
 
-# In that estimate no group weighs more than one of this many pages, so one large host cannot set it.
+# Towards its parent, and in that estimate, no group weighs more than this many pages. Otherwise one
+# large host would speak for its whole domain.
 _FULL_WEIGHT_PAGES = 30
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -72,14 +73,16 @@ def host_reputation(
     """
     by_host = outcomes.groupBy(url_host(F.col("url")).alias("host"))
     counted = by_host.agg(F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
+    totals = [F.zeroifnull(F.sum(_vote(name))).alias(name) for name in ("labelled", "bad")]
     hosts = stage(counted.withColumns(_relatives(F.col("host"), suffixes)))
-    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("labelled", "bad")]
+    domains = hosts.groupBy("suffix", "domain").agg(*totals)
+    by_suffix = domains.groupBy("suffix").agg(*totals)
 
-    crawl = hosts.agg(*totals).first()
+    crawl = by_suffix.agg(*totals).first()
     above = {"parent_bad": F.lit(crawl.bad + 1.0), "parent_pages": F.lit(crawl.labelled + 2.0)}
-    level = _shrink(hosts.groupBy("suffix").agg(*totals).withColumns(above))
-    for parent, groups in (("suffix", hosts.groupBy("suffix", "domain").agg(*totals)), ("domain", hosts)):
-        parents = level.selectExpr(parent, "posterior_bad AS parent_bad", "posterior_pages AS parent_pages")
+    level = _shrink(by_suffix.withColumns(above))
+    for parent, groups in ((["suffix"], domains), (["suffix", "domain"], hosts)):
+        parents = level.selectExpr(*parent, "posterior_bad AS parent_bad", "posterior_pages AS parent_pages")
         level = _shrink(groups.join(lookup_table(parents), parent))
 
     rate = F.col("posterior_bad") / F.col("posterior_pages")
@@ -132,6 +135,11 @@ def _relatives(host: Column, suffixes: Collection[str]) -> dict[str, Column]:
     }
 
 
+def _vote(count: str) -> Column:
+    """A group's ``labelled`` or ``bad`` pages as they count for its parent."""
+    return F.col(count) / F.greatest(F.col("labelled") / _FULL_WEIGHT_PAGES, F.lit(1))
+
+
 def _shrink(groups: DataFrame) -> DataFrame:
     """Add each group's beta posterior, as so many bad pages of so many.
 
@@ -140,8 +148,8 @@ def _shrink(groups: DataFrame) -> DataFrame:
     """
     groups = stage(groups)
     pages, bad = F.col("labelled"), F.col("bad")
-    mean = (F.col("parent_bad") - bad) / (F.col("parent_pages") - pages)
-    doubt = 1 / (F.col("parent_pages") - pages + 1)
+    other_pages = F.col("parent_pages") - _vote("labelled")
+    mean, doubt = (F.col("parent_bad") - _vote("bad")) / other_pages, 1 / (other_pages + 1)
 
     excess = ((bad - pages * mean) ** 2 / (pages * mean * (1 - mean)) - 1) / (pages - 1)
     weight = F.least(pages - 1, F.lit(_FULL_WEIGHT_PAGES))
