@@ -88,12 +88,12 @@ def redact_secrets(
 
     nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
     redacted = F.aggregate("spans", nothing, cover, lambda d: F.concat(d.text, F.substr(text, d.end + 1)))
-    document = F.col("document").withField("text", F.col("redacted"))
+    columns = {name: F.col("document")[name] for name in docs.columns} | {"text": F.col("redacted")}
     if length_column in docs.columns:
         length = F.when(F.size("spans") > 0, F.length("redacted").cast(docs.schema[length_column].dataType))
-        document = document.withField(length_column, length.otherwise(F.col("document")[length_column]))
+        columns[length_column] = length.otherwise(columns[length_column])
     scanned = _with_spans(docs, rules, None).withColumn("redacted", once(redacted))
-    return scanned.select(F.inline(F.array(document)))
+    return scanned.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def _with_spans(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame | None) -> DataFrame:
