@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from masthead.functions.evaluation import let
 from masthead.functions.text import strip
+from masthead.functions.xml_entities import CDATA, COMMENT, expand_entities
 
 # Every child is declared as an array, so that the first of repeated children can be chosen.
 _RSS_ITEM = "struct<title array<string>, link array<string>, pubDate array<string>>"
+_RDF_ITEM = "struct<title array<string>, link array<string>, `dcterms:issued` array<string>>"
 _ATOM_LINK = "struct<_href string, _rel string>"
 _ATOM_ENTRY = f"struct<title array<string>, link array<{_ATOM_LINK}>, published array<string>>"
-_ROOTS = (
-    f"rss array<struct<channel array<struct<item array<{_RSS_ITEM}>>>>>, "
-    f"feed array<struct<entry array<{_ATOM_ENTRY}>>>"
-)
-_BARE_ROOTS = "rss array<struct<_version string>>, feed array<struct<_version string>>"
+_ROOTS = {"rss": f"channel array<struct<item array<{_RSS_ITEM}>>>", "feed": f"entry array<{_ATOM_ENTRY}>"}
+_RDF_ROOT = {"rdf:RDF": f"item array<{_RDF_ITEM}>"}
 
 _OPTIONS = {
     "ignoreSurroundingSpaces": "false",
@@ -31,48 +32,71 @@ _PROLOG = (
     r"(?:(?:\s++|<!--.*?-->|<\?(?!xml\s).*?\?>)*+<!DOCTYPE[^\[>]*+(?:\[.*?\])?\s*>)?"
 )
 
+# Spark's parser matches names in any case, and gives the elements within a field as part of its text.
+# Where that would matter, every name but the exact ones gets a mark that no document can know. Marked
+# names match nothing, and marked tags can be told from escaped ones and taken out of a text.
+_MARK = f"m{secrets.token_hex(6)}"
+_FIELDS = "title|link|pubDate|published|dcterms:issued"
+_NAMES = f"rss|feed|rdf:RDF|channel|item|entry|{_FIELDS}"
+_NO_TAG = rf"[^<]++|{CDATA}|{COMMENT}|<\?.*?\?>"
+_OTHER_ATTRIBUTE = r"\s(?!href|rel)(?i:href|rel)(?=\s*=)"
+_OTHER_TAG = rf"(?s)\G(?:{_NO_TAG}|</?(?:{_NAMES})(?=[\s/>]))*+</?[^\s/<>]++"
+_NEEDS_MARKS = (
+    rf"(?s)<(?!/)(?:(?:{_FIELDS})(?=[\s>])(?:[^>]*?{_OTHER_ATTRIBUTE}|[^>]*+(?<!/)>(?:{_NO_TAG})*+<[^/])"
+    rf"|(?!{_NAMES})(?i:{_NAMES})[\s/>])"
+)
+_MARKED = rf'</?[^\s/<>]+{_MARK}(?:\s+[^\s=<>]+="[^"]*")*+[^<>]*>|{_MARK}'
 
-def read_feed(body: Column) -> Column:
+
+def read_feed(body: Column, rdf: bool = False) -> Column:
     """The entries of a feed in document order, as ``array<struct<title, link, published>>``.
 
-    Values are stripped, and null if missing or empty. The result is null unless :func:`is_feed`.
+    Values are text without markup, stripped, and null if missing or empty. The result is null unless
+    :func:`is_feed`, except that ``rdf`` admits the root ``rdf:RDF`` of RSS 1.0 too.
     """
-    return let(_parse(body, _ROOTS), lambda frame: F.when(_holds_one_feed(frame), _entries(frame)))
+    roots = _ROOTS | _RDF_ROOT if rdf else _ROOTS
+    return let(_parse(body, roots), lambda frame: F.when(_holds_one(frame, roots), _entries(frame, rdf)))
 
 
 def is_feed(body: Column) -> Column:
-    """Whether ``body`` is well-formed XML rooted in ``rss`` or ``feed``.
-
-    Entities that a document declares itself are never expanded, so one that uses them is refused.
-    """
-    return F.coalesce(let(_parse(body, _BARE_ROOTS), _holds_one_feed), F.lit(False))
+    """Whether ``body`` is well-formed XML rooted in ``rss`` or ``feed`` that needs no external entity."""
+    bare = dict.fromkeys(_ROOTS, "_version string")
+    return F.coalesce(let(_parse(body, bare), lambda frame: _holds_one(frame, bare)), F.lit(False))
 
 
-def _parse(body: Column, roots: str) -> Column:
+def _parse(body: Column, roots: dict[str, str]) -> Column:
+    content = let(expand_entities(F.regexp_replace(body, _PROLOG, ""), body), _mark_other_names)
     # from_xml ignores the root's name and all that follows its end. A frame exposes both.
-    framed = F.concat(F.regexp_replace(body, _PROLOG, "<frame>"), F.lit("</frame>"))
-    schema = f"{roots}, other_elements array<string>, loose_text array<string>, corrupt string"
+    framed = F.concat(F.lit(f"<{_MARK}>"), content, F.lit(f"</{_MARK}>"))
+    schema = "".join(f"`{name}` array<struct<{children}>>, " for name, children in roots.items())
+    schema += "other_elements array<string>, loose_text array<string>, corrupt string"
     return F.from_xml(framed, schema, _OPTIONS)
 
 
-def _holds_one_feed(frame: Column) -> Column:
-    roots = F.size(_or_empty(frame["rss"])) + F.size(_or_empty(frame["feed"]))
+def _mark_other_names(content: Column) -> Column:
+    marked = F.regexp_replace(F.regexp_replace(content, _OTHER_TAG, f"$0{_MARK}"), _OTHER_ATTRIBUTE, f"$0{_MARK}")
+    return F.when(content.rlike(_NEEDS_MARKS), marked).otherwise(content)
+
+
+def _holds_one(frame: Column, roots: dict[str, str]) -> Column:
+    found = sum(F.size(_or_empty(frame[root])) for root in roots)
     nothing_else = F.coalesce(frame["other_elements"], frame["loose_text"]).isNull()
-    return frame["corrupt"].isNull() & (roots == 1) & nothing_else
+    return frame["corrupt"].isNull() & (found == 1) & nothing_else
 
 
-def _entries(frame: Column) -> Column:
-    channels, atom_entries = frame["rss"][0]["channel"], frame["feed"][0]["entry"]
-    rss_items = F.flatten(F.array_compact(channels["item"]))
-    return F.coalesce(F.transform(rss_items, _rss_entry), F.transform(atom_entries, _atom_entry), F.array())
+def _entries(frame: Column, rdf: bool) -> Column:
+    rss_items = F.flatten(F.array_compact(frame["rss"][0]["channel"]["item"]))
+    kinds = [
+        F.transform(rss_items, lambda item: _rss_entry(item, "pubDate")),
+        F.transform(frame["feed"][0]["entry"], _atom_entry),
+    ]
+    if rdf:
+        kinds.append(F.transform(frame["rdf:RDF"][0]["item"], lambda item: _rss_entry(item, "dcterms:issued")))
+    return F.coalesce(*kinds, F.array())
 
 
-def _rss_entry(item: Column) -> Column:
-    return _entry(
-        title=F.get(item["title"], 0),
-        link=F.get(item["link"], 0),
-        published=F.get(item["pubDate"], 0),
-    )
+def _rss_entry(item: Column, date: str) -> Column:
+    return _entry(title=F.get(item["title"], 0), link=F.get(item["link"], 0), published=F.get(item[date], 0))
 
 
 def _atom_entry(entry: Column) -> Column:
@@ -89,7 +113,8 @@ def _entry(**fields: Column) -> Column:
 
 
 def _stripped_or_null(text: Column) -> Column:
-    return F.get(F.array_remove(F.array(strip(text)), ""), 0)
+    plain = F.when(text.contains(_MARK), F.regexp_replace(text, _MARKED, "")).otherwise(text)
+    return F.get(F.array_remove(F.array(strip(plain)), ""), 0)
 
 
 def _or_empty(children: Column) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,29 +17,45 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# A name that no input can know.
+_SEAL = f"s{secrets.token_hex(6)}"
 
-def parse_json_value(text: Column, data_type: str) -> Column:
-    """``text`` as a value of ``data_type``; null unless all of it is one valid JSON value.
-
-    On its own, ``from_json`` keeps the first fields of a cut-off text and ignores whatever follows
-    a value. Inside a frame, both faults keep the parser from reaching the frame's end cleanly.
-    """
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    schema = f"values array<{data_type}>, closed boolean, corrupt string"
-
-    def sole_value(frame: Column) -> Column:
-        whole = frame["closed"] & frame["corrupt"].isNull() & (F.size(frame["values"]) == 1)
-        return F.when(whole, frame["values"][0])
-
-    return let(F.from_json(framed, schema, _STANDARD_JSON), sole_value)
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"'
 
 
 def parse_json_object(text: Column, schema: str) -> Column:
     """``text`` as a struct with the fields of ``schema``; null unless it is one JSON object."""
-    return parse_json_value(text, f"struct<{schema}>")
+    sealed = f"struct<{schema}, {_SEAL} boolean>"
+    return _sole_value(text, sealed, f'{{"{_SEAL}":true}}', lambda value, seal: F.when(seal[_SEAL], value))
+
+
+def is_json(text: Column) -> Column:
+    """Whether all of ``text`` is one valid JSON value."""
+    return _sole_value(text, "string", f'"{_SEAL}"', lambda _, seal: seal).eqNullSafe(_SEAL)
 
 
 def extract_completion(body: Column, path: Column | str) -> Column:
-    """The stripped string at the JSON ``path`` of a response; null if there is no string there."""
-    value = F.try_variant_get(parse_json_value(body, "variant"), path, "variant")
-    return strip(let(value, lambda v: F.when(F.schema_of_variant(v) == "STRING", v.cast("string"))))
+    """The stripped string at the JSON ``path`` of a response; null if there is no string there.
+
+    ``get_json_object`` gives any value as text. To tell strings from the rest, every string, and with
+    that every key, first gets an ``s`` in front.
+    """
+    marked = F.regexp_replace(F.when(is_json(body), body), _STRING, '"s$1"')
+    found = F.call_function("get_json_object", marked, F.regexp_replace(F.lit(path), r"\.|\['", "$0s"))
+    return strip(let(found, lambda text: F.when(text.startswith("s"), F.substr(text, F.lit(2)))))
+
+
+def _sole_value(text: Column, data_type: str, seal: str, accept: Callable[[Column, Column], Column]) -> Column:
+    """What ``accept`` makes of the value in ``text`` and of the ``seal`` that was put after it.
+
+    On its own, ``from_json`` keeps the first fields of a cut-off text and ignores whatever follows a
+    value. Here the text is the first of two items in a list. Only one whole value lets the parser reach
+    the second cleanly, and a text that closes the list can neither forge that item nor reopen the list.
+    """
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
+
+    def checked(frame: Column) -> Column:
+        items = frame[_SEAL]
+        return F.when(frame["corrupt"].isNull() & (F.size(items) == 2), accept(items[0], items[1]))
+
+    return let(F.from_json(framed, f"{_SEAL} array<{data_type}>, corrupt string", _STANDARD_JSON), checked)

@@ -42,6 +42,12 @@ def test_an_external_entity_is_never_resolved(spark, tmp_path):
     assert_rows(documents(spark, [body]).select(read_feed(F.col("body"))), [(None,)])
 
 
+def test_entities_that_multiply_without_measure_are_refused(spark):
+    declarations = "".join(f"<!ENTITY e{n + 1} '{10 * f'&e{n};'}'>" for n in range(12))
+    body = f"<!DOCTYPE rss [<!ENTITY e0 'ha'>{declarations}]>{rss(item('&e12;'))}"
+    assert_rows(documents(spark, [body]).select(read_feed(F.col("body"))), [(None,)])
+
+
 def test_a_very_long_document_is_read_and_salvaged_whole(spark):
     filler = "<p>a &amp; b</p>" * 20_000
     long_item = f"<item><description>{filler}</description><title>{'x &lt; ' * 20_000}y</title></item>"
