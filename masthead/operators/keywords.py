@@ -8,12 +8,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from masthead.functions.evaluation import once
 from masthead.functions.text import normalize_text, split_words
 from masthead.functions.times import HOUR, shift, window_start
 from masthead.operators.groups import frequency_list, join_groups, top_k
 
 TOP_WORDS = 15
 SHOWN_WORDS = 10
+RELATED_WORDS = 10
+
+# The pairs of a title with more keywords than this are made by several tasks.
+_WORDS_PER_SLICE = 64
 
 # Common English words that are never keywords.
 STOP_WORDS = tuple(
@@ -58,8 +63,8 @@ def keyword_occurrences(headlines: DataFrame, rule: KeywordRule = DEFAULT_RULE)
 def count_titles(headlines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, title, sightings)`` for the rows that have a title.
 
-    Every poll sights the same articles again, so most titles come many times. Counting them first
-    lets the far costlier text processing run once per title.
+    Every poll sights the same articles again, so most titles come many times. This shuffles the titles,
+    which pays only for work that goes over them again and again, such as clustering.
     """
     titled = headlines.where(F.col("title").isNotNull())
     return titled.groupBy(*by, "title").agg(F.count("*").alias("sightings"))
@@ -75,11 +80,36 @@ def count_title_words(
 def count_by_word(
     headlines: DataFrame, rule: KeywordRule = DEFAULT_RULE, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``(*by, word, count)`` of a table or stream: every occurrence of every keyword."""
-    if headlines.isStreaming:
-        # Counting titles first would keep every title as state.
-        return rule.explode(headlines).groupBy(*by, "word").count()
-    return count_title_words(count_titles(headlines, by), rule, by)
+    """``(*by, word, count)`` of a table or stream: every occurrence of every keyword.
+
+    Titles are tokenised where they are read, and only each task's totals are shuffled.
+    """
+    return rule.explode(headlines).groupBy(*by, "word").count()
+
+
+def related_words(headlines: DataFrame, rule: KeywordRule = DEFAULT_RULE, k: int = RELATED_WORDS) -> DataFrame:
+    """``(word, rank, related, together, share)``: each keyword's ``k`` most frequent companions in a title.
+
+    ``together`` counts the rows whose title has both words, and ``share`` is their part of the rows that
+    have ``word``. Pairs far outweigh titles, so equal sets of keywords are counted before they are paired.
+    """
+    keywords = F.sort_array(F.array_distinct(rule.keywords(F.col("title"))))
+    sets = headlines.select(once(keywords).alias("words")).where(F.size("words") > 0)
+    first = F.explode(F.sequence(F.lit(1), F.size("words"), F.lit(_WORDS_PER_SLICE)))
+    slices = sets.withColumn("first", first).groupBy("words", "first").count()
+    pairs = (
+        slices.withColumn("word", F.explode(F.slice("words", F.col("first"), _WORDS_PER_SLICE)))
+        .select("word", F.explode("words").alias("related"), "count")
+        .groupBy("word", "related")
+        .agg(F.sum("count").alias("together"))
+    )
+
+    # A word's pair with itself counts the rows that have it, and is put before the others.
+    standing = Window.partitionBy("word").orderBy(F.col("related") != F.col("word"), F.desc("together"), "related")
+    leading = pairs.withColumn("place", F.row_number().over(standing)).where(F.col("place") <= k + 1)
+    share = F.col("together") / F.max("together").over(Window.partitionBy("word"))
+    rank = (F.col("place") - 1).alias("rank")
+    return leading.select("word", rank, "related", "together", share.alias("share")).where("rank > 0")
 
 
 def top_words(by_word: DataFrame, k: int = TOP_WORDS, by: Sequence[str] = ()) -> DataFrame:

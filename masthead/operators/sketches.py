@@ -10,17 +10,12 @@ from pyspark.sql import functions as F
 from masthead.operators.articles import article_url
 from masthead.operators.counts import with_day
 from masthead.operators.groups import join_groups
-from masthead.operators.keywords import (
-    DEFAULT_RULE,
-    TOP_WORDS,
-    KeywordRule,
-    count_titles,
-    top_words,
-)
+from masthead.operators.keywords import DEFAULT_RULE, TOP_WORDS, KeywordRule, top_words
 
 # A frequent-items sketch of this size errs by at most 0.022% of the occurrences it has seen.
 TRACKED_WORDS = 10_000
 SKETCHES_PER_MERGE = 512
+VOCABULARY_SHARDS = 64
 
 # A HyperLogLog sketch of 2^14 registers takes at most 16 KiB and has a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -31,26 +26,27 @@ def frequent_word_shards(
     rule: KeywordRule = DEFAULT_RULE,
     k: int = TOP_WORDS,
     tracked: int = TRACKED_WORDS,
+    shards: int = VOCABULARY_SHARDS,
 ) -> DataFrame:
-    """The ``k`` leading words in each of ``k`` hash shards of the vocabulary, of a table or stream.
+    """The ``k`` leading words in each of ``shards`` hash shards of the vocabulary, of a table or stream.
 
     Each shard keeps one frequent-items sketch, and sharding spreads the merging of sketches over
     several tasks. A sketch reports nothing if no word stands out, so each shard also keeps one
     ``example``: a word that is known to occur, and to be rare unless the sketch reports it too.
     """
-    words = rule.explode(headlines).withColumn("shard", F.pmod(F.xxhash64("word"), k))
+    words = rule.explode(headlines).withColumn("shard", F.pmod(F.xxhash64("word"), shards))
     sketch = F.call_function("approx_top_k_accumulate", "word", F.lit(tracked)).alias("sketch")
     example = F.min("word").alias("example")
     if headlines.isStreaming:
-        shards = words.groupBy("shard").agg(sketch, example)
+        sketches = words.groupBy("shard").agg(sketch, example)
     else:
         # A table may be read by a million tasks, so their sketches are merged in two levels.
         bundled = words.withColumn("bundle", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
         merged = F.call_function("approx_top_k_combine", "sketch", F.lit(tracked)).alias("sketch")
         bundles = bundled.groupBy("shard", "bundle").agg(sketch, example)
-        shards = bundles.groupBy("shard").agg(merged, F.min("example").alias("example"))
+        sketches = bundles.groupBy("shard").agg(merged, F.min("example").alias("example"))
     leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(k))
-    return shards.select("shard", leaders.alias("leaders"), "example")
+    return sketches.select("shard", leaders.alias("leaders"), "example")
 
 
 def rank_frequent_words(shards: DataFrame, k: int = TOP_WORDS) -> DataFrame:
@@ -76,9 +72,7 @@ class CountMin:
 
     def digest(self, headlines: DataFrame, rule: KeywordRule = DEFAULT_RULE) -> DataFrame:
         """The digest of all keyword occurrences: at most ``depth * width`` rows."""
-        words = rule.explode(count_titles(headlines))
-        cells = words.select("sightings", self._cells())
-        return cells.groupBy("cell").agg(F.sum("sightings").alias("count"))
+        return rule.explode(headlines).select(self._cells()).groupBy("cell").count()
 
     def estimate(self, digest: DataFrame, words: DataFrame) -> DataFrame:
         """``(word, estimate)`` for each distinct non-null ``word`` of ``words``."""
@@ -101,7 +95,7 @@ def approx_distinct_by_source(headlines: DataFrame, rule: KeywordRule = DEFAULT_
         F.hll_sketch_estimate(_distinct_sketch(article_url())).alias("articles"),
     )
     keywords = (
-        rule.explode(count_titles(headlines, by=["source"]))
+        rule.explode(headlines)
         .groupBy("source")
         .agg(F.hll_sketch_estimate(_distinct_sketch(F.col("word"))).alias("unique_keywords"))
     )
@@ -110,7 +104,7 @@ def approx_distinct_by_source(headlines: DataFrame, rule: KeywordRule = DEFAULT_
 
 def daily_vocabulary_digests(headlines: DataFrame, rule: KeywordRule = DEFAULT_RULE) -> DataFrame:
     """``(day, digest)``: a HyperLogLog sketch of the keywords of each UTC date that has any."""
-    words = rule.explode(count_titles(with_day(headlines), by=["day"]))
+    words = rule.explode(with_day(headlines))
     return words.groupBy("day").agg(_distinct_sketch(F.col("word")).alias("digest"))
 
 

@@ -44,6 +44,11 @@ def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.keyword_table(keyword_counts(spark, data_dir))
 
 
+def related_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every keyword, the ten that most often share a headline with it: the storylines behind the counts."""
+    return keywords.related_words(read_table(spark, data_dir, "headlines"), keyword_rule(spark, data_dir))
+
+
 def hourly_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten leading keywords of each hour."""
     by = ["window_start"]

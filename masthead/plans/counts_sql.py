@@ -30,6 +30,17 @@ TOP_KEYWORDS = f"""
     SELECT rank, word AS keyword, count AS mentions, rank <= 10 AS shown
     FROM {ranked_words("headlines")} WHERE rank <= 15"""
 
+RELATED_KEYWORDS = f"""
+    WITH numbered AS MATERIALIZED (SELECT title, row_number() OVER () AS sighting FROM headlines),
+    mentions AS (SELECT DISTINCT sighting, word FROM {keywords_of("numbered")})
+    SELECT word, (row_number() OVER (PARTITION BY word ORDER BY together DESC, related))::INT AS rank,
+        related, together, together / sightings AS share
+    FROM (
+        SELECT a.word, b.word AS related, count(*) AS together
+        FROM mentions a JOIN mentions b ON a.sighting = b.sighting AND a.word <> b.word GROUP BY ALL)
+    JOIN (SELECT word, count(*) AS sightings FROM mentions GROUP BY word) USING (word)
+    QUALIFY rank <= 10"""
+
 HOURLY_TOP_KEYWORDS = f"""
     SELECT window_start, rank, word, count
     FROM {ranked_words(with_hour(SIGHTINGS), "window_start")} WHERE rank <= 10"""

@@ -120,6 +120,12 @@ def test_topic_previews(spark, data_dir, titled):
     assert_rows(topics.topic_previews(spark, data_dir), expected)
 
 
+def test_topic_members(spark, data_dir, titled):
+    members = members_by_topic(data_dir, titled)
+    assert_rows(topics.topic_members(spark, data_dir), [(0, row.source, row.title) for row in members[0]])
+    assert topics.topic_members(spark, data_dir, topic=2).count() == len(members[2])
+
+
 def test_topic_briefings(spark, data_dir, titled):
     members = members_by_topic(data_dir, titled)
     rows = records(topics.topic_briefings(spark, data_dir))
