@@ -15,6 +15,7 @@ from masthead.operators.snapshots import (
     page_payload,
     parse_snapshots,
 )
+from masthead.operators.summaries import PROMPT
 from masthead.sources.providers import Provider
 from masthead.sources.store import Store, Table
 
@@ -38,11 +39,13 @@ def read_snapshot(store: Store) -> DataFrame:
     return or_placeholder(store.read(SNAPSHOT))
 
 
-def serve_page(store: Store, providers: Sequence[Provider] = ()) -> None:
+def serve_page(store: Store, providers: Sequence[Provider] = (), prompt: str = PROMPT) -> None:
     """Write the store's newest snapshot with a summary to ``page``, so that no reader asks a provider."""
-    store.replace(PAGE, page_payload(read_snapshot(store), providers))
+    store.replace(PAGE, page_payload(read_snapshot(store), providers, prompt))
 
 
-def serve_boards(store: Store, snapshot_files: DataFrame, providers: Sequence[Provider] = ()) -> None:
+def serve_boards(
+    store: Store, snapshot_files: DataFrame, providers: Sequence[Provider] = (), prompt: str = PROMPT
+) -> None:
     """Write each board's payload to ``board_payloads``, one JSON object per line."""
-    store.replace(BOARD_PAYLOADS, board_payloads(parse_snapshots(snapshot_files), providers))
+    store.replace(BOARD_PAYLOADS, board_payloads(parse_snapshots(snapshot_files), providers, prompt))

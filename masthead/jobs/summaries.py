@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from masthead.functions.text import join_keywords
 from masthead.functions.times import SECONDS_PER_DAY, utc_date
 from masthead.operators.keywords import TOP_WORDS
-from masthead.operators.summaries import FAILED_CALLS, generate_summaries
+from masthead.operators.summaries import FAILED_CALLS, PROMPT, generate_summaries
 from masthead.sources.providers import Provider
 from masthead.sources.store import Load, Store, Table
 
@@ -35,15 +35,19 @@ LIST_SUMMARIES = Table(
 )
 
 
-def summarize_requests(store: Store, load: Load, providers: Sequence[Provider] = ()) -> bool:
+def summarize_requests(
+    store: Store, load: Load, providers: Sequence[Provider] = (), prompt: str = PROMPT
+) -> bool:
     """Append a summary of each request to ``request_summaries``, along with its failed calls.
 
     Returns False, and asks no provider, for a load applied before.
     """
-    return store.add(REQUEST_SUMMARIES, generate_summaries(load.rows, providers), load.load_id)
+    return store.add(REQUEST_SUMMARIES, generate_summaries(load.rows, providers, prompt=prompt), load.load_id)
 
 
-def summarize_new_lists(store: Store, load: Load, providers: Sequence[Provider] = ()) -> bool:
+def summarize_new_lists(
+    store: Store, load: Load, providers: Sequence[Provider] = (), prompt: str = PROMPT
+) -> bool:
     """Merge a load of requests into ``list_summaries``, which has one row per distinct keyword list.
 
     Providers are asked only about lists that are not stored yet, on behalf of the earliest request.
@@ -62,7 +66,7 @@ def summarize_new_lists(store: Store, load: Load, providers: Sequence[Provider]
     requests = lists.join(stored, "keyword_text", "left").withColumns(
         {"request_id": F.col("earliest.request_id"), "keywords": F.when(is_new, F.col("earliest.keywords"))}
     )
-    records = generate_summaries(requests, providers).withColumns(
+    records = generate_summaries(requests, providers, prompt=prompt).withColumns(
         {name: F.when(is_new, F.col(name)) for name in _SUMMARY_COLUMNS}
     )
     return store.add(LIST_SUMMARIES, records, load.load_id)

@@ -20,7 +20,7 @@ from masthead.operators.keywords import (
     keyword_list,
     top_words,
 )
-from masthead.operators.summaries import REPORT_STYLE, generate_summaries
+from masthead.operators.summaries import PROMPT, REPORT_STYLE, generate_summaries
 from masthead.runtime import materialize
 from masthead.sources.providers import Provider
 
@@ -70,7 +70,7 @@ def overview_kpis(counts: Counts) -> DataFrame:
     return figures.withColumn("is_empty", F.col("total_headlines") == 0)
 
 
-def dashboard_report(counts: Counts, providers: Sequence[Provider] = ()) -> DataFrame:
+def dashboard_report(counts: Counts, providers: Sequence[Provider] = (), prompt: str = PROMPT) -> DataFrame:
     """The whole dashboard as ``(panel, position, label, value)`` rows, with positions from 1.
 
     The panels are "kpi", "sources", "timeline", "keywords" and "summary". The summary is of the top 15
@@ -81,7 +81,7 @@ def dashboard_report(counts: Counts, providers: Sequence[Provider] = ()) -> Data
         for position, (name, label) in enumerate(KPI_LABELS.items(), start=1)
     ]
     kpis = overview_kpis(counts).select(F.inline(F.array(*captioned)))
-    summary = generate_summaries(keyword_list(counts.by_word), providers, PANEL_STYLE)
+    summary = generate_summaries(keyword_list(counts.by_word), providers, PANEL_STYLE, prompt=prompt)
     if providers:
         summary = materialize(summary)
     panels = [

@@ -15,7 +15,7 @@ from masthead.functions.times import clock_time
 from masthead.operators.dashboard import Counts, stack_counts
 from masthead.operators.groups import frequency_list, ordered_list
 from masthead.operators.keywords import SHOWN_WORDS, TOP_WORDS, top_words
-from masthead.operators.summaries import PAGE_STYLE, generate_summaries
+from masthead.operators.summaries import PAGE_STYLE, PROMPT, generate_summaries
 from masthead.sources.providers import Provider
 
 # Each section of a snapshot, and the field that names its items.
@@ -111,19 +111,25 @@ def with_page_figures(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def summarize_snapshots(snapshots: DataFrame, providers: Sequence[Provider] = ()) -> DataFrame:
+def summarize_snapshots(
+    snapshots: DataFrame, providers: Sequence[Provider] = (), prompt: str = PROMPT
+) -> DataFrame:
     """Add each snapshot's own ``keywords``, their ``llm_summary``, its ``origin`` and ``failed_calls``."""
     requests = snapshots.withColumn("keywords", present_items(F.col("top_words.word")))
-    return generate_summaries(requests, providers, PAGE_STYLE).withColumnRenamed("summary", "llm_summary")
+    summarized = generate_summaries(requests, providers, PAGE_STYLE, prompt=prompt)
+    return summarized.withColumnRenamed("summary", "llm_summary")
 
 
-def page_payload(snapshot: DataFrame, providers: Sequence[Provider] = ()) -> DataFrame:
+def page_payload(snapshot: DataFrame, providers: Sequence[Provider] = (), prompt: str = PROMPT) -> DataFrame:
     """A snapshot, or the placeholder for one, with its ``llm_summary``."""
     summary = F.when(F.col("updated_at") == WAITING_TIME, WAITING_SUMMARY).otherwise(F.col("llm_summary"))
-    return summarize_snapshots(snapshot, providers).select(*snapshot.columns, summary.alias("llm_summary"))
+    summarized = summarize_snapshots(snapshot, providers, prompt)
+    return summarized.select(*snapshot.columns, summary.alias("llm_summary"))
 
 
-def board_payloads(snapshots: DataFrame, providers: Sequence[Provider] = ()) -> DataFrame:
+def board_payloads(
+    snapshots: DataFrame, providers: Sequence[Provider] = (), prompt: str = PROMPT
+) -> DataFrame:
     """Per ``board`` of parsed snapshots: the newest readable one with a summary, or a placeholder.
 
     Providers are asked only about the snapshots that are served.
@@ -133,7 +139,7 @@ def board_payloads(snapshots: DataFrame, providers: Sequence[Provider] = ()) ->
     newest = snapshots.groupBy("board").agg(F.max_by(content, age).alias("newest"))
 
     waiting = F.col("snapshot_id").isNull()
-    return summarize_snapshots(newest.select("board", "newest.*"), providers).select(
+    return summarize_snapshots(newest.select("board", "newest.*"), providers, prompt).select(
         "board",
         "snapshot_id",
         *(F.coalesce(name, F.array()).alias(name) for name in SECTIONS),

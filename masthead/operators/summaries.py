@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from masthead.functions.evaluation import let, once
 from masthead.functions.json_text import extract_completion
-from masthead.functions.text import cap_words, join_keywords, present_items
+from masthead.functions.text import (
+    SUMMARY_WORDS,
+    cap_words,
+    join_keywords,
+    normalize_text,
+    present_items,
+    unicode_words,
+)
 from masthead.operators.counts import with_day
 from masthead.operators.keywords import (
     DEFAULT_RULE,
@@ -29,13 +36,15 @@ from masthead.sources.providers import (
     distinct_replies,
 )
 
-# The instruction sent to a provider; the keywords follow it.
+# The instruction sent to a provider. In any prompt, "%s" stands for the keywords.
 PROMPT = (
     "Based ONLY on these news keywords, write ONE paragraph, max 80 words.\n"
     "Mention at least 3 named storylines. Use journalistic present-tense style. No bullets.\n"
     "Keywords: %s"
 )
 
+STORYLINES = 3
+
 FALLBACK = "fallback"
 USABLE = "usable"
 DEFAULT_LIMITS = Limits()
@@ -81,7 +90,10 @@ def has_keywords(keywords: Column) -> Column:
 
 def summary_prompt(keywords: Column, template: str = PROMPT) -> Column:
     """The prompt for the first 15 keywords; null for an empty list, as nothing is sent for it."""
-    return F.when(has_keywords(keywords), F.format_string(template, join_keywords(keywords, TOP_WORDS)))
+    if "%s" not in template:
+        raise ValueError('a prompt needs "%s" where the keywords go')
+    prompt = F.replace(F.lit(template), F.lit("%s"), join_keywords(keywords, TOP_WORDS))
+    return F.when(has_keywords(keywords), prompt)
 
 
 def assess_reply(reply: Column, text_path: Column | str, limits: Limits = DEFAULT_LIMITS) -> Column:
@@ -109,6 +121,28 @@ def assess_recorded_replies(provider_replies: DataFrame, limits: Limits = DEFAUL
     return assessed.select("request_id", "provider", "result.*")
 
 
+def audit_replies(requests: DataFrame, assessed: DataFrame) -> DataFrame:
+    """Hold each usable reply to a request with keywords against what the prompt asks for.
+
+    A reply has ``passed`` if it is ``one_paragraph``, its ``word_count`` is at most 80, and
+    ``keywords_named`` is at least three, or all if fewer were sent. A word names a keyword if the two
+    are equal once the word is normalised as titles are.
+    """
+    keywords = F.array_distinct(F.slice(present_items(F.col("keywords")), 1, TOP_WORDS))
+    sent = requests.where(has_keywords(F.col("keywords"))).select("request_id", keywords.alias("keywords"))
+    replies = assessed.where(F.col("outcome") == USABLE).join(sent, "request_id")
+    text, words = F.col("text"), F.col("words")
+    findings = {
+        "word_count": F.size(words),
+        "one_paragraph": text.rlike(r"\A[^\n\r]+\z"),
+        "keywords_named": F.size(F.array_intersect("keywords", F.transform(words, normalize_text))),
+    }
+    named_enough = F.col("keywords_named") >= F.least(F.size("keywords"), F.lit(STORYLINES))
+    passed = F.col("one_paragraph") & (F.col("word_count") <= SUMMARY_WORDS) & named_enough
+    audited = replies.withColumn("words", once(unicode_words(text))).withColumns(findings)
+    return audited.select("request_id", "provider", *findings, passed.alias("passed"))
+
+
 def generate_summaries(
     requests: DataFrame,
     providers: Sequence[Provider] = (),

@@ -38,6 +38,12 @@ def extract_completions(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.assess_recorded_replies(read_table(spark, data_dir, "provider_replies"))
 
 
+def audit_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each usable reply is one paragraph of at most 80 words that names three of its keywords."""
+    requests = read_table(spark, data_dir, "keyword_lists")
+    return summaries.audit_replies(requests, extract_completions(spark, data_dir))
+
+
 def generate_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each list's stored summary: from the first of two recorded providers to answer, or a template."""
     providers = recorded_providers(read_table(spark, data_dir, "provider_replies"))

@@ -37,6 +37,17 @@ EXTRACT_COMPLETIONS = f"""
             if(provider = 'primary', '$.content[0].text', '$.choices[0].message.content')) AS found
         FROM (SELECT DISTINCT * FROM provider_replies))"""
 
+AUDIT_SUMMARIES = f"""
+    SELECT request_id, provider, len(words)::INT AS word_count,
+        text <> '' AND NOT contains(text, chr(10)) AND NOT contains(text, chr(13)) AS one_paragraph,
+        len(list_intersect(sent, [regexp_replace(lower(word), '[^a-z]', '', 'g') FOR word IN words]))::INT
+            AS keywords_named,
+        one_paragraph AND word_count <= 80 AND keywords_named >= least(3, len(sent)) AS passed
+    FROM (
+        SELECT *, {words("text")} AS words, list_distinct(present[:15]) AS sent
+        FROM ({EXTRACT_COMPLETIONS}) JOIN {REQUESTS} USING (request_id)
+        WHERE outcome = 'usable' AND len(present) > 0)"""
+
 GENERATE_SUMMARIES = f"""
     SELECT requests.request_id, coalesce(provider, 'fallback') AS origin,
         coalesce({capped("text", squeeze=False)}, {template_summary("present")}) AS summary

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FETCH_TIMEOUT_SECONDS = 30
-MAX_DOCUMENT_BYTES = 32 << 20
+DOWNLOAD_DEADLINE_SECONDS = 120
 
 _FETCHED = "feed_id bigint, source string, fetched_at bigint, body string, error string"
 _ANSWER = pa.schema([("fetched_at", pa.int64()), ("body", pa.string()), ("error", pa.string())])
@@ -30,20 +30,22 @@ class Fetcher(Protocol):
         """One ``(feed_id, source, fetched_at, body, error)`` row per feed, failed or not."""
 
 
-def download(url: str) -> str:
-    """The text at an HTTP or HTTPS address.
+def download(url: str, deadline_seconds: float = DOWNLOAD_DEADLINE_SECONDS) -> str:
+    """The whole text at an HTTP or HTTPS address, whatever its size.
 
-    A registry is only data, so other schemes are refused, and an endless response is a failed fetch
-    instead of a lost executor.
+    A registry is only data, so other schemes are refused, and a response that has not ended by the
+    deadline is a failed fetch.
     """
     if not url.lower().startswith(("http://", "https://")):
         raise ValueError(f"not an HTTP address: {url}")
     request = urllib.request.Request(url, headers={"User-Agent": "masthead"})
+    deadline, chunks = time.monotonic() + deadline_seconds, []
     with urllib.request.urlopen(request, timeout=FETCH_TIMEOUT_SECONDS) as response:
-        raw = response.read(MAX_DOCUMENT_BYTES + 1)
-        if len(raw) > MAX_DOCUMENT_BYTES:
-            raise ValueError(f"more than {MAX_DOCUMENT_BYTES} bytes at {url}")
-        return decode_document(raw, response.headers.get_content_charset())
+        while chunk := response.read1(1 << 20):
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"no end after {deadline_seconds} seconds at {url}")
+            chunks.append(chunk)
+        return decode_document(b"".join(chunks), response.headers.get_content_charset())
 
 
 def decode_document(raw: bytes, charset: str | None) -> str:

@@ -54,15 +54,17 @@ class Provider(Protocol):
 
 @dataclass(frozen=True)
 class LiveProvider:
-    """Calls ``send(prompt, limits) -> (status, body)`` on the executors, ``threads`` at a time.
+    """Calls ``send(prompt, limits) -> (status, body)`` on the executors, ``tasks`` times ``threads`` at once.
 
-    An exception counts as a call that brought no answer.
+    ``tasks`` defaults to the cluster's cores, however small the requests are on disk. A retried task
+    repeats its own calls, so more tasks lose less. An exception counts as a call that brought no answer.
     """
 
     name: str
     send: Callable[[str, Limits], tuple[int, str]]
     text_path: str = CHOICE_TEXT_PATH
     threads: int = 4
+    tasks: int | None = None
 
     def ask(self, requests: DataFrame, limits: Limits) -> DataFrame:
         """See :class:`Provider`."""
@@ -73,8 +75,9 @@ class LiveProvider:
                 replies = pool.map(partial(self._call, limits=limits), prompts.to_pylist())
                 return pa.array(list(replies), _REPLY)
 
+        spread = requests.repartition(self.tasks or requests.sparkSession.sparkContext.defaultParallelism)
         # Spark never repeats a non-deterministic expression to simplify a plan.
-        return requests.withColumn("reply", call.asNondeterministic()("prompt"))
+        return spread.withColumn("reply", call.asNondeterministic()("prompt"))
 
     def _call(self, prompt: str | None, limits: Limits) -> tuple | None:
         if prompt is None:
@@ -147,13 +150,14 @@ def configured_providers(spark: SparkSession) -> list[LiveProvider]:
     """The chat APIs listed in ``spark.masthead.providers``, in the order in which to try them.
 
     The setting is a JSON array of objects with ``name``, ``url`` and ``model``, and optionally
-    ``headers`` and ``text_path``. Without it there are no providers and nothing is sent anywhere.
+    ``headers``, ``text_path``, ``threads`` and ``tasks``. Without it there are no providers and nothing is
+    sent anywhere.
     """
     return [
         LiveProvider(
             entry["name"],
             ChatEndpoint(entry["url"], entry["model"], entry.get("headers", {})),
-            entry.get("text_path", CHOICE_TEXT_PATH),
+            **{option: entry[option] for option in ("text_path", "threads", "tasks") if option in entry},
         )
         for entry in json.loads(spark.conf.get(PROVIDERS_SETTING, "[]"))
     ]

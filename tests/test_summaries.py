@@ -19,6 +19,7 @@ from masthead.operators.dashboard import count_headlines, dashboard_report
 from masthead.operators.summaries import generate_summaries
 from masthead.plans import summaries
 from masthead.runtime import settings
+from masthead.sources.dataset import read_table
 from masthead.sources.providers import (
     PROVIDERS_SETTING,
     ChatEndpoint,
@@ -28,7 +29,7 @@ from masthead.sources.providers import (
 )
 from masthead.sources.store import Load
 from tests.awkward_tables import START, choice_reply, hours
-from tests.support import assert_rows
+from tests.support import assert_rows, table
 
 
 class Switchboard:
@@ -166,3 +167,32 @@ def test_live_summaries_fall_back_when_no_model_is_configured_or_reachable(spark
     with settings(spark, {PROVIDERS_SETTING: json.dumps(unreachable)}):
         assert [provider.name for provider in configured_providers(spark)] == ["house"]
         assert_rows(summaries.write_live_summaries(spark, recorded_dir), expected)
+
+
+def test_live_summaries_are_written_by_the_configured_model(spark, recorded_dir, monkeypatch):
+    def post(endpoint, prompt, limits):
+        paragraph = f" {endpoint.model} reports on {prompt.rpartition('Keywords: ')[2].split(',')[0]}. "
+        return 200, json.dumps({"output": [{"text": paragraph}]})
+
+    # Classes of the library travel to the tasks by value, and take this stand-in transport along.
+    monkeypatch.setattr(ChatEndpoint, "__call__", post)
+    house = {"name": "house", "url": "https://chat.example", "model": "small", "text_path": "$.output[0].text"}
+    with settings(spark, {PROVIDERS_SETTING: json.dumps([{**house, "tasks": 3}])}):
+        assert configured_providers(spark)[0].tasks == 3
+        written = summaries.write_live_summaries(spark, recorded_dir)
+    lists = {row.request_id: list(filter(None, row.keywords or [])) for row in table(recorded_dir, "keyword_lists")}
+    expected = [(number, "house", f"small reports on {words[0]}.") for number, words in lists.items() if words]
+    assert_rows(written.where("origin != 'fallback'"), expected)
+
+
+def test_the_calls_for_one_small_file_are_spread_over_tasks(spark, recorded_dir):
+    provider = LiveProvider("one", lambda prompt, limits: (500, ""), tasks=5)
+    summarized = generate_summaries(read_table(spark, recorded_dir, "keyword_lists"), [provider])
+    assert len({row[0] for row in summarized.select(F.spark_partition_id(), "origin").collect()}) == 5
+
+
+def test_a_job_sends_the_prompt_that_it_is_given(spark, store):
+    echo = LiveProvider("echo", lambda prompt, limits: (200, json.dumps([prompt])), "$[0]")
+    load = Load("monday", spark.createDataFrame([(1, START, ["rain", "vote"])], schemas.KEYWORD_LISTS))
+    summarize_requests(store, load, [echo], prompt="Be 100% brief on %s.")
+    assert_rows(store.read(REQUEST_SUMMARIES).select("summary"), [("Be 100% brief on rain, vote.",)])
