@@ -14,22 +14,25 @@ from masthead.jobs.articles import upsert_articles
 from masthead.jobs.clustering import cluster_landing
 from masthead.jobs.counts import LIVE_TABLES, MERGED_TABLES, merge_counts, read_counts
 from masthead.jobs.ingest import Ingester
-from masthead.jobs.quarantine import QUARANTINE, quarantine_lines
+from masthead.jobs.quarantine import QUARANTINE
 from masthead.jobs.snapshots import serve_boards, serve_page
 from masthead.jobs.summaries import summarize_new_lists
 from masthead.jobs.vocabulary import digest_vocabulary
 from masthead.operators.dashboard import dashboard_report
 from masthead.operators.entries import ENTRIES_PER_FETCH
+from masthead.operators.summaries import PROMPT
 from masthead.operators.topics import TOPICS
 from masthead.plans.catalog import QUERIES
 from masthead.runtime import build_session
 from masthead.sources.fetchers import LiveFetcher, RecordedFetcher
-from masthead.sources.landing import FILES_PER_BATCH, read_lines, stream_headlines
+from masthead.sources.polls import POLLS_PER_BATCH
 from masthead.sources.providers import configured_providers
 from masthead.sources.store import Load, Store
+from masthead.streaming.admission import PollSource
 from masthead.streaming.backfill import backfill
 from masthead.streaming.live import SNAPSHOT_EVERY, run_live_counts
-from masthead.streaming.loaders import archive_landing
+from masthead.streaming.loaders import archive_landing, validate_landing
+from masthead.streaming.page import LivePage
 from masthead.streaming.runner import StreamOptions
 
 _ARGUMENT_HELP = {
@@ -57,43 +60,48 @@ def _poll(spark: SparkSession, args: Namespace) -> None:
     fetcher = LiveFetcher()
     if args.recorded:
         fetcher = RecordedFetcher(_read(spark, args.recorded, schemas.FEED_DOCS))
-    ingester = Ingester(spark, args.landing, args.limit, args.clamp)
+    ingester = Ingester(spark, args.landing, **_ingest_options(args))
     outcomes = ingester.poll(_read(spark, args.feeds, schemas.FEEDS), fetcher)
     outcomes.groupBy("status").agg({"*": "count", "landed": "sum"}).show()
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Land the polls of a table of fetched documents that are not finished yet."""
-    ingester = Ingester(spark, args.landing, args.limit, args.clamp)
+    ingester = Ingester(spark, args.landing, **_ingest_options(args))
     ingester.ingest(_read(spark, args.feed_docs, schemas.FEED_DOCS))
 
 
 def _live(spark: SparkSession, args: Namespace) -> None:
-    """Watch a landing folder and keep the three counts and their snapshot current."""
+    """Watch a landing folder and keep the three counts, their snapshot and the page current."""
+    store = Store(spark, args.store)
     run_live_counts(
-        stream_headlines(spark, args.landing, args.max_files),
-        Store(spark, args.store),
+        PollSource(spark, args.landing, polls_per_batch=args.polls_per_batch),
+        store,
         options=StreamOptions(drain=args.drain),
         snapshot_every=timedelta(seconds=args.snapshot_seconds),
+        page=LivePage(store, configured_providers(spark), args.prompt),
+        keep_late_rows=args.late_rows,
     )
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Take fetched documents through landing, live counts and snapshot to a summary."""
     feed_docs, store = _read(spark, args.feed_docs, schemas.FEED_DOCS), Store(spark, args.store)
-    figures = backfill(feed_docs, args.landing, store, providers=configured_providers(spark))
+    summary_options = {"providers": configured_providers(spark), "prompt": args.prompt}
+    figures = backfill(feed_docs, args.landing, store, **summary_options, **_ingest_options(args))
     figures.show(truncate=False, vertical=True)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Build the dashboard from a store's count tables."""
     counts = read_counts(Store(spark, args.store), MERGED_TABLES if args.merged else LIVE_TABLES)
-    _deliver(dashboard_report(counts, configured_providers(spark)).orderBy("panel", "position"), args)
+    report = dashboard_report(counts, configured_providers(spark), args.prompt)
+    _deliver(report.orderBy("panel", "position"), args)
 
 
 def _page(spark: SparkSession, args: Namespace) -> None:
     """Write a store's newest snapshot, with a summary, as the JSON that a dashboard page loads."""
-    serve_page(Store(spark, args.store), configured_providers(spark))
+    serve_page(Store(spark, args.store), configured_providers(spark), args.prompt)
 
 
 def _cluster(spark: SparkSession, args: Namespace) -> None:
@@ -113,9 +121,9 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
 
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
-    """Split the lines of a landing folder into valid headlines and a quarantine."""
+    """Split newly landed lines into valid headlines and a quarantine."""
     store = Store(spark, args.store)
-    quarantine_lines(store, Load(args.load_id, read_lines(spark, args.landing)))
+    validate_landing(args.landing, store)
     store.read(QUARANTINE).groupBy("reason").count().show()
 
 
@@ -131,13 +139,13 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 def _summarize(spark: SparkSession, args: Namespace) -> None:
     """Summarise the keyword lists of a load of requests that are not stored yet."""
     load = Load(args.load_id, _read(spark, args.requests, schemas.KEYWORD_LISTS))
-    summarize_new_lists(Store(spark, args.store), load, configured_providers(spark))
+    summarize_new_lists(Store(spark, args.store), load, configured_providers(spark), args.prompt)
 
 
 def _payloads(spark: SparkSession, args: Namespace) -> None:
     """Write each board's newest complete snapshot, with a summary, as JSON."""
     snapshot_files = _read(spark, args.snapshot_files, schemas.SNAPSHOT_FILES)
-    serve_boards(Store(spark, args.store), snapshot_files, configured_providers(spark))
+    serve_boards(Store(spark, args.store), snapshot_files, configured_providers(spark), args.prompt)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -145,6 +153,10 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _deliver(QUERIES[args.name](spark, args.data_dir), args)
 
 
+def _ingest_options(args: Namespace) -> dict[str, int | bool]:
+    return {"limit": args.limit, "clamp": args.clamp, "lenient": args.lenient}
+
+
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
@@ -171,19 +183,22 @@ def _parser() -> ArgumentParser:
 
     poll = add("poll", _poll, "feeds", "landing")
     poll.add_argument("--recorded", help="answer from this table of fetched documents, not the network")
-    for command in (poll, add("ingest", _ingest, "feed_docs", "landing")):
+    ingest = add("ingest", _ingest, "feed_docs", "landing")
+    chain = add("backfill", _backfill, "feed_docs", "landing", "store")
+    for command in (poll, ingest, chain):
         command.add_argument("--limit", type=int, default=ENTRIES_PER_FETCH, help="entries taken per feed")
         command.add_argument("--clamp", action="store_true", help="date no headline later than its fetch")
+        command.add_argument("--lenient", action="store_true", help="read damaged feeds, RSS 1.0, loose dates")
 
     live = add("live", _live, "landing", "store")
     live.add_argument("--drain", action="store_true", help="end once the files present are counted")
-    live.add_argument("--max-files", type=int, default=FILES_PER_BATCH, help="files per batch")
+    live.add_argument("--polls-per-batch", type=int, default=POLLS_PER_BATCH, help="while catching up")
+    live.add_argument("--late-rows", action="store_true", help="keep the rows that the hourly count drops")
     live.add_argument("--snapshot-seconds", type=float, default=SNAPSHOT_EVERY.total_seconds())
-    add("backfill", _backfill, "feed_docs", "landing", "store")
 
     report = add("report", _report, "store")
     report.add_argument("--merged", action="store_true", help="use the tables kept by merge, not by live")
-    add("page", _page, "store")
+    page = add("page", _page, "store")
 
     cluster = add("cluster", _cluster, "landing")
     cluster.add_argument("--topics", type=int, default=TOPICS)
@@ -191,10 +206,12 @@ def _parser() -> ArgumentParser:
     cluster.add_argument("--save-model", metavar="FOLDER")
 
     add("archive", _archive, "landing", "store")
-    add("validate", _validate, "landing", "store", "load_id")
+    add("validate", _validate, "landing", "store")
     add("merge", _merge, "headlines", "store", "load_id")
-    add("summarize", _summarize, "requests", "store", "load_id")
-    add("payloads", _payloads, "snapshot_files", "store")
+    summarize = add("summarize", _summarize, "requests", "store", "load_id")
+    payloads = add("payloads", _payloads, "snapshot_files", "store")
+    for command in (live, chain, report, page, summarize, payloads):
+        command.add_argument("--prompt", default=PROMPT, help="what to ask providers; %%s is the keywords")
 
     query = add("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")

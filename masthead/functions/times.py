@@ -28,6 +28,19 @@ ZONE_OFFSETS = {
     "PDT": "-0700",
 }
 
+_LONG_MONTHS = "January|February|March|April|June|July|August|September|October|November|December"
+
+# Loose ways to write a date, each with its strict form: a month in full, years of two digits, an RFC 822
+# time without zone, and an ISO date with a space or without a time.
+_LOOSE_FORMS = (
+    (rf"(?i) (?=(?:{_LONG_MONTHS}) )([a-z]{{3}})[a-z]+", " $1"),
+    (r"(?<=\d [A-Za-z]{3} )(?=[0-8]\d )", "20"),
+    (r"(?<=\d [A-Za-z]{3} )(?=9\d )", "19"),
+    (r" \d{4} [\d:]+\z", "$0 GMT"),
+    (r"\A(\d{4}-\d\d-\d\d) ", "$1T"),
+    (r"\A\d{4}-\d\d-\d\d\z", "$0T00:00:00"),
+)
+
 _YEAR = r"(?!0000)\d{4}"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _RFC_822 = (
@@ -107,6 +120,17 @@ def parse_publish_time(published: Column) -> Column:
     return whole_seconds(F.coalesce(parse_rfc822_time(text), parse_iso_time(text)))
 
 
+def tighten_date(published: Column) -> Column:
+    """A loosely written date in a form that :func:`parse_publish_time` takes; others stay as they are.
+
+    Years from 00 to 89 are of this century. A missing zone is UTC, and a missing time is midnight.
+    """
+    text = strip(published)
+    for loose, strict in _LOOSE_FORMS:
+        text = F.regexp_replace(text, loose, strict)
+    return text
+
+
 def resolve_event_time(published: Column, fetched_at: Column, clamp: bool = False) -> Column:
     """An entry's event time: its publish time, or the fetch time if that is unusable.
 

@@ -2,11 +2,13 @@
 
 A poll is first landed and then entered in the fetch log, which has a row for each of its fetches,
 failed or not. A poll in the log is finished and never read again. One that was landed when the job
-stopped keeps its files and is only logged by the next run.
+stopped keeps its files and is only logged by the next run. Each load of the log notes all finished polls
+as spans, so a run reads that one note instead of the log.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +20,13 @@ from masthead.operators.entries import (
     entry_rows,
     fetch_outcomes,
     parse_documents,
+    parse_documents_leniently,
 )
 from masthead.runtime import materialize
 from masthead.sources.fetchers import Fetcher
 from masthead.sources.files import Folder
 from masthead.sources.landing import read_headlines, write_headlines
-from masthead.sources.polls import of_polls, poll_ids, stored_polls
+from masthead.sources.polls import in_spans, poll_ids, poll_name, poll_spans, stored_polls
 from masthead.sources.store import Store, Table
 
 FETCH_LOG = Table(
@@ -39,17 +42,24 @@ class Ingester:
     """Lands polls in one landing folder and keeps their log in its hidden ``_ingest`` subfolder.
 
     ``limit`` is the number of entries taken from each document. With ``clamp``, no headline is
-    dated later than its fetch.
+    dated later than its fetch. With ``lenient``, headlines are also taken from failed and damaged
+    documents and from RSS 1.0, and loosely written dates are understood.
     """
 
     def __init__(
-        self, spark: SparkSession, landing: str, limit: int = ENTRIES_PER_FETCH, clamp: bool = False
+        self,
+        spark: SparkSession,
+        landing: str,
+        limit: int = ENTRIES_PER_FETCH,
+        clamp: bool = False,
+        lenient: bool = False,
     ):
         self._folder = Folder(spark, landing)
         self._folder.create()
         self._store = Store(spark, self._folder.path_of("_ingest"))
         self._limit = limit
         self._clamp = clamp
+        self._parse = parse_documents_leniently if lenient else parse_documents
 
     def poll(self, feeds: DataFrame, fetcher: Fetcher) -> DataFrame:
         """Fetch every feed once and land the result as the folder's next poll.
@@ -57,9 +67,12 @@ class Ingester:
         Returns each feed's ``status`` ("ok", "fetch_failed" or "parse_failed"), its ``entries`` and
         how many of them ``landed``.
         """
-        poll_id = max([*self.finished_polls(), *stored_polls(self._folder)], default=-1) + 1
+        finished = self.finished_spans()
+        poll_id = (finished[-1][1] if finished else max(stored_polls(self._folder), default=-1)) + 1
+        while self._folder.exists(poll_name(poll_id)):
+            poll_id += 1
         feed_docs = fetcher.fetch(feeds).withColumns({"poll_id": F.lit(poll_id), "fetch_id": F.lit(None)})
-        self._finish(self.land(feed_docs))
+        self._finish(self.land(feed_docs), [poll_id])
         status = F.coalesce(F.concat("stage", F.lit("_failed")), F.lit("ok"))
         return self._store.read_last_load(FETCH_LOG).select(
             "feed_id", "source", status.alias("status"), "entries", F.col("accepted").alias("landed")
@@ -70,15 +83,16 @@ class Ingester:
 
         All documents of a poll must be given together. If nothing is new, nothing is written.
         """
-        pending = sorted(set(poll_ids(feed_docs)) - set(self.finished_polls()))
-        if pending:
-            self._finish(self.land(of_polls(feed_docs, pending)))
+        unfinished = feed_docs.where(~in_spans(self.finished_spans()))
+        if pending := poll_ids(unfinished):
+            self._finish(self.land(unfinished), pending)
         return pending
 
     def land(self, feed_docs: DataFrame) -> DataFrame:
-        """The first half of an ingest: write the polls not landed yet. Returns the parsed documents."""
-        documents = materialize(parse_documents(feed_docs))
-        headlines = accept_entries(entry_rows(documents), self._limit, self._clamp)
+        """The first half of an ingest: write the polls not landed yet. Returns each fetch's outcome."""
+        documents = materialize(fetch_outcomes(self._parse(feed_docs), self._limit))
+        entries = entry_rows(documents.withColumn("entries", F.col("considered")).drop("considered"))
+        headlines = accept_entries(entries, self._limit, self._clamp)
         landed = write_headlines(headlines, self._folder.path, skip_landed=True)
         log.info("Landed %d polls in %s", len(landed), self._folder.path)
         return documents
@@ -91,9 +105,9 @@ class Ingester:
         """One row per fetch of every finished poll; ``stage`` and ``error`` describe a failure."""
         return self._store.read(FETCH_LOG)
 
-    def finished_polls(self) -> list[int]:
-        """The polls that are landed and logged, including those that brought no headline."""
-        return poll_ids(self.fetch_log())
+    def finished_spans(self) -> list[list[int]]:
+        """The first and last of each run of polls that are landed and logged, with or without headlines."""
+        return json.loads(self._store.last_note(FETCH_LOG) or "[]")
 
-    def _finish(self, documents: DataFrame) -> None:
-        self._store.add(FETCH_LOG, fetch_outcomes(documents, self._limit))
+    def _finish(self, outcomes: DataFrame, polls: list[int]) -> None:
+        self._store.add(FETCH_LOG, outcomes, note=json.dumps(poll_spans(polls, self.finished_spans())))

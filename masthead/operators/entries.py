@@ -15,8 +15,10 @@ from masthead.functions.times import (
     landing_time,
     parse_publish_time,
     resolve_event_time,
+    tighten_date,
     whole_seconds,
 )
+from masthead.operators.salvage import salvage_feed
 from masthead.schemas import HEADLINE_COLUMNS
 
 ENTRIES_PER_FETCH = 20
@@ -33,6 +35,22 @@ def parse_documents(feed_docs: DataFrame) -> DataFrame:
     return parsed.withColumn("stage", _failed_stage(F.col("entries").isNotNull())).drop("body")
 
 
+def parse_documents_leniently(feed_docs: DataFrame) -> DataFrame:
+    """:func:`parse_documents` as a forgiving feed reader would do it.
+
+    Every body is read, whatever its error. RSS 1.0 is a feed too, what is not well-formed is salvaged,
+    and loosely written dates are put in strict form. ``stage`` still tells of the failure.
+    """
+    whole = F.col("entries")
+    parsed = feed_docs.withColumn("entries", once(read_feed(F.col("body"), rdf=True)))
+    entries = F.transform(
+        F.coalesce(whole, salvage_feed(F.col("body"))),
+        lambda entry: entry.withField("published", tighten_date(entry["published"])),
+    )
+    staged = parsed.withColumn("stage", _failed_stage(whole.isNotNull()))
+    return staged.withColumn("entries", once(entries)).drop("body")
+
+
 def check_documents(feed_docs: DataFrame) -> DataFrame:
     """:func:`parse_documents` without the ``entries``, and so at less cost."""
     return feed_docs.withColumn("stage", once(_failed_stage(is_feed(F.col("body"))))).drop("body")
@@ -56,19 +74,23 @@ def feed_errors(documents: DataFrame) -> DataFrame:
 
 
 def fetch_outcomes(documents: DataFrame, limit: int = ENTRIES_PER_FETCH) -> DataFrame:
-    """Reduce each parsed document's entries to counts: ``entries = over_limit + blank + accepted``."""
+    """Reduce each parsed document's entries to counts: ``entries = over_limit + blank + accepted``.
+
+    The entries within the limit stay, as ``considered``.
+    """
 
     def count(entries: Column) -> Column:
         return F.coalesce(F.array_size(entries), F.lit(0)).cast("bigint")
 
-    considered = F.slice("entries.title", 1, limit)
-    titled = F.array_compact(considered)
+    considered = F.slice("entries", 1, limit)
+    titled = F.array_compact(considered["title"])
     return documents.withColumns(
         {
             "entries": count(F.col("entries")),
             "over_limit": count(F.col("entries")) - count(considered),
             "blank": count(considered) - count(titled),
             "accepted": count(titled),
+            "considered": considered,
         }
     )
 

@@ -8,29 +8,29 @@ from html.entities import name2codepoint
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from masthead.functions.evaluation import once
+from masthead.functions.evaluation import let, once
 from masthead.functions.feed_xml import is_feed, read_feed
+from masthead.functions.xml_entities import CDATA, COMMENT
 
-_CDATA = r"<!\[CDATA\[.*?(?:\]\]>|\z)"
-_COMMENT = r"<!--.*?(?:-->|\z)"
 _ENTRY_TAG = r"(?:item|entry)(?=[\s/>])"
 
 # An entry runs from its start tag to its end tag, the next entry or the end of the text. Tags in
 # CDATA and comments do not count. Group 1 is empty for what is matched only to be skipped.
 _FRAGMENT = (
-    rf"(?s){_CDATA}|{_COMMENT}"
-    rf"|(<{_ENTRY_TAG}(?:[^<]++|{_CDATA}|{_COMMENT}|<(?!/?{_ENTRY_TAG}))*+(?:</{_ENTRY_TAG}\s*>)?)"
+    rf"(?s){CDATA}|{COMMENT}"
+    rf"|(<{_ENTRY_TAG}(?:[^<]++|{CDATA}|{COMMENT}|<(?!/?{_ENTRY_TAG}))*+(?:</{_ENTRY_TAG}\s*>)?)"
 )
+_RDF_DOCUMENT = rf"(?s)\A(?:[^<]++|{COMMENT}|<[?!])*+<rdf:RDF[\s>]"
 _WHOLE_FRAGMENT = rf"</{_ENTRY_TAG}\s*>\z"
 
 # The complete children that a headline needs. An Atom entry's source has children of the same names.
 _FIELD = (
-    rf"(?s){_CDATA}|{_COMMENT}|<source[\s>].*?(?:</source\s*>|\z)"
-    r"|(<(title|link|pubDate|published)(?=[\s/>])(?:[^<>]*/>|[^<>]*>.*?</\2\s*>))"
+    rf"(?s){CDATA}|{COMMENT}|<source[\s>].*?(?:</source\s*>|\z)"
+    r"|(<(title|link|pubDate|published|dcterms:issued)(?=[\s/>])(?:[^<>]*/>|[^<>]*>.*?</\2\s*>))"
 )
 
 # Cuts markup into CDATA sections, entities, lone ampersands and the text between them.
-_TOKEN = rf"(?s){_CDATA}|&(?:\w+|#\d+|#x\p{{XDigit}}+);|[&<]|[^&<]+"
+_TOKEN = rf"(?s){CDATA}|&(?:\w+|#\d+|#x\p{{XDigit}}+);|[&<]|[^&<]+"
 _HTML_ENTITIES = {f"&{name};": f"&#{code};" for name, code in {**name2codepoint, "apos": ord("'")}.items()}
 _FORBIDDEN_CHARACTERS = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
 
@@ -46,27 +46,40 @@ def salvage_entries(feed_docs: DataFrame) -> DataFrame:
     failed = F.col("error").isNotNull() | ~is_feed(F.col("body"))
     carried = [name for name in feed_docs.columns if name not in ("body", "error")]
     fragments = feed_docs.where(F.col("body").isNotNull() & failed).select(
-        *carried, F.posexplode(_matches(F.col("body"), _FRAGMENT)).alias("pos", "fragment")
+        *carried,
+        F.col("body").rlike(_RDF_DOCUMENT).alias("rdf"),
+        F.posexplode(_matches(F.col("body"), _FRAGMENT)).alias("pos", "fragment"),
     )
     fragment = F.col("fragment")
-    parsed = fragments.withColumn("entry", once(F.get(read_feed(_as_feed(fragment)), 0)))
+    parsed = fragments.withColumn("entry", once(_read_fragment(fragment, F.col("rdf"))))
     return parsed.where(F.col("entry.title").isNotNull()).select(
         *carried, "pos", "entry.*", fragment.rlike(_WHOLE_FRAGMENT).alias("complete")
     )
 
 
+def salvage_feed(body: Column) -> Column:
+    """What :func:`read_feed` would give if ``body`` were whole. An unreadable entry keeps its place."""
+
+    def entries(rdf: Column) -> Column:
+        return F.transform(_matches(body, _FRAGMENT), lambda fragment: _read_fragment(fragment, rdf))
+
+    return let(body.rlike(_RDF_DOCUMENT), entries)
+
+
 def _matches(text: Column, pattern: str) -> Column:
     return F.array_remove(F.regexp_extract_all(text, F.lit(pattern), 1), "")
 
 
-def _as_feed(fragment: Column) -> Column:
-    """A well-formed feed whose one entry holds the fragment's complete fields."""
+def _read_fragment(fragment: Column, rdf: Column) -> Column:
+    """The one entry of a well-formed feed that is made of the fragment's complete fields."""
     fields = F.regexp_replace(F.array_join(_matches(fragment, _FIELD), ""), _FORBIDDEN_CHARACTERS, "")
     fields = F.array_join(F.transform(F.regexp_extract_all(fields, F.lit(_TOKEN), 0), _repair_token), "")
-    return F.when(
-        fragment.startswith("<item"),
-        F.format_string("<rss><channel><item>%s</item></channel></rss>", fields),
-    ).otherwise(F.format_string("<feed><entry>%s</entry></feed>", fields))
+    feed = (
+        F.when(fragment.startswith("<entry"), "<feed><entry>%s</entry></feed>")
+        .when(rdf, "<rdf:RDF><item>%s</item></rdf:RDF>")
+        .otherwise("<rss><channel><item>%s</item></channel></rss>")
+    )
+    return F.get(let(F.replace(feed, F.lit("%s"), fields), lambda body: read_feed(body, rdf=True)), 0)
 
 
 def _repair_token(token: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from masthead.jobs.ingest import Ingester
 from masthead.operators import entries, feed_reports
 from masthead.operators.salvage import salvage_entries
+from masthead.plans.inputs import all_feed_docs
 from masthead.runtime import work_folder
 from masthead.schemas import HEADLINE_COLUMNS
 from masthead.sources.dataset import read_table
@@ -29,6 +30,13 @@ def ingest_feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingester.headlines()
 
 
+def lenient_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headlines landed when damaged documents, RSS 1.0 and loosely written dates are read too."""
+    ingester = Ingester(spark, work_folder(spark, "landing"), lenient=True)
+    ingester.ingest(all_feed_docs(spark, data_dir))
+    return ingester.headlines()
+
+
 def parse_feed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every readable RSS or Atom document, with its position."""
     return entries.entry_rows(_documents(spark, data_dir)).select(*_ENTRY_COLUMNS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from masthead.operators.features import TermRule
 from masthead.operators.keywords import KeywordRule
@@ -20,6 +20,11 @@ def term_rule(spark: SparkSession, data_dir: str) -> TermRule:
     return TermRule(read_stop_words(spark, data_dir, "topic"))
 
 
+def all_feed_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both captures of fetched documents: the ordinary one, and the one of less careful feeds."""
+    return read_table(spark, data_dir, "feed_docs").union(read_table(spark, data_dir, "rough_feed_docs"))
+
+
 def restore_landing(spark: SparkSession, data_dir: str) -> str:
     """Write the recorded ``landed_lines`` back to a new folder of JSON Lines files, and return it."""
     landing = work_folder(spark, "landing")

@@ -22,9 +22,9 @@ from masthead.sources.polls import halves, of_polls, poll_ids, poll_loads
 from masthead.sources.providers import recorded_providers
 from masthead.sources.store import Store
 from masthead.streaming import loaders
-from masthead.streaming.live import run_live_counts
-from masthead.streaming.replay import replay_lines
-from masthead.streaming.runner import wait_for
+from masthead.streaming.admission import follow
+from masthead.streaming.live import on_lines, run_live_counts
+from masthead.streaming.replay import replay_lines, replay_options
 
 
 def ingest_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +49,8 @@ def live_counts_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, rule = read_table(spark, data_dir, "landed_lines"), keyword_rule(spark, data_dir)
     landing, path = work_folder(spark, "landing"), work_folder(spark, "live")
     for polls in halves(poll_ids(lines)):
-        stream, options = replay_lines(of_polls(lines, polls), landing, max(len(polls), 1))
-        run_live_counts(stream, Store(spark, path), rule, options, snapshot_every=None)
+        source = replay_lines(of_polls(lines, polls), landing, max(len(polls), 1))
+        run_live_counts(source, Store(spark, path), rule, replay_options(source), snapshot_every=None)
     return stack_counts(read_counts(Store(spark, path)))
 
 
@@ -58,9 +58,10 @@ def stream_landing_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The copy of a landing folder, made by a stream that was stopped and resumed half-way."""
     lines = read_table(spark, data_dir, "landed_lines")
     landing, path = work_folder(spark, "landing"), work_folder(spark, "landing-copy")
+    starts = {loaders.LANDED_HEADLINES.name: on_lines(loaders.start_landing_copy)}
     for polls in halves(poll_ids(lines)):
-        stream, options = replay_lines(of_polls(lines, polls), landing)
-        wait_for(loaders.start_landing_copy(stream, Store(spark, path), options))
+        source = replay_lines(of_polls(lines, polls), landing)
+        follow(source, Store(spark, path), starts, replay_options(source))
     Store(spark, path).register(loaders.LANDED_HEADLINES)
     return spark.table(loaders.LANDED_HEADLINES.name)
 

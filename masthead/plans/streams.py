@@ -2,43 +2,69 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 from masthead.jobs.counts import LIVE_TABLES, read_counts
+from masthead.jobs.ingest import Ingester
 from masthead.jobs.snapshots import read_snapshot
 from masthead.operators.dashboard import dashboard_report, stack_counts
 from masthead.operators.features import Corpus
+from masthead.operators.groups import number_rows
 from masthead.operators.topics import TopicModel
-from masthead.plans.inputs import keyword_rule, term_rule
+from masthead.plans.inputs import all_feed_docs, keyword_rule, term_rule
 from masthead.runtime import work_folder
 from masthead.schemas import HEADLINE_COLUMNS
 from masthead.sources.dataset import read_table
 from masthead.sources.polls import halves, of_polls, poll_ids
-from masthead.sources.store import Store
+from masthead.sources.providers import CONTENT_TEXT_PATH, PRIMARY, RecordedProvider, distinct_replies
+from masthead.sources.store import Store, Table
 from masthead.streaming import late_rows, live, loaders, rankings, windows
+from masthead.streaming.admission import PollSource, Start, follow
 from masthead.streaming.backfill import backfill
-from masthead.streaming.replay import replay_lines, replay_table
-from masthead.streaming.runner import wait_for
+from masthead.streaming.page import LivePage, page_history
+from masthead.streaming.replay import replay_lines, replay_options, replay_table
 
 
 def live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three live tables once the landing folder is drained."""
-    return stack_counts(read_counts(_count_landed_lines(spark, data_dir)))
+    store = _count_landed_lines(Store.scratch(spark, "live"), data_dir, snapshot_every=None)
+    return stack_counts(read_counts(store))
 
 
 def live_dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every panel of the dashboard as the live tables give it, which know only closed hours."""
-    return dashboard_report(read_counts(_count_landed_lines(spark, data_dir)))
+    store = _count_landed_lines(Store.scratch(spark, "live"), data_dir, snapshot_every=None)
+    return dashboard_report(read_counts(store))
 
 
 def live_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last of the snapshots published while the live counts drain the landing folder."""
-    return read_snapshot(_count_landed_lines(spark, data_dir, live.SNAPSHOT_EVERY))
+    return read_snapshot(_count_landed_lines(Store.scratch(spark, "live"), data_dir))
+
+
+def live_page_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page after each batch of the live counts, with a summary that is renewed when its keywords change.
+
+    The provider's n-th call gets the n-th recorded reply of the primary provider.
+    """
+    replies = read_table(spark, data_dir, "provider_replies").where(F.col("provider") == PRIMARY)
+    in_turn = number_rows(distinct_replies(replies), [F.col("request_id")], "turn")
+    provider = RecordedProvider(PRIMARY, in_turn.withColumn("request_id", F.col("turn")), CONTENT_TEXT_PATH)
+    store = Store.scratch(spark, "live")
+    _count_landed_lines(store, data_dir, page=LivePage(store, [provider]))
+    return page_history(store).drop("batch_id", "request_id", "failed_calls")
+
+
+def clamped_live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live hourly counts of all fetched documents, when no entry may be newer than its fetch."""
+    source, store = PollSource(spark, work_folder(spark, "landing")), Store.scratch(spark, "live")
+    Ingester(spark, source.path, clamp=True).ingest(all_feed_docs(spark, data_dir))
+    starts = {LIVE_TABLES.by_window.name: live.on_lines(live.start_window_counts, "ts")}
+    follow(source, store, starts, replay_options(source))
+    return store.read(LIVE_TABLES.by_window)
 
 
 def feeds_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,62 +79,60 @@ def feeds_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count of sightings per source."""
-    store = _drain(_headlines(spark, data_dir, "source"), live.start_source_counts)
-    return store.read(LIVE_TABLES.by_source)
+    return _drain(_headlines(spark, data_dir, "source"), live.start_source_counts, LIVE_TABLES.by_source)
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each closed hour's sightings, without those that came more than two hours late."""
-    store = _drain(_headlines(spark, data_dir, "ts"), live.start_window_counts)
-    return store.read(LIVE_TABLES.by_window)
+    return _drain(_headlines(spark, data_dir, "ts"), live.start_window_counts, LIVE_TABLES.by_window)
 
 
 def stream_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count of every keyword."""
     start = partial(live.start_word_counts, rule=keyword_rule(spark, data_dir))
-    return _drain(_headlines(spark, data_dir, "title"), start).read(LIVE_TABLES.by_word)
+    return _drain(_headlines(spark, data_dir, "title"), start, LIVE_TABLES.by_word)
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source: the rows that the hourly count takes, holds back, drops or cannot place."""
-    store = _drain(_headlines(spark, data_dir, *HEADLINE_COLUMNS), late_rows.start_late_row_audit)
-    return late_rows.arrival_report(store)
+    headlines, start = _headlines(spark, data_dir, *HEADLINE_COLUMNS), late_rows.start_audited_window_counts
+    return late_rows.arrival_report(_replay(headlines, start, LIVE_TABLES.by_window))
 
 
 def stream_hourly_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyword counts of each closed hour, which need only bounded state."""
     start = partial(windows.start_hourly_keywords, rule=keyword_rule(spark, data_dir))
-    return _drain(_headlines(spark, data_dir, "title", "ts"), start).read(windows.HOURLY_KEYWORDS)
+    return _drain(_headlines(spark, data_dir, "title", "ts"), start, windows.HOURLY_KEYWORDS)
 
 
 def stream_hourly_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct articles of each closed hour."""
-    store = _drain(_headlines(spark, data_dir, "url", "ts"), windows.start_hourly_articles)
-    return store.read(windows.HOURLY_ARTICLES)
+    headlines = _headlines(spark, data_dir, "url", "ts")
+    return _drain(headlines, windows.start_hourly_articles, windows.HOURLY_ARTICLES)
 
 
 def stream_top_keyword_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 15 keywords as they stood after each batch."""
     start = partial(rankings.start_keyword_history, rule=keyword_rule(spark, data_dir))
-    return _drain(_headlines(spark, data_dir, "title"), start).read(rankings.KEYWORD_HISTORY)
+    return _drain(_headlines(spark, data_dir, "title"), start, rankings.KEYWORD_HISTORY)
 
 
 def stream_approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated top 15 keywords, kept with state of fixed size."""
     start = partial(rankings.start_keyword_estimates, rule=keyword_rule(spark, data_dir))
-    return _drain(_headlines(spark, data_dir, "title"), start).read(rankings.KEYWORD_ESTIMATES)
+    return _drain(_headlines(spark, data_dir, "title"), start, rankings.KEYWORD_ESTIMATES)
 
 
 def stream_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article once, as it was first sighted."""
-    store = _drain(_headlines(spark, data_dir, *HEADLINE_COLUMNS), loaders.start_new_articles)
-    return store.read(loaders.NEW_ARTICLES)
+    headlines = _headlines(spark, data_dir, *HEADLINE_COLUMNS)
+    return _drain(headlines, loaders.start_new_articles, loaders.NEW_ARTICLES)
 
 
 def stream_ingest_feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries kept by a continuous ingest of the fetched documents."""
-    store = _drain(read_table(spark, data_dir, "feed_docs"), loaders.start_feed_ingest)
-    return store.read(loaders.INGESTED_ENTRIES)
+    feed_docs = read_table(spark, data_dir, "feed_docs")
+    return _drain(feed_docs, loaders.start_feed_ingest, loaders.INGESTED_ENTRIES)
 
 
 def stream_topic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,24 +141,28 @@ def stream_topic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier, _ = halves(poll_ids(headlines))
     corpus = Corpus.of(of_polls(headlines, earlier), term_rule(spark, data_dir))
     TopicModel.fit(corpus).save(spark, model_path)
-    store = _drain(headlines, partial(loaders.start_topic_labels, model_path=model_path))
-    return store.read(loaders.TOPIC_LABELS)
+    start = partial(loaders.start_topic_labels, model_path=model_path)
+    return _drain(headlines, start, loaders.TOPIC_LABELS)
 
 
 def _headlines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, "headlines").select("poll_id", *columns)
 
 
-def _drain(rows: DataFrame, start: Callable[..., StreamingQuery]) -> Store:
-    """Replay ``rows`` through a stream, and return the new store that it wrote to."""
+def _drain(rows: DataFrame, start: Start, table: Table) -> DataFrame:
+    """The table that a stream publishes when ``rows`` are replayed through it."""
+    return _replay(rows, start, table).read(table)
+
+
+def _replay(rows: DataFrame, start: Start, table: Table) -> Store:
     store = Store.scratch(rows.sparkSession, "stream")
-    with replay_table(rows) as (stream, options):
-        wait_for(start(stream, store, options=options))
+    with replay_table(rows) as source:
+        follow(source, store, {table.name: start}, replay_options(source))
     return store
 
 
-def _count_landed_lines(spark: SparkSession, data_dir: str, snapshot_every: timedelta | None = None) -> Store:
-    store = Store.scratch(spark, "live")
-    stream, options = replay_lines(read_table(spark, data_dir, "landed_lines"), work_folder(spark, "landing"))
-    live.run_live_counts(stream, store, keyword_rule(spark, data_dir), options, snapshot_every)
+def _count_landed_lines(store: Store, data_dir: str, **publishing: object) -> Store:
+    spark = store.spark
+    source = replay_lines(read_table(spark, data_dir, "landed_lines"), work_folder(spark, "landing"))
+    live.run_live_counts(source, store, keyword_rule(spark, data_dir), replay_options(source), **publishing)
     return store

@@ -11,6 +11,7 @@ from masthead.runtime import tune_session
 TABLE_SCHEMAS = {
     "feeds": schemas.FEEDS,
     "feed_docs": schemas.FEED_DOCS,
+    "rough_feed_docs": schemas.FEED_DOCS,
     "feed_entries": schemas.FEED_ENTRIES,
     "headlines": schemas.POLLED_HEADLINES,
     "landed_lines": schemas.LANDED_LINES,

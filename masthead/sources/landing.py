@@ -17,9 +17,7 @@ from masthead.functions.text import is_blank
 from masthead.functions.times import landing_time, parse_iso_time
 from masthead.schemas import HEADLINE_COLUMNS
 from masthead.sources.files import Folder
-from masthead.sources.polls import POLL_PREFIX, write_polls
-
-FILES_PER_BATCH = 10
+from masthead.sources.polls import poll_of_file, write_polls
 
 # The four fields as they stand in a line. The time is converted afterwards, so that a bad one
 # costs a row only its time.
@@ -44,29 +42,36 @@ def write_lines(lines: DataFrame, path: str) -> list[int]:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The raw ``(poll_id, line)`` rows of a landing folder."""
-    return _lines(spark.read, path)
+    return lines_from(spark.read, path)
 
 
 def read_headlines(spark: SparkSession, path: str) -> DataFrame:
     """The headlines of a landing folder with their ``poll_id``; see :func:`parse_lines`."""
-    return parse_lines(read_lines(spark, path)).select("poll_id", *HEADLINE_COLUMNS)
+    return parse_headlines(read_lines(spark, path))
 
 
-def stream_headlines(
-    spark: SparkSession, path: str, max_files: int | None = FILES_PER_BATCH
-) -> DataFrame:
-    """Like :func:`read_headlines`, as a stream that takes up to ``max_files`` new files a batch."""
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_lines`, as a stream whose every batch takes all new files."""
     Folder(spark, path).create()
-    lines = _lines(file_stream(spark, max_files), path)
+    return lines_from(spark.readStream, path)
+
+
+def lines_from(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The ``(poll_id, line)`` rows that a batch or stream reader finds at a path."""
+    files = reader.option("recursiveFileLookup", True).text(path)
+    return files.select(poll_of_file(F.input_file_name()), F.col("value").alias("line"))
+
+
+def parse_headlines(lines: DataFrame) -> DataFrame:
+    """``poll_id`` and the four headline fields of :func:`parse_lines`."""
     return parse_lines(lines).select("poll_id", *HEADLINE_COLUMNS)
 
 
-def file_stream(spark: SparkSession, max_files: int | None) -> DataStreamReader:
-    """A stream reader whose batches hold ``max_files`` files for as long as that many wait."""
-    if max_files is None:
-        return spark.readStream
-    # A cached listing would end in a short batch wherever the cache runs out.
-    return spark.readStream.options(maxFilesPerTrigger=max_files, maxCachedFiles=0)
+def parse_field(lines: DataFrame, name: str) -> DataFrame:
+    """One column of :func:`parse_lines`, without the cost of decoding the others."""
+    text = once(parse_json_object(F.col("line"), f"{name} string")[name])
+    parsed = _written(lines).select(text.alias(name))
+    return parsed.withColumn(name, parse_iso_time(F.col(name))) if name == "ts" else parsed
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -76,8 +81,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     object has four nulls. ``defect`` names the first thing that the ingester would never have
     written, and is null for a good line.
     """
-    written = lines.where(F.col("line").rlike(r"[^ \t]"))
-    parsed = written.withColumn("record", once(parse_json_object(F.col("line"), LINE_SCHEMA)))
+    parsed = _written(lines).withColumn("record", once(parse_json_object(F.col("line"), LINE_SCHEMA)))
     fields = {name: F.col("record")[name] for name in HEADLINE_COLUMNS}
     typed = parsed.withColumns({**fields, "ts": parse_iso_time(fields["ts"])})
     return typed.withColumn("defect", _defect()).drop("record")
@@ -93,8 +97,5 @@ def _defect() -> Column:
     )
 
 
-def _lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    files = reader.option("recursiveFileLookup", True).text(path)
-    subfolder = F.substring_index(F.substring_index(F.input_file_name(), "/", -2), "/", 1)
-    poll_id = F.split_part(subfolder, F.lit(POLL_PREFIX), F.lit(2))
-    return files.select(poll_id.try_cast("bigint").alias("poll_id"), F.col("value").alias("line"))
+def _written(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("line").rlike(r"[^ \t]"))

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from masthead.sources.files import Folder
@@ -20,6 +20,12 @@ def poll_name(poll_id: int) -> str:
     return f"{POLL_PREFIX}{poll_id}"
 
 
+def poll_of_file(path: Column) -> Column:
+    """The ``poll_id`` of a file's folder; null for a file outside any poll."""
+    subfolder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    return F.split_part(subfolder, F.lit(POLL_PREFIX), F.lit(2)).try_cast("bigint").alias("poll_id")
+
+
 def stored_polls(folder: Folder, name: str = "") -> list[int]:
     """The polls that have a subfolder, in rising order."""
     found = folder.names(name)
@@ -31,8 +37,8 @@ def write_polls(
 ) -> list[int]:
     """Write each poll of ``rows`` to files of its own and return the polls written.
 
-    Polls appear whole and in rising order, and their files are stamped in that order, so a stream
-    on the folder sees them in the same order. A poll without rows gets no folder. A poll that is
+    Polls appear whole and in rising order. Those of a single file are dated in that order too, which
+    lets a stream take many batches of them in one go. A poll without rows gets no folder. A poll that is
     already there is never touched: it is an error, or left out with ``skip_stored``. ``options`` go
     to the file writer.
     """
@@ -42,16 +48,17 @@ def write_polls(
         writer = rows.hint("rebalance", "poll_id").write.partitionBy("poll_id")
         writer.save(folder.path_of(staged), file_format, **options)
 
-        arriving, stored = stored_polls(folder, staged), set(stored_polls(folder))
-        if not skip_stored and (clashes := stored.intersection(arriving)):
-            raise FileExistsError(f"{path} already holds polls {sorted(clashes)}")
+        arriving = stored_polls(folder, staged)
+        stored = {poll_id for poll_id in arriving if folder.exists(poll_name(poll_id))}
+        if stored and not skip_stored:
+            raise FileExistsError(f"{path} already holds polls {sorted(stored)}")
 
         new_polls = [poll_id for poll_id in arriving if poll_id not in stored]
         stamp = 0
         for poll in map(poll_name, new_polls):
             stamp = max(stamp + 1, time.time_ns() // 1_000_000)
-            for file in folder.names(f"{staged}/{poll}"):
-                folder.set_modified(f"{staged}/{poll}/{file}", stamp)
+            if len(files := folder.names(f"{staged}/{poll}")) == 1:
+                folder.set_modified(f"{staged}/{poll}/{files[0]}", stamp)
             folder.commit(f"{staged}/{poll}", poll)
     return new_polls
 
@@ -75,10 +82,26 @@ def halves(polls: Sequence[int]) -> tuple[Sequence[int], Sequence[int]]:
     return polls[:middle], polls[middle:]
 
 
+def poll_spans(polls: Iterable[int], spans: Iterable[Sequence[int]] = ()) -> list[list[int]]:
+    """The first and last poll of each unbroken run among ``polls`` and earlier ``spans``."""
+    merged: list[list[int]] = []
+    for first, last in sorted([*map(tuple, spans), *((poll, poll) for poll in polls)]):
+        if merged and first <= merged[-1][1] + 1:
+            merged[-1][1] = max(merged[-1][1], last)
+        else:
+            merged.append([first, last])
+    return merged
+
+
+def in_spans(spans: Iterable[Sequence[int]]) -> Column:
+    """Whether ``poll_id`` lies in one of the spans, as a filter that reaches the scan."""
+    tests = (f"poll_id >= {first:d} AND poll_id <= {last:d}" for first, last in spans)
+    return F.expr(" OR ".join(tests) or "false")
+
+
 def of_polls(rows: DataFrame, polls: Sequence[int]) -> DataFrame:
-    """The rows of the given polls, as a filter that reaches the scan."""
-    listed = ", ".join(str(int(poll_id)) for poll_id in polls)
-    return rows.where(f"poll_id IN ({listed})" if polls else F.lit(False))
+    """The rows from the first to the last of some consecutive polls."""
+    return rows.where(in_spans([(polls[0], polls[-1])] if polls else []))
 
 
 def poll_loads(rows: DataFrame, size: int = POLLS_PER_BATCH) -> list[Load]:

@@ -3,7 +3,8 @@
 A table is a folder with one subfolder per load, named ``version=<number>.<kind>.<load id>``. One
 rename both publishes a load's rows and records that it was applied, so a stop leaves the table as
 it was and a repeated load is recognised. A ``full`` version holds the whole table; ``part``
-versions hold what has come since. Each table takes one writer at a time.
+versions hold what has come since. Versions stand on numbered shelves, so that a writer can find the
+newest without listing them all. Each table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,10 +12,11 @@ from __future__ import annotations
 import re
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +29,14 @@ from masthead.sources.files import Folder
 REWRITE_RATIO = 2
 MAX_PARTS = 24
 
+SHELF_VERSIONS = 512
+
 # How long a reader may go on using a version after a newer one has superseded it.
 READER_GRACE = timedelta(minutes=30)
 
+_BATCH_PREFIX = "micro-batch-"
+_NOTE = "_note"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -61,15 +68,24 @@ class Load(NamedTuple):
     rows: DataFrame
 
 
+def batch_load(batch_id: int) -> str:
+    """The load id under which a micro-batch is stored. A stream can only ever repeat its latest."""
+    return f"{_BATCH_PREFIX}{batch_id}"
+
+
 class _Version(NamedTuple):
     table: str
     number: int
     kind: str
     load_id: str
 
+    @property
+    def shelf(self) -> str:
+        return f"{self.table}/shelf={self.number // SHELF_VERSIONS:06d}"
+
     @property
     def name(self) -> str:
-        return f"{self.table}/version={self.number:08d}.{self.kind}.{self.load_id}"
+        return f"{self.shelf}/version={self.number:08d}.{self.kind}.{self.load_id}"
 
 
 class Store:
@@ -96,46 +112,53 @@ class Store:
 
     def has_load(self, table: Table, load_id: str) -> bool:
         """Whether the load has been applied to the table."""
-        return any(version.load_id == load_id for version in self._versions(table))
+        candidates = islice(self._newest_first(table), 1 if load_id.startswith(_BATCH_PREFIX) else None)
+        return any(version.load_id == load_id for version in candidates)
 
-    def add(self, table: Table, rows: DataFrame, load_id: str | None = None) -> bool:
+    def add(self, table: Table, rows: DataFrame, load_id: str | None = None, note: str = "") -> bool:
         """Append a load, or merge it into a keyed table. Returns False if it was applied before.
 
         The rows of a keyed load must hold each key once. A load that is small next to the table is
-        only set beside it and merged on reading, so the cost of writing follows the loads' size.
+        only set beside it and merged on reading, so the cost of writing follows the loads' size. A
+        short ``note`` is published in the same step as the rows.
         """
-        versions = self._versions(table)
-        if any(version.load_id == load_id for version in versions):
+        if load_id and self.has_load(table, load_id):
             return False
-        current = _current(versions)
-        if table.merge and current and self._rewrite_is_due(current):
-            merged = table.merge(self._scan(table, current).unionByName(table.conform(rows)))
-            self._commit(table, versions, "full", load_id, merged)
-        else:
-            self._commit(table, versions, "full" if table.merge and not versions else "part", load_id, rows)
+        kind = "part"
+        if table.merge:
+            if not (current := self._current(table)):
+                kind = "full"
+            elif self._rewrite_is_due(current):
+                kind, rows = "full", table.merge(self._scan(table, current).unionByName(table.conform(rows)))
+        self._commit(table, kind, load_id, rows, note)
         return True
 
     def replace(self, table: Table, rows: DataFrame, load_id: str | None = None) -> bool:
         """Supersede the table's content. Returns False if ``load_id`` was applied before."""
-        versions = self._versions(table)
-        if any(version.load_id == load_id for version in versions):
+        if load_id and self.has_load(table, load_id):
             return False
-        self._commit(table, versions, "full", load_id, rows)
+        self._commit(table, "full", load_id, rows, "")
         return True
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; empty if nothing has been published yet."""
-        current = _current(self._versions(table))
+        current = self._current(table)
         rows = self._scan(table, current)
         return table.merge(rows) if table.merge and len(current) > 1 else rows
 
     def read_unmerged(self, table: Table) -> DataFrame:
         """A keyed table's stored rows, of which a key has at most ``MAX_PARTS + 1``."""
-        return self._scan(table, _current(self._versions(table)))
+        return self._scan(table, self._current(table))
 
     def read_last_load(self, table: Table) -> DataFrame:
         """The rows that the newest load appended."""
-        return self._scan(table, self._versions(table)[-1:])
+        return self._scan(table, list(islice(self._newest_first(table), 1)))
+
+    def last_note(self, table: Table) -> str:
+        """The note of the newest load; empty if it has none."""
+        newest = next(self._newest_first(table), None)
+        name = newest and f"{newest.name}/{_NOTE}"
+        return self.folder.read_text(name) if name and self.folder.exists(name) else ""
 
     def register(self, table: Table) -> None:
         """Make the table's present content available to SQL in this session."""
@@ -153,10 +176,20 @@ class Store:
                 self.folder.discard(version.name)
                 del self._superseded_at[version]
 
-    def _versions(self, table: Table) -> list[_Version]:
+    def _newest_first(self, table: Table) -> Iterator[_Version]:
         pattern = re.compile(r"version=(\d+)\.(full|part)\.(.+)")
-        found = filter(None, map(pattern.fullmatch, self.folder.names(table.name)))
-        return sorted(_Version(table.name, int(match[1]), match[2], match[3]) for match in found)
+        for shelf in reversed(self.folder.names(table.name)):
+            found = filter(None, map(pattern.fullmatch, self.folder.names(f"{table.name}/{shelf}")))
+            yield from sorted((_Version(table.name, int(m[1]), m[2], m[3]) for m in found), reverse=True)
+
+    def _current(self, table: Table) -> list[_Version]:
+        """The newest full version and the parts that follow it."""
+        versions = []
+        for version in self._newest_first(table):
+            versions.append(version)
+            if version.kind == "full":
+                break
+        return versions[::-1]
 
     def _rewrite_is_due(self, current: list[_Version]) -> bool:
         whole, *parts = (self.folder.size(version.name) for version in current)
@@ -167,27 +200,22 @@ class Store:
             return empty_frame(self.spark, table.schema)
         paths = [self.folder.path_of(version.name) for version in versions]
         reader = self.spark.read.option("basePath", self.folder.path_of(table.name))
-        return reader.load(paths, table.file_format, table.schema).drop("version")
+        return reader.load(paths, table.file_format, table.schema).drop("shelf", "version")
 
-    def _commit(
-        self, table: Table, earlier: list[_Version], kind: str, load_id: str | None, rows: DataFrame
-    ) -> None:
+    def _commit(self, table: Table, kind: str, load_id: str | None, rows: DataFrame, note: str) -> None:
         load_id = load_id or uuid.uuid4().hex
         if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
             raise ValueError(f"a load id may hold letters, digits, '_', '.' and '-': {load_id!r}")
-        version = _Version(table.name, earlier[-1].number + 1 if earlier else 1, kind, load_id)
+        superseded = self._current(table) if kind == "full" else []
+        newest = superseded[-1] if superseded else next(self._newest_first(table), None)
+        version = _Version(table.name, newest.number + 1 if newest else 1, kind, load_id)
         with self.folder.staging() as staged:
             writer = table.conform(rows).write.partitionBy(list(table.partition_by))
             writer.save(self.folder.path_of(staged), table.file_format, ignoreNullFields=False)
-            self.folder.create(table.name)
+            if note:
+                self.folder.write_text(f"{staged}/{_NOTE}", note)
+            self.folder.create(version.shelf)
             self.folder.commit(staged, version.name)
-        if kind == "full":
-            self._superseded_at.update(dict.fromkeys(_current(earlier), time.monotonic()))
+        self._superseded_at.update(dict.fromkeys(superseded, time.monotonic()))
         if table.merge or kind == "full":
             self.register(table)
-
-
-def _current(versions: list[_Version]) -> list[_Version]:
-    """The newest full version and the parts that follow it."""
-    start = max((i for i, version in enumerate(versions) if version.kind == "full"), default=0)
-    return versions[start:]

@@ -10,12 +10,12 @@ from masthead.jobs.ingest import Ingester
 from masthead.jobs.snapshots import read_snapshot
 from masthead.operators.keywords import DEFAULT_RULE, KeywordRule
 from masthead.operators.snapshots import summarize_snapshots, with_page_figures
-from masthead.sources.files import Folder
-from masthead.sources.polls import stored_polls
+from masthead.operators.summaries import PROMPT
 from masthead.sources.providers import Provider
 from masthead.sources.store import Store
+from masthead.streaming.admission import PollSource
 from masthead.streaming.live import run_live_counts
-from masthead.streaming.replay import replay_landing
+from masthead.streaming.replay import replay_options
 
 
 def backfill(
@@ -24,18 +24,23 @@ def backfill(
     store: Store,
     rule: KeywordRule = DEFAULT_RULE,
     providers: Sequence[Provider] = (),
+    prompt: str = PROMPT,
+    **ingest_options: int | bool,
 ) -> DataFrame:
     """Land the new polls of ``feed_docs``, stream them through the live counts and publish a snapshot.
 
-    A second call resumes where the first stopped. Returns one row with the snapshot's key figures,
-    its keywords and their summary.
+    A call ends by publishing every hour that its polls close. A later call takes the unread polls in
+    tens again, from the first of them, and drops rows of the hours that were closed before it.
+
+    ``ingest_options`` go to the :class:`Ingester`. Returns one row with the snapshot's key figures, its
+    keywords and their summary.
     """
     spark = feed_docs.sparkSession
-    Ingester(spark, landing).ingest(feed_docs)
-    stream, options = replay_landing(spark, landing, stored_polls(Folder(spark, landing)))
-    run_live_counts(stream, store, rule, options)
+    Ingester(spark, landing, **ingest_options).ingest(feed_docs)
+    source = PollSource(spark, landing)
+    run_live_counts(source, store, rule, replay_options(source))
 
-    figures = summarize_snapshots(with_page_figures(read_snapshot(store)), providers)
+    figures = summarize_snapshots(with_page_figures(read_snapshot(store)), providers, prompt)
     return figures.withColumnRenamed("llm_summary", "summary").select(
         "total_headlines", "active_sources", "time_windows", "windowed_headlines", "keywords", "summary"
     )

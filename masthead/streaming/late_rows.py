@@ -1,8 +1,7 @@
 """Accounting for the rows that the live hourly count drops or still holds back.
 
-Spark drops late rows without a trace. This stream applies the same rule to the same input and
-keeps them. Batch n is judged by the newest time of the batches up to n - 2, as Spark's own is while
-it works through a backlog.
+Spark drops late rows without a trace. The audited count passes every row through the same query as the
+hours, and judges it by the watermark that Spark recorded for that batch.
 """
 
 from __future__ import annotations
@@ -14,87 +13,70 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from masthead import schemas
-from masthead.functions.times import HOUR, shift, window_start
+from masthead.functions.times import HOUR, window_start
+from masthead.jobs.counts import LIVE_TABLES
 from masthead.operators.counts import LATENESS
 from masthead.runtime import cached
-from masthead.sources.files import Folder
-from masthead.sources.store import Store, Table
-from masthead.streaming.runner import CONTINUOUS, StreamOptions, batch_load, start_stream
+from masthead.sources.store import Store, Table, batch_load
+from masthead.streaming.progress import Progress
+from masthead.streaming.runner import CONTINUOUS, StreamOptions, consume, start_stream
+from masthead.streaming.windows import closed_window_counts, is_late
 
 
 def _merge_tallies(tallies: DataFrame) -> DataFrame:
-    grouped = tallies.groupBy("source", "closes_at", "late")
-    return grouped.agg(F.sum("count").alias("count"), F.max("newest_ts").alias("newest_ts"))
+    return tallies.groupBy("source", "window_start", "late").agg(F.sum("count").alias("count"))
 
 
 LATE_ROWS = Table("late_rows", schemas.POLLED_HEADLINES)
-ARRIVALS = Table(
-    "arrivals",
-    "source string, closes_at timestamp, late boolean, count bigint, newest_ts timestamp",
-    _merge_tallies,
-)
+ARRIVALS = Table("arrivals", "source string, window_start timestamp, late boolean, count bigint", _merge_tallies)
 
 
-class _Clock:
-    """The newest event time as of each batch, in epoch microseconds. It outlives a restart."""
-
-    def __init__(self, store: Store):
-        self._folder = Folder(store.spark, store.checkpoint("late_rows_clock"))
-
-    def after(self, batch_id: int) -> int | None:
-        name = batch_load(batch_id)
-        return int(self._folder.read_text(name)) if self._folder.exists(name) else None
-
-    def advance(self, batch_id: int, tally: DataFrame) -> None:
-        if self.after(batch_id) is None:
-            before = F.lit(self.after(batch_id - 1)).cast("bigint")
-            [(newest,)] = tally.agg(F.greatest(F.unix_micros(F.max("newest_ts")), before)).collect()
-            if newest is not None:
-                self._folder.write_text(batch_load(batch_id), str(newest))
-
-
-def start_late_row_audit(
+def start_audited_window_counts(
     stream: DataFrame,
     store: Store,
     options: StreamOptions = CONTINUOUS,
     size: timedelta = HOUR,
     lateness: timedelta = LATENESS,
 ) -> StreamingQuery:
-    """Write late rows to ``late_rows`` as they arrive, and tally all rows in ``arrivals``."""
-    clock = _Clock(store)
-    closes_at = shift(window_start(F.col("ts"), size), size + lateness)
+    """Keep ``by_window``, write the rows that it drops to ``late_rows`` and tally all rows in ``arrivals``.
+
+    It runs in place of the plain hourly count. A store stays with the one of the two that it began with.
+    """
+    hours = LIVE_TABLES.by_window
+    progress = Progress(store, hours.name)
 
     def audit(batch: DataFrame, batch_id: int) -> None:
-        passed = F.unix_micros(closes_at) <= F.lit(clock.after(batch_id - 2))
-        late = F.coalesce(passed, F.lit(False))
-        tally = batch.groupBy("source", closes_at.alias("closes_at"), late.alias("late")).agg(
-            F.count("*").alias("count"), F.max("ts").alias("newest_ts")
-        )
-        with cached(tally):
-            clock.advance(batch_id, tally)
-            store.add(ARRIVALS, tally, batch_load(batch_id))
-        store.add(LATE_ROWS, batch.where(late), batch_load(batch_id))
+        late, load_id = is_late(F.col("ts"), progress.late_before(batch_id), size), batch_load(batch_id)
+        hour = window_start(F.col("ts"), size).alias("window_start")
+        with cached(batch):
+            rows = batch.where(F.isnull("count"))
+            if not store.add(hours, batch.where(F.isnotnull("count")), load_id):
+                consume(batch)
+            store.add(ARRIVALS, rows.groupBy("source", hour, late.alias("late")).count(), load_id)
+            store.add(LATE_ROWS, rows.where(late), load_id)
+        store.prune(hours)
         store.prune(ARRIVALS)
 
-    return start_stream(stream, store, LATE_ROWS.name, audit, options=options)
+    both = closed_window_counts(stream, size, lateness).unionByName(stream, allowMissingColumns=True)
+    return start_stream(both, store, hours.name, audit, options=options)
 
 
 def arrival_report(store: Store) -> DataFrame:
-    """Per source: its rows ``counted`` in closed hours, ``pending``, ``late`` and ``untimed``."""
-    arrivals = store.read(ARRIVALS)
-    newest = arrivals.agg(F.max("newest_ts")).scalar()
-    late, closed = F.col("late"), F.col("closed")
+    """Per source: its rows ``counted`` in published hours, ``pending``, ``late`` and ``untimed``."""
+    published = store.read(LIVE_TABLES.by_window).select("window_start", "window_end")
+    late, timed, closed = F.col("late"), F.isnotnull("window_start"), F.isnotnull("window_end")
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     return (
-        arrivals.withColumn("closed", F.col("closes_at") <= newest)
+        store.read(ARRIVALS)
+        .join(published, "window_start", "left")
         .groupBy("source")
         .agg(
             rows_where(~late & closed).alias("counted"),
-            rows_where(~late & ~closed).alias("pending"),
+            rows_where(~late & timed & ~closed).alias("pending"),
             rows_where(late).alias("late"),
-            rows_where(F.col("closes_at").isNull()).alias("untimed"),
+            rows_where(~timed).alias("untimed"),
         )
     )

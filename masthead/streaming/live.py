@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from contextlib import ExitStack
+import time
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
@@ -14,8 +15,12 @@ from masthead.jobs.counts import LIVE_TABLES, read_live_leaders
 from masthead.jobs.snapshots import write_snapshot
 from masthead.operators.counts import count_by_source
 from masthead.operators.keywords import DEFAULT_RULE, KeywordRule, count_by_word
+from masthead.sources.landing import parse_field, parse_headlines
 from masthead.sources.store import Store
-from masthead.streaming.runner import CONTINUOUS, StreamOptions, publish_table, wait_for
+from masthead.streaming.admission import PollSource, Start, follow
+from masthead.streaming.late_rows import start_audited_window_counts
+from masthead.streaming.page import LivePage
+from masthead.streaming.runner import CONTINUOUS, StreamOptions, publish_table
 from masthead.streaming.windows import closed_window_counts
 
 SNAPSHOT_EVERY = timedelta(seconds=10)
@@ -44,38 +49,58 @@ def start_word_counts(
     store: Store,
     rule: KeywordRule = DEFAULT_RULE,
     options: StreamOptions = CONTINUOUS,
+    after_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Keep every keyword's total in ``top_words``. A batch writes only the totals that it changed."""
-    return publish_table(count_by_word(stream, rule), store, LIVE_TABLES.by_word, "update", options)
+    counts = count_by_word(stream, rule)
+    return publish_table(counts, store, LIVE_TABLES.by_word, "update", options, after_batch=after_batch)
 
 
 def run_live_counts(
-    stream: DataFrame,
+    landing: PollSource,
     store: Store,
     rule: KeywordRule = DEFAULT_RULE,
     options: StreamOptions = CONTINUOUS,
     snapshot_every: timedelta | None = SNAPSHOT_EVERY,
+    page: LivePage | None = None,
+    keep_late_rows: bool = False,
 ) -> None:
-    """Run the three counts side by side until any of them ends, or all have drained their input.
+    """Run the three counts over a landing folder until any of them ends, or all have drained it.
 
     Progress and state are kept in the store, so a later call resumes. Unless ``snapshot_every`` is
     None, a snapshot is published that often and once more at the end. The counts advance
-    independently, so a snapshot taken under way may show them at different batches.
+    independently, so a snapshot taken under way may show them at different batches. A ``page`` is
+    published with every snapshot, and after every batch of keywords.
     """
+    publish = page.refresh if page else lambda: write_snapshot(store, read_live_leaders(store))
+    published_at = time.monotonic()
 
-    def try_snapshot() -> None:
+    def publish_if_due() -> None:
+        nonlocal published_at
+        if snapshot_every is None or time.monotonic() - published_at < snapshot_every.total_seconds():
+            return
         try:
-            write_snapshot(store, read_live_leaders(store))
+            publish()
         except Exception:
             log.exception("Snapshot skipped; the counts carry on")
+        published_at = time.monotonic()
+
+    words = partial(start_word_counts, rule=rule, after_batch=page and page.after_batch)
+    hours = on_lines(start_audited_window_counts) if keep_late_rows else on_lines(start_window_counts, "ts")
+    starts = {
+        LIVE_TABLES.by_word.name: on_lines(words, "title"),
+        LIVE_TABLES.by_window.name: hours,
+        LIVE_TABLES.by_source.name: on_lines(start_source_counts, "source"),
+    }
+    follow(landing, store, starts, options, publish_if_due)
+    if snapshot_every is not None or page:
+        publish()
+
+
+def on_lines(start: Start, field: str | None = None) -> Start:
+    """Let a stream of headlines start from landed lines, of which it may need only one ``field``."""
+
+    def parse_and_start(lines: DataFrame, store: Store, options: StreamOptions) -> StreamingQuery:
+        return start(parse_field(lines, field) if field else parse_headlines(lines), store, options=options)
 
-    with ExitStack() as running:
-        queries = []
-        for start in (partial(start_word_counts, rule=rule), start_window_counts, start_source_counts):
-            queries.append(start(stream, store, options=options))
-            running.callback(queries[-1].stop)
-        if snapshot_every is None:
-            wait_for(*queries, first=not options.drain)
-        else:
-            wait_for(*queries, first=not options.drain, tick=try_snapshot, every=snapshot_every)
-            write_snapshot(store, read_live_leaders(store))
+    return parse_and_start

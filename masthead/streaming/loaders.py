@@ -2,31 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from masthead import schemas
 from masthead.functions.times import utc_date
+from masthead.jobs.quarantine import QUARANTINE, quarantine_lines
 from masthead.operators.articles import linked
 from masthead.operators.entries import accept_entries, entry_rows, feed_errors, parse_documents
 from masthead.operators.topics import TopicModel
 from masthead.runtime import cached
-from masthead.sources.landing import stream_headlines
-from masthead.sources.store import Store, Table
-from masthead.streaming.runner import (
-    CONTINUOUS,
-    DRAIN,
-    StreamOptions,
-    batch_load,
-    publish_table,
-    start_stream,
-    wait_for,
-)
+from masthead.sources.landing import parse_headlines, stream_lines
+from masthead.sources.store import Load, Store, Table, batch_load
+from masthead.streaming.runner import CONTINUOUS, DRAIN, StreamOptions, publish_table, start_stream, wait_for
 
 LANDED_HEADLINES = Table("landed_headlines", f"poll_id bigint, {schemas.HEADLINE}")
 ARCHIVE = Table("headline_archive", f"{schemas.POLLED_HEADLINES}, day date", partition_by=("day",))
@@ -53,7 +42,7 @@ def archive_landing(landing: str, store: Store) -> None:
 
     Rows without a time go under a null day. A quiet day gets one file and a busy one several.
     """
-    headlines = stream_headlines(store.spark, landing, max_files=None)
+    headlines = parse_headlines(stream_lines(store.spark, landing))
     dated = headlines.withColumn("day", utc_date(F.col("ts")))
     wait_for(
         publish_table(
@@ -62,6 +51,15 @@ def archive_landing(landing: str, store: Store) -> None:
     )
 
 
+def validate_landing(landing: str, store: Store) -> None:
+    """Split the lines landed since the last call into ``valid_headlines`` and ``quarantine``."""
+
+    def validate(lines: DataFrame, batch_id: int) -> None:
+        quarantine_lines(store, Load(batch_load(batch_id), lines))
+
+    wait_for(start_stream(stream_lines(store.spark, landing), store, QUARANTINE.name, validate, options=DRAIN))
+
+
 def start_feed_ingest(
     feed_docs: DataFrame, store: Store, options: StreamOptions = CONTINUOUS
 ) -> StreamingQuery:
@@ -78,16 +76,21 @@ def start_feed_ingest(
 def start_new_articles(
     headlines: DataFrame, store: Store, options: StreamOptions = CONTINUOUS
 ) -> StreamingQuery:
-    """Append each article's first sighting to ``new_articles``. The state is the urls seen."""
-    sightings = linked(headlines)
-    thinned = sightings.mapInArrow(_first_of_each_url, sightings.schema)
-    return publish_table(thinned.dropDuplicates(["url"]), store, NEW_ARTICLES, options=options)
+    """Append each article's first sighting to ``new_articles``. The state is one row per url.
+
+    Unlike ``dropDuplicates``, an aggregation thins out a much-sighted url before the shuffle. A stream's
+    clock stands still during a batch, so a url is new if it was only ever seen at one time.
+    """
+    sightings = linked(headlines).withColumn("seen_at", F.current_timestamp())
+    articles = sightings.groupBy("url").agg(
+        F.min(F.struct("seen_at", "poll_id", "source", "title", "ts")).alias("first"),
+        F.max("seen_at").alias("last_seen_at"),
+    )
 
+    def only_new(seen: DataFrame) -> DataFrame:
+        return seen.where(F.col("first.seen_at") == F.col("last_seen_at")).select("url", "first.*")
 
-def _first_of_each_url(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop repeats before the shuffle, which on a stream sends a url's every row to one task."""
-    for batch in batches:
-        yield batch.take(pc.index_in(pc.unique(batch["url"]), batch["url"]))
+    return publish_table(articles, store, NEW_ARTICLES, "update", options, only_new)
 
 
 def start_topic_labels(

@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from masthead.operators.groups import most_frequent_first
 from masthead.operators.keywords import DEFAULT_RULE, TOP_WORDS, KeywordRule
-from masthead.operators.sketches import frequent_word_shards, rank_frequent_words
-from masthead.sources.store import Store, Table
-from masthead.streaming.runner import CONTINUOUS, StreamOptions, batch_load, publish_table, start_stream
+from masthead.operators.sketches import VOCABULARY_SHARDS, frequent_word_shards, rank_frequent_words
+from masthead.sources.store import Store, Table, batch_load
+from masthead.streaming.runner import CONTINUOUS, StreamOptions, publish_table, start_stream
 
 KEYWORD_HISTORY = Table("keyword_history", "last_poll_id bigint, rank int, word string, count bigint")
 KEYWORD_ESTIMATES = Table("keyword_estimates", "rank int, word string, estimate bigint")
@@ -64,8 +64,12 @@ def start_keyword_estimates(
     rule: KeywordRule = DEFAULT_RULE,
     options: StreamOptions = CONTINUOUS,
     k: int = TOP_WORDS,
+    shards: int = VOCABULARY_SHARDS,
 ) -> StreamingQuery:
-    """Republish the estimated top ``k`` as ``keyword_estimates``. The state is ``k`` sketches."""
-    shards = frequent_word_shards(stream, rule, k)
+    """Republish the estimated top ``k`` as ``keyword_estimates``.
+
+    The state is one sketch per shard, and as many tasks can share the work of merging into them.
+    """
+    sketches = frequent_word_shards(stream, rule, k, shards=shards)
     rank = partial(rank_frequent_words, k=k)
-    return publish_table(shards, store, KEYWORD_ESTIMATES, "complete", options, rank)
+    return publish_table(sketches, store, KEYWORD_ESTIMATES, "complete", options, rank)

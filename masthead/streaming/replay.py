@@ -1,88 +1,55 @@
-"""Replaying recorded polls as a stream, a fixed number of polls per micro-batch.
-
-Which rows count as late depends on where batches end, so a backfill or an audit is repeatable only
-if its batches are. Spark's file source takes a fixed number of files per batch, oldest first. Polls
-may have any number of files, so batches with fewer are filled up with empty ones.
-"""
+"""Replaying recorded polls through a stream, in the same batches on every run."""
 
 from __future__ import annotations
 
 import math
-import posixpath
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import pairwise
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamReader
 
 from masthead.runtime import shared_folder
 from masthead.sources.files import Folder
-from masthead.sources.landing import file_stream, stream_headlines, write_lines
-from masthead.sources.polls import POLLS_PER_BATCH, in_batches, poll_name, write_polls
+from masthead.sources.landing import write_lines
+from masthead.sources.polls import POLLS_PER_BATCH, in_batches, stored_polls, write_polls
+from masthead.streaming.admission import PollSource
 from masthead.streaming.runner import StreamOptions
 
-# The least and the most input that a state partition should get from one batch.
+# The least and the most input that a state partition should get from an average batch.
 _MIN_PARTITION_BYTES = 128 << 10
-_MAX_PARTITION_BYTES = 256 << 20
+_MAX_PARTITION_BYTES = 128 << 20
 
 # Small row groups let many tasks share the file of a large poll.
 _SPLITTABLE = {"parquet.block.size": 2 << 20}
 
 
-class Replay(NamedTuple):
-    """A stream of recorded polls, and the options under which to drain it."""
-
-    stream: DataFrame
-    options: StreamOptions
-
-
 @contextmanager
-def replay_table(rows: DataFrame, polls_per_batch: int = POLLS_PER_BATCH) -> Iterator[Replay]:
-    """Replay any table that has a ``poll_id``, from a copy in the shared folder that lasts the block."""
+def replay_table(rows: DataFrame, polls_per_batch: int = POLLS_PER_BATCH) -> Iterator[PollSource]:
+    """Any table that has a ``poll_id`` as a source, from a copy in the shared folder that lasts the block."""
     spark = rows.sparkSession
     shared = Folder(spark, shared_folder(spark))
     with shared.staging("replay") as name:
-        copy = Folder(spark, shared.path_of(name))
-        polls = write_polls(rows, copy.path, "parquet", **_SPLITTABLE)
-        files, options = _plan_batches(spark, copy, polls, polls_per_batch)
-        yield Replay(file_stream(spark, files).schema(rows.schema).parquet(copy.path), options)
+        copy = shared.path_of(name)
 
+        def read(reader: DataStreamReader, path: str) -> DataFrame:
+            return reader.schema(rows.schema).option("basePath", copy).parquet(path)
 
-def replay_lines(lines: DataFrame, landing: str, polls_per_batch: int = POLLS_PER_BATCH) -> Replay:
-    """Land recorded ``(poll_id, line)`` rows and replay them as headlines."""
-    return replay_landing(lines.sparkSession, landing, write_lines(lines, landing), polls_per_batch)
+        write_polls(rows, copy, "parquet", **_SPLITTABLE)
+        yield PollSource(spark, copy, read, polls_per_batch)
 
 
-def replay_landing(
-    spark: SparkSession, landing: str, polls: Sequence[int], polls_per_batch: int = POLLS_PER_BATCH
-) -> Replay:
-    """Replay the headlines of a landing folder that starts, or is read on from, the first of ``polls``."""
-    files, options = _plan_batches(spark, Folder(spark, landing), polls, polls_per_batch)
-    return Replay(stream_headlines(spark, landing, files), options)
+def replay_lines(lines: DataFrame, landing: str, polls_per_batch: int = POLLS_PER_BATCH) -> PollSource:
+    """Land recorded ``(poll_id, line)`` rows, and return the landing folder as a source."""
+    write_lines(lines, landing)
+    return PollSource(lines.sparkSession, landing, polls_per_batch=polls_per_batch)
 
 
-def _plan_batches(
-    spark: SparkSession, folder: Folder, polls: Sequence[int], polls_per_batch: int
-) -> tuple[int, StreamOptions]:
-    """Prepare the polls' files; returns the number of files per batch and options that fit their size."""
-    batches = [list(map(poll_name, batch)) for batch in in_batches(polls, polls_per_batch)]
-    files = [[f"{poll}/{file}" for poll in batch for file in folder.names(poll)] for batch in batches]
-
-    batch_bytes = max((sum(map(folder.size, batch)) for batch in batches), default=0)
-    busy_cores = min(spark.sparkContext.defaultParallelism, batch_bytes / _MIN_PARTITION_BYTES)
+def replay_options(source: PollSource) -> StreamOptions:
+    """Options to drain a source, with as many state partitions as the size of its batches calls for."""
+    folder = Folder(source.spark, source.path)
+    batches = len(in_batches(stored_polls(folder), source.polls_per_batch))
+    batch_bytes = folder.size() / batches if batches else 0
+    busy_cores = min(source.spark.sparkContext.defaultParallelism, batch_bytes / _MIN_PARTITION_BYTES)
     partitions = math.ceil(max(1, busy_cores, batch_bytes / _MAX_PARTITION_BYTES))
-    return _even_out(folder, files), StreamOptions(drain=True, state_partitions=partitions)
-
-
-def _even_out(folder: Folder, batches: Sequence[Sequence[str]]) -> int:
-    """Give all batches but the last the same number of files, and return that number."""
-    most = max(map(len, batches), default=1)
-    for files, following in pairwise(batches):
-        last_poll, stamp = posixpath.dirname(files[-1]), folder.modified(files[-1])
-        if stamp >= folder.modified(following[0]):
-            raise ValueError(f"the files in {folder.path} are not dated in the order of their polls")
-        for number in range(len(files), most):
-            folder.write_text(f"{last_poll}/filler-{number}", "")
-            folder.set_modified(f"{last_poll}/filler-{number}", stamp)
-    return most
+    return StreamOptions(drain=True, state_partitions=partitions)

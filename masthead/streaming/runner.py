@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -12,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from masthead.functions.times import interval
 from masthead.runtime import settings, unless_set
-from masthead.sources.store import Store, Table
+from masthead.sources.store import Store, Table, batch_load
 
 # State such as a vocabulary outgrows the heap, so it is kept in RocksDB and saved as a change log.
 _STATE_SETTINGS = {
@@ -36,12 +35,15 @@ class StreamOptions:
 
     With ``drain`` it ends once the input present at its start is processed. Otherwise it looks for
     new input ``every`` so often until it is stopped. ``state_partitions`` defaults to the session's
-    shuffle partitions; a checkpoint keeps the number that its stream first started with.
+    shuffle partitions; a checkpoint keeps the number that its stream first started with. Without
+    ``settle``, the windows that the last batch closes are left for the next run to emit, as they would
+    be left for the next batch.
     """
 
     drain: bool = False
     every: timedelta = timedelta(seconds=1)
     state_partitions: int | None = None
+    settle: bool = True
 
     def for_few_keys(self) -> StreamOptions:
         """The options for a count that shrinks to a few rows per task before it reaches the state."""
@@ -52,11 +54,6 @@ CONTINUOUS = StreamOptions()
 DRAIN = StreamOptions(drain=True)
 
 
-def batch_load(batch_id: int) -> str:
-    """The load id under which a micro-batch is stored."""
-    return f"batch-{batch_id}"
-
-
 def start_stream(
     stream: DataFrame,
     store: Store,
@@ -72,6 +69,8 @@ def start_stream(
         overrides |= unless_set(spark, _MOUNTED_DISK_SETTINGS)
     if options.state_partitions:
         overrides["spark.sql.shuffle.partitions"] = str(options.state_partitions)
+    if not options.settle:
+        overrides["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
 
     trigger = {"availableNow": True} if options.drain else {"processingTime": interval(options.every)}
     writer = stream.writeStream.foreachBatch(handle).outputMode(mode).trigger(**trigger)
@@ -87,47 +86,43 @@ def publish_table(
     mode: str = "append",
     options: StreamOptions = CONTINUOUS,
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    after_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Keep a stored table current with a stream. A replayed batch changes nothing.
 
     In "complete" mode each batch replaces the table; otherwise it is added as a load. ``prepare``
-    may apply what streams cannot, such as a ranking, and must read all of its input.
+    may apply what streams cannot, such as a ranking, and must read all of its input. ``after_batch``
+    gets the number of each batch once the table shows it.
     """
     write = store.replace if mode == "complete" else store.add
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if not write(table, prepare(batch), batch_load(batch_id)):
-            _consume(batch)
+            consume(batch)
         store.prune(table)
+        if after_batch:
+            after_batch(batch_id)
 
     return start_stream(stream, store, table.name, publish, mode, options)
 
 
-def _consume(batch: DataFrame) -> None:
+def consume(batch: DataFrame) -> None:
     """Run a replayed micro-batch for its state alone, which Spark saves only as rows are read."""
     batch.write.format("noop").mode("append").save()
 
 
-def wait_for(
-    *queries: StreamingQuery,
-    first: bool = False,
-    tick: Callable[[], None] = lambda: None,
-    every: timedelta = timedelta(seconds=1),
-) -> None:
-    """Wait until all queries have ended, or the ``first`` has, calling ``tick`` ``every`` so often.
+def wait_for(*queries: StreamingQuery, first: bool = False, tick: Callable[[], None] = lambda: None) -> None:
+    """Wait until all queries have ended, or the ``first`` has, calling ``tick`` about once a second.
 
     A query's failure is raised. However the wait ends, no query is left running.
     """
-    due = time.monotonic() + every.total_seconds()
     try:
         while True:
             running = [query for query in queries if not query.awaitTermination(0.001)]
             if not running or (first and len(running) < len(queries)):
                 return
-            if time.monotonic() >= due:
-                tick()
-                due = time.monotonic() + every.total_seconds()
-            running[0].awaitTermination(min(1, max(due - time.monotonic(), 0.001)))
+            tick()
+            running[0].awaitTermination(1)
     finally:
         for query in queries:
             query.stop()

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from masthead.functions.times import HOUR, interval, shift
+from masthead.functions.times import HOUR, interval, shift, window_start
 from masthead.operators.articles import linked
 from masthead.operators.counts import LATENESS
 from masthead.operators.keywords import DEFAULT_RULE, KeywordRule
@@ -54,6 +54,12 @@ def closed_window_articles(
     return _flatten_window(articles.groupBy("window").agg(F.count("*").alias("articles")), size)
 
 
+def is_late(ts: Column, watermark_millis: int, size: timedelta = HOUR) -> Column:
+    """Whether the counts above drop a row under a watermark that Spark has recorded for them."""
+    end = shift(window_start(ts, size), size + _head_start(size))
+    return F.coalesce(F.unix_millis(end) <= watermark_millis, F.lit(False))
+
+
 def start_hourly_keywords(
     stream: DataFrame, store: Store, rule: KeywordRule = DEFAULT_RULE, options: StreamOptions = CONTINUOUS
 ) -> StreamingQuery:

@@ -36,6 +36,7 @@ COLUMNS = {
     "provider_replies": dict(request_id=_ID, provider=_TEXT, status=_INT, elapsed_ms=_INT, body=_TEXT),
     "documents": dict(doc_id=_ID, text=_TEXT),
 }
+COLUMNS["rough_feed_docs"] = COLUMNS["feed_docs"]
 
 START = utc("2025-03-08T20:00:00.750000")
 NBSP, EM_SPACE = "\N{NO-BREAK SPACE}", "\N{EM SPACE}"
@@ -145,6 +146,15 @@ BODIES = [
     f"<rss><channel>{item('One')}</channel><channel/><channel>{item('Two')}</channel>{item('Stray')}</rss>",
     "<rss><entry><title>Wrong format</title></entry></rss>",
     rss("<item><undeclared:title>not this</undeclared:title><title>Still well-formed</title></item>"),
+    """<feed><entry><title type="xhtml"><div xmlns="urn:xhtml">Storm <a title="1 > 0">nears</a><br/> &lt;b&gt;
+      <![CDATA[<i>]]></div></title><link HREF="wrong" Rel="self" href="right"/></entry></feed>""",
+    rss("<item><Title>Wrong</Title><title>Right <![CDATA[<Title> REL=]]></title></item><ITEM/>"),
+    rss(item("Upper-case root")).replace("rss", "RSS"),
+    """<!DOCTYPE rss [<!ENTITY town 'Caf&#233; "&river;"'><!-- <!ENTITY river "no"> -->
+      <!ENTITY river "Ash"><!ENTITY river "no">]>"""
+    + rss(item("&town; &amp;town; <![CDATA[&town;]]>")),
+    "<!DOCTYPE rss [<!ENTITY loop 'a&loop;'>]>" + rss(item("&loop;")),
+    rss(item("Closes a frame")) + "</frame>junk",
     "<rss/>",
     "<feed></feed>",
     rss(),
@@ -163,6 +173,13 @@ BODIES = [
     None,
 ]
 
+RDF = """<?xml version="1.0"?><rdf:RDF xmlns:rdf="urn:rdf"><channel><title>feed</title><items/></channel>
+    <item rdf:about="1"><title>Issued</title><link>one</link><dc:date>2025-03-01T00:00:00Z</dc:date>
+      <dcterms:issued>2025-03-07</dcterms:issued></item>
+    <item><title>Only updated</title><dc:date>2025-03-01T00:00:00Z</dc:date></item></rdf:RDF>"""
+
+ROUGH_BODIES = [RDF, RDF[:-30], rss(item("From the future", date=DATES[10]), item("Undated", date=None)), None]
+
 LINES = [
     *(line(title=title) for title in TITLES),
     *(line(ts=ts) for ts in ("2025-03-09T02:30:00Z", "2025-03-09T02:30:00-03:30", "1969-07-20T20:17:40")),
@@ -175,6 +192,10 @@ LINES = [
     line() + line(),
     line() + "," + line(),
     line() + " junk",
+    '{"title":"a"}],"x":[1',
+    '1],"values":[' + line(),
+    line() + '],"closed":true}',
+    '{"source": tru, "title": "a"}',
     f"[{line()}]",
     line().replace('"', "'"),
     f" \t{line()} ",
@@ -213,7 +234,7 @@ REPLY_TEXTS = [
     "",
     numbered_words(80, "\n"),
     numbered_words(81, f" {NBSP}"),
-    *(None, 7, ["list"]),
+    *(None, 7, ["list"], "7", "RAIN, then a vote."),
 ]
 
 
@@ -223,7 +244,7 @@ def _replies(provider, own_shape, other_shape):
         *((status, 10, own_shape("text")) for status in (None, 399, 400)),
         (200, 15_001, own_shape("late")),
         *((200, 10, body) for body in (other_shape("text"), own_shape("cut")[:-1], own_shape("a") + "x")),
-        *((200, 10, body) for body in (None, "<html>")),
+        *((200, 10, body) for body in (None, "<html>", '{"id":1,"id":2,' + own_shape('s"\\ {}')[1:])),
     ]
     step = 1 if provider == "primary" else 3
     return [(n, provider, *answers[(n + n // 16) * step % len(answers)]) for n in range(90) if n % 13]
@@ -248,6 +269,10 @@ ROWS = {
             (body, error) for error in (None, "timed out", None) for body in reversed(BODIES)
         )
     ],
+    "rough_feed_docs": [
+        (n, n % 8, "rough", n, START + hours(n), body, "reset" if n % 3 == 0 else None)
+        for n, body in enumerate(8 * ROUGH_BODIES)
+    ],
     "feed_entries": 2
     * [
         (1, f"source{pos % 3}", 0, START, pos, title, link, date)

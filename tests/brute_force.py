@@ -20,10 +20,13 @@ def children(element, name):
     return [child for child in element.childNodes if getattr(child, "tagName", None) == name]
 
 
+def all_text(node):
+    return node.data if isinstance(node, minidom.Text) else "".join(map(all_text, node.childNodes))
+
+
 def child_text(element, name):
     for child in children(element, name)[:1]:
-        texts = (node.data for node in child.childNodes if isinstance(node, minidom.Text))
-        return "".join(texts).strip() or None
+        return all_text(child).strip() or None
     return None
 
 
@@ -63,9 +66,9 @@ def publish_time(text):
 
 
 @cache
-def documents(data_dir):
+def documents(data_dir, name="feed_docs"):
     """Each fetched document with its ``stage``, its ``entries`` and those ``kept`` as headlines."""
-    docs = table(data_dir, "feed_docs")
+    docs = table(data_dir, name)
     for doc in docs:
         parsed = feed_entries(doc.body) if doc.error is None else None
         doc.stage = "fetch" if doc.error is not None else "parse" if parsed is None else None
@@ -113,9 +116,9 @@ def batch_numbers(rows):
     return {poll_id: place // 10 for place, poll_id in enumerate(sorted({row.poll_id for row in rows}))}
 
 
-def closed_hours(headlines):
-    """The live hourly counts after a replay of ten polls per batch."""
-    batch_of, newest = batch_numbers(headlines), {}
+def closed_hours(headlines, batch_of=None):
+    """The live hourly counts after a replay of ten polls per batch, or of the given batch for each poll."""
+    batch_of, newest = batch_of or batch_numbers(headlines), {}
     for row in headlines:
         newest[batch_of[row.poll_id]] = max(row.ts, newest.get(batch_of[row.poll_id], row.ts))
     counts = Counter()

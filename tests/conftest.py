@@ -7,6 +7,7 @@ import os
 import pytest
 
 from masthead.runtime import build_session
+from masthead.sources.files import Folder
 from masthead.sources.store import Store
 from tests import awkward_tables
 
@@ -51,3 +52,16 @@ def store(spark, tmp_path):
 @pytest.fixture
 def landing(tmp_path):
     return str(tmp_path / "landing")
+
+
+@pytest.fixture
+def listed(monkeypatch):
+    """The paths of the folders that the library has listed."""
+    paths, names = [], Folder.names
+
+    def noting(folder, name=""):
+        paths.append(folder.path_of(name))
+        return names(folder, name)
+
+    monkeypatch.setattr(Folder, "names", noting)
+    return paths

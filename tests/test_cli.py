@@ -6,15 +6,20 @@ import pytest
 
 from masthead.cli import main
 from masthead.jobs.articles import ARTICLES
+from masthead.jobs.counts import LIVE_TABLES, read_counts
 from masthead.jobs.quarantine import VALID_HEADLINES
 from masthead.jobs.snapshots import BOARD_PAYLOADS, PAGE, read_snapshot
 from masthead.jobs.summaries import LIST_SUMMARIES
+from masthead.operators.dashboard import stack_counts
 from masthead.operators.topics import TopicModel
+from masthead.plans import streams_sql
 from masthead.plans.catalog import QUERIES
-from masthead.sources.landing import read_headlines
+from masthead.runtime import settings
+from masthead.sources.dataset import read_table
+from masthead.sources.landing import read_headlines, write_lines
 from masthead.streaming.loaders import ARCHIVE
-from tests.brute_force import closed_hours, ingested
-from tests.support import records, table
+from tests.brute_force import batch_numbers, closed_hours, ingested
+from tests.support import assert_rows, files_below, records, run_sql, table
 
 
 @pytest.fixture
@@ -37,11 +42,14 @@ def test_from_a_poll_to_dashboard_archive_and_topics(spark, run, recorded_dir, l
     assert sum(item["count"] for item in records(read_snapshot(store))[0].by_source) == landed > 0
     assert f"|TotalHeadlines|{landed}|" in run("report", store.folder.path)
 
+    [live_page] = records(store.read(PAGE))
     run("page", store.folder.path)
-    assert records(store.read(PAGE))[0].llm_summary.startswith("Top themes: ")
+    assert records(store.read(PAGE)) == [live_page]
+    assert live_page.llm_summary.startswith("Top themes: ")
 
     run("archive", landing, store.folder.path)
-    run("validate", landing, store.folder.path, "first")
+    run("validate", landing, store.folder.path)
+    run("validate", landing, store.folder.path)
     assert store.read(ARCHIVE).count() == store.read(VALID_HEADLINES).count() == landed
 
     assert "|cluster|position|" in run("cluster", landing, "--topics", 2, "--save-model", tmp_path / "model")
@@ -56,6 +64,36 @@ def test_backfill_counts_polls_that_were_landed_before(run, recorded_dir, landin
     assert f"windowed_headlines|{closed_hours(ingested(recorded_dir)).total()}\n" in printed
 
 
+@pytest.mark.parametrize("lines_per_file", ["0", "6"])
+def test_live_counts_the_same_whether_a_poll_has_one_file_or_many(
+    spark, run, recorded_dir, landing, store, lines_per_file
+):
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": lines_per_file}):
+        write_lines(read_table(spark, recorded_dir, "landed_lines"), landing)
+    run("live", landing, store.folder.path, "--drain")
+    assert_rows(stack_counts(read_counts(store)), run_sql(recorded_dir, streams_sql.LIVE_COUNTS)[1])
+
+
+def test_a_resumed_backfill_takes_tens_from_its_first_unread_poll(
+    spark, run, recorded_dir, landing, store, tmp_path
+):
+    rows = ingested(recorded_dir)
+    first_unread = sorted({row.poll_id for row in rows})[13]
+    earlier = read_table(spark, recorded_dir, "feed_docs").where(f"poll_id < {first_unread}")
+    earlier.write.parquet(str(tmp_path / "earlier"))
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "6"}):
+        run("backfill", tmp_path / "earlier", landing, store.folder.path)
+        finished = {poll: files_below(poll) for poll in (tmp_path / "landing").glob("poll_id=*")}
+        run("backfill", f"{recorded_dir}/feed_docs.parquet", landing, store.folder.path)
+    assert {poll: files_below(poll) for poll in finished} == finished
+
+    # The first run has two batches, and then an empty one in which it publishes its closed hours.
+    resumed = batch_numbers([row for row in rows if row.poll_id >= first_unread])
+    batch_of = batch_numbers(rows) | {poll_id: 3 + batch for poll_id, batch in resumed.items()}
+    assert_rows(store.read(LIVE_TABLES.by_window).drop("window_end"), closed_hours(rows, batch_of).items())
+    assert sum(row.count for row in records(store.read(LIVE_TABLES.by_source))) == len(rows)
+
+
 def test_scheduled_loads(run, recorded_dir, store):
     headlines = table(recorded_dir, "headlines")
     for _ in range(2):

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections import Counter
 from itertools import groupby
+from types import SimpleNamespace
 
 from masthead.plans import feeds, recovery, streams
 from tests import brute_force
 from tests.brute_force import documents, ingested
 from tests.support import assert_rows, grouped, records, table
 
+CAPTURES = ("feed_docs", "rough_feed_docs")
+
 
 def fetches_by_feed(data_dir):
     in_order = sorted(documents(data_dir), key=lambda doc: (doc.poll_id, doc.fetch_id))
@@ -67,6 +70,26 @@ def test_ingest_feed_documents(spark, data_dir):
     assert_rows(feeds.ingest_feed_documents(spark, data_dir), expected)
 
 
+def test_lenient_ingest_loses_no_strict_headline(spark, data_dir):
+    strict = [row for name in CAPTURES for doc in documents(data_dir, name) for row in doc.kept]
+    landed, wanted = (
+        Counter((row.poll_id, row.source, row.title, row.url) for row in rows)
+        for rows in (records(feeds.lenient_ingest(spark, data_dir)), strict)
+    )
+    assert landed > wanted if strict else not landed
+
+
+def test_clamped_live_counts(spark, data_dir):
+    clamped = [
+        SimpleNamespace(poll_id=doc.poll_id, ts=min(row.ts, doc.fetched_at.replace(microsecond=0)))
+        for name in CAPTURES
+        for doc in documents(data_dir, name)
+        for row in doc.kept
+    ]
+    found = streams.clamped_live_counts(spark, data_dir)
+    assert_rows(found.drop("window_end"), brute_force.closed_hours(clamped).items())
+
+
 def test_stream_ingest_feed_documents(spark, data_dir):
     expected = [(r.fetch_id, r.pos, r.source, r.title, r.url, r.ts) for r in ingested(data_dir)]
     assert_rows(streams.stream_ingest_feed_documents(spark, data_dir), expected)

@@ -13,11 +13,12 @@ import pytest
 
 from masthead import schemas
 from masthead.jobs.ingest import Ingester
+from masthead.runtime import settings
 from masthead.sources.dataset import read_table
 from masthead.sources.fetchers import LiveFetcher, decode_document, download
 from masthead.sources.files import Folder
 from masthead.sources.landing import read_headlines, write_headlines
-from tests.awkward_tables import START, item, rss
+from tests.awkward_tables import RDF, START, item, rss
 from tests.brute_force import documents, ingested
 from tests.support import assert_rows, files_below, utc
 
@@ -80,7 +81,7 @@ def test_each_feed_is_fetched_once_and_a_failure_spares_the_others(spark, landin
 
     Ingester(spark, landing).poll(feeds.where("feed_id = 4"), LiveFetcher(get))
     Ingester(spark, landing).poll(feeds, LiveFetcher(get))
-    assert ingester.finished_polls() == [0, 1, 2]
+    assert ingester.finished_spans() == [[0, 2]]
     assert_rows(ingester.headlines().groupBy("poll_id").count(), [(0, 2), (2, 2)])
 
 
@@ -105,15 +106,26 @@ def test_a_registry_cannot_point_the_fetcher_at_local_files():
         download("file:///etc/hostname")
 
 
-def test_a_download_is_whole_or_fails(monkeypatch):
+def test_a_very_large_feed_is_downloaded_whole_and_lands_its_first_entries(spark, landing, monkeypatch):
+    padded = f"<item><title>Story</title><description>{'x' * 2**20}</description></item>"
+
     def urlopen(request, timeout):
-        return addinfourl(io.BytesIO(b"<rss/>"), Message(), request.full_url)
+        return addinfourl(io.BytesIO(rss(34 * padded).encode()), Message(), request.full_url)
 
     monkeypatch.setattr("urllib.request.urlopen", urlopen)
-    assert download("https://a.example/feed") == "<rss/>"
-    monkeypatch.setattr("masthead.sources.fetchers.MAX_DOCUMENT_BYTES", 5)
-    with pytest.raises(ValueError, match="more than 5 bytes"):
-        download("https://a.example/feed")
+    ingester = Ingester(spark, landing)
+    ingester.ingest(feed_docs(spark, download("https://a.example/feed")))
+    assert ingester.headlines().count() == 20
+
+
+def test_an_endless_download_fails_at_the_deadline(monkeypatch):
+    class Endless(io.BytesIO):
+        def read1(self, size):
+            return b" "
+
+    monkeypatch.setattr("urllib.request.urlopen", lambda request, timeout: addinfourl(Endless(), Message(), ""))
+    with pytest.raises(TimeoutError):
+        download("https://a.example/feed", deadline_seconds=0.05)
 
 
 @pytest.mark.parametrize(
@@ -168,3 +180,48 @@ def test_the_entry_limit_and_the_clamp_are_parameters(spark, landing):
     ingester = Ingester(spark, landing, limit=1, clamp=True)
     ingester.ingest(feed_docs(spark, body))
     assert_rows(ingester.headlines().select("title", "ts"), [("Future", START.replace(microsecond=0))])
+
+
+def test_a_run_neither_lists_earlier_polls_nor_reads_their_log_nor_visits_each_file(
+    spark, landing, monkeypatch, listed
+):
+    docs = feed_docs(spark, *4 * [rss(*5 * [item("Storm nears")])])
+    Ingester(spark, landing).ingest(docs.where("poll_id IN (0, 1, 3)"))
+    # With the earlier log made unreadable on purpose, only a run that leaves it alone can succeed.
+    for file in Path(landing).rglob("*.parquet"):
+        file.write_text("not Parquet")
+    monkeypatch.delattr(Folder, "set_modified")
+    listed.clear()
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        assert Ingester(spark, landing).ingest(docs) == [2]
+        Ingester(spark, landing).poll(spark.createDataFrame([(1, "a", "")], schemas.FEEDS), LiveFetcher(str))
+    assert landing not in listed
+    assert Ingester(spark, landing).finished_spans() == [[0, 4]]
+
+
+def test_a_lenient_ingest_reads_damaged_documents_and_rss_1_and_still_logs_the_damage(spark, landing):
+    damaged = rss(item(" "), *(item(f"Q&A {n}", date=None) for n in range(25)))
+    ingester, fetched = Ingester(spark, landing, lenient=True), START.replace(microsecond=0)
+    ingester.ingest(feed_docs(spark, RDF, RDF[:-30], damaged, "<html/>"))
+    from_rdf = [("Issued", "one", utc("2025-03-07")), ("Only updated", "", fetched)]
+    expected = [(poll, *row) for poll in (0, 1) for row in from_rdf]
+    expected += [(2, f"Q&A {n}", "https://a.example/1", fetched) for n in range(19)]
+    assert_rows(ingester.headlines().drop("source"), expected)
+    outcomes = ingester.fetch_log().select("poll_id", "stage", "entries", "accepted")
+    assert_rows(outcomes, [(0, None, 2, 2), (1, "parse", 2, 2), (2, "parse", 26, 19), (3, "parse", 0, 0)])
+
+
+def test_a_lenient_ingest_understands_loose_dates(spark, landing):
+    dates = {
+        "8 Mar 25 06:00 GMT": "2025-03-08T06:00",
+        "Sat, 8 March 2025 06:00:00 +0100": "2025-03-08T05:00",
+        "8 September 89 06:00": "2089-09-08T06:00",
+        "08 May 90 06:00:01 EST": "1990-05-08T11:00:01",
+        "2025-03-08 06:00:00": "2025-03-08T06:00",
+        "2025-03-08 06:00:00+02:00": "2025-03-08T04:00",
+        "2025-03-08": "2025-03-08T00:00",
+        **dict.fromkeys(("8 Marching 25 06:00", "30 Feb 25 06:00", "2025-02-30", "2025"), "2025-03-08T20:00"),
+    }
+    ingester = Ingester(spark, landing, lenient=True)
+    ingester.ingest(feed_docs(spark, rss(*(item(date, date=date) for date in dates))))
+    assert_rows(ingester.headlines().select("title", "ts"), [(date, utc(ts)) for date, ts in dates.items()])

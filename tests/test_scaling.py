@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from masthead import schemas
 from masthead.operators.counts import rank_sources
 from masthead.operators.feed_reports import FETCH_BLOCK, feed_health
+from masthead.operators.sketches import daily_vocabulary_digests, frequent_word_shards
 from masthead.plans.catalog import QUERIES
 from masthead.runtime import CHECKPOINT_SETTING, materialize, settings, shared_folder, work_folder
 from masthead.sources.dataset import read_table
@@ -64,9 +65,30 @@ def test_keyword_counts_read_only_titles(plan_of):
     assert "ReadSchema: struct<title:string>" in plan_of("top_keywords")
 
 
+@pytest.mark.parametrize(
+    "query", ["keyword_counts", "top_keywords", "approx_keyword_counts", "approx_distinct_by_source"]
+)
+def test_keyword_counts_and_sketches_shuffle_no_titles(plan_of, query):
+    assert not re.search(r"partitioning\([^)]*title", plan_of(query))
+
+
+def test_daily_digests_shuffle_no_titles(spark, recorded_dir, plan_of):
+    digests = daily_vocabulary_digests(read_table(spark, recorded_dir, "headlines"))
+    assert not re.search(r"partitioning\([^)]*title", plan_of(digests))
+
+
+def test_the_shards_of_a_sketch_do_not_depend_on_how_many_words_are_ranked(spark, recorded_dir):
+    assert frequent_word_shards(read_table(spark, recorded_dir, "headlines"), k=2, shards=40).count() == 40
+
+
+@pytest.mark.parametrize("query", ["topic_previews", "topic_briefings"])
+def test_topic_reports_read_labels_that_were_computed_once(plan_of, query):
+    assert not re.search("Python|Arrow", plan_of(query))
+
+
 def test_a_load_of_polls_is_selected_in_the_scan(spark, recorded_dir, plan_of):
     first = poll_loads(read_table(spark, recorded_dir, "headlines"))[0]
-    assert "PushedFilters: [In(poll_id" in plan_of(first.rows)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(poll_id.*LessThanOrEqual", plan_of(first.rows))
 
 
 def test_ranks_continue_across_partitions(spark):

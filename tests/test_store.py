@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from masthead.sources.files import Folder
-from masthead.sources.store import Store, Table
+from masthead.sources.store import Store, Table, batch_load
 from tests.support import assert_rows, files_below
 
 SCHEMA = "key bigint, count bigint"
@@ -21,7 +22,7 @@ def ones(spark, count):
 
 
 def kinds(store, table):
-    return [name.split(".")[1] for name in store.folder.names(table.name)]
+    return [path.name.split(".")[1] for path in sorted(Path(store.folder.path, table.name).glob("*/*"))]
 
 
 def test_a_table_is_empty_and_typed_before_its_first_load(store):
@@ -83,6 +84,19 @@ def test_pruning_waits_for_readers_and_spares_the_versions_of_other_runs(spark,
     assert store.read(LOG).count() == 3
 
 
+def test_a_micro_batch_lists_only_the_newest_shelf(spark, store, monkeypatch, listed):
+    monkeypatch.setattr("masthead.sources.store.SHELF_VERSIONS", 3)
+    store.add(LOG, ones(spark, 1), "named")
+    for batch_id in range(6):
+        store.add(LOG, ones(spark, 1), batch_load(batch_id))
+    listed.clear()
+    assert store.add(LOG, ones(spark, 1), batch_load(6))
+    assert not store.add(LOG, ones(spark, 1), batch_load(6))
+    assert {Path(path).name for path in listed} == {"event_log", "shelf=000002"}
+    assert store.has_load(LOG, "named")
+    assert store.read(LOG).count() == 8
+
+
 def test_a_load_id_cannot_leave_its_folder(spark, store):
     with pytest.raises(ValueError, match="load id"):
         store.add(LOG, ones(spark, 1), "../elsewhere")

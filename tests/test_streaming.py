@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,17 +16,20 @@ from pyspark.sql import functions as F
 
 from masthead import schemas
 from masthead.jobs.counts import LIVE_TABLES
-from masthead.jobs.snapshots import read_snapshot
-from masthead.plans import streams
+from masthead.jobs.snapshots import PAGE, read_snapshot
+from masthead.plans import recovery_sql, streams, summaries_sql
 from masthead.runtime import settings
-from masthead.sources.landing import stream_headlines, write_headlines
-from masthead.sources.store import Store
+from masthead.sources.landing import write_headlines
+from masthead.sources.providers import LiveProvider
+from masthead.sources.store import Store, batch_load
 from masthead.streaming import late_rows, live, loaders, rankings, windows
-from masthead.streaming.replay import replay_landing, replay_table
+from masthead.streaming.admission import PollSource, follow
+from masthead.streaming.page import LivePage, page_history
+from masthead.streaming.replay import replay_table
 from masthead.streaming.runner import StreamOptions, publish_table, start_stream, wait_for
 from tests.awkward_tables import START, item, rss
-from tests.brute_force import batch_numbers
-from tests.support import assert_rows, files_below, grouped, records, table, utc
+from tests.brute_force import batch_numbers, keyword_counts, ranking
+from tests.support import assert_rows, files_below, grouped, records, run_sql, table, utc
 
 DRAIN = StreamOptions(drain=True, state_partitions=2)
 WATCH = StreamOptions(state_partitions=2)
@@ -49,9 +54,15 @@ def polled(spark):
 
 @pytest.fixture
 def replay():
-    """Starts replays that last until the end of the test."""
+    """Starts replays of polls with one file each, which last until the end of the test."""
+
+    def start(rows, **options):
+        source = replays.enter_context(replay_table(rows, **options))
+        [stretch] = source.backlog(taken=())
+        return source.stream(stretch), DRAIN
+
     with ExitStack() as replays:
-        yield lambda rows, **options: replays.enter_context(replay_table(rows, **options))
+        yield start
 
 
 class DyingStore(Store):
@@ -59,7 +70,7 @@ class DyingStore(Store):
 
     def _commit(self, table, *details):
         super()._commit(table, *details)
-        if self.has_load(table, "batch-2"):
+        if self.has_load(table, batch_load(2)):
             raise ConnectionError("process lost")
 
 
@@ -70,16 +81,49 @@ def eventually(condition):
         time.sleep(0.2)
 
 
+def watching(spark):
+    """How many streams have caught up and wait for the next trigger."""
+    return sum(query.status["message"] == "Waiting for next trigger" for query in spark.streams.active)
+
+
+def batches_of(source, store):
+    """The rows of each poll in each batch that is left to read."""
+    seen = []
+
+    def note(batch, batch_id):
+        seen.append(dict(batch.groupBy("poll_id").count().collect()))
+
+    def start(stream, store, options):
+        return start_stream(stream, store, "batches", note, options=options)
+
+    follow(source, store, {"batches": start}, DRAIN)
+    return seen
+
+
 def test_lateness_is_judged_by_the_hours_end_and_two_batches_back(polled, replay, store):
     stream, options = replay(polled, polls_per_batch=1)
-    wait_for(live.start_window_counts(stream, store, options))
-    wait_for(late_rows.start_late_row_audit(stream, store, options))
+    wait_for(late_rows.start_audited_window_counts(stream, store, options))
     counts = store.read(LIVE_TABLES.by_window).select("window_start", "count")
     assert_rows(counts, [(at("01:00"), 2), (at("10:00"), 1), (at("12:00"), 1)])
     assert_rows(store.read(late_rows.LATE_ROWS).select("ts"), [(at("01:30"),), (at("01:40"),)])
     assert_rows(late_rows.arrival_report(store), [("wire", 4, 1, 2, 0)])
 
 
+def test_the_audit_agrees_with_a_running_count_whose_polls_arrive_one_by_one(spark, polled, store, landing):
+    Path(landing).mkdir()
+    query = live.on_lines(late_rows.start_audited_window_counts)(PollSource(spark, landing).stream(), store, WATCH)
+    try:
+        for poll in range(len(POLLS)):
+            with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+                write_headlines(polled.where(F.col("poll_id") == poll), landing)
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sum(row.count for row in records(store.read(LIVE_TABLES.by_window))) == 3
+    assert_rows(late_rows.arrival_report(store), [("wire", 3, 1, 3, 0)])
+
+
 @pytest.mark.parametrize(
     ("count", "target", "open_rows"),
     [
@@ -103,7 +147,7 @@ def test_only_the_open_hour_is_kept_as_state(polled, replay, store, count, targe
         (live.start_word_counts, [LIVE_TABLES.by_word]),
         (rankings.start_keyword_history, [rankings.KEYWORD_HISTORY]),
         (rankings.start_keyword_estimates, [rankings.KEYWORD_ESTIMATES]),
-        (late_rows.start_late_row_audit, [late_rows.LATE_ROWS, late_rows.ARRIVALS]),
+        (late_rows.start_audited_window_counts, [LIVE_TABLES.by_window, late_rows.LATE_ROWS, late_rows.ARRIVALS]),
         (loaders.start_new_articles, [loaders.NEW_ARTICLES]),
         (loaders.start_landing_copy, [loaders.LANDED_HEADLINES]),
     ],
@@ -136,25 +180,26 @@ def test_a_feed_ingest_that_dies_between_its_two_tables_completes_both(spark, re
     assert_rows(store.read(loaders.INGEST_ERRORS).select("fetch_id"), [(1,), (3,), (5,), (7,)])
 
 
-def test_batches_hold_whole_polls_however_many_files_each_has(spark, replay, store):
-    sizes = [1, 9, 2, 2, 1, 1, 30, 4, 3, 1]
+def test_batches_hold_whole_polls_however_many_files_each_has(spark, store):
+    sizes = [1, 9, 2, 2, 1, 1, 2, 2, 2, 30, 4, 3, 1]
     rows = spark.createDataFrame([(5 * poll, n) for poll, size in enumerate(sizes) for n in range(size)])
-    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
-        stream, options = replay(rows.toDF("poll_id", "number"), polls_per_batch=3)
-    seen = []
-
-    def note(batch, batch_id):
-        seen.append([row["count"] for row in batch.groupBy("poll_id").count().orderBy("poll_id").collect()])
-
-    wait_for(start_stream(stream, store, "batches", note, options=options))
-    assert seen == [[1, 9, 2], [2, 1, 1], [30, 4, 3], [1]]
-
-
-def test_polls_that_landed_out_of_order_are_not_replayed_as_if_in_order(spark, polled, landing):
-    write_headlines(polled.where("poll_id = 1"), landing)
+    with (
+        settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}),
+        replay_table(rows.toDF("poll_id", "number"), polls_per_batch=3) as source,
+    ):
+        seen = [[batch[poll] for poll in sorted(batch)] for batch in batches_of(source, store)]
+    assert seen == [[1, 9, 2], [2, 1, 1], [2, 2, 2], [30, 4, 3], [1]]
+
+
+def test_polls_that_landed_out_of_order_and_loose_files_are_each_read_once(spark, polled, store, landing):
+    source = PollSource(spark, landing, polls_per_batch=1)
+    for poll in (3, 2, 1):
+        write_headlines(polled.where(F.col("poll_id") == poll), landing)
+    assert batches_of(source, store) == [{1: 1}, {2: 3}, {3: 1}]
     write_headlines(polled.where("poll_id = 0"), landing)
-    with pytest.raises(ValueError, match="order of their polls"):
-        replay_landing(spark, landing, [0, 1], polls_per_batch=1)
+    Path(landing, "other-tool.json").write_text("{}")
+    assert batches_of(source, store) == [{0: 2}, {None: 1}]
+    assert batches_of(source, store) == []
 
 
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, polled, replay, store):
@@ -166,9 +211,9 @@ def test_starting_a_stream_leaves_the_session_settings_alone(spark, polled, repl
 
 def test_a_run_without_new_files_changes_no_table(spark, polled, store, landing):
     write_headlines(polled, landing)
-    live.run_live_counts(stream_headlines(spark, landing), store, options=DRAIN, snapshot_every=None)
+    live.run_live_counts(PollSource(spark, landing), store, options=DRAIN, snapshot_every=None)
     before = [files_below(store.folder.path_of(target.name)) for target in LIVE_TABLES]
-    live.run_live_counts(stream_headlines(spark, landing), store, options=DRAIN, snapshot_every=None)
+    live.run_live_counts(PollSource(spark, landing), store, options=DRAIN, snapshot_every=None)
     assert [files_below(store.folder.path_of(target.name)) for target in LIVE_TABLES] == before
 
 
@@ -184,11 +229,11 @@ def test_live_counts_follow_a_folder_skip_a_failed_snapshot_and_end_together(
         write_snapshot(*arguments)
 
     monkeypatch.setattr(live, "write_snapshot", flaky_write)
-    stream = stream_headlines(spark, landing)
+    source = PollSource(spark, landing)
     with ThreadPoolExecutor(1) as pool:
-        run = pool.submit(live.run_live_counts, stream, store, options=WATCH, snapshot_every=WATCH.every)
+        run = pool.submit(live.run_live_counts, source, store, options=WATCH, snapshot_every=WATCH.every)
         try:
-            eventually(lambda: attempts)
+            eventually(lambda: attempts and watching(spark) == 3)
             write_headlines(polled, landing)
             eventually(lambda: records(read_snapshot(store))[0].by_source == [{"source": "wire", "count": 7}])
         finally:
@@ -208,7 +253,7 @@ def test_the_archive_takes_only_new_files_and_serves_one_day_alone(spark, polled
     assert_rows(days, [(date(2025, 3, 9), 7), (date(2025, 3, 10), 7)])
 
     # With the other day's file made unreadable on purpose, only a pruned scan can succeed.
-    [other] = Path(store.folder.path).glob("*/*/day=2025-03-09/*.parquet")
+    [other] = Path(store.folder.path).rglob("day=2025-03-09/*.parquet")
     other.write_text("not Parquet")
     assert len(store.read(loaders.ARCHIVE).where("day = '2025-03-10'").collect()) == 7
 
@@ -221,3 +266,59 @@ def test_stream_new_articles(spark, data_dir):
     for row in rows:
         assert row in sightings[row.url]
         assert batch_of[row.poll_id] == min(batch_of[other.poll_id] for other in sightings[row.url])
+
+
+def test_new_articles_are_thinned_out_in_the_jvm_before_the_shuffle(polled, replay, store, capsys):
+    stream, options = replay(polled)
+    query = loaders.start_new_articles(stream, store, options)
+    wait_for(query)
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "partial_min" in plan.rpartition("Exchange")[2] and "Arrow" not in plan
+
+
+def test_the_page_asks_once_per_change_of_keywords_also_across_a_restart(spark, store, landing, tmp_path):
+    calls = tmp_path / "calls"
+
+    def send(prompt, limits):
+        with calls.open("a") as log:
+            log.write(f"{prompt}\n")
+        return 200, json.dumps([{"rain": "Rain falls."}[prompt]])
+
+    for polls in ({0: "the", 1: "rain", 2: "rain"}, {3: "rain", 4: "vote", 5: "vote"}):
+        rows = [("wire", title, "", START, poll) for poll, title in polls.items()]
+        write_headlines(spark.createDataFrame(rows, schemas.POLLED_HEADLINES), landing)
+        page = LivePage(store, [LiveProvider("one", send, "$[0]", tasks=1)], prompt="%s")
+        live.run_live_counts(PollSource(spark, landing, polls_per_batch=1), store, options=DRAIN, page=page)
+
+    assert calls.read_text().splitlines() == ["rain", "rain, vote"]
+    origins = ["fallback", "one", "one", "one", "fallback", "fallback"]
+    history = page_history(store).select("last_poll_id", "asked", "origin")
+    assert_rows(history, [(poll, poll in (1, 4), origin) for poll, origin in enumerate(origins)])
+    [last] = records(store.read(PAGE))
+    assert last.by_source == [{"source": "wire", "count": 6}]
+    assert last.llm_summary.startswith("Top themes: rain, vote.")
+
+
+def test_live_page_summaries(spark, data_dir):
+    batch_of = batch_numbers(table(data_dir, "landed_lines"))
+    names, landed = run_sql(data_dir, recovery_sql.STREAM_LANDING_TO_TABLE)
+    landed = [SimpleNamespace(**dict(zip(names, row))) for row in landed]
+    _, replies = run_sql(data_dir, f"FROM ({summaries_sql.EXTRACT_COMPLETIONS}) ORDER BY request_id")
+    texts = (text for _, provider, _, text in replies if provider == "primary")
+
+    expected, before, summary = [], [], ("fallback", "Waiting for live keyword data.")
+    for last_poll in {batch: poll for poll, batch in batch_of.items()}.values():
+        counts = keyword_counts(data_dir, [row for row in landed if row.poll_id <= last_poll])
+        words = [word for word, _ in ranking(counts)[:15]]
+        if words != before and (text := next(texts, None)) is not None:
+            summary = ("primary", " ".join(text.split()[:80]) + "..." * (len(text.split()) > 80))
+        elif words != before:
+            summary = ("fallback", f"Top themes: {', '.join(words[:10])}. Set an API key for a full AI summary.")
+        expected.append((last_poll, words, words != before, *summary))
+        before = words
+
+    pages = streams.live_page_summaries(spark, data_dir)
+    assert_rows(pages.drop("total_headlines"), expected)
+    totals = [0, *(row.total_headlines for row in pages.orderBy("last_poll_id").collect())]
+    assert totals == sorted(totals) and totals[-1] == len(landed)
