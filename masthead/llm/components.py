@@ -24,14 +24,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest neighbour."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest")).withColumnRenamed("node", "root")
-    return links.join(stage(smallest), "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
+    joined = links.join(stage(smallest), "root", "left")
+    return joined.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
     node = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(stage(smallest), "node").select(node.alias("node"), F.col("smallest").alias("root")).distinct()
+    joined = links.join(stage(smallest), "node")
+    return joined.select(node.alias("node"), F.col("smallest").alias("root")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

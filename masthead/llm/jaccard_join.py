@@ -12,252 +12,225 @@ tile by tile, and only where bounds derived from the set sizes leave a link poss
 4. A task multiplies two blocks and discards the overlaps that are too small for their sizes. It emits
    link counts and a spanning forest, never the pairs.
 
-A shingle is represented by a 64-bit hash, and a whole set by one of 128 bits.
+Counting the links within a group of near copies takes a tile for every two of its blocks. If only the
+components are wanted, each block is first multiplied with the group's first one, and rows that are then
+known to be connected are not compared again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from masthead.llm.arrays import from_lists, mix, offsets_of, owners, ranges, runs
+from masthead.llm.arrays import from_lists, owners
 from masthead.llm.components import connected_components
 from masthead.llm.frames import bucket, lookup_table, stage, texts, without
-from masthead.llm.words import WordRule, blocks
+from masthead.llm.shingles import fingerprints, shingle_sets
+from masthead.llm.sparse_product import row_overlaps
+from masthead.llm.words import blocks
 
 # A block holds about this many matrix entries. A short row counts as a longer one, which bounds the rows.
 BLOCK_ENTRIES = 1 << 19
 _MIN_ROW_ENTRIES = 512
 
-# Within a tile, a column is multiplied densely if it adds to more than this share of the products.
-_DENSE_SHARE = 1 / 256
-_CELLS_AT_ONCE = 1 << 21
-
-_LINKS = pa.schema({"node": pa.int64(), "root": pa.int64(), "links": pa.int64()})
+_LINKS = "node long, root long, links long"
 
 
 def jaccard_join(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_entries: int = BLOCK_ENTRIES
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    block_entries: int = BLOCK_ENTRIES,
+    count_links: bool = True,
 ) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` for each document.
+    """``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links`` per document.
 
     Words are split at ASCII white space, with A-Z folded. A text of fewer than ``shingle_words`` words is
     one shingle, and a text without words links with nothing. Two documents link if their Jaccard index
     is ``threshold`` or more. ``component_id`` is the smallest id reachable by links, and ``n_links``
-    counts the documents linked directly. Rows that share an id are one document, with one of their
-    texts, always the same.
+    counts the documents linked directly. Rows that share an id are one document, with the largest of
+    their sets.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    least, documents = Fraction(threshold).limit_denominator(1_000_000), texts(docs)
-    sets = _describe_sets(documents, shingle_words)
-    classes = stage(
-        sets.where("size > 0")
-        .groupBy("fingerprint")
-        .agg(F.min("doc_id").alias("node"), F.min("size").alias("size"), F.count("*").alias("copies"))
-    )
-    hopeful = _hopeful_classes(documents, classes, shingle_words, least)
-    rows = _in_blocks(_matrix_rows(documents, hopeful, shingle_words, least), block_entries)
-    products = _tiles(rows, least).groupBy("tile").applyInArrow(
-        lambda tile: _link_tile(tile, least), "node long, root long, links long"
-    )
-    links = stage(products)
-
-    linked = links.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = linked.join(connected_components(links.select("node", "root")), "node", "left")
-    outcomes = classes.join(linked, "node", "left").select(
-        "fingerprint",
-        F.coalesce("root", "node").alias("root"),
-        (F.col("copies") - 1 + F.zeroifnull("links")).alias("links"),
-    )
-    return sets.join(outcomes, "fingerprint", "left").select(
+    join = _Join(shingle_words, Fraction(threshold).limit_denominator(1_000_000), block_entries)
+    sets = join.describe_sets(texts(docs))
+    equal_sets = sets.where("size > 0").groupBy("fingerprint", "size")
+    classes = stage(equal_sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
+
+    rows = join.matrix_rows(texts(docs), join.hopeful_classes(texts(docs), classes))
+    if count_links:
+        rows = rows.withColumn("known_root", F.lit(None).cast("long"))
+    else:
+        rows = rows.join(lookup_table(join.known_roots(rows)), "node", "left")
+    links = join.multiply(join.with_partners(join.in_blocks(rows)))
+    edges = links.select("node", "root").union(rows.select("node", "known_root").dropna())
+
+    linked = classes.join(connected_components(edges), "node", "left")
+    linked = linked.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    report = sets.join(linked.drop("size"), "fingerprint", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
-        F.coalesce("root", "doc_id").alias("component_id"),
-        F.zeroifnull("links").alias("n_links"),
+        F.coalesce("root", "node", "doc_id").alias("component_id"),
+        (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")).alias("n_links"),
     )
+    return report if count_links else report.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows of the smallest ``doc_id`` of every component. Repeated rows of that id all stay."""
-    return without(docs, jaccard_join(docs, shingle_words, threshold).where("doc_id != component_id"))
-
-
-def _shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct shingle hashes of each text, and where each text's begin."""
-    words = WordRule().split(column)
-    vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))[words.codes]
-    # Zeros after each text fill up its only shingle if it is too short.
-    padded = np.insert(hashes, np.repeat(words.offsets[1:], width - 1), 0)
-    rolling = np.zeros(len(padded) - width + 1, np.uint64)
-    for offset in range(width):
-        rolling = mix(rolling + padded[offset : offset + len(rolling)])
-
-    lengths = np.diff(words.offsets)
-    counts = np.maximum(lengths - width + 1, lengths > 0)
-    shingles = rolling[ranges(words.offsets[:-1] + (width - 1) * np.arange(len(lengths)), counts)]
-    offsets = offsets_of(counts)
-    for first, stop in pairwise(offsets.tolist()):
-        shingles[first:stop].sort()
-    repeated = np.concatenate([[False], shingles[1:] == shingles[:-1], [False]])
-    repeated[offsets] = False
-    repeats = np.flatnonzero(repeated)
-    return np.delete(shingles, repeats).view(np.int64), offsets - np.searchsorted(repeats, offsets)
-
-
-def _fingerprints(shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pa.array([xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(offsets.tolist())], pa.binary())
-
-
-def _least_overlap(size: Column, least: Fraction) -> Column:
-    """``ceil(least * size)`` in exact arithmetic."""
-    return F.call_function("div", size * least.numerator + least.denominator - 1, F.lit(least.denominator))
-
-
-def _describe_sets(documents: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, ``size`` and ``fingerprint`` of each document's set."""
-
-    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            shingles, offsets = _shingle_sets(block["text"], width)
-            columns = [block["doc_id"], np.diff(offsets), _fingerprints(shingles, offsets)]
-            yield pa.record_batch(columns, ["doc_id", "size", "fingerprint"])
-
-    described = documents.mapInArrow(describe, "doc_id long, size long, fingerprint binary")
-    largest = described.groupBy("doc_id").agg(F.max(F.struct("size", "fingerprint")).alias("set"))
-    return stage(largest.select("doc_id", "set.*"))
-
-
-def _hopeful_classes(documents: DataFrame, classes: DataFrame, width: int, least: Fraction) -> DataFrame:
-    """The classes that are not proven to have too many unshared shingles for any link.
-
-    Any part of the columns gives a valid proof. Twice the share that a set may lose is enough for nearly
-    every document that stands alone; the others are merely ruled out later.
-    """
-    cutoff = int(min(1, 2 * (1 - least)) * (2**64 - 1))
-
-    def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            shingles, offsets = _shingle_sets(block["text"], width)
-            inside = shingles.view(np.uint64) <= cutoff
-            yield pa.record_batch({"shingle": shingles[inside], "node": block["doc_id"].take(owners(offsets)[inside])})
-
-    columns = documents.mapInArrow(entries, "shingle long, node long").groupBy("shingle")
-    unshared = columns.agg(F.min("node").alias("node"), F.count("*").alias("sets")).where("sets = 1")
-    counted = classes.join(unshared.groupBy("node").count(), "node", "left")
-    return counted.where(F.col("size") - F.zeroifnull("count") >= _least_overlap(F.col("size"), least)).drop("count")
-
-
-def _matrix_rows(documents: DataFrame, classes: DataFrame, width: int, least: Fraction) -> DataFrame:
-    """For each class that shares enough shingles: its shared ``columns``, rarest first, and an ``anchor``.
-
-    The anchor is the smallest hash among the row's commoner columns, which near copies mostly agree on.
-    """
-
-    def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            shingles, offsets = _shingle_sets(block["text"], width)
-            chosen = pc.equal(_fingerprints(shingles, offsets), block["fingerprint"])
-            rows = owners(offsets)
-            yield pa.record_batch({"shingle": shingles, "node": block["node"].take(rows)}).filter(chosen.take(rows))
-
-    classes = lookup_table(classes)
-    chosen = documents.withColumnRenamed("doc_id", "node").join(classes, "node")
-    matrix = stage(chosen.select("node", "fingerprint", "text").mapInArrow(entries, "shingle long, node long"))
-    shared = stage(matrix.groupBy("shingle").count().where("count > 1"))
-    by_row = matrix.join(shared.hint("merge"), "shingle").repartition("node").groupBy("node")
-    rows = by_row.agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("entries"))
-
-    median = F.col("entries")[(F.size("entries") / 2).cast("int")]["count"]
-    anchor = F.array_min(F.filter("entries", lambda entry: 2 * entry["count"] >= median)["shingle"])
-    rows = rows.select("node", F.array_distinct("entries.shingle").alias("columns"), anchor.alias("anchor"))
-    sized = rows.join(classes.drop("fingerprint"), "node")
-    return stage(sized.where(F.size("columns") >= _least_overlap(F.col("size"), least)))
-
-
-def _in_blocks(rows: DataFrame, block_entries: int) -> DataFrame:
-    """Rows with the same anchor form a ``block``, or as many blocks as their entries call for."""
-    entries = F.sum(F.greatest(F.size("columns"), F.lit(_MIN_ROW_ENTRIES)))
-    large = rows.groupBy("anchor").agg(F.ceil(entries / block_entries).alias("parts")).where("parts > 1")
-    block = F.xxhash64("anchor", bucket("node", F.coalesce("parts", F.lit(1))))
-    return rows.join(lookup_table(large), "anchor", "left").withColumn("block", block).drop("anchor", "parts")
-
-
-def _tiles(rows: DataFrame, least: Fraction) -> DataFrame:
-    """Each row once for every block, its own included, in which it may have a partner."""
-    prefix = F.slice("columns", 1, (F.size("columns") - _least_overlap(F.col("size"), least) + 1).cast("int"))
-    leading = rows.select("node", "block", F.explode(prefix).alias("shingle"))
-    columns = leading.groupBy("shingle").agg(F.count("*").alias("rows"), F.collect_set("block").alias("blocks"))
-    meeting = stage(columns.where("rows > 1").select("shingle", F.sort_array("blocks").alias("blocks")))
-    met = leading.join(meeting.hint("merge"), "shingle").groupBy("node")
-    partners = met.agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("partners"))
-    paired = rows.join(partners, "node").withColumn("partner", F.explode("partners"))
-    tile = F.struct(F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
-    sides = [(F.col("block") <= F.col("partner")).alias("left"), (F.col("block") >= F.col("partner")).alias("right")]
-    return paired.select(tile.alias("tile"), *sides, "node", "size", "copies", "columns")
-
-
-def _link_tile(tile: pa.Table, least: Fraction) -> pa.Table:
-    """For each linked row of a tile: the smallest node it reaches there, and how many documents it links to."""
+    """One row for every component: that of its smallest ``doc_id``, or the longest if that id has several."""
+    groups = jaccard_join(docs, shingle_words, threshold, count_links=False)
+    kept = without(docs, groups.where("doc_id != component_id"))
+
+    # Only the rows of repeated ids are shuffled.
+    repeated = lookup_table(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    longest = F.max_by(F.struct("*"), F.struct(F.length("text"), "text")).alias("row")
+    chosen = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(longest)
+    return without(kept, repeated).unionByName(chosen.select("row.*"))
+
+
+@dataclass(frozen=True)
+class _Join:
+    """The steps of one join. A class of equal sets is a ``node``, named by its smallest ``doc_id``."""
+
+    width: int
+    threshold: Fraction
+    block_entries: int
+
+    def describe_sets(self, documents: DataFrame) -> DataFrame:
+        """``doc_id``, ``size`` and ``fingerprint`` of each document's set."""
+        describe = partial(_describe, width=self.width)
+        described = documents.mapInArrow(describe, "doc_id long, size long, fingerprint binary")
+        largest = described.groupBy("doc_id").agg(F.max(F.struct("size", "fingerprint")).alias("set"))
+        return stage(largest.select("doc_id", "set.*"))
+
+    def hopeful_classes(self, documents: DataFrame, classes: DataFrame) -> DataFrame:
+        """The classes that are not proven to have too many unshared shingles for any link.
+
+        Any part of the columns gives a valid proof. Twice the share that a set may lose is enough for
+        nearly every document that stands alone; the others are merely ruled out later.
+        """
+        cutoff = int(min(1, 2 * (1 - self.threshold)) * (2**64 - 1))
+        entries = partial(_entries_up_to, width=self.width, cutoff=cutoff)
+        columns = documents.mapInArrow(entries, "shingle long, node long").groupBy("shingle")
+        unshared = columns.agg(F.min("node").alias("node"), F.count("*").alias("sets")).where("sets = 1")
+        counted = classes.join(unshared.groupBy("node").count(), "node", "left")
+        return counted.where(F.col("size") - F.zeroifnull("count") >= self._least_overlap()).drop("count")
+
+    def matrix_rows(self, documents: DataFrame, classes: DataFrame) -> DataFrame:
+        """For each class that shares enough shingles: those ``columns``, rarest first, and an ``anchor``.
+
+        The anchor is the smallest hash among the columns of about the row's median frequency. Near copies
+        mostly agree on it, and a common line that they happen to contain does not decide it.
+        """
+        classes, entries = lookup_table(classes), partial(_entries_of_classes, width=self.width)
+        chosen = documents.withColumnRenamed("doc_id", "node").join(classes, "node")
+        matrix = stage(chosen.mapInArrow(entries, "shingle long, node long"))
+        shared = stage(matrix.groupBy("shingle").count().where("count > 1"))
+        by_row = matrix.join(shared.hint("merge"), "shingle").repartition("node").groupBy("node")
+        rows = by_row.agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("entries"))
+
+        median = F.col("entries")[(F.size("entries") / 2).cast("int")]["count"]
+        typical = F.filter("entries", lambda entry: entry["count"].between(median / 2, median * 2))
+        columns = F.array_distinct("entries.shingle").alias("columns")
+        rows = rows.select("node", columns, F.array_min(typical["shingle"]).alias("anchor"))
+        sized = rows.join(classes.drop("fingerprint"), "node")
+        return stage(sized.where(F.size("columns") >= self._least_overlap()))
+
+    def in_blocks(self, rows: DataFrame) -> DataFrame:
+        """Rows with the same known root, or else anchor, form as many ``parts`` as their entries call for."""
+        group = F.xxhash64(F.isnull("known_root"), F.coalesce("known_root", "anchor"))
+        rows = rows.withColumn("group", group)
+        entries = F.sum(F.greatest(F.size("columns"), F.lit(_MIN_ROW_ENTRIES)))
+        large = rows.groupBy("group").agg(F.ceil(entries / self.block_entries).alias("parts"))
+        block = F.xxhash64("group", bucket("node", F.coalesce("parts", F.lit(1))))
+        return rows.join(lookup_table(large.where("parts > 1")), "group", "left").withColumn("block", block)
+
+    def known_roots(self, rows: DataFrame) -> DataFrame:
+        """A ``known_root`` for the rows of large groups that link with their group's first block."""
+        large = self.in_blocks(rows.withColumn("known_root", F.lit(None))).where("parts > 1")
+        first = F.xxhash64("group", F.lit(0))
+        parts = F.sequence(F.lit(0), F.col("parts").cast("int") - 1)
+        partners = F.when(F.col("block") == first, F.transform(parts, lambda part: F.xxhash64("group", part)))
+        links = self.multiply(large.withColumn("partners", partners.otherwise(F.array(first))))
+        rooted = connected_components(links.select("node", "root"))
+        return rooted.union(rooted.select("root", "root").distinct()).toDF("node", "known_root")
+
+    def with_partners(self, rows: DataFrame) -> DataFrame:
+        """Add the blocks, its own among them, in which a row may have a link that is not known already."""
+        prefix = F.slice("columns", 1, (F.size("columns") - self._least_overlap() + 1).cast("int"))
+        known = F.concat_ws("", "known_root").alias("known")
+        leading = rows.select("node", "block", known, F.explode(prefix).alias("shingle"))
+        present = F.sort_array(F.collect_set(F.struct("block", "known"))).alias("present")
+        columns = leading.groupBy("shingle").agg(F.count("*").alias("rows"), present).where("rows > 1")
+
+        askers = columns.withColumn("known", F.explode(F.array_distinct("present.known")))
+        others = F.filter("present", lambda other: (other.known == "") | (other.known != F.col("known")))
+        meeting = askers.select("shingle", "known", others["block"].alias("blocks")).where("size(blocks) > 0")
+        met = leading.join(stage(meeting).hint("merge"), ["shingle", "known"]).groupBy("node")
+        partners = F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("partners")
+        return rows.join(met.agg(partners), "node")
+
+    def multiply(self, rows: DataFrame) -> DataFrame:
+        """Send each row to the tile of its block with each of its ``partners``, and link every tile."""
+        block, partner, threshold = F.col("block"), F.col("partner"), self.threshold
+        tiled = rows.withColumn("partner", F.explode("partners")).select(
+            F.least(block, partner).alias("low"),
+            F.greatest(block, partner).alias("high"),
+            *("block", "node", "size", "copies", "columns"),
+        )
+        tiles = tiled.groupBy("low", "high")
+        return stage(tiles.applyInArrow(lambda tile: _link_tile(tile, threshold), _LINKS))
+
+    def _least_overlap(self) -> Column:
+        """``ceil(threshold * size)`` in exact arithmetic."""
+        numerator, denominator = self.threshold.as_integer_ratio()
+        return F.expr(f"(size * {numerator} + {denominator - 1}) DIV {denominator}")
+
+
+def _describe(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches):
+        shingles, offsets = shingle_sets(block["text"], width)
+        columns = [block["doc_id"], np.diff(offsets), fingerprints(shingles, offsets)]
+        yield pa.record_batch(columns, ["doc_id", "size", "fingerprint"])
+
+
+def _entries_up_to(batches: Iterable[pa.RecordBatch], width: int, cutoff: int) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches):
+        shingles, offsets = shingle_sets(block["text"], width)
+        inside = shingles.view(np.uint64) <= cutoff
+        nodes = block["doc_id"].take(owners(offsets)[inside])
+        yield pa.record_batch({"shingle": shingles[inside], "node": nodes})
+
+
+def _entries_of_classes(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches):
+        shingles, offsets = shingle_sets(block["text"], width)
+        chosen, rows = pc.equal(fingerprints(shingles, offsets), block["fingerprint"]), owners(offsets)
+        listed = pa.record_batch({"shingle": shingles, "node": block["node"].take(rows)})
+        yield listed.filter(chosen.take(rows))
+
+
+def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """For each linked row: the smallest node it reaches in the tile, and the documents it links to there."""
     nodes, sizes, copies = (tile[name].to_numpy() for name in ("node", "size", "copies"))
-    left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("left", "right"))
-    overlaps = _overlaps(*from_lists(tile["columns"]), left, right)
-    linked = overlaps * (least.numerator + least.denominator) >= least.numerator * (sizes[left, None] + sizes[right])
-    if np.array_equal(left, right):
-        linked = np.triu(linked, 1)
-    a, b = np.nonzero(linked)
+    left, right = (np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in ("low", "high"))
+    overlaps = row_overlaps(*from_lists(tile["columns"]), left, right)
+    unions = sizes[left, None] + sizes[right] - overlaps
+    linked = overlaps * threshold.denominator >= unions * threshold.numerator
+    a, b = np.nonzero(np.triu(linked, 1) if np.array_equal(left, right) else linked)
     a, b = np.concatenate([left[a], right[b]]), np.concatenate([right[b], left[a]])
 
     links = np.bincount(a, copies[b], len(tile)).astype(np.int64)
     roots = nodes.copy()
     while (roots[a] != roots[b]).any():
         np.minimum.at(roots, a, roots[b])
-    return pa.table([column[links > 0] for column in (nodes, roots, links)], schema=_LINKS)
-
-
-def _overlaps(shingles: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The product of the ``left`` rows of a sparse 0/1 matrix with the transpose of its ``right`` rows."""
-    distinct, columns = np.unique(shingles, return_inverse=True)
-    a, b = (_ByColumn(columns, offsets, rows, len(distinct)) for rows in (left, right))
-    overlaps = np.zeros((len(left), len(right)), np.int64)
-    products = a.counts * b.counts
-
-    dense = np.flatnonzero(products > _DENSE_SHARE * overlaps.size)
-    for run in runs(np.full(len(dense), len(left) + len(right)), _CELLS_AT_ONCE):
-        overlaps += (a.dense(dense[run]).T @ b.dense(dense[run])).astype(np.int64)
-
-    sparse = np.flatnonzero((products > 0) & (products <= _DENSE_SHARE * overlaps.size))
-    for run in runs(products[sparse], _CELLS_AT_ONCE):
-        met = np.repeat(sparse[run], a.counts[sparse[run]])
-        cells = np.repeat(a.rows(sparse[run]), b.counts[met]) * len(right) + b.rows(met)
-        overlaps += np.bincount(cells, minlength=overlaps.size).reshape(overlaps.shape)
-    return overlaps
-
-
-class _ByColumn:
-    """Some rows of a sparse 0/1 matrix, renumbered from 0 and compressed by column."""
-
-    def __init__(self, columns: np.ndarray, offsets: np.ndarray, rows: np.ndarray, width: int):
-        lengths = np.diff(offsets)[rows]
-        columns = columns[ranges(offsets[rows], lengths)]
-        self.counts = np.bincount(columns, minlength=width)
-        self._height = len(rows)
-        self._starts = offsets_of(self.counts)
-        self._rows = np.repeat(np.arange(len(rows)), lengths)[np.argsort(columns)]
-
-    def rows(self, columns: np.ndarray) -> np.ndarray:
-        return self._rows[ranges(self._starts[columns], self.counts[columns])]
-
-    def dense(self, columns: np.ndarray) -> np.ndarray:
-        cells = np.zeros((len(columns), self._height), np.float32)
-        cells[np.repeat(np.arange(len(columns)), self.counts[columns]), self.rows(columns)] = 1
-        return cells
+    return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)

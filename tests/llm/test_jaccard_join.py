@@ -6,9 +6,10 @@ import random
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from masthead.llm.components import connected_components
-from masthead.llm.jaccard_join import BLOCK_ENTRIES, drop_near_duplicates, jaccard_join
+from masthead.llm.jaccard_join import BLOCK_ENTRIES, _Join, drop_near_duplicates, jaccard_join
 from tests.llm import brute_force
 from tests.llm.corpus import documents, edited, messy_documents, prose
 from tests.support import assert_rows
@@ -34,7 +35,28 @@ def mixed_rows():
 )
 def test_components_and_links_equal_a_comparison_of_all_pairs(spark, width, threshold, block_entries):
     docs, rows = messy_documents(spark, mixed_rows())
-    assert_rows(jaccard_join(docs, width, threshold, block_entries), brute_force.jaccard_join(rows, width, threshold))
+    expected = brute_force.jaccard_join(rows, width, threshold)
+    assert_rows(jaccard_join(docs, width, threshold, block_entries), expected)
+
+
+def test_components_are_the_same_when_links_are_not_counted(spark):
+    docs, rows = messy_documents(spark, mixed_rows())
+    expected = [row[:3] for row in brute_force.jaccard_join(rows, 5, 0.8)]
+    assert_rows(jaccard_join(docs, block_entries=4_000, count_links=False), expected)
+
+
+def test_a_large_group_of_near_copies_is_not_compared_block_by_block(spark, monkeypatch):
+    multiply, sent = _Join.multiply, []
+
+    def noting(join, rows):
+        sent.append(rows.select(F.explode("partners")).count())
+        return multiply(join, rows)
+
+    monkeypatch.setattr(_Join, "multiply", noting)
+    docs = documents(spark, [(seed, edited(prose("group", 200), seed, 2)) for seed in range(2_000)])
+    groups = jaccard_join(docs, block_entries=20_000, count_links=False)
+    assert_rows(groups.groupBy("component_id").count(), [(0, 2_000)])
+    assert sum(sent) < 10 * 2_000
 
 
 def test_the_threshold_itself_links(spark, never_broadcast):
@@ -45,7 +67,8 @@ def test_the_threshold_itself_links(spark, never_broadcast):
 
 def test_the_smallest_id_of_each_group_stays(spark):
     text = prose(1, 200)
-    rows = [(5, text), (3, edited(text, 1, 1)), (9, text), (9, "a second text"), (6, None), (7, None), (8, prose(2))]
+    rows = [(5, text), (3, edited(text, 1, 1)), (9, text), (9, "a second text"), (6, None), (None, "no id")]
+    rows += 2 * [(7, None), (8, prose(2))]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
