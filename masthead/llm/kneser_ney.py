@@ -59,14 +59,15 @@ def train_kneser_ney(docs: DataFrame, order: int = 3, vocabulary_size: int = 1 <
     """
     if not 2 <= order <= 5:
         raise ValueError("order must be from 2 to 5")
-    bits, documents = 63 // order, texts(docs)
+    bits, documents = _word_bits(order), texts(docs)
     limit = min(vocabulary_size, (1 << bits) - _FIRST_WORD)
     vocabulary = frequent_words(stage(count_words(documents, WORDS)), limit)["word"]
     levels = _adjusted_counts(_longest_grams(documents, vocabulary, order), order)
 
     histograms, totals = defaultdict(Counter), Counter()
-    capped = _union(level.withColumn("n", F.lit(n)) for n, level in levels.items())
-    for n, count, grams, total in capped.groupBy("n", F.least("count", F.lit(5))).agg(F.count("*"), F.sum("count")).collect():
+    all_levels = reduce(DataFrame.union, (level.withColumn("n", F.lit(n)) for n, level in levels.items()))
+    by_count = all_levels.groupBy("n", F.least("count", F.lit(5)))
+    for n, count, grams, total in by_count.agg(F.count("*"), F.sum("count")).collect():
         histograms[n][count] = grams
         totals[n] += total
     discounts = {n: estimate_discounts(histograms[n]) for n in levels}
@@ -80,7 +81,8 @@ def train_kneser_ney(docs: DataFrame, order: int = 3, vocabulary_size: int = 1 <
         lower, contexts = _interpolate(levels[n], lower, _discount(discounts[n]), n, bits)
         parts.append(lower.select("gram", F.log10(F.col("probability") / F.col("backed_off")), "count"))
         parts.append(contexts.select("context", F.log10("backoff"), "total"))
-    table = _union(parts).groupBy("gram").agg(F.sum("weight").alias("weight"), F.max("count").alias("count"))
+    by_gram = reduce(DataFrame.union, parts).groupBy("gram")
+    table = by_gram.agg(F.sum("weight").alias("weight"), F.max("count").alias("count"))
     return KneserNeyModel(order, vocabulary, stage(table), math.log10(floor))
 
 
@@ -102,47 +104,58 @@ def perplexities(docs: DataFrame, model: KneserNeyModel, copied_grams: int = 1 <
     The end of a text is a token, so an empty text has one. ``copied_grams`` affects only the cost.
     """
     order, floor = model.order, model.floor
-    common = model.table.orderBy(F.desc("count"), "gram").limit(copied_grams).select("gram", "weight").toArrow()
+    common = model.table.orderBy(F.desc("count"), "gram").limit(copied_grams).drop("count").toArrow()
     shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, common, _bloom_filter(model.table)))
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, common, bloom = shared.value
-        copied, weights = pd.Index(common["gram"].to_numpy()), np.append(common["weight"].to_numpy(), 0)
+        copied = pd.Series(common["weight"].to_numpy(), common["gram"].to_numpy())
         for block in blocks(batches):
             ids, offsets = _word_ids(block["text"], vocabulary)
-            rows, n_tokens = owners(offsets), np.diff(offsets) - 1
-            sums, asked, asking = floor * n_tokens, [], []
-            # The n-grams that the model may have, and where they end. They grow by a word in each turn.
-            grams, ends = ids, np.arange(len(ids))
-            for _ in range(order):
-                places = copied.get_indexer(grams)
-                sums += np.bincount(rows[ends], weights[places], len(block))
-                possible = places >= 0
-                others = np.flatnonzero(~possible)
-                word, mask = _bloom_bits(grams[others], len(bloom))
-                others = others[bloom[word] & mask == mask]
-                asked.append(grams[others])
-                asking.append(rows[ends[others]])
-                possible[others] = True
-                grams, ends = grams[possible], ends[possible]
-                joined = np.flatnonzero((np.diff(ends) == 1) & (ids[ends[1:]] != _BEGIN))
-                ends = ends[joined] + 1
-                grams = grams[joined] << 63 // order | ids[ends]
-            asked, asking = np.concatenate(asked), np.concatenate(asking)
-            rare = to_lists(asked[np.argsort(asking)], offsets_of(np.bincount(asking, minlength=len(block))))
-            columns = [block["doc_id"], block["lang"], n_tokens, sums, rare]
+            sums, rare = _sift_grams(ids, offsets, order, copied, bloom)
+            n_tokens = np.diff(offsets) - 1
+            columns = [block["doc_id"], block["lang"], n_tokens, sums + floor * n_tokens, rare]
             yield pa.record_batch(columns, ["doc_id", "lang", "n_tokens", "common", "grams"])
 
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
     schema = "doc_id long, lang string, n_tokens long, common double, grams array<long>"
-    scanned = texts(docs, F.col("lang").cast("string")).mapInArrow(score, schema)
+    scanned = texts(docs, lang.cast("string").alias("lang")).mapInArrow(scan, schema)
     scanned = stage(scanned.withColumn("row", F.monotonically_increasing_id()))
     shared.unpersist()
+
     matched = scanned.select("row", F.explode("grams").alias("gram")).join(model.table, "gram")
-    scored = scanned.drop("grams").join(matched.groupBy("row").agg(F.sum("weight").alias("rare")), "row", "left")
+    scored = scanned.join(matched.groupBy("row").agg(F.sum("weight").alias("rare")), "row", "left")
     perplexity = F.pow(F.lit(10), -(F.col("common") + F.zeroifnull("rare")) / F.col("n_tokens"))
     return scored.select("doc_id", "lang", "n_tokens", perplexity.alias("perplexity"))
 
 
+def _sift_grams(
+    ids: np.ndarray, offsets: np.ndarray, order: int, copied: pd.Series, bloom: np.ndarray
+) -> tuple[np.ndarray, pa.ListArray]:
+    """For each text: the summed weights of its ``copied`` n-grams, and the others that the model may have."""
+    rows, size = owners(offsets), len(offsets) - 1
+    weights, sums, asked, asking = np.append(copied, 0), np.zeros(size), [], []
+    # The n-grams that are still possible, and where they end. They grow by a word in each turn.
+    grams, ends = ids, np.arange(len(ids))
+    for _ in range(order):
+        places = copied.index.get_indexer(grams)
+        sums += np.bincount(rows[ends], weights[places], size)
+        possible = places >= 0
+        others = np.flatnonzero(~possible)
+        word, mask = _bloom_bits(grams[others], len(bloom))
+        others = others[bloom[word] & mask == mask]
+        asked.append(grams[others])
+        asking.append(rows[ends[others]])
+
+        possible[others] = True
+        grams, ends = grams[possible], ends[possible]
+        joined = np.flatnonzero((np.diff(ends) == 1) & (ids[ends[1:]] != _BEGIN))
+        ends = ends[joined] + 1
+        grams = grams[joined] << _word_bits(order) | ids[ends]
+    asked, asking = np.concatenate(asked), np.concatenate(asking)
+    return sums, to_lists(asked[np.argsort(asking)], offsets_of(np.bincount(asking, minlength=size)))
+
+
 def _word_ids(column: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text's word ids between a beginning and an end, and where each text's begin."""
     words = WORDS.split(column)
@@ -159,8 +172,9 @@ def _longest_grams(documents: DataFrame, vocabulary: pa.Array, order: int) -> Da
         for block in blocks(batches):
             grams = ids = _word_ids(block["text"], shared.value)[0]
             for _ in range(order - 1):
-                grams = np.where(ids == _BEGIN, ids, np.roll(grams, 1) << 63 // order | ids)
-            yield pa.record_batch(list(np.unique(grams[ids != _BEGIN], return_counts=True)), ["gram", "count"])
+                grams = np.where(ids == _BEGIN, ids, np.roll(grams, 1) << _word_bits(order) | ids)
+            distinct, counts = np.unique(grams[ids != _BEGIN], return_counts=True)
+            yield pa.record_batch({"gram": distinct, "count": counts})
 
     counts = documents.select("text").mapInArrow(count, "gram long, count long")
     return stage(counts.groupBy("gram").agg(F.sum("count").alias("count")))
@@ -168,7 +182,7 @@ def _longest_grams(documents: DataFrame, vocabulary: pa.Array, order: int) -> Da
 
 def _adjusted_counts(longest: DataFrame, order: int) -> dict[int, DataFrame]:
     """The table of each order. A shorter n-gram counts the different words that came before it."""
-    bits = 63 // order
+    bits = _word_bits(order)
 
     def of_order(n: int) -> DataFrame:
         return longest.where(F.col("gram").between(1 << bits * (n - 1), (1 << bits * n) - 1))
@@ -191,8 +205,12 @@ def _interpolate(
     joined = grams.join(contexts, "context").join(suffixes, "suffix")
     backed_off = F.col("backoff") * F.col("shorter")
     probability = (F.col("count") - discount) / F.col("total") + backed_off
-    estimated = joined.select("gram", "count", probability.alias("probability"), backed_off.alias("backed_off"))
-    return stage(estimated), contexts
+    estimates = probability.alias("probability"), backed_off.alias("backed_off")
+    return stage(joined.select("gram", "count", *estimates)), contexts
+
+
+def _word_bits(order: int) -> int:
+    return 63 // order
 
 
 def _last_words(n: int, bits: int) -> Column:
@@ -203,10 +221,6 @@ def _discount(discounts: tuple[float, ...]) -> Column:
     return F.element_at(F.lit(list(discounts)), F.least("count", F.lit(3)).cast("int"))
 
 
-def _union(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.union(right), parts)
-
-
 def _bloom_filter(table: DataFrame) -> np.ndarray:
     """16 bits per n-gram, up to a fixed size. A fuller filter only lets more through to the join."""
     size = min(table.count() // 4 + 1, _MAX_FILTER_WORDS)
@@ -225,4 +239,5 @@ def _bloom_filter(table: DataFrame) -> np.ndarray:
 def _bloom_bits(grams: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each n-gram's word of the filter, and its three bits in that word."""
     hashes = (mix(grams) >> 1).view(np.int64)
-    return (hashes >> 31) * size >> 32, 1 << (hashes & 63) | 1 << (hashes >> 6 & 63) | 1 << (hashes >> 12 & 63)
+    first, second, third = (1 << (hashes >> shift & 63) for shift in (0, 6, 12))
+    return (hashes >> 31) * size >> 32, first | second | third

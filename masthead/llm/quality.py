@@ -19,12 +19,16 @@ class QualityRule:
     chosen by a hash of their ids. All other trusted documents show what perplexity unseen good text has.
     A language's limit is ``margin`` times their ``quantile``. A language with fewer than
     ``min_calibration_documents`` of them gets the limit of all languages together.
+
+    A few rare words can give a short good text a high perplexity. So the limit for ``n`` tokens is raised
+    by ``uncertainty / sqrt(n)`` powers of ten, about two standard errors of their mean log probability.
     """
 
     order: int = 3
     max_training_documents: int = 2_000
     quantile: float = 0.99
-    margin: float = 2.0
+    margin: float = 1.5
+    uncertainty: float = 4.0
     min_calibration_documents: int = 50
 
 
@@ -35,8 +39,7 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = Qu
     its perplexity is at or below the limit. Without trusted documents to set it, there is no limit. A null
     ``lang`` gets the limit of all languages, and repeated rows are judged alike.
     """
-    known = docs.select("doc_id").join(trusted.select("doc_id"), "doc_id", "left_semi")
-    known = stage(known.distinct())
+    known = stage(docs.select("doc_id").join(trusted.select("doc_id"), "doc_id", "left_semi").distinct())
     half = known.where(bucket("doc_id", 2) == 0)
     training = lookup_table(half.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rule.max_training_documents))
     model = train_kneser_ney(stage(texts(docs).join(training, "doc_id", "left_semi")), rule.order)
@@ -46,12 +49,14 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = Qu
     quantile = F.percentile(F.round(F.log10("perplexity"), 3), rule.quantile)
     limit = (rule.margin * F.pow(F.lit(10), quantile)).alias("limit")
     unseen = scored.join(known, "doc_id", "left_semi").join(training, "doc_id", "left_anti")
-    limits = stage(unseen.rollup("lang").agg(limit, F.count("*").alias("count"), F.grouping("lang").alias("all")))
+    figures = limit, F.count("*").alias("count"), F.grouping("lang").alias("all")
+    limits = stage(unseen.rollup("lang").agg(*figures))
     [overall] = limits.where("all = 1").agg(F.max("limit")).first()
     by_language = limits.where(F.isnotnull("lang") & (F.col("count") >= rule.min_calibration_documents))
 
     judged = scored.join(lookup_table(by_language.select("lang", "limit")), "lang", "left")
-    most = F.coalesce("limit", F.lit(overall), F.lit(float("inf")))
+    allowance = F.pow(F.lit(10), rule.uncertainty / F.sqrt("n_tokens"))
+    most = F.coalesce("limit", F.lit(overall), F.lit(float("inf"))) * allowance
     keep = (F.col("n_tokens") > 1) & (F.col("perplexity") <= most)
     return judged.select(*scored.columns, most.alias("max_perplexity"), keep.alias("keep"))
 

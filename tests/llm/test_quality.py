@@ -19,7 +19,8 @@ TRAINING = [prose(seed, seed) for seed in range(70)] + ["again again again", Non
 def junk(seed):
     """Deliberately corrupted text, made up for the test."""
     words = prose(seed, 120).split()
-    return ["!! ".join(words), "### ".join(words), " ".join(word for word in words[:3] for _ in range(40))][seed % 3]
+    stutter = " ".join(word for word in words[:3] for _ in range(40))
+    return ["!! ".join(words), "### ".join(words), stutter][seed % 3]
 
 
 def test_discounts_follow_the_counts_of_counts():
@@ -54,11 +55,12 @@ def test_unseen_prose_is_kept_and_junk_is_not(spark):
     docs = documents(spark, good + bad).withColumn("lang", lang)
     trusted = spark.range(-5, 600).select(F.col("id").alias("doc_id"))
 
-    verdicts = classify_quality(docs, trusted.union(trusted), QualityRule(max_training_documents=250)).collect()
+    rule = QualityRule(max_training_documents=250)
+    verdicts = classify_quality(docs, trusted.union(trusted), rule).collect()
     assert len(verdicts) == len(good + bad)
     assert {row.doc_id for row in verdicts if row.keep} == {doc_id for doc_id, _ in good}
-    assert len({(row.lang, row.max_perplexity) for row in verdicts}) == 3
-    assert len({row.max_perplexity for row in verdicts if row.lang}) == 2
+    limits = {(row.lang, row.n_tokens): row.max_perplexity for row in verdicts}
+    assert limits["xx", 121] > limits["xx", 151] != limits["yy", 151]
 
 
 def test_without_trusted_text_only_empty_documents_go(spark, never_broadcast):
