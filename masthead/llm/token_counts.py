@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,9 @@ WORD_START = "▁"
 # A byte that stands in for an unknown character scores this much below the rarest piece.
 BYTE_PENALTY = 10.0
 
+# Longer words share next to nothing, and a level of the trie for each of their letters would be slow.
+_MAX_TRIE_DEPTH = 512
+
 
 def read_piece_scores(model_file: str) -> dict[str, float]:
     """The natural log probability of each ordinary piece of a SentencePiece model.
@@ -51,16 +55,14 @@ def count_tokens(docs: DataFrame, piece_scores: Mapping[str, float]) -> DataFram
     Each word gets its likeliest segmentation, and among equally likely ones the shortest. A character that
     no piece covers takes one token per UTF-8 byte.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_piece_trie(piece_scores))
-    byte_score = min(piece_scores.values(), default=0) - BYTE_PENALTY
+    shared = docs.sparkSession.sparkContext.broadcast(dict(piece_scores))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges, scores = shared.value
-        edges = pd.Index(edges)
+        segmenter = _Segmenter(shared.value)
         for block in blocks(batches):
             words = WordRule(fold=False).split(block["text"])
             marked = pc.binary_join_element_wise(WORD_START.encode(), words.vocabulary, b"")
-            tokens, logs = _segment(*from_blobs(marked, np.uint8), edges, scores, byte_score)
+            tokens, logs = segmenter.segment(*from_blobs(marked, np.uint8))
             rows = owners(words.offsets)
             yield pa.record_batch(
                 {
@@ -74,53 +76,73 @@ def count_tokens(docs: DataFrame, piece_scores: Mapping[str, float]) -> DataFram
     return texts(docs).mapInArrow(count, "doc_id long, n_words long, n_tokens long, log_probability double")
 
 
-def _piece_trie(piece_scores: Mapping[str, float]) -> tuple[np.ndarray, np.ndarray]:
-    """The edges ``state << 8 | byte``, of which number ``n`` leads to state ``n + 1``, and each state's score."""
-    targets, scores = {}, {}
-    for piece, score in piece_scores.items():
-        state = 0
-        for byte in piece.encode():
-            state = targets.setdefault(state << 8 | byte, len(targets) + 1)
-        scores[state] = score
-    return np.array(list(targets), np.int64), np.array([scores.get(s, -np.inf) for s in range(len(targets) + 1)])
-
-
-def _segment(
-    letters: np.ndarray, offsets: np.ndarray, edges: pd.Index, piece_scores: np.ndarray, byte_score: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The token count and score of each word. The trie of the words is built and scored a level at a time."""
-    word_tokens, word_scores = np.zeros(len(offsets) - 1, np.int64), np.zeros(len(offsets) - 1)
-    # The unfinished words, the node that each has reached and its next letter.
-    words, nodes, at = np.arange(len(word_tokens)), np.zeros(len(word_tokens), np.int64), offsets[:-1]
-    # The best segmentation of each node of the level.
-    scores, tokens = np.zeros(1), np.zeros(1, np.int64)
-    # For each earlier level at which a piece may have begun: how far each node has come in the trie of
-    # pieces since then (-1 if no piece goes that way), and the best segmentation up to that level.
-    open_pieces: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-
-    while len(words):
-        nodes, branches = pd.factorize(nodes << 8 | letters[at])
-        parents, added = branches >> 8, branches & 255
-        begun = (np.zeros(len(scores), np.int64), scores, tokens)
-        scores, tokens = scores[parents] + byte_score, tokens[parents] + 1
-        extended = []
-        for states, scores_before, tokens_before in (begun, *open_pieces):
-            states = states[parents]
+class _Segmenter:
+    """The pieces as a trie over bytes, whose edge ``state << 8 | byte`` leads to the next state."""
+
+    def __init__(self, piece_scores: Mapping[str, float]):
+        self._byte_score = min(piece_scores.values(), default=0) - BYTE_PENALTY
+        self._targets, self._scores = {}, {}
+        for piece, score in piece_scores.items():
+            state = 0
+            for byte in piece.encode():
+                state = self._targets.setdefault(state << 8 | byte, len(self._targets) + 1)
+            self._scores[state] = score
+        self._edge_index = pd.Index([-1, *self._targets])
+        self._state_scores = np.array([self._scores.get(s, -np.inf) for s in range(len(self._edge_index))])
+
+    def segment(self, letters: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The token count and score of each word. Their trie is built and scored a level at a time."""
+        word_tokens, word_scores = np.zeros(len(offsets) - 1, np.int64), np.zeros(len(offsets) - 1)
+        too_long = np.diff(offsets) > _MAX_TRIE_DEPTH
+        for word in np.flatnonzero(too_long):
+            word_tokens[word], word_scores[word] = self._alone(letters[offsets[word] : offsets[word + 1]])
+
+        # The unfinished words, the node that each has reached and its next letter.
+        words = np.flatnonzero(~too_long)
+        nodes, at = np.zeros(len(words), np.int64), offsets[words]
+        level = _Level(np.zeros(1), np.zeros(1, np.int64), [])
+        while len(words):
+            nodes, branches = pd.factorize(nodes << 8 | letters[at])
+            level, at = self._next_level(level, branches >> 8, branches & 255), at + 1
+            ended = at == offsets[words + 1]
+            word_tokens[words[ended]] = level.tokens[nodes[ended]]
+            word_scores[words[ended]] = level.scores[nodes[ended]]
+            words, nodes, at = words[~ended], nodes[~ended], at[~ended]
+        return word_tokens, word_scores
+
+    def _next_level(self, level: _Level, parents: np.ndarray, letters: np.ndarray) -> _Level:
+        scores, tokens, still_open = level.scores[parents] + self._byte_score, level.tokens[parents] + 1, []
+        begun = (np.zeros(len(level.scores), np.int64), level.scores, level.tokens)
+        for piece in (begun, *level.open_pieces):
+            states, scores_before, tokens_before = (column[parents] for column in piece)
             alive = np.flatnonzero(states >= 0)
-            targets = edges.get_indexer(states[alive] << 8 | added[alive])
-            states[alive] = np.where(targets < 0, -1, targets + 1)
-            alive = alive[targets >= 0]
-            if not len(alive):
-                continue
-            scores_before, tokens_before = scores_before[parents], tokens_before[parents]
-            extended.append((states, scores_before, tokens_before))
-            score, count = scores_before[alive] + piece_scores[states[alive]], tokens_before[alive] + 1
+            states[alive] = self._edge_index.get_indexer(states[alive] << 8 | letters[alive])
+            alive = alive[states[alive] >= 0]
+            if len(alive):
+                still_open.append((states, scores_before, tokens_before))
+            score, count = scores_before[alive] + self._state_scores[states[alive]], tokens_before[alive] + 1
             better = (score > scores[alive]) | ((score == scores[alive]) & (count < tokens[alive]))
             scores[alive[better]], tokens[alive[better]] = score[better], count[better]
-        open_pieces = extended
+        return _Level(scores, tokens, still_open)
+
+    def _alone(self, letters: np.ndarray) -> tuple[int, float]:
+        """The same recursion along a single word. Counts are negated, so that the greater pair wins."""
+        best, open_pieces = (0.0, 0), []
+        for letter in letters.tobytes():
+            edges = ((state << 8 | letter, before) for state, before in [(0, best), *open_pieces])
+            open_pieces = [(self._targets[edge], before) for edge, before in edges if edge in self._targets]
+            endings = [(self._scores[s], before) for s, before in open_pieces if s in self._scores]
+            best = max((score + added, n - 1) for added, (score, n) in [(self._byte_score, best), *endings])
+        return -best[1], best[0]
+
+
+class _Level(NamedTuple):
+    """The best segmentation of each node at one depth of the trie of words.
+
+    ``open_pieces`` has an item for each earlier depth at which a piece may have begun: how far each node
+    has come in the trie of pieces since (-1 if no piece goes that way), and the scores and tokens before.
+    """
 
-        at = at + 1
-        ended = at == offsets[words + 1]
-        word_tokens[words[ended]], word_scores[words[ended]] = tokens[nodes[ended]], scores[nodes[ended]]
-        words, nodes, at = words[~ended], nodes[~ended], at[~ended]
-    return word_tokens, word_scores
+    scores: np.ndarray
+    tokens: np.ndarray
+    open_pieces: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
