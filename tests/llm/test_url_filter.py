@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from masthead.llm.queries import URL_RULES
 from masthead.llm.url_filter import host_reputation, judge_urls
 from tests.llm.corpus import runs_python
 from tests.support import assert_rows
 
+PAGES = "page_id long, url string, bad boolean, host string, verdict string"
+
 
 def pages(spark, rows):
     numbered = [(n, url, bad, "other", "other") for n, (url, bad) in enumerate(rows)]
-    return spark.createDataFrame(numbered, "page_id long, url string, bad boolean, host string, verdict string")
+    return spark.createDataFrame(numbered, PAGES)
 
 
 def labelled(host, bad, good):
@@ -41,23 +45,38 @@ def test_the_longest_fitting_rule_decides(spark):
     assert_rows(verdicts.drop("bad_rate", "bad_rate_bound"), [(n, *case[1:]) for n, case in enumerate(cases)])
 
 
-def test_hosts_inherit_from_their_domain_until_their_own_pages_speak(spark, never_broadcast):
+@pytest.mark.parametrize(
+    "cases",
+    [
+        pytest.param(
+            {
+                "new.spam.co.uk": (0, 0, "block"),
+                "user@new.spam.co.uk.:8080": (0, 0, "block"),
+                "new.site1.co.uk": (0, 0, "allow"),
+                "unlucky.site2.co.uk": (2, 0, "allow"),
+                "unknown.test": (0, 0, "allow"),
+                "192.0.2.1": (60, 0, "block"),
+                "198.0.2.1": (0, 0, "allow"),
+            },
+            id="a host with few pages inherits from its domain",
+        ),
+        pytest.param(
+            {
+                "reformed.spam.co.uk": (5, 400, "allow"),
+                "hacked.site3.co.uk": (300, 5, "block"),
+                "new.site3.co.uk": (0, 0, "allow"),
+            },
+            id="a host with many pages speaks for itself alone",
+        ),
+    ],
+)
+def test_reputation(spark, never_broadcast, cases):
     rows = [row for n in range(30) for sub in "ab" for row in labelled(f"{sub}.site{n}.co.uk", 1, 19)]
     rows += [row for sub in "abcdef" for row in labelled(f"{sub}.spam.co.uk", 19, 1)]
-    expected = {
-        "new.spam.co.uk": (0, 0, "block"),
-        "user@new.spam.co.uk.:8080": (0, 0, "block"),
-        "reformed.spam.co.uk": (5, 400, "allow"),
-        "new.site1.co.uk": (0, 0, "allow"),
-        "unlucky.site2.co.uk": (2, 0, "allow"),
-        "hacked.site3.co.uk": (300, 5, "block"),
-        "unknown.test": (0, 0, "allow"),
-        "192.0.2.1": (60, 0, "block"),
-        "198.0.2.1": (0, 0, "allow"),
-    }
-    table = pages(spark, rows + [row for host, (bad, good, _) in expected.items() for row in labelled(host, bad, good)])
+    rows += [row for host, (bad, good, _) in cases.items() for row in labelled(host, bad, good)]
+    table = pages(spark, rows)
     verdicts = {row.host: row.verdict for row in judge_urls(table, host_reputation(table)).collect()}
-    assert {host: verdicts[host] for host in expected} == {host: case[2] for host, case in expected.items()}
+    assert {host: verdicts[host] for host in cases} == {host: case[2] for host, case in cases.items()}
 
 
 def test_shrunk_rates_beat_observed_ones_and_their_bounds_hold(spark):
@@ -78,4 +97,5 @@ def test_shrunk_rates_beat_observed_ones_and_their_bounds_hold(spark):
 def test_no_pages_or_no_reputation(spark):
     nothing = host_reputation(pages(spark, []))
     assert judge_urls(pages(spark, []), nothing).isEmpty()
-    assert_rows(judge_urls(pages(spark, [("http://a.test/", True)]), nothing), [(0, "a.test", "/", None, "allow", None, None)])
+    verdicts = judge_urls(pages(spark, [("http://a.test/", True)]), nothing)
+    assert_rows(verdicts, [(0, "a.test", "/", None, "allow", None, None)])
