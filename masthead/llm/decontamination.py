@@ -37,6 +37,7 @@ def _covered(spans: Column) -> Column:
 
     def extend(done: Column, span: Column) -> Column:
         end = F.greatest(done.end, span.ends)
-        return F.struct((done.words + end - F.greatest(done.end, span.starts)).alias("words"), end.alias("end"))
+        words = done.words + end - F.greatest(done.end, span.starts)
+        return F.struct(words.alias("words"), end.alias("end"))
 
     return F.aggregate(F.sort_array(spans), F.expr("struct(0L AS words, 0L AS end)"), extend)["words"]

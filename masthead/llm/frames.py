@@ -34,7 +34,8 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     ``BROADCAST_BYTES``. Beyond that the join shuffles, and adaptive execution splits its hot keys.
     """
     staged = stage(rows)
-    lengths = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary"))
+    varying = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    lengths = (F.zeroifnull(F.octet_length(name)) for name in varying)
     size = staged.agg(F.sum(sum(lengths, F.lit(_FIELD_BYTES * len(rows.columns))))).first()[0]
     return F.broadcast(staged) if (size or 0) <= BROADCAST_BYTES else staged.hint("merge")
 

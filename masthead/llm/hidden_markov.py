@@ -57,7 +57,9 @@ class HiddenMarkovModel(NamedTuple):
         _, scales = lattice.forward(self, self.start[:1].T)
         return np.bincount(lattice.sequences, np.log10(scales, dtype=np.float64))
 
-    def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray, segment_length: int) -> HiddenMarkovModel:
+    def expected_counts(
+        self, symbols: np.ndarray, offsets: np.ndarray, segment_length: int
+    ) -> HiddenMarkovModel:
         """How often each start, transition and emission is expected to have been used for these sequences."""
         lengths = np.diff(offsets)
         segments = -(-lengths // segment_length)
@@ -92,7 +94,9 @@ def train_hidden_markov(
     return model
 
 
-def sum_expected_counts(sequences: DataFrame, model: HiddenMarkovModel, segment_length: int) -> HiddenMarkovModel:
+def sum_expected_counts(
+    sequences: DataFrame, model: HiddenMarkovModel, segment_length: int
+) -> HiddenMarkovModel:
     """The expectation step over all partitions."""
     shared = sequences.sparkSession.sparkContext.broadcast(tuple(model))
     names = [f"state{state}" for state in range(len(model.transition))]

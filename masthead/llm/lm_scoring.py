@@ -59,7 +59,7 @@ def score_texts(docs: DataFrame, held_out: Column, rule: ScoringRule = ScoringRu
     probabilities ``base_score`` (unigram) and ``score``. Without training rows both are 0.
     """
     documents = texts(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    counts = stage(count_words(documents.where(~F.col("held_out")), WORDS))
+    counts = stage(count_words(documents.where("NOT held_out"), WORDS))
     tokens, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     # Words seen once stay with the unseen ones, and so teach the model how often new words come.
     listed = frequent_words(counts.where("count > 1"), rule.listed_words)
@@ -69,13 +69,13 @@ def score_texts(docs: DataFrame, held_out: Column, rule: ScoringRule = ScoringRu
     smoothed = listed["count"].to_numpy() + rule.smoothing
     masses = np.bincount(symbols, np.append(smoothed, total - smoothed.sum()))
     encoded = _encode(documents, listed["word"], symbols, np.append(np.log10(smoothed), 0))
-    model = train_hidden_markov(encoded.where(~F.col("held_out")), masses / total, rule.states, rule.iterations)
+    model = train_hidden_markov(encoded.where("NOT held_out"), masses / total, rule.states, rule.iterations)
 
     rare = encoded.select("row", F.explode("rare_words").alias("word")).join(counts, "word")
     gain = F.sum(F.log10(F.col("count") / rule.smoothing + 1))
     rare = rare.groupBy("row").agg(F.count("*").alias("n_rare_known"), gain.alias("gain"))
-    unlisted_logs = (F.col("n_tokens") - F.col("n_listed")) * math.log10(rule.smoothing) + F.zeroifnull("gain")
-    count_logs = F.col("listed_logs") + unlisted_logs
+    as_if_unseen = (F.col("n_tokens") - F.col("n_listed")) * math.log10(rule.smoothing)
+    count_logs = F.col("listed_logs") + as_if_unseen + F.zeroifnull("gain")
     scored = _score_symbols(encoded, model, masses).join(rare, "row", "left")
     return scored.select(
         "doc_id",
@@ -126,7 +126,8 @@ def _encode(documents: DataFrame, listed: pa.Array, symbols: np.ndarray, logs: n
 
 def _score_symbols(encoded: DataFrame, model: HiddenMarkovModel, masses: np.ndarray) -> DataFrame:
     """Add ``symbol_logs``: the text's log probability, short of the log counts of its words."""
-    shared = encoded.sparkSession.sparkContext.broadcast((model.start, model.transition, model.emission / masses))
+    parameters = model.start, model.transition, model.emission / masses
+    shared = encoded.sparkSession.sparkContext.broadcast(parameters)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         per_count = HiddenMarkovModel(*shared.value)

@@ -11,7 +11,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from masthead.llm.arrays import from_lists, owners
@@ -51,7 +51,7 @@ def top_k_search(
     """
     shards, query_blocks = corpus.count() // shard_size + 1, queries.count() // block_size + 1
 
-    def tiles(vectors: DataFrame, own: str, owned: int, other: str, others: int):
+    def tiles(vectors: DataFrame, own: str, owned: int, other: str, others: int) -> GroupedData:
         every = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)
         columns = (F.col(name).alias(name) for name in ("vec_id", "terms", "weights"))
         dealt = vectors.select(*columns, bucket("vec_id", owned).alias(own), every)
@@ -135,7 +135,9 @@ class Shard:
                 return self._best(rows, scores, k)
             scores += self._probe([terms.pop()], rows)
 
-    def _threshold(self, rows: np.ndarray, partial: np.ndarray, terms: list[tuple[Postings, int]], k: int) -> int:
+    def _threshold(
+        self, rows: np.ndarray, partial: np.ndarray, terms: list[tuple[Postings, int]], k: int
+    ) -> int:
         """A score that ``k`` different ids are sure to reach, from finishing the rows that lead so far."""
         enough = k + self._repeats
         if len(rows) < enough:

@@ -34,7 +34,7 @@ _CANDIDATES_AT_ONCE = 1 << 20
 
 
 def build_positional_index(docs: DataFrame) -> DataFrame:
-    """The numbered segments of all documents, kept in the shared folder. Repeated rows are indexed each time."""
+    """The numbered segments of all rows, also of repeated ones, kept in the shared folder."""
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -50,7 +50,8 @@ def build_positional_index(docs: DataFrame) -> DataFrame:
                 }
             )
 
-    return stage(texts(docs).mapInArrow(index, SEGMENT).withColumn("segment", F.monotonically_increasing_id()))
+    segments = texts(docs).mapInArrow(index, SEGMENT)
+    return stage(segments.withColumn("segment", F.monotonically_increasing_id()))
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:
@@ -75,8 +76,8 @@ def find_phrases(
     [size] = asked.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()
     shares = (size or 0) // share_bytes + 1
     share = bucket(F.struct("item_id", "text"), shares)
-    found = (_search(index, asked.where(share == n).distinct().toArrow(), window, slop) for n in range(shares))
-    return reduce(lambda left, right: left.union(right), found)
+    parts = (asked.where(share == number).distinct().toArrow() for number in range(shares))
+    return reduce(DataFrame.union, (_search(index, part, window, slop) for part in parts))
 
 
 def _search(index: DataFrame, items: pa.Table, window: int, slop: int) -> DataFrame:
@@ -127,7 +128,9 @@ class _Segment:
                 if len(phrase):
                     yield item[rows][phrase], starts, ends
 
-    def report(self, item_ids: pa.Array, item: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    def report(
+        self, item_ids: pa.Array, item: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> pa.RecordBatch:
         """Occurrences as one row per document and item, with positions counted within the document."""
         places = self._place(starts)
         pairs = places * len(item_ids) + item

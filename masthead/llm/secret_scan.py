@@ -119,12 +119,13 @@ def _matches(text: Column, rule: SecretRule, place: int) -> Column:
     """The rule's spans, or null if nothing matches. Lengths of matches and gaps add up to their ends."""
 
     def lengths(group: int) -> Column:
-        return F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), group), lambda part: F.length(part))
+        return F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), group), F.length)
 
     def spans(sizes: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(sizes))
         ends = let(F.zip_with(gaps, sizes, lambda gap, size: F.length(gap) + size), _running_sums)
-        matches = F.arrays_zip(ends.alias("end"), sizes.alias("size"), lengths(rule.value_group).alias("value"))
+        values = lengths(rule.value_group)
+        matches = F.arrays_zip(ends.alias("end"), sizes.alias("size"), values.alias("value"))
         kept = F.filter(matches, lambda match: match.value >= rule.min_value_length)
         return F.transform(kept, lambda m: F.struct(m.end - m.size, F.lit(place), m.end, F.lit(rule.kind)))
 

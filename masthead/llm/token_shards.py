@@ -12,7 +12,8 @@ A token folder holds:
 ``manifest.json``
     The id type and the number of ids in each shard.
 
-Executors write and read the files themselves, through the file systems of PyArrow.
+Executors write and read the files themselves, through the file systems of PyArrow. A lost executor may
+leave a file ending in ``.unfinished``, which nothing reads.
 """
 
 from __future__ import annotations
@@ -115,8 +116,8 @@ class TokenShards:
         slots = PerfectHash.from_bytes(self._files.read(part, "hash")).slots(mix(keys))
         keys, slots = keys[slots >= 0], slots[slots >= 0]
         records = np.frombuffer(self._files.read(part, "slots"), _SLOT)[slots]
-        stored = records["fingerprint"] == mix(keys)
-        return pa.table({"doc_id": keys[stored], **{field: records[field][stored] for field in _PLACE_FIELDS}})
+        places = pa.table({"doc_id": keys, **{field: records[field].copy() for field in _PLACE_FIELDS}})
+        return places.filter(records["fingerprint"] == mix(keys))
 
     def _fetch(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -54,7 +54,8 @@ class UrlRule:
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case; else empty."""
-    return F.translate(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1), _UPPER, _UPPER.lower())
+    host = F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1)
+    return F.translate(host, _UPPER, _UPPER.lower())
 
 
 def url_path(url: Column) -> Column:
@@ -93,7 +94,7 @@ def host_reputation(
 def judge_urls(
     pages: DataFrame, reputation: DataFrame, rules: Sequence[UrlRule] = (), max_bad_rate: float = 0.5
 ) -> DataFrame:
-    """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the host's rates, for every row of ``pages``.
+    """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the host's rates, for every row.
 
     The longest rule that fits decides, the earlier of two equally long. Without one, a page is blocked
     if its host's ``bad_rate_bound`` is above ``max_bad_rate``. A host that is not in ``reputation`` is
@@ -153,7 +154,8 @@ def _shrink(groups: DataFrame) -> DataFrame:
 
     excess = ((bad - pages * mean) ** 2 / (pages * mean * (1 - mean)) - 1) / (pages - 1)
     weight = F.least(pages - 1, F.lit(_FULL_WEIGHT_PAGES))
-    [estimate] = groups.where(pages > 1).agg(F.sum(weight * (excess - doubt)) / F.sum(weight * (1 - doubt))).first()
+    beyond_doubt = F.sum(weight * (excess - doubt)) / F.sum(weight * (1 - doubt))
+    [estimate] = groups.where(pages > 1).agg(beyond_doubt).first()
     correlation = _DEFAULT_CORRELATION if estimate is None else estimate
     correlation = min(max(correlation, _MIN_CORRELATION), _MAX_CORRELATION)
 

@@ -19,6 +19,10 @@ def alphanumeric_words(text):
     return words(text, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
+def window_starts(items, width):
+    return range(max(len(items) - width + 1, min(len(items), 1)))
+
+
 def secret_spans(text, rules):
     return sorted(
         (match.start(), place, match.end(), rule.kind)
@@ -44,7 +48,7 @@ def contamination(rows, items, window, slop=0):
     phrases = defaultdict(list)
     for item_id, text in items:
         item = alphanumeric_words(text)
-        for start in range(max(len(item) - window + 1, min(len(item), 1))):
+        for start in window_starts(item, window):
             phrases[item[start]].append((item_id, item[start : start + window]))
     for doc_id, text in rows:
         doc, hit, quoted = alphanumeric_words(text), set(), set()
@@ -64,7 +68,7 @@ def jaccard_join(rows, width, threshold):
     sets = {}
     for doc_id, text in rows:
         doc = words(text)
-        sets[doc_id] = {tuple(doc[at : at + width]) for at in range(max(len(doc) - width + 1, min(len(doc), 1)))}
+        sets[doc_id] = {tuple(doc[at : at + width]) for at in window_starts(doc, width)}
     groups, links = {doc_id: {doc_id} for doc_id in sets}, Counter()
     for a, b in combinations(sets, 2):
         shared = len(sets[a] & sets[b])
@@ -97,7 +101,8 @@ class KneserNey:
         self.discounts = {}
         for length in reversed(range(order)):
             level = {context: seen for context, seen in self.counts.items() if len(context) == length}
-            self.discounts[length] = estimate_discounts(Counter(n for seen in level.values() for n in seen.values()))
+            histogram = Counter(count for seen in level.values() for count in seen.values())
+            self.discounts[length] = estimate_discounts(histogram)
             for context, seen in level.items():
                 if context:
                     self.counts[context[1:]].update(seen.keys())

@@ -49,12 +49,12 @@ REPEATED_ROW = (908, prose("repeated"))
 ROW_WITHOUT_ID = (None, prose("repeated"))
 
 
-def documents(spark, rows, partitions=3):
+def documents(spark, rows):
     """A table of ``(doc_id, text)`` rows that also has ``lang`` and the clashing columns."""
     ids, texts = ([row[column] for row in rows] for column in (0, 1))
-    table = spark.createDataFrame(pa.table({"doc_id": pa.array(ids, "int64"), "text": pa.array(texts, "string")}))
+    table = pa.table({"doc_id": pa.array(ids, "int64"), "text": pa.array(texts, "string")})
     others = (F.lit("other").alias(name) for name in CLASHING_COLUMNS)
-    return table.repartition(partitions).select("*", F.lit("xx").alias("lang"), *others)
+    return spark.createDataFrame(table).repartition(3).select("*", F.lit("xx").alias("lang"), *others)
 
 
 def messy_documents(spark, rows):

@@ -33,7 +33,8 @@ ROWS = [
 
 
 def benchmark(spark, items):
-    return spark.createDataFrame([(*item, "other") for item in items], "item_id long, text string, doc_id string")
+    rows = [(*item, "other") for item in items]
+    return spark.createDataFrame(rows, "item_id long, text string, doc_id string")
 
 
 @pytest.mark.parametrize(("window", "slop"), [(10, 0), (3, 0), (10, 1), (4, 3)])

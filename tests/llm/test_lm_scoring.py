@@ -11,17 +11,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from masthead.llm.arrays import offsets_of
-from masthead.llm.hidden_markov import SYMBOL_TYPE, HiddenMarkovModel, sum_expected_counts, train_hidden_markov
+from masthead.llm.hidden_markov import (
+    SYMBOL_TYPE,
+    HiddenMarkovModel,
+    sum_expected_counts,
+    train_hidden_markov,
+)
 from masthead.llm.lm_scoring import ScoringRule, score_texts
 from tests.llm import brute_force
 from tests.llm.corpus import documents, messy_documents, prose
 
 SEQUENCES = [[0, 1, 3], [2], [3, 3, 0, 1, 2, 2], [1, 0, 0]]
-MODEL = HiddenMarkovModel(*(np.random.default_rng(n).dirichlet(np.ones(m), n) for n, m in ((2, 3), (3, 3), (3, 4))))
+SHAPES = (2, 3), (3, 3), (3, 4)
+MODEL = HiddenMarkovModel(*(np.random.default_rng(n).dirichlet(np.ones(m), n) for n, m in SHAPES))
 
 
 def flat(sequences):
-    return np.concatenate(sequences).astype(SYMBOL_TYPE), offsets_of([len(sequence) for sequence in sequences])
+    return np.concatenate(sequences).astype(SYMBOL_TYPE), offsets_of(list(map(len, sequences)))
 
 
 def frame(spark, sequences):

@@ -18,9 +18,9 @@ SPARSE_VECTOR = st.dictionaries(st.integers(0, 9), st.integers(-4, 4))
 
 
 def shard_of(corpus):
-    terms, weights = ([list(part(vector)) for vector in corpus.values()] for part in (dict.keys, dict.values))
-    lists = pa.list_(pa.int64())
-    return Shard(pa.table({"vec_id": list(corpus), "terms": pa.array(terms, lists), "weights": pa.array(weights, lists)}))
+    terms = pa.array([list(vector) for vector in corpus.values()], pa.list_(pa.int64()))
+    weights = pa.array([list(vector.values()) for vector in corpus.values()], terms.type)
+    return Shard(pa.table({"vec_id": list(corpus), "terms": terms, "weights": weights}))
 
 
 @settings(deadline=None, max_examples=300)
@@ -42,13 +42,15 @@ def test_shards_and_blocks_merge_to_the_exact_answer(spark):
     rng = random.Random(1)
     usable = {n: [rng.gauss(0, 0.2) for _ in range(12)] for n in range(200)}
     usable |= {n: usable[10] for n in range(200, 300)} | {300: [], 310: [0.0] * 12, 320: [-0.001, 5e4]}
-    unusable = [(400, None), (410, [1.0, None]), (420, [math.nan]), (430, [-math.inf]), (440, [1e30]), (None, [1.0])]
-    rows = [(*row, "other", "other") for row in (*usable.items(), *unusable, (10, usable[10]), (11, usable[11]))]
+    unusable = {400: None, 410: [1.0, None], 420: [math.nan], 430: [-math.inf], 440: [1e30], None: [1.0]}
+    repeated = [(10, usable[10]), (11, usable[11])]
+    rows = [(*row, "other", "other") for row in (*usable.items(), *unusable.items(), *repeated)]
     vectors = quantize(spark.createDataFrame(rows, EMBEDDINGS))
 
     corpus = {n: {term: math.floor(256 * x) for term, x in enumerate(vector)} for n, vector in usable.items()}
     expected = brute_force.top_k({n: vector for n, vector in corpus.items() if n % 10 == 0}, corpus, 5)
-    assert_rows(top_k_search(vectors.where("vec_id % 10 = 0"), vectors, 5, shard_size=70, block_size=12), expected)
+    queries = vectors.where("vec_id % 10 = 0")
+    assert_rows(top_k_search(queries, vectors, 5, shard_size=70, block_size=12), expected)
 
 
 def test_fewer_rows_than_asked_for(spark):

@@ -68,11 +68,14 @@ def test_every_token_is_in_one_sequence(spark, encoder, token_ids):
     found = Counter()
     for sequence in records(assemble_sequences(placed, 128, pad_id=9)):
         ids = np.frombuffer(sequence.ids, ID_TYPE).tolist()
-        assert ids[sequence.n_tokens :] == [9] * (0 if sequence.n_tokens.bit_count() == 1 else 128 - sequence.n_tokens)
-        for doc_id, start, length, end in zip(sequence.doc_ids, sequence.starts, sequence.lengths, accumulate(sequence.lengths)):
+        padding = 0 if sequence.n_tokens.bit_count() == 1 else 128 - sequence.n_tokens
+        assert ids[sequence.n_tokens :] == [9] * padding
+        ends = accumulate(sequence.lengths)
+        for doc_id, start, length, end in zip(sequence.doc_ids, sequence.starts, sequence.lengths, ends):
             found[doc_id, start, tuple(ids[end - length : end])] += 1
     encoded = [(doc_id, token_ids(text)) for doc_id, text in rows]
-    assert found == Counter((i, at, tuple(ids[at : at + 128])) for i, ids in encoded for at in range(0, len(ids), 128))
+    pieces = ((i, at, tuple(ids[at : at + 128])) for i, ids in encoded for at in range(0, len(ids), 128))
+    assert found == Counter(pieces)
 
 
 def test_little_padding_with_a_hot_length_however_the_rows_are_partitioned(spark):
@@ -87,7 +90,8 @@ def test_little_padding_with_a_hot_length_however_the_rows_are_partitioned(spark
 
 def test_a_length_that_is_a_power_of_two_is_not_padded(spark, encoder):
     for text, size in (("a", 2), ("a b", 4096)):
-        [sequence] = assemble_sequences(pack_pieces(cut_documents(documents(spark, [(1, text)]), encoder))).collect()
+        placed = pack_pieces(cut_documents(documents(spark, [(1, text)]), encoder))
+        [sequence] = assemble_sequences(placed).collect()
         assert len(sequence.ids) == size * ID_TYPE.itemsize
 
 

@@ -80,7 +80,9 @@ def test_quality_verdicts_agree_with_the_labels(spark, recorded_dir):
     assert np.mean([kept[label.doc_id] for label in labels[0]]) < 0.3
 
 
-@pytest.mark.parametrize(("name", "source"), [("unigram_token_counts", "documents"), ("url_verdicts", "pages")])
+@pytest.mark.parametrize(
+    ("name", "source"), [("unigram_token_counts", "documents"), ("url_verdicts", "pages")]
+)
 def test_one_row_for_each_row(spark, recorded_dir, name, source):
     assert len(getattr(queries, name)(spark, recorded_dir).collect()) == len(table(recorded_dir, source))
 

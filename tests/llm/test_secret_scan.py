@@ -51,7 +51,8 @@ def test_patterns_without_mandatory_trigrams_match_any_text(pattern):
 @settings(deadline=None, max_examples=30)
 @given(data=st.data())
 @pytest.mark.parametrize(
-    "pattern", [*(rule.pattern for rule in DEFAULT_RULES), "a(bc){0,2}d[e-g]{2}", "(?i)(ab|c+)déf(gh|)ij", "ab[^c]de"]
+    "pattern",
+    [*(rule.pattern for rule in DEFAULT_RULES), "a(bc){0,2}d[e-g]{2}", "(?i)(ab|c+)déf(gh|)ij", "ab[^c]de"],
 )
 def test_a_query_holds_for_every_text_that_matches(pattern, data):
     text = data.draw(st.from_regex(re.compile(pattern, re.ASCII), fullmatch=True))
@@ -73,10 +74,10 @@ def test_spans_equal_a_scan_of_every_text(spark):
     found = find_secrets(docs)
     assert not runs_python(found)
     assert_rows(found, [(doc_id, brute_force.secret_spans(text, DEFAULT_RULES)) for doc_id, text in rows])
-    assert {span.kind for row in found.collect() for span in row.spans} == {rule.kind for rule in DEFAULT_RULES}
+    assert {span.rule for row in found.collect() for span in row.spans} == set(range(len(DEFAULT_RULES)))
 
 
-@pytest.mark.parametrize("rules", [[], [SecretRule("digits", "[0-9]{4}")], [SecretRule("tail", "KEY-+ tail")]])
+@pytest.mark.parametrize("rules", [[], [SecretRule("pin", "[0-9]{4}")], [SecretRule("tail", "KEY-+ tail")]])
 def test_a_stored_index_serves_other_rules(spark, tmp_path, never_broadcast, rules):
     rows = list(enumerate(SECRETS[:-1]))
     build_trigram_index(documents(spark, rows)).write.parquet(str(tmp_path / "index"))
@@ -85,7 +86,7 @@ def test_a_stored_index_serves_other_rules(spark, tmp_path, never_broadcast, rul
 
 
 def test_redaction_masks_overlapping_secrets_once_and_touches_nothing_else(spark):
-    rows = [(1, f'é token = "{HEX}" 😀 {ACCESS}'), (2, "clean"), (2, "clean"), (3, None), (4, ""), (None, HEX)]
+    rows = [(1, f'é token = "{HEX}" 😀 {ACCESS}'), *2 * [(2, "clean")], (3, None), (4, ""), (None, HEX)]
     docs = documents(spark, rows).withColumn("n_chars", F.lit(-1).cast("long"))
     redacted = redact_secrets(docs, mask="#", length_column="n_chars")
     assert redacted.dtypes == docs.dtypes

@@ -46,7 +46,8 @@ def test_round_trip(spark, tmp_path, encoder, token_ids):
     assert all(shards.get(absent) is None for absent in range(1, 450, 3))
 
     starts = np.cumsum([0, *map(len, expected.values())]).tolist()
-    stored = [(i, at, len(ids), np.array(ids, ID_TYPE).tobytes()) for at, (i, ids) in zip(starts, expected.items())]
+    blobs = [np.array(ids, ID_TYPE).tobytes() for ids in expected.values()]
+    stored = zip(expected, starts, map(len, expected.values()), blobs)
     assert_rows(shards.read(docs.select("doc_id").union(spark.range(500))), stored)
 
 

@@ -16,7 +16,8 @@ from masthead.llm.words import NOT_ALPHANUMERIC, WordRule, blocks, count_words,
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents
 
-TEXTS = st.lists(st.text(st.sampled_from("aAb' \n\v.7Éß\u0301\u00a0中") | st.characters(codec="utf-8")), max_size=6)
+LETTERS = st.sampled_from("aAb' \n\v.7Éß\u0301\u00a0中") | st.characters(codec="utf-8")
+TEXTS = st.lists(st.text(LETTERS), max_size=6)
 
 
 def split(rule, texts):
@@ -33,8 +34,8 @@ def encoded(encoder, texts):
 @settings(deadline=None)
 @given(TEXTS)
 def test_words_are_those_of_the_regular_expressions(texts):
-    assert split(WordRule(), texts) == [brute_force.words(text) for text in texts]
-    assert split(WordRule(NOT_ALPHANUMERIC), texts) == [brute_force.alphanumeric_words(text) for text in texts]
+    assert split(WordRule(), texts) == list(map(brute_force.words, texts))
+    assert split(WordRule(NOT_ALPHANUMERIC), texts) == list(map(brute_force.alphanumeric_words, texts))
 
 
 def test_repeats_are_numbered_within_a_text_and_every_text_can_get_an_end():
