@@ -188,7 +188,7 @@ def _parser() -> ArgumentParser:
     for command in (poll, ingest, chain):
         command.add_argument("--limit", type=int, default=ENTRIES_PER_FETCH, help="entries taken per feed")
         command.add_argument("--clamp", action="store_true", help="date no headline later than its fetch")
-        command.add_argument("--lenient", action="store_true", help="read damaged feeds, RSS 1.0, loose dates")
+        command.add_argument("--lenient", action="store_true", help="also read damaged and older feeds")
 
     live = add("live", _live, "landing", "store")
     live.add_argument("--drain", action="store_true", help="end once the files present are counted")

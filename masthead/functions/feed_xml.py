@@ -74,7 +74,8 @@ def _parse(body: Column, roots: dict[str, str]) -> Column:
 
 
 def _mark_other_names(content: Column) -> Column:
-    marked = F.regexp_replace(F.regexp_replace(content, _OTHER_TAG, f"$0{_MARK}"), _OTHER_ATTRIBUTE, f"$0{_MARK}")
+    marked = F.regexp_replace(content, _OTHER_TAG, f"$0{_MARK}")
+    marked = F.regexp_replace(marked, _OTHER_ATTRIBUTE, f"$0{_MARK}")
     return F.when(content.rlike(_NEEDS_MARKS), marked).otherwise(content)
 
 
@@ -91,7 +92,8 @@ def _entries(frame: Column, rdf: bool) -> Column:
         F.transform(frame["feed"][0]["entry"], _atom_entry),
     ]
     if rdf:
-        kinds.append(F.transform(frame["rdf:RDF"][0]["item"], lambda item: _rss_entry(item, "dcterms:issued")))
+        rdf_items = frame["rdf:RDF"][0]["item"]
+        kinds.append(F.transform(rdf_items, lambda item: _rss_entry(item, "dcterms:issued")))
     return F.coalesce(*kinds, F.array())
 
 

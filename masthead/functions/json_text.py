@@ -45,7 +45,9 @@ def extract_completion(body: Column, path: Column | str) -> Column:
     return strip(let(found, lambda text: F.when(text.startswith("s"), F.substr(text, F.lit(2)))))
 
 
-def _sole_value(text: Column, data_type: str, seal: str, accept: Callable[[Column, Column], Column]) -> Column:
+def _sole_value(
+    text: Column, data_type: str, seal: str, accept: Callable[[Column, Column], Column]
+) -> Column:
     """What ``accept`` makes of the value in ``text`` and of the ``seal`` that was put after it.
 
     On its own, ``from_json`` keeps the first fields of a cut-off text and ignores whatever follows a

@@ -15,7 +15,8 @@ COMMENT = r"<!--.*?(?:-->|\z)"
 MAX_DEPTH = 16
 MAX_GROWTH = 100
 
-_DECLARATION = rf"""(?s){COMMENT}|{CDATA}|<!ENTITY\s+(?!(?:lt|gt|amp|apos|quot)\s)([^\s%]+)\s+(["'])(.*?)\2\s*>"""
+_BUILT_IN = "lt|gt|amp|apos|quot"
+_DECLARATION = rf"""(?s){COMMENT}|{CDATA}|<!ENTITY\s+(?!(?:{_BUILT_IN})\s)([^\s%]+)\s+(["'])(.*?)\2\s*>"""
 _TOKEN = rf"(?s){COMMENT}|{CDATA}|&[^\s&;<]+;|[&<]|[^&<]+"
 
 

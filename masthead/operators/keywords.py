@@ -87,7 +87,9 @@ def count_by_word(
     return rule.explode(headlines).groupBy(*by, "word").count()
 
 
-def related_words(headlines: DataFrame, rule: KeywordRule = DEFAULT_RULE, k: int = RELATED_WORDS) -> DataFrame:
+def related_words(
+    headlines: DataFrame, rule: KeywordRule = DEFAULT_RULE, k: int = RELATED_WORDS
+) -> DataFrame:
     """``(word, rank, related, together, share)``: each keyword's ``k`` most frequent companions in a title.
 
     ``together`` counts the rows whose title has both words, and ``share`` is their part of the rows that
@@ -105,7 +107,7 @@ def related_words(headlines: DataFrame, rule: KeywordRule = DEFAULT_RULE, k: int
     )
 
     # A word's pair with itself counts the rows that have it, and is put before the others.
-    standing = Window.partitionBy("word").orderBy(F.col("related") != F.col("word"), F.desc("together"), "related")
+    standing = Window.partitionBy("word").orderBy(F.expr("related != word"), F.desc("together"), "related")
     leading = pairs.withColumn("place", F.row_number().over(standing)).where(F.col("place") <= k + 1)
     share = F.col("together") / F.max("together").over(Window.partitionBy("word"))
     rank = (F.col("place") - 1).alias("rank")

@@ -45,7 +45,7 @@ def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def related_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every keyword, the ten that most often share a headline with it: the storylines behind the counts."""
+    """For every keyword, the ten that most often share a headline with it, which show its storylines."""
     return keywords.related_words(read_table(spark, data_dir, "headlines"), keyword_rule(spark, data_dir))
 
 

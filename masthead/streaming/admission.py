@@ -57,8 +57,9 @@ class PollSource:
         """The stretches that hold all but the ``taken`` polls."""
         folder = Folder(self.spark, self.path)
         folder.create()
+        waiting = [poll for poll in stored_polls(folder) if poll not in taken]
         stretches, dates = [], []
-        for polls in in_batches([poll for poll in stored_polls(folder) if poll not in taken], self.polls_per_batch):
+        for polls in in_batches(waiting, self.polls_per_batch):
             before, dates = dates[-1:], [_date_of_only_file(folder, poll) for poll in polls]
             last = stretches[-1] if stretches else Stretch()
             if last.max_files and len(last.polls) < _MAX_STRETCH_POLLS and _rising(before + dates):

@@ -28,7 +28,9 @@ def _merge_tallies(tallies: DataFrame) -> DataFrame:
 
 
 LATE_ROWS = Table("late_rows", schemas.POLLED_HEADLINES)
-ARRIVALS = Table("arrivals", "source string, window_start timestamp, late boolean, count bigint", _merge_tallies)
+ARRIVALS = Table(
+    "arrivals", "source string, window_start timestamp, late boolean, count bigint", _merge_tallies
+)
 
 
 def start_audited_window_counts(

@@ -54,10 +54,11 @@ def archive_landing(landing: str, store: Store) -> None:
 def validate_landing(landing: str, store: Store) -> None:
     """Split the lines landed since the last call into ``valid_headlines`` and ``quarantine``."""
 
-    def validate(lines: DataFrame, batch_id: int) -> None:
-        quarantine_lines(store, Load(batch_load(batch_id), lines))
+    def validate(batch: DataFrame, batch_id: int) -> None:
+        quarantine_lines(store, Load(batch_load(batch_id), batch))
 
-    wait_for(start_stream(stream_lines(store.spark, landing), store, QUARANTINE.name, validate, options=DRAIN))
+    lines = stream_lines(store.spark, landing)
+    wait_for(start_stream(lines, store, QUARANTINE.name, validate, options=DRAIN))
 
 
 def start_feed_ingest(

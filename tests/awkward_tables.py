@@ -178,7 +178,7 @@ RDF = """<?xml version="1.0"?><rdf:RDF xmlns:rdf="urn:rdf"><channel><title>feed<
       <dcterms:issued>2025-03-07</dcterms:issued></item>
     <item><title>Only updated</title><dc:date>2025-03-01T00:00:00Z</dc:date></item></rdf:RDF>"""
 
-ROUGH_BODIES = [RDF, RDF[:-30], rss(item("From the future", date=DATES[10]), item("Undated", date=None)), None]
+ROUGH_BODIES = [RDF, RDF[:-30], rss(item("Future", date=DATES[10]), item("Undated", date=None)), None]
 
 LINES = [
     *(line(title=title) for title in TITLES),

@@ -123,7 +123,8 @@ def test_an_endless_download_fails_at_the_deadline(monkeypatch):
         def read1(self, size):
             return b" "
 
-    monkeypatch.setattr("urllib.request.urlopen", lambda request, timeout: addinfourl(Endless(), Message(), ""))
+    response = addinfourl(Endless(), Message(), "https://a.example/feed")
+    monkeypatch.setattr("urllib.request.urlopen", lambda request, timeout: response)
     with pytest.raises(TimeoutError):
         download("https://a.example/feed", deadline_seconds=0.05)
 

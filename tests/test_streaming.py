@@ -111,7 +111,8 @@ def test_lateness_is_judged_by_the_hours_end_and_two_batches_back(polled, replay
 
 def test_the_audit_agrees_with_a_running_count_whose_polls_arrive_one_by_one(spark, polled, store, landing):
     Path(landing).mkdir()
-    query = live.on_lines(late_rows.start_audited_window_counts)(PollSource(spark, landing).stream(), store, WATCH)
+    start = live.on_lines(late_rows.start_audited_window_counts)
+    query = start(PollSource(spark, landing).stream(), store, WATCH)
     try:
         for poll in range(len(POLLS)):
             with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
@@ -147,7 +148,10 @@ def test_only_the_open_hour_is_kept_as_state(polled, replay, store, count, targe
         (live.start_word_counts, [LIVE_TABLES.by_word]),
         (rankings.start_keyword_history, [rankings.KEYWORD_HISTORY]),
         (rankings.start_keyword_estimates, [rankings.KEYWORD_ESTIMATES]),
-        (late_rows.start_audited_window_counts, [LIVE_TABLES.by_window, late_rows.LATE_ROWS, late_rows.ARRIVALS]),
+        (
+            late_rows.start_audited_window_counts,
+            [LIVE_TABLES.by_window, late_rows.LATE_ROWS, late_rows.ARRIVALS],
+        ),
         (loaders.start_new_articles, [loaders.NEW_ARTICLES]),
         (loaders.start_landing_copy, [loaders.LANDED_HEADLINES]),
     ],
@@ -314,7 +318,8 @@ def test_live_page_summaries(spark, data_dir):
         if words != before and (text := next(texts, None)) is not None:
             summary = ("primary", " ".join(text.split()[:80]) + "..." * (len(text.split()) > 80))
         elif words != before:
-            summary = ("fallback", f"Top themes: {', '.join(words[:10])}. Set an API key for a full AI summary.")
+            shown = ", ".join(words[:10])
+            summary = ("fallback", f"Top themes: {shown}. Set an API key for a full AI summary.")
         expected.append((last_poll, words, words != before, *summary))
         before = words
 

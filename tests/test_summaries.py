@@ -176,12 +176,13 @@ def test_live_summaries_are_written_by_the_configured_model(spark, recorded_dir,
 
     # Classes of the library travel to the tasks by value, and take this stand-in transport along.
     monkeypatch.setattr(ChatEndpoint, "__call__", post)
-    house = {"name": "house", "url": "https://chat.example", "model": "small", "text_path": "$.output[0].text"}
-    with settings(spark, {PROVIDERS_SETTING: json.dumps([{**house, "tasks": 3}])}):
+    house = {"name": "house", "url": "https://chat.example", "model": "small", "tasks": 3}
+    with settings(spark, {PROVIDERS_SETTING: json.dumps([{**house, "text_path": "$.output[0].text"}])}):
         assert configured_providers(spark)[0].tasks == 3
         written = summaries.write_live_summaries(spark, recorded_dir)
-    lists = {row.request_id: list(filter(None, row.keywords or [])) for row in table(recorded_dir, "keyword_lists")}
-    expected = [(number, "house", f"small reports on {words[0]}.") for number, words in lists.items() if words]
+    requests = table(recorded_dir, "keyword_lists")
+    lists = {row.request_id: list(filter(None, row.keywords or [])) for row in requests}
+    expected = [(n, "house", f"small reports on {words[0]}.") for n, words in lists.items() if words]
     assert_rows(written.where("origin != 'fallback'"), expected)
 
 
