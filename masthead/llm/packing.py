@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from masthead.llm.arrays import ranges, to_blobs
-from masthead.llm.frames import bucket, stage, texts
+from masthead.llm.frames import bucket, lookup_table, stage, texts
 from masthead.llm.packing_plan import Pattern, plan_sequences
 from masthead.llm.tokenizer import ID_TYPE, TextEncoder
 from masthead.llm.words import blocks
@@ -64,23 +64,16 @@ def cut_documents(docs: DataFrame, encoder: TextEncoder, window: int = WINDOW) -
 def pack_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = 3) -> DataFrame:
     """Set ``sequence_id`` (dense from 0) and ``offset`` (gapless from 0) for every row.
 
-    Each row needs a ``length`` from 1 to ``window``. All columns are carried along and break ties, so
-    the result does not depend on how the rows are partitioned. Only the histogram of sizes goes to the
-    driver, and only the plan made from it is broadcast; the window bounds both.
+    Each row needs a ``length`` from 1 to ``window``. A hash of the row breaks ties, so the result does not
+    depend on how the rows are partitioned. Places are worked out from lengths alone and then joined to the
+    rows. The driver sees only the histogram of sizes and the plan made from it; the window bounds both.
     """
-    carried = pieces.drop("sequence_id", "offset")
-    sized = stage(carried.select(F.struct("*").alias("piece"), _size(F.col("length"), window).alias("size")))
-    histogram = dict(sized.groupBy("size").count().collect())
-    if None in histogram:
-        raise ValueError(f"every piece needs a length from 1 to {window}")
-    seats = pieces.sparkSession.createDataFrame(_seats(plan_sequences(histogram, window, depth)))
-    lanes = max(_MIN_LANES, max(histogram.values(), default=0) // _LANE_PIECES)
-
-    seated = _rank_within_size(sized, lanes).join(F.broadcast(seats), "size")
-    seated = seated.where("rank >= first_rank AND rank < stop_rank")
-    placed = seated.withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))
-    so_far = F.sum("piece.length").over(Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank"))
-    return placed.select("piece.*", "sequence_id", (so_far - F.col("piece.length")).alias("offset"))
+    wrapped = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
+    staged = stage(wrapped.withColumn("row", F.monotonically_increasing_id()))
+    size = _size(F.col("piece.length"), window).alias("size")
+    sized = stage(staged.select("row", "piece.length", size, F.xxhash64("piece").alias("hash")))
+    places = lookup_table(_place(sized, window, depth))
+    return staged.join(places, "row").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
@@ -109,6 +102,20 @@ def _size(length: Column, window: int) -> Column:
     return F.when(length.between(1, window), F.least(length + F.pmod(-length, step), F.lit(window)))
 
 
+def _place(sized: DataFrame, window: int, depth: int) -> DataFrame:
+    histogram = dict(sized.groupBy("size").count().collect())
+    if None in histogram:
+        raise ValueError(f"every piece needs a length from 1 to {window}")
+    seats = sized.sparkSession.createDataFrame(_seats(plan_sequences(histogram, window, depth)))
+    lanes = max(_MIN_LANES, max(histogram.values(), default=0) // _LANE_PIECES)
+
+    seated = _rank_within_size(sized, lanes).join(F.broadcast(seats), "size")
+    seated = seated.where("rank >= first_rank AND rank < stop_rank")
+    placed = seated.withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))
+    so_far = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank"))
+    return placed.select("row", "sequence_id", (so_far - F.col("length")).alias("offset"))
+
+
 def _seats(plan: Mapping[Pattern, int]) -> pa.Table:
     """For each pattern and size: which pieces of that size, by rank, go to which run of sequences."""
     rows, seated, first_sequence = [], Counter(), 0
@@ -121,8 +128,8 @@ def _seats(plan: Mapping[Pattern, int]) -> pa.Table:
 
 
 def _rank_within_size(sized: DataFrame, lanes: int) -> DataFrame:
-    laned = sized.withColumn("lane", bucket("piece", lanes))
+    laned = sized.withColumn("lane", bucket("hash", lanes))
     before = F.sum("count").over(Window.partitionBy("size").orderBy("lane")) - F.col("count")
     firsts = laned.groupBy("size", "lane").count().select("size", "lane", before.alias("first"))
-    within = F.row_number().over(Window.partitionBy("size", "lane").orderBy("piece")) - 1
+    within = F.row_number().over(Window.partitionBy("size", "lane").orderBy("hash", "row")) - 1
     return laned.join(firsts, ["size", "lane"]).withColumn("rank", F.col("first") + within)
