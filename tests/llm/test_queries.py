@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from masthead.llm import queries, queries_sql
+from masthead.llm.__main__ import main
 from masthead.llm.secret_scan import GENERIC_RULES
 from masthead.llm.tokenizer import ID_TYPE
 from tests.llm import brute_force
@@ -83,8 +84,9 @@ def test_quality_verdicts_agree_with_the_labels(spark, recorded_dir):
 @pytest.mark.parametrize(
     ("name", "source"), [("unigram_token_counts", "documents"), ("url_verdicts", "pages")]
 )
-def test_one_row_for_each_row(spark, recorded_dir, name, source):
-    assert len(getattr(queries, name)(spark, recorded_dir).collect()) == len(table(recorded_dir, source))
+def test_the_command_line_writes_one_row_for_each_row(spark, recorded_dir, tmp_path, name, source):
+    main([name, recorded_dir, str(tmp_path / "result.parquet")], spark)
+    assert len(table(tmp_path, "result")) == len(table(recorded_dir, source))
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, token_ids):
