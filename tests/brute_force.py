@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import html
 import re
 from collections import Counter
+from contextlib import suppress
 from datetime import UTC, datetime, timedelta
 from email.utils import parsedate_to_datetime
 from functools import cache
 from types import SimpleNamespace
 from xml.dom import expatbuilder, minidom
-from xml.parsers.expat import ExpatError
+from xml.parsers.expat import ExpatError, ParserCreate
 
 import numpy as np
 
@@ -52,6 +54,41 @@ def feed_entries(body):
     return None
 
 
+def lenient_entries(body):
+    """The complete fields of each entry that has begun, after repairing ampersands and HTML entities."""
+
+    def repair(match):
+        return match[0] if match[0].startswith("<") else html.escape(html.unescape(match[0]))
+
+    def start(name, attributes):
+        path.append(name)
+        texts.clear()
+        if name in ("item", "entry"):
+            entries.append({})
+        elif path[-2:] == ["entry", "link"] and attributes.get("rel", "alternate") == "alternate":
+            entries[-1].setdefault("href", attributes.get("href", "").strip())
+
+    def end(name):
+        if path[-2:] in (["item", name], ["entry", name]):
+            entries[-1].setdefault(name, "".join(texts).strip())
+        path.pop()
+
+    entries, path, texts, parser = [], [], [], ParserCreate()
+    parser.StartElementHandler, parser.EndElementHandler = start, end
+    parser.CharacterDataHandler = texts.append
+    with suppress(ExpatError):
+        parser.Parse(re.sub(r"(?s)<!\[CDATA\[.*?\]\]>|&(?:#?\w+;)?", repair, body or ""), True)
+    return entries
+
+
+def loose_time(text):
+    for parse in (datetime.fromisoformat, parsedate_to_datetime):
+        with suppress(ValueError):
+            parsed = parse(re.sub(r"(?<=[a-z] )(?=[0-8]\d \d\d:)", "20", text or ""))
+            return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+    return None
+
+
 def publish_time(text):
     try:
         if re.match(r"\d{4}-\d\d-\d\dT", text or ""):

@@ -79,6 +79,17 @@ def test_lenient_ingest_loses_no_strict_headline(spark, data_dir):
     assert landed > wanted if strict else not landed
 
 
+def test_lenient_ingest_finds_what_a_forgiving_parser_finds(spark, recorded_dir):
+    expected = []
+    for doc in (doc for name in CAPTURES for doc in table(recorded_dir, name)):
+        for entry in brute_force.lenient_entries(doc.body)[:20]:
+            published = entry.get("pubDate") or entry.get("published") or entry.get("dcterms:issued")
+            ts = (brute_force.loose_time(published) or doc.fetched_at).replace(microsecond=0)
+            url = entry.get("href") or entry.get("link", "")
+            expected += [(doc.poll_id, doc.source, entry["title"], url, ts)] if entry.get("title") else []
+    assert_rows(feeds.lenient_ingest(spark, recorded_dir), expected)
+
+
 def test_clamped_live_counts(spark, data_dir):
     clamped = [
         SimpleNamespace(poll_id=doc.poll_id, ts=min(row.ts, doc.fetched_at.replace(microsecond=0)))
