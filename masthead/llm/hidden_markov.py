@@ -1,7 +1,7 @@
 """A hidden Markov model over sequences of symbols, trained by Baum-Welch (Rabiner, 1989).
 
 In each iteration every task runs the forward-backward recursions on its own sequences, Spark sums the
-expected counts, and the driver normalises them. What travels is the size of the model, whatever the
+expected counts, and the Spark driver normalises them. What travels is the size of the model, whatever the
 size of the corpus.
 """
 

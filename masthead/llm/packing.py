@@ -66,7 +66,7 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = 3) -> Data
 
     Each row needs a ``length`` from 1 to ``window``. A hash of the row breaks ties, so the result does not
     depend on how the rows are partitioned. Places are worked out from lengths alone and then joined to the
-    rows. The driver sees only the histogram of sizes and the plan made from it; the window bounds both.
+    rows. The Spark driver sees only the histogram of sizes and its plan; the window bounds both.
     """
     wrapped = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
     staged = stage(wrapped.withColumn("row", F.monotonically_increasing_id()))

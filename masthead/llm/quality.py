@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from masthead.llm.frames import bucket, lookup_table, stage, texts, without
 from masthead.llm.kneser_ney import perplexities, train_kneser_ney
 
+# A limit that rested on fewer documents than this might reject a whole corpus.
+MIN_DOCUMENTS_FOR_A_LIMIT = 10
+
 
 @dataclass(frozen=True)
 class QualityRule:
@@ -36,8 +39,8 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = Qu
     """``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``max_perplexity`` and ``keep`` for every row.
 
     ``trusted`` lists the ``doc_id`` of documents known to be good. A document is kept if it has words and
-    its perplexity is at or below the limit. Without trusted documents to set it, there is no limit. A null
-    ``lang`` gets the limit of all languages, and repeated rows are judged alike.
+    its perplexity is at or below the limit. With too few trusted documents to set it, there is no limit. A
+    null or missing ``lang`` gets the limit of all languages, and repeated rows are judged alike.
     """
     known = stage(docs.select("doc_id").join(trusted.select("doc_id"), "doc_id", "left_semi").distinct())
     half = known.where(bucket("doc_id", 2) == 0)
@@ -50,8 +53,8 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = Qu
     limit = (rule.margin * F.pow(F.lit(10), quantile)).alias("limit")
     unseen = scored.join(known, "doc_id", "left_semi").join(training, "doc_id", "left_anti")
     figures = limit, F.count("*").alias("count"), F.grouping("lang").alias("all")
-    limits = stage(unseen.rollup("lang").agg(*figures))
-    [overall] = limits.where("all = 1").agg(F.max("limit")).first()
+    limits = stage(unseen.where("n_tokens > 1").rollup("lang").agg(*figures))
+    [overall] = limits.where(f"all = 1 AND count >= {MIN_DOCUMENTS_FOR_A_LIMIT}").agg(F.max("limit")).first()
     by_language = limits.where(F.isnotnull("lang") & (F.col("count") >= rule.min_calibration_documents))
 
     judged = scored.join(lookup_table(by_language.select("lang", "limit")), "lang", "left")

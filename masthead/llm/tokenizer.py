@@ -26,7 +26,7 @@ _PROBE_WORDS = ("It", "'s", "12", "3,", "...", "Été", "́a", "中文", "end.")
 class TextEncoder:
     """Encodes each text without special tokens and closes it with ``end_id``.
 
-    The file is read on the driver and broadcast, so executors need no copy of it.
+    The file is read on the Spark driver and broadcast, so executors need no copy of it.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int):

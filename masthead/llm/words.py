@@ -17,7 +17,7 @@ from masthead.llm.arrays import append_to_rows, from_blobs, runs, to_blobs
 # What a task works on at once. Its arrays take some tens of times this much memory.
 BLOCK_BYTES = 4 << 20
 
-# Longer words are never gathered on the driver, which bounds a vocabulary in bytes too.
+# Longer words are never gathered on the Spark driver, which bounds a vocabulary in bytes too.
 MAX_LISTED_WORD_BYTES = 64
 
 WHITE_SPACE = b" \t\n\v\f\r"

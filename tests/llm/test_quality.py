@@ -63,11 +63,12 @@ def test_unseen_prose_is_kept_and_junk_is_not(spark):
     assert limits["xx", 121] > limits["xx", 151] != limits["yy", 151]
 
 
-def test_without_trusted_text_only_empty_documents_go(spark, never_broadcast):
-    docs = documents(spark, [(1, junk(1)), (1, junk(1)), (2, None), (None, "no id")])
-    kept = drop_low_quality(docs, documents(spark, []))
+@pytest.mark.parametrize("trusted", [[], [(n, prose(0)) for n in range(3, 9)]])
+def test_with_no_or_hardly_any_trusted_text_only_empty_documents_go(spark, never_broadcast, trusted):
+    docs = documents(spark, [(1, junk(1)), (1, junk(1)), (2, None), (None, "no id"), *trusted])
+    kept = drop_low_quality(docs, documents(spark, trusted))
     assert kept.dtypes == docs.dtypes
-    assert_rows(kept.select("doc_id"), [(1,), (1,)])
+    assert_rows(kept.select("doc_id"), [(1,), (1,), *(row[:1] for row in trusted)])
 
 
 def test_no_documents(spark):

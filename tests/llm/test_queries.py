@@ -17,8 +17,8 @@ from masthead.llm.__main__ import main
 from masthead.llm.secret_scan import GENERIC_RULES
 from masthead.llm.tokenizer import ID_TYPE
 from tests.llm import brute_force
-from tests.llm.corpus import documents, edited, prose
-from tests.support import assert_rows, grouped, records, table
+from tests.llm.corpus import documents, edited, messy_documents, prose
+from tests.support import assert_rows, files_below, grouped, records, table
 
 
 def checksum(ids):
@@ -107,7 +107,22 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, token_ids):
     items = spark.createDataFrame([(1, prose("item", 20))], "item_id long, text string")
     items.write.parquet(str(tmp_path / "benchmark.parquet"))
 
-    pieces = records(corpus_pipeline.run(spark, str(tmp_path)))
+    pieces = records(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages")))
     expected = clean | {1_005: f"{prose('leak', 200)} [REDACTED]"}
     found = sorted((piece.doc_id, np.frombuffer(piece.ids, ID_TYPE).tolist()) for piece in pieces)
     assert found == [(doc_id, token_ids(text)) for doc_id, text in expected.items()]
+
+    written = files_below(tmp_path)
+    assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages")).count() == len(pieces)
+    assert files_below(tmp_path) == written
+
+
+@pytest.mark.parametrize(("name", "apply"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_and_no_rows(spark, recorded_dir, tmp_path, name, apply):
+    docs, rows = messy_documents(spark, [])
+    apply(spark, docs, recorded_dir).write.parquet(str(tmp_path / name))
+    result = spark.read.parquet(str(tmp_path / name))
+    dropped = {"quality_classifier": {-7, 900, 901}, "jaccard_join": {903}}.get(name, set())
+    assert {row.doc_id for row in result.collect()} == {doc_id for doc_id, _ in rows} - dropped
+    assert name == "packing" or result.dtypes == docs.dtypes
+    assert apply(spark, documents(spark, []), recorded_dir).isEmpty()
