@@ -15,6 +15,7 @@ from masthead.llm.quality import drop_low_quality
 from masthead.llm.secret_scan import redact_secrets
 from masthead.llm.tables import read_corpus_table, read_trusted, word_encoder
 from masthead.runtime import work_folder
+from masthead.sources.files import Folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,12 +52,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read again."""
-    folder = work_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written below ``output`` and read again.
+
+    A stage's folder appears whole or not at all, and one that is there is not computed again, so a call
+    with the same ``output`` resumes. By default it is a new folder in ``spark.checkpoint.dir``.
+    """
+    folder = Folder(spark, output or work_folder(spark, "corpus"))
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        result = apply(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        if not folder.exists(name):
+            with folder.staging() as staged:
+                apply(spark, docs, sf_dir).write.parquet(folder.path_of(staged))
+                folder.commit(staged, name)
+        docs = spark.read.parquet(folder.path_of(name))
     return docs
