@@ -4,7 +4,8 @@ A table is a folder with one subfolder per load, named ``version=<number>.<kind>
 rename both publishes a load's rows and records that it was applied, so a stop leaves the table as
 it was and a repeated load is recognised. A ``full`` version holds the whole table; ``part``
 versions hold what has come since. Versions stand on numbered shelves, so that a writer can find the
-newest without listing them all. Each table takes one writer at a time.
+newest without listing them all. In an appended table, the last version of a shelf is a ``bundle`` that
+stands for all its parts. Each table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
-from itertools import islice
+from itertools import islice, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,7 +113,7 @@ class Store:
 
     def has_load(self, table: Table, load_id: str) -> bool:
         """Whether the load has been applied to the table."""
-        candidates = islice(self._newest_first(table), 1 if load_id.startswith(_BATCH_PREFIX) else None)
+        candidates = islice(self._loads(table), 1 if load_id.startswith(_BATCH_PREFIX) else None)
         return any(version.load_id == load_id for version in candidates)
 
     def add(self, table: Table, rows: DataFrame, load_id: str | None = None, note: str = "") -> bool:
@@ -130,6 +131,8 @@ class Store:
                 kind = "full"
             elif self._rewrite_is_due(current):
                 kind, rows = "full", table.merge(self._scan(table, current).unionByName(table.conform(rows)))
+        else:
+            self._bundle_full_shelf(table)
         self._commit(table, kind, load_id, rows, note)
         return True
 
@@ -152,11 +155,11 @@ class Store:
 
     def read_last_load(self, table: Table) -> DataFrame:
         """The rows that the newest load appended."""
-        return self._scan(table, list(islice(self._newest_first(table), 1)))
+        return self._scan(table, list(islice(self._loads(table), 1)))
 
     def last_note(self, table: Table) -> str:
         """The note of the newest load; empty if it has none."""
-        newest = next(self._newest_first(table), None)
+        newest = next(self._loads(table), None)
         name = newest and f"{newest.name}/{_NOTE}"
         return self.folder.read_text(name) if name and self.folder.exists(name) else ""
 
@@ -177,20 +180,36 @@ class Store:
                 del self._superseded_at[version]
 
     def _newest_first(self, table: Table) -> Iterator[_Version]:
-        pattern = re.compile(r"version=(\d+)\.(full|part)\.(.+)")
+        pattern = re.compile(r"version=(\d+)\.(full|part|bundle)\.(.+)")
         for shelf in reversed(self.folder.names(table.name)):
             found = filter(None, map(pattern.fullmatch, self.folder.names(f"{table.name}/{shelf}")))
             yield from sorted((_Version(table.name, int(m[1]), m[2], m[3]) for m in found), reverse=True)
 
+    def _loads(self, table: Table) -> Iterator[_Version]:
+        return (version for version in self._newest_first(table) if version.kind != "bundle")
+
     def _current(self, table: Table) -> list[_Version]:
-        """The newest full version and the parts that follow it."""
+        """The newest full version and the parts, or their bundles, that follow it."""
         versions = []
         for version in self._newest_first(table):
-            versions.append(version)
+            if not versions or (versions[-1].kind, versions[-1].shelf) != ("bundle", version.shelf):
+                versions.append(version)
             if version.kind == "full":
                 break
         return versions[::-1]
 
+    def _bundle_full_shelf(self, table: Table) -> None:
+        """Gather a shelf's many small files in its last place, so that each row is copied once at most."""
+        versions = self._newest_first(table)
+        newest = next(versions, None)
+        if not newest or (newest.number + 2) % SHELF_VERSIONS:
+            return
+        parts = [newest, *takewhile(lambda version: version.shelf == newest.shelf, versions)]
+        if all(version.kind == "part" for version in parts):
+            rows = self._scan(table, parts).hint("rebalance", *table.partition_by)
+            self._commit(table, "bundle", None, rows, "")
+            self._superseded_at.update(dict.fromkeys(parts, time.monotonic()))
+
     def _rewrite_is_due(self, current: list[_Version]) -> bool:
         whole, *parts = (self.folder.size(version.name) for version in current)
         return len(parts) >= MAX_PARTS or sum(parts) >= REWRITE_RATIO * whole

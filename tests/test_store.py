@@ -84,17 +84,19 @@ def test_pruning_waits_for_readers_and_spares_the_versions_of_other_runs(spark,
     assert store.read(LOG).count() == 3
 
 
-def test_a_micro_batch_lists_only_the_newest_shelf(spark, store, monkeypatch, listed):
-    monkeypatch.setattr("masthead.sources.store.SHELF_VERSIONS", 3)
+def test_full_shelves_are_bundled_and_a_micro_batch_lists_only_the_newest(spark, store, monkeypatch, listed):
+    monkeypatch.setattr("masthead.sources.store.SHELF_VERSIONS", 4)
     store.add(LOG, ones(spark, 1), "named")
-    for batch_id in range(6):
+    for batch_id in range(5):
         store.add(LOG, ones(spark, 1), batch_load(batch_id))
     listed.clear()
-    assert store.add(LOG, ones(spark, 1), batch_load(6))
-    assert not store.add(LOG, ones(spark, 1), batch_load(6))
+    assert store.add(LOG, ones(spark, 1), batch_load(5))
+    assert not store.add(LOG, ones(spark, 1), batch_load(5))
     assert {Path(path).name for path in listed} == {"event_log", "shelf=000002"}
     assert store.has_load(LOG, "named")
-    assert store.read(LOG).count() == 8
+    for _ in range(2):
+        assert (store.read(LOG).count(), len(store.read(LOG).inputFiles())) == (7, 4)
+        store.prune(LOG, grace=timedelta(0))
 
 
 def test_a_load_id_cannot_leave_its_folder(spark, store):
