@@ -64,7 +64,8 @@ def jaccard_join(
     join = _Join(shingle_words, Fraction(threshold).limit_denominator(1_000_000), block_entries)
     sets = join.describe_sets(texts(docs))
     equal_sets = sets.where("size > 0").groupBy("fingerprint", "size")
-    classes = stage(equal_sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
+    members = F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.sum("rows").alias("rows")
+    classes = stage(equal_sets.agg(*members))
 
     rows = join.matrix_rows(texts(docs), join.hopeful_classes(texts(docs), classes))
     if count_links:
@@ -106,11 +107,12 @@ class _Join:
     block_entries: int
 
     def describe_sets(self, documents: DataFrame) -> DataFrame:
-        """``doc_id``, ``size`` and ``fingerprint`` of each document's set."""
+        """``doc_id``, ``size`` and ``fingerprint`` of each document's set, and how many ``rows`` it has."""
         describe = partial(_describe, width=self.width)
         described = documents.mapInArrow(describe, "doc_id long, size long, fingerprint binary")
-        largest = described.groupBy("doc_id").agg(F.max(F.struct("size", "fingerprint")).alias("set"))
-        return stage(largest.select("doc_id", "set.*"))
+        largest = F.max(F.struct("size", "fingerprint")).alias("set")
+        by_id = described.groupBy("doc_id").agg(largest, F.count("*").alias("rows"))
+        return stage(by_id.select("doc_id", "set.*", "rows"))
 
     def hopeful_classes(self, documents: DataFrame, classes: DataFrame) -> DataFrame:
         """The classes that are not proven to have too many unshared shingles for any link.
@@ -123,7 +125,8 @@ class _Join:
         columns = documents.mapInArrow(entries, "shingle long, node long").groupBy("shingle")
         unshared = columns.agg(F.min("node").alias("node"), F.count("*").alias("sets")).where("sets = 1")
         counted = classes.join(unshared.groupBy("node").count(), "node", "left")
-        return counted.where(F.col("size") - F.zeroifnull("count") >= self._least_overlap()).drop("count")
+        enough_left = F.col("size") - F.zeroifnull("count") >= self._least_overlap()
+        return counted.where(enough_left | (F.col("rows") > 1)).drop("count", "rows")
 
     def matrix_rows(self, documents: DataFrame, classes: DataFrame) -> DataFrame:
         """For each class that shares enough shingles: those ``columns``, rarest first, and an ``anchor``.

@@ -67,7 +67,7 @@ def test_the_threshold_itself_links(spark, never_broadcast):
 
 def test_the_smallest_id_of_each_group_stays(spark):
     text = prose(1, 200)
-    rows = [(5, text), (3, edited(text, 1, 1)), (9, text), (9, "a second text"), (6, None), (None, "no id")]
+    rows = [(5, text), (3, edited(text, 1, 1)), (3, counting(0, 100)), (9, text), (6, None), (None, "no id")]
     rows += 2 * [(7, None), (8, prose(2))]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
