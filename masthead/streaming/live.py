@@ -70,22 +70,18 @@ def run_live_counts(
     Progress and state are kept in the store, so a later call resumes. Unless ``snapshot_every`` is
     None, a snapshot is published that often and once more at the end. The counts advance
     independently, so a snapshot taken under way may show them at different batches. A ``page`` is
-    published with every snapshot, and after every batch of keywords.
+    published with every snapshot, and after every batch of keywords. One that fails under way is skipped.
     """
     publish = page.refresh if page else lambda: write_snapshot(store, read_live_leaders(store))
     published_at = time.monotonic()
 
     def publish_if_due() -> None:
         nonlocal published_at
-        if snapshot_every is None or time.monotonic() - published_at < snapshot_every.total_seconds():
-            return
-        try:
-            publish()
-        except Exception:
-            log.exception("Snapshot skipped; the counts carry on")
-        published_at = time.monotonic()
-
-    words = partial(start_word_counts, rule=rule, after_batch=page and page.after_batch)
+        if snapshot_every is not None and time.monotonic() - published_at >= snapshot_every.total_seconds():
+            _attempt(publish)
+            published_at = time.monotonic()
+
+    words = partial(start_word_counts, rule=rule, after_batch=page and partial(_attempt, page.after_batch))
     hours = on_lines(start_audited_window_counts) if keep_late_rows else on_lines(start_window_counts, "ts")
     starts = {
         LIVE_TABLES.by_word.name: on_lines(words, "title"),
@@ -104,3 +100,10 @@ def on_lines(start: Start, field: str | None = None) -> Start:
         return start(parse_field(lines, field) if field else parse_headlines(lines), store, options=options)
 
     return parse_and_start
+
+
+def _attempt(publish: Callable[..., None], *arguments: int) -> None:
+    try:
+        publish(*arguments)
+    except Exception:
+        log.exception("Snapshot skipped; the counts carry on")
