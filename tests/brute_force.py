@@ -94,7 +94,7 @@ def publish_time(text):
         if re.match(r"\d{4}-\d\d-\d\dT", text or ""):
             parsed = datetime.fromisoformat(text)
             return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
-        if re.search(r" \d{4} \d\d:", text or ""):
+        if re.search(r" [A-Za-z]{3} \d{4} \d\d:", text or ""):
             parsed = parsedate_to_datetime(text)
             return parsed if parsed.tzinfo else None
     except ValueError:
