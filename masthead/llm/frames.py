@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from masthead.llm.words import BLOCK_BYTES
 from masthead.runtime import materialize, settings, unless_set
 
 BROADCAST_BYTES = 32 << 20
@@ -12,9 +13,18 @@ BROADCAST_BYTES = 32 << 20
 _FIELD_BYTES = 16
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Spark ends a batch after the row that passes this size, so there is some room left in a block for that row.
+_ONE_BLOCK_PER_BATCH = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES * 31 // 32)}
+
 
 def texts(docs: DataFrame, *others: str | Column) -> DataFrame:
-    """``doc_id`` and ``text`` of every document, neither of them null, and any other columns asked for."""
+    """``doc_id`` and ``text`` of every document, neither of them null, and any other columns asked for.
+
+    Unless the session has a size of its own for Arrow batches, tasks are from now on sent one block of
+    texts at a time. Spark's default of 64 MB would be held several times over by each task.
+    """
+    for key, value in unless_set(docs.sparkSession, _ONE_BLOCK_PER_BATCH).items():
+        docs.sparkSession.conf.set(key, value)
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     return docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), text, *others)
 

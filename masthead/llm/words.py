@@ -65,6 +65,8 @@ def blocks(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in blocks that hold up to ``size`` bytes of ``column``, or one longer value."""
+    # A worker outlives its tasks, and would keep the Arrow memory of earlier ones beside what this one needs.
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         for rows in runs(pc.binary_length(batch[column]).to_numpy(), size):
             yield batch[rows]
