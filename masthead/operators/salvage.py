@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from masthead.functions.evaluation import let, once
 from masthead.functions.feed_xml import is_feed, read_feed
-from masthead.functions.xml_entities import CDATA, COMMENT
+from masthead.functions.xml_entities import CDATA, COMMENT, expand_entities
 
 _ENTRY_TAG = r"(?:item|entry)(?=[\s/>])"
 
@@ -48,7 +48,7 @@ def salvage_entries(feed_docs: DataFrame) -> DataFrame:
     fragments = feed_docs.where(F.col("body").isNotNull() & failed).select(
         *carried,
         F.col("body").rlike(_RDF_DOCUMENT).alias("rdf"),
-        F.posexplode(_matches(F.col("body"), _FRAGMENT)).alias("pos", "fragment"),
+        F.posexplode(_fragments(F.col("body"))).alias("pos", "fragment"),
     )
     fragment = F.col("fragment")
     parsed = fragments.withColumn("entry", once(_read_fragment(fragment, F.col("rdf"))))
@@ -61,11 +61,15 @@ def salvage_feed(body: Column) -> Column:
     """What :func:`read_feed` would give if ``body`` were whole. An unreadable entry keeps its place."""
 
     def entries(rdf: Column) -> Column:
-        return F.transform(_matches(body, _FRAGMENT), lambda fragment: _read_fragment(fragment, rdf))
+        return F.transform(_fragments(body), lambda fragment: _read_fragment(fragment, rdf))
 
     return let(body.rlike(_RDF_DOCUMENT), entries)
 
 
+def _fragments(body: Column) -> Column:
+    return _matches(expand_entities(body, body), _FRAGMENT)
+
+
 def _matches(text: Column, pattern: str) -> Column:
     return F.array_remove(F.regexp_extract_all(text, F.lit(pattern), 1), "")
 
