@@ -32,10 +32,7 @@ _EMISSION_PRIOR = 1000.0
 
 
 class HiddenMarkovModel(NamedTuple):
-    """Probabilities, or expected counts, with one distribution in each row.
-
-    ``start`` has two rows: for the first state of a sequence, and for that of a later segment in training.
-    """
+    """Probabilities, or expected counts: of the first state, and in each row of what one state does."""
 
     start: np.ndarray
     transition: np.ndarray
@@ -45,7 +42,7 @@ class HiddenMarkovModel(NamedTuple):
     def initial(cls, frequencies: np.ndarray, states: int, seed: int = 0) -> HiddenMarkovModel:
         """States that tend to last and emit random variations of the symbols' overall ``frequencies``."""
         noise = np.random.default_rng(seed).exponential(size=(states, len(frequencies)))
-        return _normalised(np.ones((2, states)), 9 * states * np.eye(states) + 1, frequencies * noise)
+        return _normalised(np.ones(states), 9 * states * np.eye(states) + 1, frequencies * noise)
 
     def block_bytes(self) -> int:
         """How many bytes of sequences to work on at once."""
@@ -54,37 +51,38 @@ class HiddenMarkovModel(NamedTuple):
     def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The exact likelihood of each sequence, by the scaled forward recursion. None may be empty."""
         lattice = _Lattice(symbols, offsets[:-1], np.diff(offsets))
-        _, scales = lattice.forward(self, self.start[:1].T)
+        _, scales = lattice.forward(self, np.tile(self.start[:, None], len(offsets) - 1))
         return np.bincount(lattice.sequences, np.log10(scales, dtype=np.float64))
 
     def expected_counts(
         self, symbols: np.ndarray, offsets: np.ndarray, segment_length: int
     ) -> HiddenMarkovModel:
-        """How often each start, transition and emission is expected to have been used for these sequences."""
-        lengths = np.diff(offsets)
-        segments = -(-lengths // segment_length)
-        skipped = segment_length * ranges(0, segments)
-        starts, left = np.repeat(offsets[:-1], segments) + skipped, np.repeat(lengths, segments) - skipped
-        lattice = _Lattice(symbols, starts, np.minimum(left, segment_length))
-        later = skipped[lattice.sequences[: len(starts)]] > 0
+        """How often each start, transition and emission is expected to have been used for these sequences.
 
+        A long sequence is cut into segments that advance side by side. Each is told what comes before and
+        after it, so the counts are those of the whole sequence and ``segment_length`` affects only the cost.
+        """
+        segments = _Segments(symbols, offsets, segment_length)
         fast = HiddenMarkovModel(*(part.astype(np.float32) for part in self))
-        posteriors, flow = lattice.backward(fast, *lattice.forward(fast, fast.start[later.astype(int)].T))
-        first = posteriors[:, : len(starts)]
+        priors, ahead = segments.surroundings(fast)
+
+        lattice = _Lattice(symbols, segments.starts, segments.lengths)
+        filtered, scales = lattice.forward(fast, priors)
+        cuts = lattice.lasts[segments.continued]
+        posteriors, flow = lattice.backward(fast, filtered, scales, cuts, ahead[:, segments.continued])
         return HiddenMarkovModel(
-            np.stack([first[:, ~later].sum(axis=1), first[:, later].sum(axis=1)]),
+            posteriors[:, lattice.firsts[segments.numbers == 0]].sum(axis=1, dtype=np.float64),
             flow * self.transition,
             np.stack([np.bincount(lattice.symbols, row, self.emission.shape[1]) for row in posteriors]),
         )
 
 
 def train_hidden_markov(
-    sequences: DataFrame, frequencies: np.ndarray, states: int, iterations: int, segment_length: int = 256
+    sequences: DataFrame, frequencies: np.ndarray, states: int, iterations: int, segment_length: int = 1024
 ) -> HiddenMarkovModel:
     """Fit a model to the column ``symbols``, given each symbol's overall share in ``frequencies``.
 
-    Every symbol of every sequence counts. A long sequence is trained on as consecutive segments, so that
-    many can advance side by side; only the transitions between its segments go uncounted.
+    Every symbol and every transition of every sequence counts. ``segment_length`` affects only the cost.
     """
     model = HiddenMarkovModel.initial(frequencies, states)
     for _ in range(iterations):
@@ -100,7 +98,7 @@ def sum_expected_counts(
     """The expectation step over all partitions."""
     shared = sequences.sparkSession.sparkContext.broadcast(tuple(model))
     names = [f"state{state}" for state in range(len(model.transition))]
-    shape = (2 + len(names) + model.emission.shape[1], len(names))
+    shape = (1 + len(names) + model.emission.shape[1], len(names))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, totals = HiddenMarkovModel(*shared.value), np.zeros(shape)
@@ -116,28 +114,82 @@ def sum_expected_counts(
     shared.unpersist()
     totals = np.zeros(shape)
     totals[event.to_numpy()] = np.column_stack(columns)
-    start, transition, emission = np.split(totals, [2, 2 + len(names)])
+    [start], transition, emission = np.split(totals, [1, 1 + len(names)])
     return HiddenMarkovModel(start, transition, np.ascontiguousarray(emission.T))
 
 
 def _normalised(*parts: np.ndarray) -> HiddenMarkovModel:
-    return HiddenMarkovModel(*(part / part.sum(axis=1, keepdims=True) for part in parts))
+    return HiddenMarkovModel(*(part / part.sum(axis=-1, keepdims=True) for part in parts))
+
+
+class _Segments:
+    """Sequences cut into runs of up to ``length`` symbols, which have ``numbers`` from 0 in each sequence."""
+
+    def __init__(self, symbols: np.ndarray, offsets: np.ndarray, length: int):
+        self._symbols = symbols
+        counts = -(-np.diff(offsets) // length)
+        self.numbers = ranges(0, counts)
+        self.starts = np.repeat(offsets[:-1], counts) + length * self.numbers
+        self.lengths = np.diff(self.starts, append=offsets[-1])
+        self.continued = np.flatnonzero(self.numbers[1:])
+
+    def surroundings(self, model: HiddenMarkovModel) -> tuple[np.ndarray, np.ndarray]:
+        """Two columns of state weights for each segment.
+
+        They are the distribution of its first state given all earlier symbols and, up to a factor, the
+        probability of all later symbols given the state that follows it.
+        """
+        priors = np.tile(model.start[:, None], len(self.starts))
+        ahead = np.ones_like(priors)
+        linked = np.union1d(self.continued, self.continued + 1)
+        transfers = _Lattice(self._symbols, self.starts[linked], self.lengths[linked]).transfers(model)
+
+        def across(segments: np.ndarray, weights: np.ndarray, direction: str) -> np.ndarray:
+            matrices = transfers[..., linked.searchsorted(segments)]
+            carried = np.einsum(direction, matrices, weights[:, segments])
+            return carried / carried.sum(axis=0)
+
+        numbers = self.numbers[self.continued]
+        by_number = np.split(self.continued[np.argsort(numbers)], np.cumsum(np.bincount(numbers)))[:-1]
+        for segments in by_number:
+            priors[:, segments + 1] = across(segments, priors, "ijs,is->js")
+        for segments in reversed(by_number):
+            ahead[:, segments] = across(segments + 1, ahead, "ijs,js->is")
+        return priors, ahead
 
 
 class _Lattice:
-    """Sequences laid out by time step, longest first, so that a step is one matrix product for all."""
+    """Sequences laid out by time step, longest first, so that a step is one matrix product for all.
+
+    ``firsts`` and ``lasts`` are the places of each sequence's first and last symbol.
+    """
 
     def __init__(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
         running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        self._steps = [slice(*bounds) for bounds in pairwise(offsets_of(running).tolist())]
-        self.sequences = np.argsort(-lengths, kind="stable")[ranges(0, running)]
+        bounds, longest_first = offsets_of(running), np.argsort(-lengths, kind="stable")
+        self._steps = [slice(*step) for step in pairwise(bounds.tolist())]
+        self.sequences = longest_first[ranges(0, running)]
+        self.firsts = np.argsort(longest_first)
+        self.lasts = bounds[lengths - 1] + self.firsts
         times = np.repeat(np.arange(len(running)), running)
         self.symbols = symbols[starts[self.sequences] + times].astype(np.intp)
 
-    def forward(self, model: HiddenMarkovModel, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def transfers(self, model: HiddenMarkovModel) -> np.ndarray:
+        """Cell ``[i, j, s]`` weighs sequence ``s`` followed by state ``j``, given that it begins in ``i``."""
+        identity = np.eye(len(model.start), dtype=model.start.dtype)
+        products, onward = np.tile(identity[..., None], len(self.firsts)), model.transition.T.copy()
+        for step in self._steps:
+            running = products[..., : step.stop - step.start]
+            emitted = running * model.emission.take(self.symbols[step], axis=1)
+            emitted /= emitted.sum(axis=(0, 1))
+            np.matmul(onward, emitted, out=running)
+        return products[..., self.firsts]
+
+    def forward(self, model: HiddenMarkovModel, priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The state distribution after each symbol, and that symbol's probability given those before."""
         filtered = model.emission.take(self.symbols, axis=1)
         scales, onward = np.empty(len(self.symbols), filtered.dtype), model.transition.T.copy()
+        prior = priors[:, self.sequences[: len(self.firsts)]]
         for step in self._steps:
             now = filtered[:, step]
             now *= prior[:, : now.shape[1]]
@@ -146,16 +198,28 @@ class _Lattice:
         return filtered, scales
 
     def backward(
-        self, model: HiddenMarkovModel, filtered: np.ndarray, scales: np.ndarray
+        self,
+        model: HiddenMarkovModel,
+        filtered: np.ndarray,
+        scales: np.ndarray,
+        cuts: np.ndarray,
+        ahead: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Turn ``filtered`` into posteriors, and sum the transition posteriors short of their own factor."""
+        """Turn ``filtered`` into posteriors, and sum the transition posteriors short of their own factor.
+
+        At the places ``cuts`` a sequence goes on elsewhere, with the state weights ``ahead``.
+        """
         evidence = model.emission.take(self.symbols, axis=1)
         evidence /= scales
         flow = np.zeros(model.transition.shape)
+
+        def pass_back(places: slice | np.ndarray, later: np.ndarray) -> None:
+            flow[:] += filtered[:, places] @ later.T
+            future = model.transition @ later
+            evidence[:, places] *= future
+            filtered[:, places] *= future
+
+        pass_back(cuts, ahead / (filtered[:, cuts] * (model.transition @ ahead)).sum(axis=0))
         for step, earlier in pairwise(reversed(self._steps)):
-            before = slice(earlier.start, earlier.start + step.stop - step.start)
-            flow += filtered[:, before] @ evidence[:, step].T
-            future = model.transition @ evidence[:, step]
-            evidence[:, before] *= future
-            filtered[:, before] *= future
+            pass_back(slice(earlier.start, earlier.start + step.stop - step.start), evidence[:, step])
         return filtered, flow

@@ -22,8 +22,8 @@ from tests.llm import brute_force
 from tests.llm.corpus import documents, messy_documents, prose
 
 SEQUENCES = [[0, 1, 3], [2], [3, 3, 0, 1, 2, 2], [1, 0, 0]]
-SHAPES = (2, 3), (3, 3), (3, 4)
-MODEL = HiddenMarkovModel(*(np.random.default_rng(n).dirichlet(np.ones(m), n) for n, m in SHAPES))
+SHAPES = (None, 3), (3, 3), (3, 4)
+MODEL = HiddenMarkovModel(*(np.random.default_rng(m).dirichlet(np.ones(m), n) for n, m in SHAPES))
 
 
 def flat(sequences):
@@ -35,10 +35,10 @@ def frame(spark, sequences):
     return spark.createDataFrame(rows, "symbols binary").coalesce(3)
 
 
-def paths(sequence, start=0):
+def paths(sequence):
     """The probability of the sequence together with each path of states."""
     return {
-        states: MODEL.start[start, states[0]]
+        states: MODEL.start[states[0]]
         * math.prod(MODEL.transition[step] for step in pairwise(states))
         * math.prod(MODEL.emission[pair] for pair in zip(states, sequence))
         for states in product(range(3), repeat=len(sequence))
@@ -55,23 +55,30 @@ def test_scaling_keeps_a_long_sequence_from_underflowing():
     assert uniform.log10_likelihoods(*flat([[1] * 5_000])) == pytest.approx([5_000 * math.log10(0.25)])
 
 
-@pytest.mark.parametrize("segment_length", [2, 100])
+@pytest.mark.parametrize("segment_length", [1, 2, 4, 100])
 def test_counts_summed_over_partitions_are_the_expectations_over_all_paths(spark, segment_length):
     expected = HiddenMarkovModel(*map(np.zeros_like, MODEL))
     for sequence in SEQUENCES:
-        for at in range(0, len(sequence), segment_length):
-            segment, start = sequence[at : at + segment_length], int(at > 0)
-            weights = paths(segment, start)
-            for states, weight in weights.items():
-                share = weight / sum(weights.values())
-                expected.start[start, states[0]] += share
-                np.add.at(expected.emission, (states, segment), share)
-                for step in pairwise(states):
-                    expected.transition[step] += share
+        weights = paths(sequence)
+        for states, weight in weights.items():
+            share = weight / sum(weights.values())
+            expected.start[states[0]] += share
+            np.add.at(expected.emission, (states, sequence), share)
+            for step in pairwise(states):
+                expected.transition[step] += share
     for found, wanted in zip(sum_expected_counts(frame(spark, SEQUENCES), MODEL, segment_length), expected):
         assert found == pytest.approx(wanted, rel=1e-5)
 
 
+def test_segments_do_not_change_the_counts_even_where_states_hardly_ever_change():
+    lasting = MODEL._replace(transition=np.eye(3) * (1 - 3e-9) + 1e-9)
+    sequences = flat([[0] * 3_000 + [3] * 2_000, [1], random.Random(0).choices(range(4), k=700)])
+    whole, cut = (lasting.expected_counts(*sequences, length) for length in (10_000, 64))
+    assert cut.transition.sum() == pytest.approx(4_999 + 699, rel=1e-4)
+    for found, wanted in zip(cut, whole):
+        assert found == pytest.approx(wanted, rel=1e-3, abs=1e-6)
+
+
 def test_training_raises_the_likelihood(spark):
     rng = random.Random(0)
     sequences = [rng.choices(range(4), [[6, 3, 1, 0], [0, 1, 3, 6]][n % 2], k=400) for n in range(60)]
