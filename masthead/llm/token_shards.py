@@ -8,9 +8,9 @@ A token folder holds:
 ``NNNNN.hash``, ``NNNNN.slots``
     A part of the index: a minimal perfect hash of some document ids, and one fixed-size record per slot
     with the id's fingerprint and the place of its tokens. Fingerprints are one to one, so an id that
-    was not stored is never taken for another. There are as many parts as shards.
+    was not stored is never taken for another. A task holds a whole part, so their size is bounded.
 ``manifest.json``
-    The id type and the number of ids in each shard.
+    The id type, the number of ids in each shard and the number of parts of the index.
 
 Executors write and read the files themselves, through the file systems of PyArrow. A lost executor may
 leave a file ending in ``.unfinished``, which nothing reads.
@@ -19,6 +19,7 @@ leave a file ending in ``.unfinished``, which nothing reads.
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -39,6 +40,9 @@ from masthead.llm.tokenizer import ID_TYPE, TextEncoder
 from masthead.llm.words import BLOCK_BYTES, blocks
 from masthead.sources.files import Folder
 
+# A part of the index takes 28 bytes for each of its keys.
+KEYS_PER_PART = 1 << 20
+
 _MANIFEST = "manifest.json"
 _SLOT = np.dtype([("fingerprint", "<u8"), ("shard", "<i4"), ("offset", "<i8"), ("n_tokens", "<i8")])
 _PLACE_FIELDS = ("shard", "offset", "n_tokens")
@@ -47,11 +51,16 @@ _SPARK_HASH_SEED = 42
 
 
 def write_token_shards(
-    docs: DataFrame, path: str, encoder: TextEncoder, shards: int | None = None
+    docs: DataFrame,
+    path: str,
+    encoder: TextEncoder,
+    shards: int | None = None,
+    keys_per_part: int = KEYS_PER_PART,
 ) -> TokenShards:
     """Encode all documents into the new folder ``path``, which appears whole or not at all.
 
-    There is one shard per shuffle partition, or at most ``shards``. An empty text is stored as its end
+    There is one shard per shuffle partition, or at most ``shards``. The index has a part for each shard, or
+    as many more as keep them to about ``keys_per_part`` documents. An empty text is stored as its end
     id. Rows that share a ``doc_id`` are stored once, with the text that sorts first.
     """
     parent, _, name = path.rstrip("/").rpartition("/")
@@ -66,8 +75,14 @@ def write_token_shards(
         places = stage(_write_payload(ranged.sortWithinPartitions("doc_id", "text"), files, encoder, id_type))
         sizes = dict(places.groupBy("shard").sum("n_tokens").collect())
         shard_tokens = [sizes.get(shard, 0) for shard in range(max(sizes, default=0) + 1)]
-        _write_index(places, files, len(shard_tokens))
-        manifest = {"id_type": id_type.str, "end_id": encoder.end_id, "shard_tokens": shard_tokens}
+        parts = max(len(shard_tokens), math.ceil(places.count() / keys_per_part))
+        _write_index(places, files, parts)
+        manifest = {
+            "id_type": id_type.str,
+            "end_id": encoder.end_id,
+            "shard_tokens": shard_tokens,
+            "index_parts": parts,
+        }
         folder.write_text(f"{staged}/{_MANIFEST}", json.dumps(manifest))
         folder.commit(staged, name)
     return TokenShards(docs.sparkSession, path)
@@ -81,7 +96,8 @@ class TokenShards:
         manifest = json.loads(folder.read_text(_MANIFEST))
         self._files = _Files(folder.uri())
         self._id_type = np.dtype(manifest["id_type"])
-        self._parts = len(manifest["shard_tokens"])
+        self._parts = manifest["index_parts"]
+        self._shards = len(manifest["shard_tokens"])
         self._shard_starts = offsets_of(manifest["shard_tokens"])
         self._hashes: dict[int, PerfectHash] = {}
 
@@ -109,7 +125,7 @@ class TokenShards:
         places = wanted.groupBy(bucket("doc_id", self._parts)).applyInArrow(
             lambda key, rows: self._locate(key[0].as_py(), rows["doc_id"].to_numpy()), _PLACES
         )
-        by_shard = places.repartitionById(self._parts, "shard").sortWithinPartitions("shard", "offset")
+        by_shard = places.repartitionById(self._shards, "shard").sortWithinPartitions("shard", "offset")
         return by_shard.mapInArrow(self._fetch, "doc_id long, start long, n_tokens long, ids binary")
 
     def _locate(self, part: int, keys: np.ndarray) -> pa.Table:

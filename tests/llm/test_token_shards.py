@@ -51,6 +51,16 @@ def test_round_trip(spark, tmp_path, encoder, token_ids):
     assert_rows(shards.read(docs.select("doc_id").union(spark.range(500))), stored)
 
 
+def test_the_parts_of_the_index_stay_small_however_large_a_shard_is(spark, tmp_path, encoder, token_ids):
+    docs = documents(spark, [(n, f"word {n}") for n in range(600)])
+    shards = write_token_shards(docs, str(tmp_path / "one"), encoder, shards=1, keys_per_part=100)
+    sizes = [file.stat().st_size for file in tmp_path.glob("one/*.slots")]
+    assert len(sizes) == 6 and max(sizes) < sum(sizes) / 4
+    assert all(shards.get(n).tolist() == token_ids(f"word {n}") for n in range(600))
+    lengths = [(n, len(token_ids(f"word {n}"))) for n in range(600)]
+    assert_rows(shards.read(docs).select("doc_id", "n_tokens"), lengths)
+
+
 def test_large_ids_take_four_bytes_and_one_text_of_an_id_is_stored(spark, tmp_path, token_ids):
     encoder = TextEncoder(spark, tokenizer_file(WORD_TOKENIZER), end_id=70_000)
     shards = write_token_shards(documents(spark, [(1, "b"), (1, "a")]), str(tmp_path / "wide"), encoder)
