@@ -41,10 +41,12 @@ _NAMES = f"rss|feed|rdf:RDF|channel|item|entry|{_FIELDS}"
 _NO_TAG = rf"[^<]++|{CDATA}|{COMMENT}|<\?.*?\?>"
 _OTHER_ATTRIBUTE = r"\s(?!href|rel)(?i:href|rel)(?=\s*=)"
 _OTHER_TAG = rf"(?s)\G(?:{_NO_TAG}|</?(?:{_NAMES})(?=[\s/>]))*+</?[^\s/<>]++"
-_NEEDS_MARKS = (
-    rf"(?s)<(?!/)(?:(?:{_FIELDS})(?=[\s>])(?:[^>]*?{_OTHER_ATTRIBUTE}|[^>]*+(?<!/)>(?:{_NO_TAG})*+<[^/])"
-    rf"|(?!{_NAMES})(?i:{_NAMES})[\s/>])"
+_MISREAD_TAG = (
+    rf"(?:{_FIELDS})(?=[\s>])(?:[^>]*?{_OTHER_ATTRIBUTE}|[^>]*+(?<!/)>(?:{_NO_TAG})*+<[^/])"
+    rf"|(?!{_NAMES})(?i:{_NAMES})[\s/>]"
 )
+# Every document is searched for such a tag, so the search leaps from tag to tag and over plain fields.
+_NEEDS_MARKS = rf"(?s)\A(?:[^<]*<(?:/|(?:{_FIELDS})>[^<]*</|(?!{_MISREAD_TAG})))*+[^<]*<"
 _MARKED = rf'</?[^\s/<>]+{_MARK}(?:\s+[^\s=<>]+="[^"]*")*+[^<>]*>|{_MARK}'
 
 
@@ -94,7 +96,7 @@ def _entries(frame: Column, rdf: bool) -> Column:
     if rdf:
         rdf_items = frame["rdf:RDF"][0]["item"]
         kinds.append(F.transform(rdf_items, lambda item: _rss_entry(item, "dcterms:issued")))
-    return F.coalesce(*kinds, F.array())
+    return F.transform(F.coalesce(*kinds, F.array()), _cleaned)
 
 
 def _rss_entry(item: Column, date: str) -> Column:
@@ -111,7 +113,11 @@ def _atom_entry(entry: Column) -> Column:
 
 
 def _entry(**fields: Column) -> Column:
-    return F.struct(*(_stripped_or_null(text).alias(name) for name, text in fields.items()))
+    return F.struct(*(text.alias(name) for name, text in fields.items()))
+
+
+def _cleaned(entry: Column) -> Column:
+    return _entry(**{name: _stripped_or_null(entry[name]) for name in ("title", "link", "published")})
 
 
 def _stripped_or_null(text: Column) -> Column:
