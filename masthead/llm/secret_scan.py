@@ -7,8 +7,10 @@ document. Every input row gives one output row, so repeated rows stay repeated.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from codecs import BOM_UTF32_BE
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,15 +81,9 @@ def redact_secrets(
     If there is a ``length_column``, it gets the length of each changed text. Other texts, null among
     them, and all other columns stay as they are.
     """
-    text = F.col("document.text")
-
-    def cover(done: Column, span: Column) -> Column:
-        clear = F.substr(text, done.end + 1, span.start - done.end)
-        covered = F.when(span.start < done.end, done.text).otherwise(F.concat(done.text, clear, F.lit(mask)))
-        return F.struct(covered.alias("text"), F.greatest(done.end, span.end).alias("end"))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-    redacted = F.aggregate("spans", nothing, cover, lambda d: F.concat(d.text, F.substr(text, d.end + 1)))
+    text, spans = F.col("document.text"), F.col("spans")
+    redacted = F.when(F.size(spans) > 0, F.array_join(_cut_out(text, _gaps(text, spans)), mask))
+    redacted = redacted.otherwise(text)
     columns = {name: F.col("document")[name] for name in docs.columns} | {"text": F.col("redacted")}
     if length_column in docs.columns:
         length = F.when(F.size("spans") > 0, F.length("redacted").cast(docs.schema[length_column].dataType))
@@ -123,7 +119,7 @@ def _matches(text: Column, rule: SecretRule, place: int) -> Column:
 
     def spans(sizes: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(sizes))
-        ends = let(F.zip_with(gaps, sizes, lambda gap, size: F.length(gap) + size), _running_sums)
+        ends = _running(F.zip_with(gaps, sizes, lambda gap, size: F.length(gap) + size), add)
         values = lengths(rule.value_group)
         matches = F.arrays_zip(ends.alias("end"), sizes.alias("size"), values.alias("value"))
         kept = F.filter(matches, lambda match: match.value >= rule.min_value_length)
@@ -132,11 +128,31 @@ def _matches(text: Column, rule: SecretRule, place: int) -> Column:
     return let(lengths(0), lambda sizes: F.when(F.size(sizes) > 0, spans(sizes).cast(_SPANS)))
 
 
-def _running_sums(steps: Column) -> Column:
-    """Running sums by doubling, in ``n log n`` steps; appending to a list one by one would take ``n * n``."""
+def _gaps(text: Column, spans: Column) -> Column:
+    """``start`` and ``end`` of what lies before, between and after sorted spans, which may overlap."""
+    starts = F.array_prepend(_running(spans["end"], F.greatest), F.lit(0).cast("long"))
+    ends = F.array_append(spans["start"], F.length(text).cast("long"))
+    return F.filter(F.arrays_zip(starts.alias("start"), ends.alias("end")), lambda gap: gap.start <= gap.end)
+
+
+def _cut_out(text: Column, parts: Column) -> Column:
+    """The text of each part. It is cut from UTF-32, since each cut of UTF-8 would walk from the start."""
+
+    def cut(wide: Column, part: Column) -> Column:
+        letters = F.substr(wide, 4 * part.start + 1, 4 * (part.end - part.start))
+        return F.decode(F.concat(F.lit(BOM_UTF32_BE), letters), "UTF-32")
 
-    def add_earlier(sums: Column, level: Column) -> Column:
+    return let(F.encode(text, "UTF-32"), lambda wide: F.transform(parts, lambda part: cut(wide, part)))
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running sums or maxima of values from 0 up, by doubling; appending one by one would be quadratic."""
+
+    def with_earlier(done: Column, level: Column) -> Column:
         reach = F.pow(F.lit(2), level).cast("int")
-        return F.transform(sums, lambda value, at: value + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(done, lambda own, at: combine(own, F.coalesce(F.get(done, at - reach), F.lit(0))))
+
+    def double(first: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(first))) - 1), first, with_earlier)
 
-    return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(steps))) - 1), steps, add_earlier)
+    return let(values, double)

@@ -94,6 +94,19 @@ def test_redaction_masks_overlapping_secrets_once_and_touches_nothing_else(spark
     assert_rows(redacted.select("doc_id", "text", "n_chars"), expected)
 
 
+def test_redaction_keeps_every_character_between_secrets(spark):
+    rules = [SecretRule("outer", "<[^>]*>"), SecretRule("inner", "[0-9]+")]
+    rows = [(1, "<1 2 3>x4"), (2, "<a><b>"), (3, "\ufeffa1\ufeff\ufffe2\x00😀"), (4, "7")]
+    redacted = redact_secrets(documents(spark, rows), rules, mask="$1")
+    expected = [(1, "$1x$1"), (2, "$1$1"), (3, "\ufeffa$1\ufeff\ufffe$1\x00😀"), (4, "$1")]
+    assert_rows(redacted.select("doc_id", "text"), expected)
+
+
+def test_a_long_list_of_secrets_is_redacted_whole(spark):
+    [row] = redact_secrets(documents(spark, [(1, f"é {HEX}\n" * 100_000)]), mask="#").collect()
+    assert row.text == "é #\n" * 100_000
+
+
 def test_no_documents(spark):
     assert find_secrets(documents(spark, [])).isEmpty()
     assert redact_secrets(documents(spark, [])).isEmpty()
