@@ -29,7 +29,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
     """The documents in which no benchmark phrase occurs. Rows that share an id go together."""
-    return without(docs, find_phrases(build_positional_index(docs), benchmark, window, slop))
+    # Without their ids, items that share an instruction do not each report the documents that quote it.
+    nameless = benchmark.select(F.lit(None).alias("item_id"), "text")
+    return without(docs, find_phrases(build_positional_index(docs), nameless, window, slop))
 
 
 def _covered(spans: Column) -> Column:

@@ -70,7 +70,8 @@ def find_phrases(
 
     A result row names a document and an item, and lists the ``starts`` and ``ends`` (excluded) of
     occurrences, in words from 0. A pair may have several rows. The items are broadcast about
-    ``share_bytes`` at a time, and each such share reads the index once.
+    ``share_bytes`` at a time. Each such share reads the index once, and searches once for a phrase that
+    is repeated under one ``item_id``, null included.
     """
     asked = items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).dropna(subset="text")
     [size] = asked.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()
@@ -84,13 +85,14 @@ def _search(index: DataFrame, items: pa.Table, window: int, slop: int) -> DataFr
     shared = index.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids = shared.value["item_id"].combine_chunks()
+        item_ids = shared.value["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+        numbers = item_ids.indices.to_numpy()
         words = WORDS.split(shared.value["text"].combine_chunks())
         for batch in batches:
             for row in batch.to_struct_array():
                 segment = _Segment(row)
-                for item, starts, ends in segment.occurrences(words, window, slop):
-                    yield segment.report(item_ids, item, starts, ends)
+                for item, starts, ends in segment.occurrences(words, numbers, window, slop):
+                    yield segment.report(item_ids.dictionary, item, starts, ends)
 
     try:
         return stage(index.mapInArrow(search, _MATCHES))
@@ -112,8 +114,10 @@ class _Segment:
         self._positions = np.frombuffer(row["positions"].as_buffer(), "<u4")
         self._postings = np.append(owners(self._list_starts) << 32 | self._positions, np.iinfo(np.int64).max)
 
-    def occurrences(self, items: Words, window: int, slop: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """Batches of item numbers, each with the start and end of an occurrence of one of its phrases."""
+    def occurrences(
+        self, items: Words, numbers: np.ndarray, window: int, slop: int
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of the items' ``numbers``, each with the start and end of one of its phrases."""
         terms, lengths = items.look_up(self._terms, missing=-1).astype(np.int64), np.diff(items.offsets)
         lacking = offsets_of(terms < 0)
         widths = np.minimum(lengths, window)
@@ -122,7 +126,9 @@ class _Segment:
             phrases = lengths[chosen] - width + 1
             item, firsts = np.repeat(chosen, phrases), ranges(items.offsets[chosen], phrases)
             possible = lacking[firsts + width] == lacking[firsts]
-            item, grid = item[possible], terms[firsts[possible, None] + np.arange(width)]
+            listed = numbers[item[possible]], terms[firsts[possible, None] + np.arange(width)]
+            distinct = np.unique(np.column_stack(listed), axis=0)
+            item, grid = distinct[:, 0], distinct[:, 1:]
             for rows in runs(self._frequencies[grid].min(axis=1) * (slop + 1), _CANDIDATES_AT_ONCE):
                 phrase, starts, ends = self._intersect(grid[rows], slop)
                 if len(phrase):

@@ -53,6 +53,18 @@ def test_a_stored_index_answers_a_benchmark_share_by_share(spark, tmp_path):
     assert_rows(found.select("doc_id", "item_id", "starts", "ends"), expected)
 
 
+def test_a_phrase_that_is_repeated_under_one_id_is_reported_once(spark):
+    index = build_positional_index(documents(spark, [(1, "x a b")]))
+    items = benchmark(spark, [(1, "a b a b"), (1, "c a b"), (2, "a b"), (None, "a b d"), (None, "a b e")])
+    found = find_phrases(index, items, window=2).select("item_id", "starts", "ends")
+    assert_rows(found, [("1", [1], [3]), ("2", [1], [3]), (None, [1], [3])])
+
+
+def test_a_long_run_of_one_word_in_both_document_and_item(spark):
+    report = contamination(documents(spark, [(1, "la " * 100_000)]), benchmark(spark, [(5, "la " * 200)]))
+    assert_rows(report, [(1, 100_000, 100_000, ["5"])])
+
+
 def test_only_quoting_documents_are_dropped(spark):
     docs = documents(spark, [*ROWS[:3], (7, None), (None, "no id")])
     kept = drop_contaminated(docs, benchmark(spark, ITEMS[:3]))
