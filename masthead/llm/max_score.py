@@ -20,6 +20,9 @@ from masthead.llm.frames import bucket
 # No inner product of two vectors within this squared length can leave 64 bits.
 _MAX_SQUARED_LENGTH = 9.2e18
 
+_TILES_PER_CORE = 2
+_QUERIES_AT_ONCE = 256
+
 _ANSWERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
@@ -42,14 +45,17 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
 
 
 def top_k_search(
-    queries: DataFrame, corpus: DataFrame, k: int = 5, shard_size: int = 16_384, block_size: int = 512
+    queries: DataFrame, corpus: DataFrame, k: int = 5, shard_size: int = 16_384, block_size: int = 16_384
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best matches.
 
     Ties go to the smaller ``vec_id``. A query never matches its own id, and gets fewer rows if the corpus
-    has fewer. Rows that share an id, on either side, count once with their best score.
+    has fewer. Rows that share an id, on either side, count once with their best score. The two sizes
+    bound what a task holds, and do not affect the result.
     """
-    shards, query_blocks = corpus.count() // shard_size + 1, queries.count() // block_size + 1
+    shards, cores = corpus.count() // shard_size + 1, corpus.sparkSession.sparkContext.defaultParallelism
+    # The corpus is shuffled once per block, so blocks are only made smaller to keep the cores busy.
+    query_blocks = max(queries.count() // block_size + 1, _TILES_PER_CORE * cores // shards)
 
     def tiles(vectors: DataFrame, own: str, owned: int, other: str, others: int) -> GroupedData:
         every = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)
@@ -58,20 +64,13 @@ def top_k_search(
         return dealt.groupBy("shard", "block")
 
     def answer(asked: pa.Table, indexed: pa.Table) -> pa.Table:
-        if not len(asked) or not len(indexed):
-            return _ANSWERS.empty_table()
-        shard, answers = Shard(indexed), []
-        for query in asked.to_pylist():
-            ids, scores = shard.search(dict(zip(query["terms"], query["weights"])), k, query["vec_id"])
-            answers.append([np.full(len(ids), query["vec_id"]), ids, scores])
-        return pa.table(list(np.concatenate(answers, axis=1)), schema=_ANSWERS)
+        return Shard(indexed).answer(asked, k) if len(asked) and len(indexed) else _ANSWERS.empty_table()
 
     asked = tiles(queries, "block", query_blocks, "shard", shards)
     indexed = tiles(corpus, "shard", shards, "block", query_blocks)
     answers = asked.cogroup(indexed).applyInArrow(answer, "query_id long, vec_id long, score long")
-    best = answers.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return answers.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 class Postings:
@@ -108,6 +107,17 @@ class Shard:
         self._postings = {term: Postings(rows, weights, len(vectors)) for term, rows, weights in lists}
         self.postings_read = 0
 
+    def answer(self, queries: pa.Table, k: int) -> pa.Table:
+        """The best rows for each query. All rows of two ids meet in one tile, so each pair is final."""
+        found = []
+        for batch in queries.to_batches(_QUERIES_AT_ONCE):
+            for query in batch.to_pylist():
+                ids, scores = self.search(dict(zip(query["terms"], query["weights"])), k, query["vec_id"])
+                found.append([np.full(len(ids), query["vec_id"]), ids, scores])
+        pairs = pa.table(list(np.concatenate(found, axis=1)), schema=_ANSWERS)
+        best = pairs.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")])
+        return best.rename_columns({"score_max": "score"})
+
     def search(self, query: dict[int, int], k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the ``k`` best rows for a query of weights by term."""
         terms = [(self._postings[t], weight) for t, weight in query.items() if weight and t in self._postings]

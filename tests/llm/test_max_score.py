@@ -53,6 +53,21 @@ def test_shards_and_blocks_merge_to_the_exact_answer(spark):
     assert_rows(top_k_search(queries, vectors, 5, shard_size=70, block_size=12), expected)
 
 
+def test_rows_that_share_an_id_count_once_with_their_best_score(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [3.0, 1.0]), (2, [0.0, 4.0]), (3, [2.0, 1.0]), (4, [1.0])]
+    vectors = quantize(spark.createDataFrame([(*row, "", "") for row in rows], EMBEDDINGS), scale=1)
+    found = top_k_search(vectors.where("vec_id = 1"), vectors, k=2, shard_size=2)
+    assert_rows(found, [(1, 1, 2, 4), (1, 2, 3, 2)])
+
+
+def test_answers_are_cut_to_the_best_before_their_only_shuffle(spark):
+    vectors = quantize(spark.createDataFrame([(1, [1.0], "", "")], EMBEDDINGS))
+    plan = top_k_search(vectors, vectors)._jdf.queryExecution().executedPlan().toString()
+    merging = plan.partition("FlatMapCoGroupsInArrow")[0]
+    assert merging.count("Exchange") == 1
+    assert "WindowGroupLimit" in merging.partition("Exchange")[2]
+
+
 def test_fewer_rows_than_asked_for(spark):
     vectors = quantize(spark.createDataFrame([(1, [1.0], "", ""), (2, [-1.0], "", "")], EMBEDDINGS))
     assert_rows(top_k_search(vectors, vectors), [(1, 1, 2, -65_536), (2, 1, 1, -65_536)])
