@@ -21,6 +21,7 @@ from masthead.llm.frames import bucket
 _MAX_SQUARED_LENGTH = 9.2e18
 
 _TILES_PER_CORE = 2
+_SMALL_BLOCK = 512
 _QUERIES_AT_ONCE = 256
 
 _ANSWERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
@@ -55,7 +56,9 @@ def top_k_search(
     """
     shards, cores = corpus.count() // shard_size + 1, corpus.sparkSession.sparkContext.defaultParallelism
     # The corpus is shuffled once per block, so blocks are only made smaller to keep the cores busy.
-    query_blocks = max(queries.count() // block_size + 1, _TILES_PER_CORE * cores // shards)
+    n_queries = queries.count()
+    for_cores = min(_TILES_PER_CORE * cores // shards, n_queries // _SMALL_BLOCK)
+    query_blocks = max(n_queries // block_size, for_cores) + 1
 
     def tiles(vectors: DataFrame, own: str, owned: int, other: str, others: int) -> GroupedData:
         every = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)
