@@ -4,15 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from masthead.llm.frames import bucket, lookup_table, stage, texts, without
 from masthead.llm.kneser_ney import perplexities, train_kneser_ney
 
-# A limit that rested on fewer documents than this might reject a whole corpus.
-MIN_DOCUMENTS_FOR_A_LIMIT = 10
-
 
 @dataclass(frozen=True)
 class QualityRule:
@@ -20,8 +17,9 @@ class QualityRule:
 
     The model learns from half of the trusted documents, but from at most ``max_training_documents``,
     chosen by a hash of their ids. All other trusted documents show what perplexity unseen good text has.
-    A language's limit is ``margin`` times their ``quantile``. A language with fewer than
-    ``min_calibration_documents`` of them gets the limit of all languages together.
+    A language's limit is ``margin`` times the ``quantile`` of its own such documents, of which copies count
+    once. Few documents understate a high quantile, so the limit that rests on ``m`` of them is raised by
+    ``widening / (m - 1)`` powers of ten. One alone says nothing of their spread, and gives no limit.
 
     A few rare words can give a short good text a high perplexity. So the limit for ``n`` tokens is raised
     by ``uncertainty / sqrt(n)`` powers of ten, about two standard errors of their mean log probability.
@@ -32,15 +30,16 @@ class QualityRule:
     quantile: float = 0.99
     margin: float = 1.5
     uncertainty: float = 4.0
-    min_calibration_documents: int = 50
+    widening: float = 4.0
 
 
 def classify_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = QualityRule()) -> DataFrame:
-    """``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``max_perplexity`` and ``keep`` for every row.
+    """``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``max_perplexity``, ``keep`` and ``calibrated``.
 
     ``trusted`` lists the ``doc_id`` of documents known to be good. A document is kept if it has words and
-    its perplexity is at or below the limit. With too few trusted documents to set it, there is no limit. A
-    null or missing ``lang`` gets the limit of all languages, and repeated rows are judged alike.
+    its perplexity is at or below the limit. A language without the trusted text to set one has an infinite
+    limit, and ``calibrated`` is false. A null or missing ``lang`` is a language of its own. Every row gets
+    a verdict, and repeated rows are judged alike.
     """
     known = stage(docs.select("doc_id").join(trusted.select("doc_id"), "doc_id", "left_semi").distinct())
     half = known.where(bucket("doc_id", 2) == 0)
@@ -48,22 +47,28 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = Qu
     model = train_kneser_ney(stage(texts(docs).join(training, "doc_id", "left_semi")), rule.order)
     scored = stage(perplexities(docs, model))
 
-    # Rounding leaves a few thousand different values, so the exact quantile needs little memory.
-    quantile = F.percentile(F.round(F.log10("perplexity"), 3), rule.quantile)
-    limit = (rule.margin * F.pow(F.lit(10), quantile)).alias("limit")
     unseen = scored.join(known, "doc_id", "left_semi").join(training, "doc_id", "left_anti")
-    figures = limit, F.count("*").alias("count"), F.grouping("lang").alias("all")
-    limits = stage(unseen.where("n_tokens > 1").rollup("lang").agg(*figures))
-    [overall] = limits.where(f"all = 1 AND count >= {MIN_DOCUMENTS_FOR_A_LIMIT}").agg(F.max("limit")).first()
-    by_language = limits.where(F.isnotnull("lang") & (F.col("count") >= rule.min_calibration_documents))
-
-    judged = scored.join(lookup_table(by_language.select("lang", "limit")), "lang", "left")
-    allowance = F.pow(F.lit(10), rule.uncertainty / F.sqrt("n_tokens"))
-    most = F.coalesce("limit", F.lit(overall), F.lit(float("inf"))) * allowance
+    # Copies differ only in the last digits, by the order in which their weights were added.
+    surprise = F.round(F.log10("perplexity"), 9).alias("surprise")
+    samples = unseen.where("n_tokens > 1").select("lang", "n_tokens", surprise).distinct()
+
+    # Rounding leaves a few thousand different values, so the exact quantile needs little memory.
+    quantile = F.percentile(F.round("surprise", 3), rule.quantile)
+    widened = quantile + F.try_divide(F.lit(rule.widening), F.count("*") - 1)
+    judged = _with_language_figure(scored, samples, widened.alias("limit"))
+    allowance = rule.uncertainty / F.sqrt("n_tokens")
+    most = F.coalesce(rule.margin * F.pow(F.lit(10), F.col("limit") + allowance), F.lit(float("inf")))
     keep = (F.col("n_tokens") > 1) & (F.col("perplexity") <= most)
-    return judged.select(*scored.columns, most.alias("max_perplexity"), keep.alias("keep"))
+    calibrated = F.isnotnull("limit").alias("calibrated")
+    return judged.select(*scored.columns, most.alias("max_perplexity"), keep.alias("keep"), calibrated)
 
 
 def drop_low_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = QualityRule()) -> DataFrame:
     """The documents that :func:`classify_quality` keeps. Rows that share an id go if any of them must."""
     return without(docs, classify_quality(docs, trusted, rule).where(~F.col("keep")))
+
+
+def _with_language_figure(rows: DataFrame, samples: DataFrame, figure: Column) -> DataFrame:
+    """``rows`` with an aggregate of the samples of their language; null if it has none."""
+    figures = lookup_table(samples.groupBy(F.col("lang").alias("sampled_lang")).agg(figure))
+    return rows.join(figures, F.col("lang").eqNullSafe(F.col("sampled_lang")), "left").drop("sampled_lang")

@@ -63,6 +63,21 @@ def test_unseen_prose_is_kept_and_junk_is_not(spark):
     assert limits["xx", 121] > limits["xx", 151] != limits["yy", 151]
 
 
+def test_a_rare_language_has_its_own_limit_and_one_without_trusted_text_is_flagged(spark):
+    def in_language(lang, ids):
+        """Prose of a language that is made up for the test and shares no word with another."""
+        rows = [(n, " ".join(lang + word for word in prose(n, 150).split())) for n in ids]
+        return documents(spark, rows).withColumn("lang", F.lit(lang))
+
+    bad = documents(spark, [(4_000, junk(0)), (4_001, junk(1))]).withColumn("lang", F.lit("rare"))
+    docs = in_language("common", range(1_500)).union(in_language("rare", range(2_000, 2_060))).union(bad)
+    docs = docs.union(in_language("untrusted", range(3_000, 3_020)))
+    verdicts = classify_quality(docs, docs.where("doc_id < 2010")).collect()
+    assert len(verdicts) == 1_582
+    assert {row.doc_id for row in verdicts if not row.keep} == {4_000, 4_001}
+    assert {row.doc_id for row in verdicts if not row.calibrated} == set(range(3_000, 3_020))
+
+
 @pytest.mark.parametrize("trusted", [[], [(n, prose(0)) for n in range(3, 9)]])
 def test_with_no_or_hardly_any_trusted_text_only_empty_documents_go(spark, never_broadcast, trusted):
     docs = documents(spark, [(1, junk(1)), (1, junk(1)), (2, None), (None, "no id"), *trusted])
