@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from masthead.llm.frames import bucket, lookup_table, stage, texts, without
 from masthead.llm.kneser_ney import perplexities, train_kneser_ney
 
+# One for each power of two that a 64-bit count of tokens can reach.
+_LENGTH_BANDS = 64
+
 
 @dataclass(frozen=True)
 class QualityRule:
@@ -22,15 +25,17 @@ class QualityRule:
     ``widening / (m - 1)`` powers of ten. One alone says nothing of their spread, and gives no limit.
 
     A few rare words can give a short good text a high perplexity. So the limit for ``n`` tokens is raised
-    by ``uncertainty / sqrt(n)`` powers of ten, about two standard errors of their mean log probability.
+    by ``spread / sqrt(n)`` powers of ten, where the spread is measured on trusted documents of similar
+    length. The spread of all lengths is mixed in with the weight of ``prior_documents``, which steadies rare
+    lengths. This allowance is taken off before a language's quantile is found, so that it counts only once.
     """
 
     order: int = 3
     max_training_documents: int = 2_000
     quantile: float = 0.99
     margin: float = 1.5
-    uncertainty: float = 4.0
     widening: float = 4.0
+    prior_documents: int = 10
 
 
 def classify_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = QualityRule()) -> DataFrame:
@@ -50,13 +55,12 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = Qu
     unseen = scored.join(known, "doc_id", "left_semi").join(training, "doc_id", "left_anti")
     # Copies differ only in the last digits, by the order in which their weights were added.
     surprise = F.round(F.log10("perplexity"), 9).alias("surprise")
-    samples = unseen.where("n_tokens > 1").select("lang", "n_tokens", surprise).distinct()
+    samples = stage(unseen.where("n_tokens > 1").select("lang", "n_tokens", surprise).distinct())
+    allowance = _length_allowance(samples, rule)
 
-    # Rounding leaves a few thousand different values, so the exact quantile needs little memory.
-    quantile = F.percentile(F.round("surprise", 3), rule.quantile)
+    quantile = _quantile(F.col("surprise") - allowance, rule.quantile)
     widened = quantile + F.try_divide(F.lit(rule.widening), F.count("*") - 1)
     judged = _with_language_figure(scored, samples, widened.alias("limit"))
-    allowance = rule.uncertainty / F.sqrt("n_tokens")
     most = F.coalesce(rule.margin * F.pow(F.lit(10), F.col("limit") + allowance), F.lit(float("inf")))
     keep = (F.col("n_tokens") > 1) & (F.col("perplexity") <= most)
     calibrated = F.isnotnull("limit").alias("calibrated")
@@ -68,6 +72,33 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = Qu
     return without(docs, classify_quality(docs, trusted, rule).where(~F.col("keep")))
 
 
+def _length_allowance(samples: DataFrame, rule: QualityRule) -> Column:
+    """By how many powers of ten a good text of ``n_tokens`` may exceed the median of its language.
+
+    Lengths are banded by powers of two. Those of a band and of its two neighbours count as similar.
+    """
+    band = F.floor(F.log2("n_tokens")).cast("int")
+    centred = _with_language_figure(samples, samples, _quantile(F.col("surprise"), 0.5).alias("median"))
+    excess = F.greatest(F.col("surprise") - F.col("median"), F.lit(0.0)) * F.sqrt("n_tokens")
+    # The null band stands for all lengths.
+    bands = F.explode(F.array(band - 1, band, band + 1, F.lit(None))).alias("band")
+    by_band = centred.select(bands, excess.alias("excess")).groupBy("band")
+    figures = by_band.agg(F.count("*"), _quantile(F.col("excess"), rule.quantile)).collect()
+    measured = {number: (count, spread) for number, count, spread in figures}
+    _, overall = measured.pop(None, (0, 0.0))
+
+    def steadied(count: int, spread: float) -> float:
+        return (count * spread + rule.prior_documents * overall) / (count + rule.prior_documents)
+
+    spreads = [steadied(*measured[n]) if n in measured else overall for n in range(_LENGTH_BANDS)]
+    return F.get(F.lit(spreads), band) / F.sqrt("n_tokens")
+
+
+def _quantile(values: Column, share: float) -> Column:
+    """Rounding leaves only thousands of different values, so the exact quantile needs little memory."""
+    return F.percentile(F.round(values, 3), share)
+
+
 def _with_language_figure(rows: DataFrame, samples: DataFrame, figure: Column) -> DataFrame:
     """``rows`` with an aggregate of the samples of their language; null if it has none."""
     figures = lookup_table(samples.groupBy(F.col("lang").alias("sampled_lang")).agg(figure))

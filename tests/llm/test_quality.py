@@ -78,6 +78,15 @@ def test_a_rare_language_has_its_own_limit_and_one_without_trusted_text_is_flagg
     assert {row.doc_id for row in verdicts if not row.calibrated} == set(range(3_000, 3_020))
 
 
+def test_short_texts_are_held_to_trusted_texts_of_similar_length(spark):
+    good = [(n, prose(n, 150 if n % 3 else 15)) for n in range(900)]
+    # Short texts with some deliberately corrupted words, made up for the test.
+    bad = [(n, f"{prose(n, 11)} q1## q2## q3## q4##") for n in range(1_000, 1_020)]
+    docs = documents(spark, good + bad)
+    verdicts = classify_quality(docs, docs.where("doc_id < 750")).collect()
+    assert {row.doc_id for row in verdicts if not row.keep} == {doc_id for doc_id, _ in bad}
+
+
 @pytest.mark.parametrize("trusted", [[], [(n, prose(0)) for n in range(3, 9)]])
 def test_with_no_or_hardly_any_trusted_text_only_empty_documents_go(spark, never_broadcast, trusted):
     docs = documents(spark, [(1, junk(1)), (1, junk(1)), (2, None), (None, "no id"), *trusted])
