@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from masthead.llm.arrays import from_lists, owners
 from masthead.llm.frames import bucket
 
-# No inner product of two vectors within this squared length can leave 64 bits.
-_MAX_SQUARED_LENGTH = 9.2e18
+_LONGS = range(-(2**63), 2**63)
 
 _TILES_PER_CORE = 2
 _SMALL_BLOCK = 512
@@ -31,17 +30,20 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """Vectors from ``vec_id`` and ``embedding``: term ``i`` weighs ``floor(scale * embedding[i])``.
 
     A shorter vector lacks the later terms, and an empty one scores 0. Left out are rows without id or
-    vector, with a null or non-finite component, or so large that a score might not fit 64 bits.
+    vector, or with a null or non-finite component. A weight that does not fit 64 bits is an error.
     """
 
-    def scaled(component: Column) -> Column:
-        return scale * component.cast("double")
+    def weight(component: Column) -> Column:
+        scaled = scale * component.cast("double")
+        fits = (scaled >= float(_LONGS.start)) & (scaled < float(_LONGS.stop))
+        problem = F.format_string("a weight of vector %s does not fit 64 bits", embeddings["vec_id"])
+        return F.when(fits, F.floor(scaled)).otherwise(F.raise_error(problem))
 
-    squared_length = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + scaled(x) * scaled(x))
-    return embeddings.where(F.isnotnull("vec_id") & (squared_length <= _MAX_SQUARED_LENGTH)).select(
+    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < float("inf"))
+    return embeddings.where(F.isnotnull("vec_id") & finite).select(
         F.col("vec_id").cast("long"),
         F.transform("embedding", lambda _, place: place.cast("long")).alias("terms"),
-        F.transform("embedding", lambda x: F.floor(scaled(x))).alias("weights"),
+        F.transform("embedding", weight).alias("weights"),
     )
 
 
@@ -52,7 +54,7 @@ def top_k_search(
 
     Ties go to the smaller ``vec_id``. A query never matches its own id, and gets fewer rows if the corpus
     has fewer. Rows that share an id, on either side, count once with their best score. The two sizes
-    bound what a task holds, and do not affect the result.
+    bound what a task holds, and do not affect the result. A score that does not fit 64 bits is an error.
     """
     shards, cores = corpus.count() // shard_size + 1, corpus.sparkSession.sparkContext.defaultParallelism
     # The corpus is shuffled once per block, so blocks are only made smaller to keep the cores busy.
@@ -83,6 +85,7 @@ class Postings:
         self.rows = slice(None) if len(rows) == shard_rows else rows
         self.weights = weights
         self._extremes = int(weights.min()), int(weights.max())
+        self.magnitude = max(map(abs, self._extremes))
 
     def bound(self, weight: int) -> int:
         """The most that this term can add to any row's score."""
@@ -128,6 +131,8 @@ class Shard:
         # headroom[n] is the most that the n weakest terms can add. Terms are taken from the strong end.
         headroom = list(accumulate((postings.bound(weight) for postings, weight in terms), initial=0))
         rows, scores = np.flatnonzero(self._ids != own_id), np.zeros(len(self._ids), np.int64)
+        if sum(abs(weight) * postings.magnitude for postings, weight in terms) >= _LONGS.stop:
+            return self._best(rows, self._wide_scores(terms, rows, own_id), k)
 
         # A term is essential while a row that has only it and weaker terms could reach the threshold.
         threshold, review_at = np.iinfo(np.int64).min, len(terms) * 3 // 4
@@ -163,6 +168,15 @@ class Shard:
         self.postings_read += len(terms) * len(rows)
         return sum(weight * postings.probe(rows) for postings, weight in terms)
 
+    def _wide_scores(self, terms: list[tuple[Postings, int]], rows: np.ndarray, own_id: int) -> np.ndarray:
+        """Whole scores, added up in unbounded integers, for a query whose partial sums might wrap around."""
+        self.postings_read += len(terms) * len(rows)
+        scores = sum(weight * postings.probe(rows).astype(object) for postings, weight in terms)
+        for vec_id, score in zip(self._ids[rows], scores):
+            if score not in _LONGS:
+                raise OverflowError(f"the score of vectors {own_id} and {vec_id} does not fit 64 bits")
+        return scores.astype(np.int64)
+
     def _best(self, rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         ids = self._ids[rows]
         order = np.lexsort((ids, -scores))

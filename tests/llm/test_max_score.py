@@ -6,8 +6,10 @@ import math
 import random
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from masthead.llm.max_score import Shard, quantize, top_k_search
 from tests.llm import brute_force
@@ -42,7 +44,7 @@ def test_shards_and_blocks_merge_to_the_exact_answer(spark):
     rng = random.Random(1)
     usable = {n: [rng.gauss(0, 0.2) for _ in range(12)] for n in range(200)}
     usable |= {n: usable[10] for n in range(200, 300)} | {300: [], 310: [0.0] * 12, 320: [-0.001, 5e4]}
-    unusable = {400: None, 410: [1.0, None], 420: [math.nan], 430: [-math.inf], 440: [1e30], None: [1.0]}
+    unusable = {400: None, 410: [1.0, None], 420: [math.nan], 430: [-math.inf], 440: [math.inf], None: [1.0]}
     repeated = [(10, usable[10]), (11, usable[11])]
     rows = [(*row, "other", "other") for row in (*usable.items(), *unusable.items(), *repeated)]
     vectors = quantize(spark.createDataFrame(rows, EMBEDDINGS))
@@ -53,6 +55,28 @@ def test_shards_and_blocks_merge_to_the_exact_answer(spark):
     assert_rows(top_k_search(queries, vectors, 5, shard_size=70, block_size=12), expected)
 
 
+def test_very_long_vectors_are_queries_and_candidates(spark):
+    rows = {1: [0.5, 0.25], 2: [2e7, 0.0], 3: [0.0, -2e7], 4: [-0.125, 0.5]}
+    vectors = quantize(spark.createDataFrame([(*row, "", "") for row in rows.items()], EMBEDDINGS))
+    corpus = {n: {term: math.floor(256 * x) for term, x in enumerate(vector)} for n, vector in rows.items()}
+    assert_rows(top_k_search(vectors, vectors), brute_force.top_k(corpus, corpus, 5))
+
+
+def test_only_a_score_beyond_64_bits_is_an_error():
+    shard = shard_of({1: {0: 2**40, 1: 1 - 2**40}, 2: {0: 3}})
+    ids, scores = shard.search({0: 2**40, 1: 2**40}, 2, own_id=0)
+    assert list(zip(ids, scores)) == [(2, 3 * 2**40), (1, 2**40)]
+    for weight in (2**40, -(2**40)):
+        with pytest.raises(OverflowError, match="vectors 0 and 1"):
+            shard.search({0: weight}, 2, own_id=0)
+
+
+@pytest.mark.parametrize("component", [1e30, -1e308])
+def test_a_weight_beyond_64_bits_is_an_error(spark, component):
+    with pytest.raises(PySparkException, match="vector 440 does not fit 64 bits"):
+        quantize(spark.createDataFrame([(440, [component], "", "")], EMBEDDINGS)).collect()
+
+
 def test_rows_that_share_an_id_count_once_with_their_best_score(spark):
     rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [3.0, 1.0]), (2, [0.0, 4.0]), (3, [2.0, 1.0]), (4, [1.0])]
     vectors = quantize(spark.createDataFrame([(*row, "", "") for row in rows], EMBEDDINGS), scale=1)
