@@ -6,6 +6,9 @@ import random
 
 from masthead import schemas
 from masthead.operators.articles import article_keyword_counts
+from masthead.plans import topics
+from masthead.runtime import materialize
+from tests import awkward_tables
 from tests.awkward_tables import START
 from tests.support import assert_rows
 
@@ -26,3 +29,19 @@ def test_keywords_of_articles_are_counted_without_sorting_sightings(spark, capsy
     counts = article_keyword_counts(headlines(spark, *rows, ("wire", "Storm ends", "b", START, 0)))
     assert_no_sighting_is_sorted(counts, capsys)
     assert_rows(counts, [("storm", 3, 2), ("ends", 1, 1)])
+
+
+def test_articles_are_clustered_without_sorting_sightings(spark, tmp_path, monkeypatch, capsys):
+    rows = [("wire", f"{url} {poll // 5}", url, START, poll) for url in ("rain", "vote") for poll in range(9)]
+    awkward_tables.write_tables(tmp_path, {"headlines": rows})
+    kept = []
+
+    def checked(frame):
+        assert_no_sighting_is_sorted(frame, capsys)
+        kept.append(frame)
+        return materialize(frame)
+
+    monkeypatch.setattr(topics, "materialize", checked)
+    labelled = topics.article_topics(spark, str(tmp_path))
+    assert kept
+    assert_rows(labelled.select("url", "title"), [("rain", "rain 1"), ("vote", "vote 1")])
