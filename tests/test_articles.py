@@ -5,12 +5,12 @@ from __future__ import annotations
 import random
 
 from masthead import schemas
-from masthead.operators.articles import article_keyword_counts
+from masthead.operators.articles import article_keyword_counts, latest_articles
 from masthead.plans import topics
 from masthead.runtime import materialize
 from tests import awkward_tables
 from tests.awkward_tables import START
-from tests.support import assert_rows
+from tests.support import assert_rows, utc
 
 
 def headlines(spark, *rows):
@@ -45,3 +45,13 @@ def test_articles_are_clustered_without_sorting_sightings(spark, tmp_path, monke
     labelled = topics.article_topics(spark, str(tmp_path))
     assert kept
     assert_rows(labelled.select("url", "title"), [("rain", "rain 1"), ("vote", "vote 1")])
+
+
+def test_the_latest_version_is_found_without_sorting_sightings(spark, capsys):
+    later = utc("2030-01-01T00:00:00")
+    rows = [("wire", "first", "a", START, poll) for poll in (1, 2, 2, 9)]
+    rows += [("wire", "second", "a", later, 5), ("zine", "third", "a", None, 9)]
+    rows += [(None, None, "b", None, 4), ("wire", "gone", "b", later, 3), ("wire", "unlinked", "", START, 1)]
+    latest = latest_articles(headlines(spark, *rows))
+    assert_no_sighting_is_sorted(latest, capsys)
+    assert_rows(latest, [("a", "wire", "first", START, 6, 1, 9), ("b", None, None, None, 2, 3, 4)])
