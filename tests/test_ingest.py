@@ -10,6 +10,7 @@ from pathlib import Path
 from urllib.response import addinfourl
 
 import pytest
+from pyspark.sql import functions as F
 
 from masthead import schemas
 from masthead.jobs.ingest import Ingester
@@ -18,6 +19,7 @@ from masthead.sources.dataset import read_table
 from masthead.sources.fetchers import LiveFetcher, decode_document, download
 from masthead.sources.files import Folder
 from masthead.sources.landing import read_headlines, write_headlines
+from masthead.sources.polls import MIN_FILE_ROWS
 from tests.awkward_tables import RDF, START, item, rss
 from tests.brute_force import documents, ingested
 from tests.support import assert_rows, files_below, utc
@@ -40,6 +42,21 @@ def test_a_landed_line_has_four_fields_plain_letters_and_a_utc_time(spark, landi
     assert json.loads(text) == {"source": None, "title": "Café 雨", "url": "", "ts": "2025-03-09T05:45:00"}
 
 
+@pytest.mark.parametrize(("share", "files_per_poll"), [(MIN_FILE_ROWS, 2), (10, 1)])
+def test_polls_are_gathered_only_if_tasks_hold_small_shares_of_them(spark, landing, share, files_per_poll):
+    title, ts = F.concat(F.lit('Café "雨"\n'), "id"), utc("2025-03-09T05:45:00")
+    fields = [F.lit(None).cast("string"), title, F.lit(""), F.lit(ts), F.col("id") % 2]
+    rows = spark.range(4 * share, numPartitions=2).select(fields).toDF(*schemas.HEADLINE_COLUMNS, "poll_id")
+    assert write_headlines(rows, landing) == [0, 1]
+    files = list(Path(landing).glob("poll_id=*/*.json"))
+    assert len(files) == 2 * files_per_poll
+    assert all("雨" in file.read_text(encoding="utf-8") for file in files)
+    with pytest.raises(FileExistsError):
+        write_headlines(rows, landing)
+    expected = [(number % 2, None, f'Café "雨"\n{number}', "", ts) for number in range(4 * share)]
+    assert_rows(read_headlines(spark, landing), expected)
+
+
 def test_a_landed_poll_is_never_overwritten(spark, landing):
     write_headlines(headlines(spark, ("wire", "first", "", START, 1)), landing)
     before = files_below(landing)
