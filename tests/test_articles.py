@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from masthead import schemas
-from masthead.operators.articles import article_keyword_counts, latest_articles
+from masthead.operators.articles import article_keyword_counts, latest_articles, title_revisions
 from masthead.plans import topics
 from masthead.runtime import materialize
 from tests import awkward_tables
@@ -55,3 +55,23 @@ def test_the_latest_version_is_found_without_sorting_sightings(spark, capsys):
     latest = latest_articles(headlines(spark, *rows))
     assert_no_sighting_is_sorted(latest, capsys)
     assert_rows(latest, [("a", "wire", "first", START, 6, 1, 9), ("b", None, None, None, 2, 3, 4)])
+
+
+def test_revisions_are_traced_over_any_polls_without_sorting_sightings(spark, capsys):
+    chance = random.Random(7)
+    polls = [None, -(2**63), *range(-70, 200), 2**63 - 2, 2**63 - 1]
+    rows, expected = [], []
+    for url, variants in {"steady": 1, "wavering": 2, "shared": 900}.items():
+        old, revision = None, 0
+        for poll in polls:
+            titles = [f"take {chance.randrange(variants)}" for _ in range(chance.choice([0, 1, 1, 2, 5]))]
+            rows += [("wire", title, url, START, poll) for title in (None, *titles)]
+            new = max(titles, default=old)
+            if old not in (None, new):
+                revision += 1
+                expected.append((url, revision, poll, old, new))
+            old = new
+    chance.shuffle(rows)
+    revisions = title_revisions(headlines(spark, *rows))
+    assert_no_sighting_is_sorted(revisions, capsys)
+    assert_rows(revisions, expected)
