@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 import random
+from datetime import timedelta
+from itertools import combinations, product
+
+import pytest
+from pyspark.sql import functions as F
 
 from masthead import schemas
+from masthead.operators import articles
 from masthead.operators.articles import article_keyword_counts, latest_articles, title_revisions
 from masthead.plans import topics
 from masthead.runtime import materialize
@@ -24,6 +30,19 @@ def assert_no_sighting_is_sorted(frame, capsys):
     assert "HashAggregate" in reading and "Sort" not in reading
 
 
+@pytest.fixture
+def sorted_records(monkeypatch):
+    """How many records each choice of the latest ones had to sort."""
+    counts, merge = [], articles.merge_articles
+
+    def counting(records):
+        counts.append(records.count())
+        return merge(records)
+
+    monkeypatch.setattr(articles, "merge_articles", counting)
+    return counts
+
+
 def test_keywords_of_articles_are_counted_without_sorting_sightings(spark, capsys):
     rows = [("wire", "Storm nears" if poll < 90 else "Storm storm", "a", START, poll) for poll in range(99)]
     counts = article_keyword_counts(headlines(spark, *rows, ("wire", "Storm ends", "b", START, 0)))
@@ -57,6 +76,24 @@ def test_the_latest_version_is_found_without_sorting_sightings(spark, capsys):
     assert_rows(latest, [("a", "wire", "first", START, 6, 1, 9), ("b", None, None, None, 2, 3, 4)])
 
 
+def test_an_undated_article_is_held_once_however_often_it_is_fetched(spark, sorted_records, capsys):
+    rows = [("wire", "undated", "a", START + timedelta(hours=hour), hour * 10**9) for hour in range(500)]
+    latest = latest_articles(headlines(spark, *rows))
+    assert sorted_records == [1]
+    assert_no_sighting_is_sorted(latest, capsys)
+    assert_rows(latest, [("a", "wire", "undated", START + timedelta(hours=499), 500, 0, 499 * 10**9)])
+
+
+def test_the_poll_and_then_the_time_decide_over_their_whole_range(spark):
+    rising = [None, -(2**63), -(2**63) + 1, -1, 0, 1, 2**63 - 2, 2**63 - 1]
+    pairs = {str(pair): pair for pair in combinations(product(rising, rising), 2)}
+    rows = [("wire", "same", url, *sighting) for url, pair in pairs.items() for sighting in (*pair, pair[0])]
+    columns = "source string, title string, url string, poll_id bigint, micros bigint"
+    sightings = spark.createDataFrame(rows, columns).withColumn("ts", F.timestamp_micros("micros"))
+    latest = latest_articles(sightings).select("url", "last_poll_id", F.unix_micros("ts"))
+    assert_rows(latest, [(url, *later) for url, (_, later) in pairs.items()])
+
+
 def test_revisions_are_traced_over_any_polls_without_sorting_sightings(spark, capsys):
     chance = random.Random(7)
     polls = [None, -(2**63), *range(-70, 200), 2**63 - 2, 2**63 - 1]
