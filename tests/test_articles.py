@@ -66,6 +66,18 @@ def test_articles_are_clustered_without_sorting_sightings(spark, tmp_path, monke
     assert_rows(labelled.select("url", "title"), [("rain", "rain 1"), ("vote", "vote 1")])
 
 
+def test_clustering_holds_an_undated_article_once_per_title(spark, tmp_path, sorted_records):
+    fetches = [(START + timedelta(hours=poll), poll) for poll in range(60)]
+    rows = [
+        ("wire", f"{url} {poll // 50}", url, ts, poll) for url in ("rain", "vote") for ts, poll in fetches
+    ]
+    awkward_tables.write_tables(tmp_path, {"headlines": rows})
+    labelled = topics.article_topics(spark, str(tmp_path))
+    assert sorted_records == [4]
+    assert_rows(labelled.select("url", "title"), [("rain", "rain 1"), ("vote", "vote 1")])
+    assert labelled.select("cluster").distinct().count() == 2
+
+
 def test_the_latest_version_is_found_without_sorting_sightings(spark, capsys):
     later = utc("2030-01-01T00:00:00")
     rows = [("wire", "first", "a", START, poll) for poll in (1, 2, 2, 9)]
