@@ -7,6 +7,7 @@ from datetime import timedelta
 from itertools import combinations, product
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from masthead import schemas
@@ -14,6 +15,7 @@ from masthead.operators import articles
 from masthead.operators.articles import article_keyword_counts, latest_articles, title_revisions
 from masthead.plans import topics
 from masthead.runtime import materialize
+from masthead.sources.dataset import read_table
 from tests import awkward_tables
 from tests.awkward_tables import START
 from tests.support import assert_rows, utc
@@ -78,6 +80,29 @@ def test_clustering_holds_an_undated_article_once_per_title(spark, tmp_path, sor
     assert labelled.select("cluster").distinct().count() == 2
 
 
+@pytest.mark.parametrize(("own_split", "tasks"), [(None, 4), ("64m", 2)])
+def test_a_large_table_is_read_in_small_splits_for_clustering(spark, tmp_path, monkeypatch, own_split, tasks):
+    rows = [("wire", f"{url} {poll}", url, START, poll) for poll in range(8) for url in ("rain", "vote")]
+    awkward_tables.write_tables(tmp_path, {})
+    polled = f"{tmp_path}/polled"
+    headlines(spark, *rows).coalesce(1).write.save(f"{polled}/headlines.parquet", maxRecordsPerFile=2)
+
+    # Each of the eight files counts as 16 MB, and nothing but their size spreads them over tasks.
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "16m")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    if own_split:
+        session.conf.set("spark.sql.files.maxPartitionBytes", own_split)
+    reading = Observation()
+    figures = F.count("*").alias("rows"), (F.max("task") + 1).alias("tasks")
+    sightings = read_table(session, polled, "headlines").withColumn("task", F.spark_partition_id())
+    monkeypatch.setattr(topics, "read_table", lambda *_: sightings.observe(reading, *figures))
+
+    labelled = topics.article_topics(session, str(tmp_path))
+    assert_rows(labelled.select("url", "title"), [("rain", "rain 7"), ("vote", "vote 7")])
+    assert reading.get == {"rows": 16, "tasks": tasks}
+
+
 def test_the_latest_version_is_found_without_sorting_sightings(spark, capsys):
     later = utc("2030-01-01T00:00:00")
     rows = [("wire", "first", "a", START, poll) for poll in (1, 2, 2, 9)]
