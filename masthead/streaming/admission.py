Stop rebuilding stream state for every batch (stream_new_articles)

Symptom: When polls have several files, a stream starts anew for each batch of a backlog, and each batch cost more than the one before.
Evidence: Every start replayed the change logs of the earlier batches into RocksDB. On 4.5 million headlines the state stage took 6.3 CPU s in the first batch and 14.1 in the last, which has a tenth of the rows.
Fix: A run of one batch that another run follows saves its state as RocksDB files, which the next run only opens. Longer runs and watching streams keep the change log.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1479 -> 1010 s, shuffle 7.57 -> 7.55 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.52 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 298 -> 298 MB; at 6 GB of input CPU 8337 -> 5115 s, shuffle 40.67 -> 40.77 GB, spill 0.00 -> 0.00 GB, read 21.05 -> 21.05 GB, longest task 93 -> 52 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1320 -> 961 s, shuffle 7.61 -> 7.62 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.56 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 298 -> 298 MB.

@@ -105,8 +105,10 @@ def follow(
 
     backlog = source.backlog(taken())
     for stretch in backlog:
-        run(source.stream(stretch), replace(options, drain=True, settle=stretch is backlog[-1]))
-        if (options.drain and stretch is backlog[-1]) or not taken().issuperset(stretch.polls):
+        last = stretch is backlog[-1]
+        restarts_soon = not last and len(stretch.polls) <= source.polls_per_batch
+        run(source.stream(stretch), replace(options, drain=True, settle=last, restarts_soon=restarts_soon))
+        if (options.drain and last) or not taken().issuperset(stretch.polls):
             return
     run(source.stream(), options)
 

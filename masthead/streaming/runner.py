@@ -13,13 +13,13 @@ from masthead.functions.times import interval
 from masthead.runtime import settings, unless_set
 from masthead.sources.store import Store, Table, batch_load
 
-# State such as a vocabulary outgrows the heap, so it is kept in RocksDB and saved as a change log.
+# State such as a vocabulary outgrows the heap, so it is kept in RocksDB.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_CHANGE_LOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 # On a mounted disk, the default manager starts a process for each checkpoint file that it renames.
 _MOUNTED_DISK_SETTINGS = {
@@ -38,12 +38,16 @@ class StreamOptions:
     shuffle partitions; a checkpoint keeps the number that its stream first started with. Without
     ``settle``, the windows that the last batch closes are left for the next run to emit, as they would
     be left for the next batch.
+
+    State is saved as a change log, which is cheap to write but is replayed row by row when the stream
+    starts again. A run that ``restarts_soon`` saves RocksDB's own files instead, which are only opened.
     """
 
     drain: bool = False
     every: timedelta = timedelta(seconds=1)
     state_partitions: int | None = None
     settle: bool = True
+    restarts_soon: bool = False
 
     def for_few_keys(self) -> StreamOptions:
         """The options for a count that shrinks to a few rows per task before it reaches the state."""
@@ -64,7 +68,8 @@ def start_stream(
 ) -> StreamingQuery:
     """Run ``handle`` on each micro-batch, resuming from the progress saved under ``name``."""
     spark = stream.sparkSession
-    overrides = unless_set(spark, _STATE_SETTINGS)
+    change_log = {_CHANGE_LOG_SETTING: "false" if options.restarts_soon else "true"}
+    overrides = unless_set(spark, _STATE_SETTINGS | change_log)
     if store.folder.is_mounted():
         overrides |= unless_set(spark, _MOUNTED_DISK_SETTINGS)
     if options.state_partitions:

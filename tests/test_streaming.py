@@ -37,6 +37,25 @@ WATCH = StreamOptions(state_partitions=2)
 # The clock times in each of four polls.
 POLLS = [["01:10", "12:30"], ["01:20"], ["01:30", "01:40", "10:05"], ["15:00"]]
 
+# Sightings with repeats, edits and missing fields, and the first one of each url.
+SIGHTINGS = [
+    ("wire", "Storm", "a", START, 0),
+    ("wire", "Storm", "a", START, 0),
+    ("wire", "No link", None, START, 0),
+    ("wire", "An edit", "a", None, 1),
+    ("wire", "Vote", "b", START, 1),
+    (None, None, "b", None, 1),
+    ("wire", "Empty link", "", START, 2),
+    ("wire", "", "c", None, 2),
+    *(("post", "Again", url, START, 3) for url in "abcd"),
+]
+FIRST_SIGHTINGS = [
+    ("a", "wire", "Storm", START, 0),
+    ("b", None, None, None, 1),
+    ("c", "wire", "", None, 2),
+    ("d", "post", "Again", START, 3),
+]
+
 
 def at(clock):
     return utc(f"2025-03-09T{clock}:00")
@@ -281,6 +300,38 @@ def test_new_articles_are_thinned_out_in_the_jvm_before_the_shuffle(polled, repl
     assert "partial_min" in plan.rpartition("Exchange")[2] and "Arrow" not in plan
 
 
+@pytest.fixture
+def split_polls(spark):
+    """Four polls of several files each, so that a stream starts anew for every one of them."""
+    with (
+        settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}),
+        replay_table(spark.createDataFrame(SIGHTINGS, schemas.POLLED_HEADLINES), polls_per_batch=1) as source,
+    ):
+        yield source
+
+
+def test_a_stream_that_starts_anew_for_each_batch_has_no_change_log_to_replay(split_polls, store):
+    change_logs = []
+
+    def start(stream, store, options):
+        change_logs.append(len(list(Path(store.folder.path).rglob("*.changelog"))))
+        return loaders.start_new_articles(stream, store, options)
+
+    follow(split_polls, store, {loaders.NEW_ARTICLES.name: start}, DRAIN)
+    assert_rows(store.read(loaders.NEW_ARTICLES), FIRST_SIGHTINGS)
+    assert change_logs == [0, 0, 0, 0]
+
+
+def test_urls_are_remembered_across_a_failure_however_their_state_was_saved(spark, split_polls, store):
+    starts = {loaders.NEW_ARTICLES.name: loaders.start_new_articles}
+    first, *_ = split_polls.backlog(taken=())
+    wait_for(loaders.start_new_articles(split_polls.stream(first), store, DRAIN))
+    with pytest.raises(StreamingQueryException, match="process lost"):
+        follow(split_polls, DyingStore(spark, store.folder.path), starts, DRAIN)
+    follow(split_polls, store, starts, DRAIN)
+    assert_rows(store.read(loaders.NEW_ARTICLES), FIRST_SIGHTINGS)
+
+
 def test_the_page_asks_once_per_change_of_keywords_also_across_a_restart(spark, store, landing, tmp_path):
     calls = tmp_path / "calls"
 
