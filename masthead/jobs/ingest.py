@@ -26,7 +26,7 @@ from masthead.runtime import materialize
 from masthead.sources.fetchers import Fetcher
 from masthead.sources.files import Folder
 from masthead.sources.landing import read_headlines, write_headlines
-from masthead.sources.polls import in_spans, poll_ids, poll_name, poll_spans, stored_polls
+from masthead.sources.polls import in_spans, is_scattered, poll_ids, poll_name, poll_spans, stored_polls
 from masthead.sources.store import Store, Table
 
 FETCH_LOG = Table(
@@ -83,19 +83,26 @@ class Ingester:
 
         All documents of a poll must be given together. If nothing is new, nothing is written.
         """
-        unfinished = feed_docs.where(~in_spans(self.finished_spans()))
-        if pending := poll_ids(unfinished):
-            self._finish(self.land(unfinished), pending)
+        finished = self.finished_spans()
+        unfinished = feed_docs.where(~in_spans(finished))
+        if finished and unfinished.isEmpty():
+            return []
+        outcomes = self.land(unfinished)
+        if pending := poll_ids(outcomes):
+            self._finish(outcomes, pending)
         return pending
 
     def land(self, feed_docs: DataFrame) -> DataFrame:
         """The first half of an ingest: write the polls not landed yet. Returns each fetch's outcome."""
         documents = materialize(fetch_outcomes(self._parse(feed_docs), self._limit))
+        # Kept apart, so that only the write has to read the entries, which far outweigh their counts.
+        outcomes = materialize(documents.drop("considered"))
         entries = entry_rows(documents.withColumn("entries", F.col("considered")).drop("considered"))
         headlines = accept_entries(entries, self._limit, self._clamp)
-        landed = write_headlines(headlines, self._folder.path, skip_landed=True)
+        gather = is_scattered(outcomes, F.col("accepted"))
+        landed = write_headlines(headlines, self._folder.path, skip_landed=True, gather=gather)
         log.info("Landed %d polls in %s", len(landed), self._folder.path)
-        return documents
+        return outcomes
 
     def headlines(self) -> DataFrame:
         """What the landing folder holds."""

@@ -19,7 +19,7 @@ from masthead.sources.dataset import read_table
 from masthead.sources.fetchers import LiveFetcher, decode_document, download
 from masthead.sources.files import Folder
 from masthead.sources.landing import read_headlines, write_headlines
-from masthead.sources.polls import MIN_FILE_ROWS
+from masthead.sources.polls import MAX_OPEN_FILES, MIN_FILE_ROWS, is_scattered
 from tests.awkward_tables import RDF, START, item, rss
 from tests.brute_force import documents, ingested
 from tests.support import assert_rows, files_below, utc
@@ -57,6 +57,21 @@ def test_polls_are_gathered_only_if_tasks_hold_small_shares_of_them(spark, landi
     assert_rows(read_headlines(spark, landing), expected)
 
 
+@pytest.mark.parametrize(
+    ("weights", "scattered"),
+    [
+        ([], False),
+        ([MIN_FILE_ROWS, 0], False),
+        ([MIN_FILE_ROWS, 1], True),
+        ([MIN_FILE_ROWS] * (MAX_OPEN_FILES - 1), False),
+        ([MIN_FILE_ROWS] * MAX_OPEN_FILES, True),
+    ],
+)
+def test_counts_of_rows_tell_whether_polls_are_scattered(spark, weights, scattered):
+    counts = spark.createDataFrame(list(enumerate(weights)), "poll_id bigint, accepted bigint")
+    assert is_scattered(counts.coalesce(1), F.col("accepted")) is scattered
+
+
 def test_a_landed_poll_is_never_overwritten(spark, landing):
     write_headlines(headlines(spark, ("wire", "first", "", START, 1)), landing)
     before = files_below(landing)
@@ -169,6 +184,38 @@ def test_nothing_is_written_when_nothing_is_new(spark, landing):
     assert files_below(landing) == before
 
 
+@pytest.mark.parametrize("lenient", [False, True])
+def test_an_ingest_reads_each_document_once_and_logs_the_odd_ones_too(spark, landing, lenient):
+    twice = 2 * [(1, 1, None, 0, START, rss(item("Storm nears"), item(" ")), None)]
+    without_headlines = [(2, 1, "wire", 1, START, None, "timeout"), (3, 1, "wire", 3, START, "", None)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    docs = spark.sparkContext.parallelize(twice + without_headlines, 2).map(counted).toDF(schemas.FEED_DOCS)
+    ingester = Ingester(spark, landing, lenient=lenient)
+    assert ingester.ingest(docs) == [0, 1, 3]
+    assert ingester.finished_spans() == [[0, 1], [3, 3]]
+    assert_rows(ingester.headlines().select("poll_id", "source", "title"), 2 * [(0, None, "Storm nears")])
+    outcomes = ingester.fetch_log().select("fetch_id", "stage", "blank", "accepted")
+    assert_rows(outcomes, [(1, None, 1, 1), (1, None, 1, 1), (2, "fetch", 0, 0), (3, "parse", 0, 0)])
+    assert reads.value == 4
+
+
+def test_an_ingest_of_no_documents_writes_no_file(spark, landing):
+    assert Ingester(spark, landing).ingest(feed_docs(spark)) == []
+    assert files_below(landing) == {}
+
+
+def test_headlines_without_a_poll_are_an_error_and_nothing_lands(spark, landing):
+    docs = feed_docs(spark, *2 * [rss(item("Storm nears"))])
+    with pytest.raises((TypeError, ValueError)):
+        Ingester(spark, landing).ingest(docs.withColumn("poll_id", F.nullif("poll_id", F.lit(0))))
+    assert files_below(landing) == {}
+
+
 @pytest.mark.parametrize("survivors", [0, 17])
 def test_an_ingest_that_dies_between_two_polls_is_completed(
     spark, recorded_dir, landing, monkeypatch, survivors
