@@ -91,9 +91,16 @@ def follow(
     ``starts`` has each stream under the name of its checkpoint in the store, from which it resumes.
     ``tick`` is called about once a second meanwhile.
     """
+    records = [Progress(store, name) for name in starts]
 
     def taken() -> set[int]:
-        return set.intersection(*(set(Progress(store, name).polls()) for name in starts))
+        return set.intersection(*(set(record.polls()) for record in records))
+
+    def is_taken(stretch: Stretch, batches_before: Sequence[int]) -> bool:
+        # Only if a stream took fewer batches must the logs tell whether it was stopped or was ahead.
+        due = len(in_batches(stretch.polls, source.polls_per_batch))
+        added = (record.batch_count() - count for record, count in zip(records, batches_before, strict=True))
+        return min(added) >= due or taken().issuperset(stretch.polls)
 
     def run(stream: DataFrame, options: StreamOptions) -> None:
         with ExitStack() as running:
@@ -107,8 +114,9 @@ def follow(
     for stretch in backlog:
         last = stretch is backlog[-1]
         restarts_soon = not last and len(stretch.polls) <= source.polls_per_batch
+        batches_before = [record.batch_count() for record in records]
         run(source.stream(stretch), replace(options, drain=True, settle=last, restarts_soon=restarts_soon))
-        if (options.drain and last) or not taken().issuperset(stretch.polls):
+        if (options.drain and last) or not is_taken(stretch, batches_before):
             return
     run(source.stream(), options)
 

@@ -22,6 +22,10 @@ class Progress:
         """The polls that the stream has taken into a batch."""
         return self._polls_in("sources/0")
 
+    def batch_count(self) -> int:
+        """How many batches of files the stream has taken. The log is only listed, not read."""
+        return max((int(name.partition(".")[0]) + 1 for name in self._folder.names("sources/0")), default=0)
+
     def polls_of_batch(self, batch_id: int) -> list[int]:
         """The polls of one batch, in rising order."""
         number = self._plan(batch_id)["logOffset"]

@@ -25,6 +25,7 @@ from masthead.sources.store import Store, batch_load
 from masthead.streaming import late_rows, live, loaders, rankings, windows
 from masthead.streaming.admission import PollSource, follow
 from masthead.streaming.page import LivePage, page_history
+from masthead.streaming.progress import Progress
 from masthead.streaming.replay import replay_table
 from masthead.streaming.runner import StreamOptions, publish_table, start_stream, wait_for
 from tests.awkward_tables import START, item, rss
@@ -332,6 +333,42 @@ def test_urls_are_remembered_across_a_failure_however_their_state_was_saved(spar
     assert_rows(store.read(loaders.NEW_ARTICLES), FIRST_SIGHTINGS)
 
 
+def test_a_backlog_is_drained_without_reading_the_file_log_after_each_batch(spark, store, monkeypatch):
+    reads, polls = [], Progress.polls
+
+    def noting(progress):
+        reads.append(polls(progress))
+        return reads[-1]
+
+    monkeypatch.setattr(Progress, "polls", noting)
+    # Enough batches for Spark to compact the log on the way.
+    rows = spark.range(24).select((F.col("id") % 12).alias("poll_id"), "id")
+    with (
+        settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}),
+        replay_table(rows, polls_per_batch=1) as source,
+    ):
+        assert batches_of(source, store) == [{poll: 2} for poll in range(12)]
+    assert reads == [[]]
+
+
+def test_a_stopped_stream_ends_the_run_and_one_that_is_ahead_does_not(split_polls, store):
+    queries = []
+
+    def stopped_after_two_batches(stream, store, options):
+        if len(queries) < 2:
+            queries.append(live.start_source_counts(stream, store, options))
+        return queries[-1]
+
+    articles, by_source = {loaders.NEW_ARTICLES.name: loaders.start_new_articles}, LIVE_TABLES.by_source
+    follow(split_polls, store, articles | {by_source.name: stopped_after_two_batches}, DRAIN)
+    assert_rows(store.read(loaders.NEW_ARTICLES), FIRST_SIGHTINGS[:3])
+    assert_rows(store.read(by_source), [("wire", 5), (None, 1)])
+
+    follow(split_polls, store, articles | {by_source.name: live.start_source_counts}, DRAIN)
+    assert_rows(store.read(loaders.NEW_ARTICLES), FIRST_SIGHTINGS)
+    assert_rows(store.read(by_source), [("wire", 7), (None, 1), ("post", 4)])
+
+
 def test_the_page_asks_once_per_change_of_keywords_also_across_a_restart(spark, store, landing, tmp_path):
     calls = tmp_path / "calls"
 
